@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the folder that all executors share so that they outlive any one of them."""
+
+import logging
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tiercast.sources.tables import write_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+logger = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tiercast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that no other run uses."""
+    folder = f"{shared_folder(spark)}/tiercast/{purpose}-{uuid.uuid4().hex[:16]}"
+    logger.info("Writing %s to %s", purpose, folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, keeping their partitions. Meant for aggregates."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table. Meant for large results of which readers need only some columns."""
+    return write_table(rows, new_folder(rows.sparkSession, "stash"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block of repeated passes. Lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

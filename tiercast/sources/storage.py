@@ -1,0 +1,77 @@
+"""Small file operations through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def require_path(spark: SparkSession, path: str, what: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No {what} at {path}")
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, without scheme and host."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _open(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern; none if the folder is absent."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
+    file_system, location = _open(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that must not exist yet."""
+    file_system, location = _open(spark, destination)
+    if file_system.exists(location):
+        raise FileExistsError(f"{destination} already exists")
+    if not file_system.rename(_open(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    file_system, location = _open(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a JSON file that appears whole or not at all."""
+    text = json.dumps(content, indent=1)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _open(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)

@@ -1,0 +1,47 @@
+"""Parquet tables, and the two doors between Spark tables and small Python values."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tiercast.sources.storage import require_path
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the table stored as ``<folder>/<name>.parquet``."""
+    path = table_path(folder, name)
+    require_path(spark, path, "table")
+    return spark.read.parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as Parquet in place of earlier output, and return them as stored."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """``write_table`` into a single file, for tables with a row per model, class or column."""
+    return write_table(rows.coalesce(1), path)
+
+
+def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A table of a few records. Going through Arrow keeps it in the plan, with no Python task to read it."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a table that has to be small, and fail rather than fetch more than ``limit`` rows."""
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"Found more than {limit} {what}")
+    return collected

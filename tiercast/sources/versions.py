@@ -1,0 +1,59 @@
+"""Numbered, immutable versions of an output."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from tiercast.sources import storage
+
+MANIFEST = "manifest.json"
+_VERSION_PATTERN = "v" + "[0-9]" * 8
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    folder: str
+    manifest: dict[str, Any]
+
+
+class Versions:
+    """The folders ``v00000001``, ``v00000002``, ... under one path, for one writer at a time.
+
+    A version's manifest is written last, and a folder without one is ignored. So a job that stops half-way leaves
+    readers on the last complete version, and replacing an output never has to remove anything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def folder(self, number: int) -> str:
+        return f"{self.path}/v{number:08d}"
+
+    def get(self, number: int) -> Version:
+        manifest = f"{self.folder(number)}/{MANIFEST}"
+        storage.require_path(self.spark, manifest, "complete version")
+        return Version(number, self.folder(number), storage.read_json(self.spark, manifest))
+
+    def history(self) -> list[Version]:
+        """All complete versions, oldest first."""
+        return [self.get(number) for number in self._started() if self._is_complete(number)]
+
+    def latest(self) -> Version | None:
+        return next((self.get(number) for number in reversed(self._started()) if self._is_complete(number)), None)
+
+    def publish(self, write: Callable[[str], dict[str, Any]]) -> Version:
+        """Add a version: ``write`` fills the folder that it is given and returns the manifest."""
+        number = max(self._started(), default=0) + 1
+        version = Version(number, self.folder(number), write(self.folder(number)))
+        storage.write_json(self.spark, f"{version.folder}/{MANIFEST}", version.manifest)
+        return version
+
+    def _started(self) -> list[int]:
+        return [int(path.rpartition("/v")[2]) for path in storage.matching(self.spark, self.path, _VERSION_PATTERN)]
+
+    def _is_complete(self, number: int) -> bool:
+        return storage.exists(self.spark, f"{self.folder(number)}/{MANIFEST}")
