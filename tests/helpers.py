@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
 
@@ -21,19 +22,29 @@ def assert_rows(frame, expected):
 
 
 def assert_matches_sql(frame, sql, folder):
-    with duckdb.connect() as database:
-        for path in Path(folder).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    with _database(folder) as database:
         result = database.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types, strict=True))
         assert_rows(frame, result.fetchall())
 
 
+def sql_frame(sql, folder):
+    with _database(folder) as database:
+        return pa.table(database.sql(sql)).to_pandas()
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _database(folder):
+    database = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    return database
+
+
 def _same(got, wanted):
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(map(_same, got, wanted))
@@ -47,4 +58,4 @@ def _sort_key(value):
         return "list", [_sort_key(item) for item in value]
     if isinstance(value, (int, float)):
         return ("number", round(value, 6)) if value == value else ("nan", 0)
-    return type(value).__name__, value or 0 if value is None else value
+    return type(value).__name__, 0 if value is None else value

@@ -10,7 +10,7 @@ from tiercast.layout import PHONES
 
 NAN, INF = float("nan"), float("inf")
 FRACTIONAL = ("clock_ghz", "depth_mm", "screen_h", "screen_w")
-MAKERS = ["Hot"] * 4 + ["hot", "Hot ", "", None, "café", "café", "NA"]
+MAKERS = ["Hot"] * 4 + ["hot", "Hot ", "", None, "caf\u00e9", "cafe\u0301", "NA"]
 REMARKS = [None, "", " ", "NA", 'a "b", c', "line\nbreak", "return\r\nand\rmore", "back\\", '"', "\t電池📱", "#x", "x" * 30_000]
 TYPES = {
     **{name: pa.float64() if name in FRACTIONAL else pa.int64() for name in PHONES.columns},

@@ -22,9 +22,8 @@ def index_per_row(choose: Callable[[np.ndarray], np.ndarray], names: Sequence[st
     """
 
     @F.arrow_udf("int")
-    def class_index(batch: pa.Array) -> pa.Array:
-        matrix = to_matrix(batch.flatten())
+    def class_index(*columns: pa.Array) -> pa.Array:
+        matrix = to_matrix(columns)
         return pa.array(choose(np.where(np.isfinite(matrix), matrix, 0.0)), pa.int32())
 
-    fields = ", ".join(f"double({name_sql(name)}) AS c{position}" for position, name in enumerate(names))
-    return class_index(F.expr(f"struct({fields})"))
+    return class_index(*(F.expr(f"double({name_sql(name)})") for name in names))

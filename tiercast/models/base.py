@@ -54,7 +54,8 @@ class Model(ABC):
         return self.with_class_index(rows, "_index").withColumn(output, self.label(rows, F.col("_index"))).drop("_index")
 
     def label(self, rows: DataFrame, index: Column) -> Column:
-        return F.when(all_finite(rows, self.signature.features), F.get(self.signature.labels(), index))
+        """The class at ``index``. Adding null to the index blanks it where a feature is not finite."""
+        return F.get(self.signature.labels(), index + F.when(all_finite(rows, self.signature.features), 0))
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """The model's parameters as JSON values. Models with more than small arrays write files into ``folder``."""

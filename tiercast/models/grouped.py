@@ -26,7 +26,7 @@ from tiercast.models.logistic import (
 )
 from tiercast.models.newton import Problem, minimise_in_task
 from tiercast.models.training import TrainingSet, training_set
-from tiercast.operators.columns import select_columns
+from tiercast.operators.columns import named_by_position, select_columns
 from tiercast.operators.joins import Lookup, join_on
 from tiercast.operators.partitions import core_count
 from tiercast.sources.scratch import checkpoint
@@ -66,9 +66,9 @@ def fit_per_group(
     n_tasks = max(core_count(rows.sparkSession), math.ceil((small_rows or 0) / (4 * MAX_ROWS_IN_TASK)))
     c, max_iterations = settings.c, settings.max_iterations
     models = (
-        small.toDF("group", *(f"c{at}" for at in range(len(features) + 1)))
-        .repartition(n_tasks, "group")
-        .groupBy("group")
+        named_by_position(small)
+        .repartition(n_tasks, "c0")
+        .groupBy("c0")
         .applyInArrow(lambda table: _fit_small_group(table, group, c, max_iterations), schema)
     )
     if n_large:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import double_sql, name_sql
@@ -12,8 +12,8 @@ from tiercast.models.base import ArrayModel
 from tiercast.operators.columns import require_columns
 from tiercast.sources.tables import small_table
 
-# Beyond this many weights the generated scoring method is too long for the JVM to compile, and NumPy is faster.
-MAX_WEIGHTS_IN_SQL = 100
+# Beyond this many weights, planning and compiling the scoring expression costs more than a detour through NumPy.
+MAX_WEIGHTS_IN_SQL = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,26 +38,23 @@ class LinearModel(ArrayModel):
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         if self.weights.size > MAX_WEIGHTS_IN_SQL:
             return super().predict(rows, output)
-        return self.predict_with_scores(rows, output, "_scores").drop("_scores")
+        return rows.withColumn(output, self.prediction(rows))
 
-    def predict_with_scores(self, rows: DataFrame, output: str, scores: str) -> DataFrame:
-        """Add the prediction and the list of all classes' scores, with built-in expressions only."""
+    def prediction(self, rows: DataFrame) -> Column:
+        """The predicted label as a built-in expression."""
         require_columns(rows, self.signature.features, "feature columns")
-        standardised = {
-            f"_z{at}": F.expr(f"(coalesce(double({name_sql(name)}), 0) - {double_sql(mean)}) / {double_sql(scale)}")
-            for at, (name, mean, scale) in enumerate(zip(self.signature.features, self.means, self.scales, strict=True))
-        }
-        sums = [
-            " + ".join([*(f"{double_sql(weight)} * _z{at}" for at, weight in enumerate(weights)), double_sql(intercept)])
-            for weights, intercept in zip(self.weights, self.intercepts, strict=True)
-        ]
-        scored = rows.withColumns(standardised).withColumn(scores, F.expr(f"array({', '.join(sums)})"))
-        winner = F.expr(f"int(array_position({name_sql(scores)}, array_max({name_sql(scores)})) - 1)")
-        return scored.drop(*standardised).withColumn(output, self.label(rows, winner))
+        # Naming each score twice makes it a common subexpression, which Spark computes once in a method of its own.
+        # Inlined, the scores would make the generated method too long for the JVM to compile, and ten times slower.
+        scores = self._scores_sql()
+        return self.label(rows, F.expr(f"int(array_position(array({scores}), greatest({scores}, NULL))) - 1"))
+
+    def scores(self) -> Column:
+        """The list of all classes' scores. It is meaningless where a feature is not finite."""
+        return F.expr(f"array({self._scores_sql()})")
 
     def batch_classifier(self) -> Callable[[np.ndarray], np.ndarray]:
-        means, scales, weights, intercepts = self.means, self.scales, self.weights, self.intercepts
-        return lambda matrix: (((matrix - means) / scales) @ weights.T + intercepts).argmax(axis=1)
+        means, slopes, intercepts = self.means, self.weights / self.scales, self.intercepts
+        return lambda matrix: ((matrix - means) @ slopes.T + intercepts).argmax(axis=1)
 
     def coefficients(self, spark: SparkSession, target: str) -> DataFrame:
         """One row per class and feature with the scaling, the weight and the class's intercept."""
@@ -68,3 +65,12 @@ class LinearModel(ArrayModel):
         ]
         columns = "feature string, feature_mean double, feature_scale double, weight double, intercept double"
         return small_table(spark, records, f"{name_sql(target)} {self.signature.label_type}, {columns}")
+
+    def _scores_sql(self) -> str:
+        pairs = zip(self.signature.features, self.means, strict=True)
+        centred = [f"(coalesce(double({name_sql(name)}), 0D) - {double_sql(mean)})" for name, mean in pairs]
+        sums = []
+        for slopes, intercept in zip(self.weights / self.scales, self.intercepts, strict=True):
+            terms = [f"{double_sql(slope)} * {value}" for slope, value in zip(slopes, centred, strict=True)]
+            sums.append(" + ".join([*terms, double_sql(intercept)]))
+        return ", ".join(sums)

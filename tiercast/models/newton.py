@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tiercast.functions.matrices import to_matrix
 from tiercast.models.partials import PARTIALS_SCHEMA, narrow_down, partial, sum_of
+from tiercast.operators.columns import named_by_position
 
 # Below this many rows a task costs more to start than to run.
 MIN_ROWS_PER_TASK = 4_000
@@ -97,7 +98,7 @@ def minimise(
     rows: DataFrame, n_rows: int, problems: Sequence[Problem], expand: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> list[Search]:
     """Solve problems over the rows of a ``TrainingSet``. ``expand`` maps features once for all the problems."""
-    rows = rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    rows = named_by_position(rows).coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
     n_tasks = rows.rdd.getNumPartitions()
 
     def total(summarise: Callable[[Iterator[Block]], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:

@@ -18,8 +18,12 @@ def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns in the given order, even if another column differs from one only in case."""
     require_columns(rows, names)
     present = rows.columns
-    by_position = rows.toDF(*(f"c{position}" for position in range(len(present))))
-    return by_position.selectExpr(*(f"c{present.index(name)} AS {name_sql(name)}" for name in names))
+    return named_by_position(rows).selectExpr(*(f"c{present.index(name)} AS {name_sql(name)}" for name in names))
+
+
+def named_by_position(rows: DataFrame) -> DataFrame:
+    """The columns as ``c0``, ``c1``, ..., for the parts of Spark that trip over dots or near-equal names."""
+    return rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
 
 
 def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
