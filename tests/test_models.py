@@ -192,14 +192,14 @@ def test_every_split_of_a_tree_is_the_best_among_its_candidates():
     bins, weights = random.integers(6, size=(300, 5), dtype=np.uint8), random.integers(1, 4, size=300)
     labels = (bins[:, 0] + bins[:, 1] + random.integers(3, size=300)) // 5
     growth = trees.Growth(1, n_features=5, n_classes=3, n_bins=6, features_per_split=2, min_leaf_rows=4, max_depth=7)
-    root = np.array([(1, trees.OPEN, 0, 0)], trees.node_type(3))
-    tree = trees.graft(root, trees.grow_subtree(root, trees.pack_rows(bins, labels, weights), growth, tree_no=0))
+    root, sample = np.array([(1, trees.OPEN, 0, 0)], trees.node_type(3)), trees.Sample.of(bins, labels, weights)
+    tree = trees.graft(root, trees.grow_subtree(root, sample, growth, tree_no=0))
 
     def impurity(*sides):
         counts = [np.bincount(labels[side], weights[side], 3) for side in sides]
         return sum(c.sum() - c @ c / c.sum() for c in counts) if min(c.sum() for c in counts) >= 4 else np.inf
 
-    members, ends_in, decrease = {1: np.ones(300, bool)}, trees.descend(tree, bins), np.zeros(5)
+    members, ends_in, decrease = {1: np.ones(300, bool)}, trees.descend(tree, bins, sample.offsets), np.zeros(5)
     for position, (number, feature, bin_no, counts) in enumerate(tree):
         own = members[number]
         assert list(counts) == list(np.bincount(labels[own], weights[own], 3))

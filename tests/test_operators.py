@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_rows, physical_plan, rows_of
 from tiercast.layout import Layout
-from tiercast.operators import checks, columns, correlation, distributions, joins, metrics, ordering, profile
+from tiercast.operators import checks, columns, correlation, distributions, joins, metrics, ordering, profile, sketches
 from tiercast.operators.scaling import Scaling
 from tiercast.session import temporary_settings
 
@@ -46,14 +46,14 @@ def test_nan_is_missing_and_missing_values_are_equal(spark):
     rows = doubles(spark, a=[1, 1, 0.0, -0.0, 0.0, INF], b=[None, NAN, 3, 3, 3, 5])
     assert_rows(profile.null_counts(rows), [("a", 0), ("b", 2)])
     assert_rows(profile.shape_and_duplicates(rows), [(6, 2, 3)])
-    assert_rows(profile.approx_distinct_counts(rows), [("a", 6, 3), ("b", 4, 2)])
+    assert_rows(sketches.approx_distinct_counts(rows), [("a", 6, 3), ("b", 4, 2)])
     assert_rows(profile.class_counts(rows, "b"), [(3.0, 3), (5.0, 1)])
 
 
 def test_distinct_counts_are_exact_when_few_and_close_when_many(spark):
     sizes = [1, 19, 20, 700, 5_000, 200_000]
     rows = spark.range(200_000).selectExpr(*(f"string(id % {size}) AS `{size}`" for size in sizes))
-    for name, n_present, n_distinct in profile.approx_distinct_counts(rows).collect():
+    for name, n_present, n_distinct in sketches.approx_distinct_counts(rows).collect():
         assert abs(n_distinct - int(name)) <= int(name) // 40 and n_distinct <= n_present
 
 
@@ -61,9 +61,9 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
     empty = doubles(spark, a=[], b=[])
     assert_rows(profile.null_counts(empty), [("a", 0), ("b", 0)])
     assert_rows(profile.shape_and_duplicates(empty), [(0, 2, 0)])
-    assert_rows(profile.approx_distinct_counts(empty), [("a", 0, 0), ("b", 0, 0)])
+    assert_rows(sketches.approx_distinct_counts(empty), [("a", 0, 0), ("b", 0, 0)])
     assert_rows(distributions.describe(empty, ["a"]), [("a", 0, *[None] * 7)])
-    assert_rows(distributions.approx_describe(empty, ["a"]), [("a", 0, *[None] * 7)])
+    assert_rows(sketches.approx_describe(empty, ["a"]), [("a", 0, *[None] * 7)])
     assert_rows(distributions.histogram(empty, ["a"]), [])
     assert_rows(distributions.distribution_shift(empty, doubles(spark, a=[2]), ["a"]), [("a", 0, 1, None, 2, None, None)])
     assert_rows(correlation.correlation_matrix(empty, ["a", "b"]), [(a, b, 0, None) for a in "ab" for b in "ab"])
@@ -97,8 +97,8 @@ def test_describe_is_exact_for_a_hot_group_across_partitions(spark, many_partiti
 def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark):
     values = np.random.default_rng(0).exponential(size=60_000)
     rows = spark.createDataFrame(pd.DataFrame({"x": np.append(values, [NAN, INF]), "kind": "a"})).repartition(12)
-    summary = distributions.approx_describe(rows, ["x"]).first()
-    box = distributions.approx_box_statistics(rows, ["x"], "kind").first()
+    summary = sketches.approx_describe(rows, ["x"]).first()
+    box = sketches.approx_box_statistics(rows, ["x"], "kind").first()
     assert (summary.n_values, summary.mean, summary.std) == pytest.approx((60_000, values.mean(), values.std(ddof=1)))
     for found in (summary, box):
         ranks = [np.mean(values <= quartile) for quartile in (found.q1, found.median, found.q3)]
@@ -173,7 +173,7 @@ def test_row_numbers_run_on_across_partitions(spark, many_partitions, either_joi
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, many_partitions, either_join):
-    rows = spark.range(4000).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS key")
+    rows = spark.range(4000, numPartitions=32).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS key")
     facts = spark.createDataFrame([("hot", 1), (None, 2)], "key string, fact int")
     joined = joins.Lookup(facts, ["key"]).attach(rows)
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (either_join == "broadcast")

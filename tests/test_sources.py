@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import assert_rows, rows_of
+from tiercast.functions import csv_text
 from tiercast.operators import profile
 from tiercast.session import temporary_settings
 from tiercast.sources import keyed_table, scratch, text_files
@@ -76,6 +77,14 @@ def test_fields_are_split_like_a_character_by_character_reader(spark):
         assert record.malformed or record.fields == fields
 
 
+def test_numbers_are_plain_or_exponent_notation_and_finite(spark):
+    valid = {"7": 7, "-0.5": -0.5, "7.": 7, ".5": 0.5, " +1E2 ": 100, "9" * 60: 1e60}
+    invalid = ["", ".", "-", "1-2", "1.2.3", "1,2", "\t7", "7\n", "1d", "0x10", "\u0663", "Infinity", "1e999", "9" * 400]
+    rows = spark.createDataFrame([(text, ["3", text, None]) for text in [*valid, *invalid]], "text string, texts array<string>")
+    parsed = rows.select("text", csv_text.to_numbers(rows.texts))
+    assert_rows(parsed, [(text, [3, valid.get(text), None]) for text in [*valid, *invalid]])
+
+
 def test_lines_keep_their_numbers_through_pieces_and_split_reads(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "LINES_PER_PIECE", 150)
     sizes = {"hot.csv": 2000, "ü/%41+ *.csv": 3, "": 2}

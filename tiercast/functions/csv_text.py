@@ -34,6 +34,7 @@ MISSING_SPELLINGS = (
 # Possessive quantifiers never backtrack, so matching is linear in the line and cannot overflow the stack.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_PLAIN_DECIMAL = r"[-.0-9]{1,40}+"
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
 _TRUTH_VALUE = r"(?i)\A(?:true|false)\z"
 
@@ -54,10 +55,8 @@ def split_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"') & field.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def is_missing(text: Column) -> Column:
@@ -70,6 +69,12 @@ def to_number(text: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), text.cast("double"))
 
 
+def to_numbers(texts: Column) -> Column:
+    """``to_number`` of each text in a list. Most lists hold plain decimals only, which one match can vouch for."""
+    all_plain = F.array_join(texts, ",").rlike(rf"\A{_PLAIN_DECIMAL}(?:,{_PLAIN_DECIMAL})*+\z")
+    return F.when(all_plain, texts.try_cast("array<double>")).otherwise(F.transform(texts, to_number))
+
+
 def to_whole_number(text: Column) -> Column:
     """The bigint that the text spells without a point or an exponent, else null."""
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))

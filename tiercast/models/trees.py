@@ -26,6 +26,37 @@ class Growth(NamedTuple):
     max_depth: int
 
 
+class Sample(NamedTuple):
+    """Weighted picks from a matrix of ``bins``. Each has its row's offset in the flat matrix, and its node."""
+
+    bins: np.ndarray
+    offsets: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    nodes: np.ndarray
+
+    @classmethod
+    def of(cls, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Sample":
+        offsets, roots = np.arange(0, bins.size, bins.shape[1]), np.zeros(len(bins), np.intp)
+        return cls(np.ascontiguousarray(bins), offsets, labels.astype(np.intp), weights.astype(np.float64), roots)
+
+    def take(self, picks: np.ndarray) -> "Sample":
+        return Sample(self.bins, *(values.take(picks) for values in self[1:]))
+
+    def moved_to(self, nodes: np.ndarray, chosen: np.ndarray) -> "Sample":
+        """The picks whose new node is a chosen one, with the nodes renumbered among the chosen."""
+        return self._replace(nodes=(np.cumsum(chosen) - 1).take(nodes)).take(np.flatnonzero(chosen.take(nodes)))
+
+    def bins_of(self, feature_per_node: np.ndarray) -> np.ndarray:
+        return self.bins.take(self.offsets + feature_per_node.take(self.nodes))
+
+    def packed(self) -> np.ndarray:
+        rows = np.empty(len(self.offsets), row_type(self.bins.shape[1]))
+        rows["bins"] = self.bins.take(self.offsets // self.bins.shape[1], axis=0)
+        rows["label"], rows["weight"] = self.labels, self.weights
+        return rows
+
+
 def node_type(n_classes: int) -> np.dtype:
     return np.dtype([("id", "<i4"), ("feature", "<i2"), ("bin", "<i2"), ("counts", "<f4", (n_classes,))])
 
@@ -34,104 +65,99 @@ def row_type(n_features: int) -> np.dtype:
     return np.dtype([("bins", "u1", (n_features,)), ("label", "<i2"), ("weight", "<f4")])
 
 
-def pack_rows(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    rows = np.empty(len(bins), row_type(bins.shape[1]))
-    rows["bins"], rows["label"], rows["weight"] = bins, labels, weights
-    return rows
-
-
 def to_bins(matrix: np.ndarray, thresholds: list[np.ndarray]) -> np.ndarray:
     bins = [np.searchsorted(edges, values) for edges, values in zip(thresholds, matrix.T, strict=True)]
     return np.ascontiguousarray(np.array(bins, np.uint8).T)
 
 
-def bootstrap(rows: np.ndarray, growth: Growth, tree_no: int, block_no: int) -> np.ndarray:
+def bootstrap(block: Sample, growth: Growth, tree_no: int, block_no: int) -> Sample:
     """A block's share of a tree's bootstrap sample: each copy of a row is drawn a Poisson(1) number of times."""
-    draws = np.random.default_rng([growth.seed, tree_no, block_no]).poisson(rows["weight"])
-    drawn = np.flatnonzero(draws)
-    sample = rows.take(drawn)
-    sample["weight"] = draws[drawn]
-    return sample
+    random, n = np.random.default_rng([growth.seed, tree_no, block_no]), len(block.offsets)
+    draws = np.bincount(random.integers(n, size=random.poisson(n)), minlength=n).astype(np.float64)
+    repeated = np.flatnonzero(block.weights > 1)
+    draws[repeated] += random.poisson(block.weights[repeated] - 1)
+    return block._replace(weights=draws).take(np.flatnonzero(draws > 0))
 
 
-def descend(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The position of the unsplit node in which each row ends."""
+def descend(tree: np.ndarray, bins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The position of the unsplit node in which each of the rows at the given offsets ends."""
     is_split = tree["feature"] >= 0
-    left = np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(tree)))
-    feature = np.where(is_split, tree["feature"], 0).astype(np.intp)
-    threshold = np.where(is_split, tree["bin"], 255).astype(np.uint8)
-    cells, starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
-    at = np.zeros(len(bins), np.intp)
+    features, exits = _routes(tree, np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(tree))))
+    at = np.zeros(len(offsets), np.intp)
     for _ in range(int(tree["id"][-1]).bit_length() - 1):
-        at = left.take(at) + (cells.take(starts + feature.take(at)) > threshold.take(at))
+        at = (exits.take(at) + bins.take(offsets + features.take(at))) >> 8
     return at
 
 
+def _routes(nodes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and an exit such that ``(exit + bin) >> 8`` is ``left``, plus 1 if the row goes right."""
+    is_split = nodes["feature"] >= 0
+    return (nodes["feature"] * is_split).astype(np.intp), (left << 8) + (255 - nodes["bin"]) * is_split
+
+
 def candidates(nodes: np.ndarray, growth: Growth, tree_no: int) -> np.ndarray:
     """The random features that each node may split on. They depend on the node's id, not on who grows it."""
-    salts = np.random.default_rng([growth.seed, tree_no]).integers(2**63, size=growth.n_features, dtype=np.uint64)
-    keys = salts[:, None] + nodes["id"].astype(np.uint64)
+    salts = np.random.SeedSequence([growth.seed, tree_no]).generate_state(growth.n_features, np.uint64)
+    keys = nodes["id"].astype(np.uint64)[:, None] + salts
     # The mixing constants of the SplitMix64 generator.
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         keys = (keys ^ (keys >> shift)) * np.uint64(factor)
-    return np.argsort(keys, axis=0)[: growth.features_per_split]
-
-
-def histogram(rows: np.ndarray, node_of_row: np.ndarray, features: np.ndarray, growth: Growth) -> np.ndarray:
-    """The rows' weight by candidate feature, class, bin and node."""
-    n_nodes = features.shape[1]
-    cells, starts = rows.view(np.uint8), np.arange(len(rows)) * rows.itemsize
-    first_bin = rows["label"].astype(np.intp) * (growth.n_bins * n_nodes) + node_of_row
-    weights, size = rows["weight"].astype(np.float64), growth.n_classes * growth.n_bins * n_nodes
-    bins = (cells.take(starts + feature.take(node_of_row)).astype(np.intp) for feature in features)
-    return np.array([np.bincount(first_bin + own * n_nodes, weights, size) for own in bins], np.float64)
-
-
-def split(nodes: np.ndarray, features: np.ndarray, weights: np.ndarray, growth: Growth) -> tuple[np.ndarray, np.ndarray]:
-    """Give each open node the split with the lowest Gini impurity, or make it a leaf. Also returns the children."""
-    left = weights.reshape(len(features), growth.n_classes, growth.n_bins, len(nodes)).cumsum(axis=2)
-    totals = left[0, :, -1]
-    right = totals[:, None] - left
-    n_left, n_all = left.sum(axis=1), totals.sum(axis=0)
-    purity = np.einsum("fkbn,fkbn->fbn", left, left) / np.maximum(n_left, 1)
-    purity += np.einsum("fkbn,fkbn->fbn", right, right) / np.maximum(n_all - n_left, 1)
-    purity *= np.minimum(n_left, n_all - n_left) >= growth.min_leaf_rows
-    purity = purity.reshape(-1, len(nodes))
-    gains = np.flatnonzero(purity.max(axis=0) * n_all > (totals**2).sum(axis=0) * (1 + 1e-12))
-    slot, bin_no = np.divmod(purity.argmax(axis=0)[gains], growth.n_bins)
+    return np.argsort(keys)[:, : growth.features_per_split].T
+
+
+def histogram(sample: Sample, features: np.ndarray, growth: Growth) -> np.ndarray:
+    """The sample's weight by candidate feature, bin, class and node."""
+    per_bin = growth.n_classes * features.shape[1]
+    within_bin = sample.labels * features.shape[1] + sample.nodes
+    cells = (np.multiply(sample.bins_of(feature), per_bin, dtype=np.int32) + within_bin for feature in features)
+    return np.array([np.bincount(own, sample.weights, growth.n_bins * per_bin) for own in cells], np.float64)
+
+
+def split(nodes: np.ndarray, features: np.ndarray, weights: np.ndarray, growth: Growth) -> list[np.ndarray]:
+    """The open nodes, each split for the lowest Gini impurity or made a leaf, and their children.
+
+    ``weights`` is their ``histogram``, and is overwritten with its running sums over the bins.
+    """
+    left = weights.reshape(len(features), growth.n_bins, growth.n_classes, len(nodes))
+    for bin_no in range(1, growth.n_bins):
+        left[:, bin_no] += left[:, bin_no - 1]
+    totals = left[0, -1]
+    n_left, n_all, all_squares = left.sum(axis=2), totals.sum(axis=0), (totals**2).sum(axis=0)
+    n_right, left_squares = n_all - n_left, np.einsum("fbkn,fbkn->fbn", left, left)
+    right_squares = all_squares + left_squares - np.einsum("fbkn,kn->fbn", left, 2 * totals)
+    purity = (left_squares * n_right + right_squares * n_left) / np.maximum(n_left * n_right, 1)
+    purity = (purity * (np.minimum(n_left, n_right) >= growth.min_leaf_rows)).reshape(-1, len(nodes))
+    gaining = np.flatnonzero(purity.max(axis=0) * n_all > all_squares * (1 + 1e-12))
+    slots, bins = np.divmod(purity.argmax(axis=0)[gaining], growth.n_bins)
 
     decided = nodes.copy()
     decided["feature"], decided["counts"] = LEAF, totals.T
-    decided["feature"][gains], decided["bin"][gains] = features[slot, gains], bin_no
-    counts = np.hstack([left[slot, :, bin_no, gains], right[slot, :, bin_no, gains]]).reshape(-1, growth.n_classes)
-    children = np.zeros(len(counts), nodes.dtype)
-    children["id"], children["counts"] = (2 * nodes["id"][gains, None] + [0, 1]).ravel(), counts
-    sizes = counts.sum(axis=1)
-    can_split = (sizes > counts.max(axis=1)) & (sizes >= 2 * growth.min_leaf_rows) & (children["id"] < 2**growth.max_depth)
-    children["feature"] = np.where(can_split, OPEN, LEAF)
-    return decided, children
+    decided["feature"][gaining], decided["bin"][gaining] = features[slots, gaining], bins
+    goes_left = left[slots, bins, :, gaining]
+    counts = np.hstack([goes_left, totals.T[gaining] - goes_left]).reshape(-1, growth.n_classes)
+    return [decided, _children(nodes[gaining], counts, growth)]
 
 
-def rows_in(chosen: np.ndarray, rows: np.ndarray, node_of_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that lie in the chosen nodes, and their node's position among those."""
-    kept = np.flatnonzero(chosen.take(node_of_row))
-    return rows.take(kept), (np.cumsum(chosen) - 1).take(node_of_row.take(kept))
+def _children(parents: np.ndarray, counts: np.ndarray, growth: Growth) -> np.ndarray:
+    children, sizes = np.zeros(len(counts), parents.dtype), counts.sum(axis=1)
+    children["id"], children["counts"] = (2 * parents["id"][:, None] + [0, 1]).ravel(), counts
+    has_room = (sizes >= 2 * growth.min_leaf_rows) & (children["id"] < 2**growth.max_depth)
+    children["feature"] = np.where(has_room & (sizes > counts.max(axis=1)), OPEN, LEAF)
+    return children
 
 
-def grow_subtree(node: np.ndarray, rows: np.ndarray, growth: Growth, tree_no: int) -> np.ndarray:
+def grow_subtree(node: np.ndarray, sample: Sample, growth: Growth, tree_no: int) -> np.ndarray:
     """Grow one open node to its leaves, given all of its rows."""
-    finished, frontier, at = [], node, np.zeros(len(rows), np.intp)
+    finished, frontier = [], node
     while len(frontier):
-        features = candidates(frontier, growth, tree_no)
-        decided, children = split(frontier, features, histogram(rows, at, features, growth), growth)
+        offered = candidates(frontier, growth, tree_no)
+        decided, children = split(frontier, offered, histogram(sample, offered, growth), growth)
         is_open, is_split = children["feature"] == OPEN, decided["feature"] >= 0
         finished += [decided, children[~is_open]]
         frontier = children[is_open]
-        # Rows of a new leaf are sent to two places past the children, which are not open.
-        left = np.where(is_split, 2 * np.cumsum(is_split) - 2, len(children))
-        tested = np.arange(len(rows)) * rows.itemsize + np.maximum(decided["feature"], 0).take(at)
-        child = left.take(at) + (rows.view(np.uint8).take(tested) > decided["bin"].take(at))
-        rows, at = rows_in(np.append(is_open, [False, False]), rows, child)
+        # The rows of a new leaf are sent to the place after the last child, which is not open.
+        features, exits = _routes(decided, np.where(is_split, 2 * np.cumsum(is_split) - 2, len(children)))
+        sample = sample.moved_to((exits.take(sample.nodes) + sample.bins_of(features)) >> 8, np.append(is_open, False))
     return np.frombuffer(b"".join(nodes.tobytes() for nodes in finished), node.dtype)
 
 

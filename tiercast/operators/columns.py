@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tiercast.functions.values import finite_sql, name_sql
@@ -48,9 +49,23 @@ def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
 
 
 def melt(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of the named columns: ``keep``, ``column_name`` and ``value``, which is null unless finite."""
+    """One row per cell of the named columns: ``keep``, ``column_no`` from 0, and ``value``, null unless finite.
+
+    Grouping by a number is twice as fast as by a name, so names are put back after the aggregation.
+    """
     require_columns(rows, [*keep, *names])
-    kept = [f"{name_sql(name)} AS _kept_{index}" for index, name in enumerate(keep)]
-    cells = rows.selectExpr(*kept, *(f"{finite_sql(name)} AS {name_sql(name)}" for name in names))
-    long = cells.unpivot(cells.columns[: len(keep)], None, "column_name", "value")
-    return long.toDF(*keep, "column_name", "value")
+    kept, values = [name_sql(name) for name in keep], ", ".join(f"double({name_sql(name)})" for name in names)
+    cells = rows.selectExpr(*kept, f"posexplode(array({values})) AS (column_no, value)")
+    return cells.selectExpr(*kept, "column_no", f"{finite_sql('value')} AS value")
+
+
+def with_column_names(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put ``column_name`` in the place of the ``column_no`` that ``melt`` gave."""
+    name = F.get(F.lit(list(names)), "column_no")
+    return statistics.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
+
+
+def for_every_column(statistics: DataFrame, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """``with_column_names`` for at most one row per column. A column without a row gets zero counts and nulls."""
+    listed = statistics.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS column_no")
+    return with_column_names(listed.join(F.broadcast(statistics), "column_no", "left").fillna(0, list(counts)), names)

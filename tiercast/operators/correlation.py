@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import finite_sql, name_sql
-from tiercast.operators.columns import melt, require_columns
+from tiercast.operators.columns import for_every_column, melt, require_columns
 from tiercast.operators.ordering import rank_few
 
 # Correlations that agree to this many decimals are tied, so that summation order cannot decide a rank.
@@ -27,19 +27,13 @@ def target_correlations(rows: DataFrame, names: Sequence[str], target: str) -> D
     """Each ``feature``'s signed correlation with the target, ranked by strength with nulls last and ties by name."""
     require_columns(rows, [target], "target column")
     cells = melt(rows.withColumn("_target", F.expr(finite_sql(target))), names, ["_target"])
-    pairs = cells.selectExpr(
-        "column_name AS feature", "if(_target IS NULL, NULL, value) AS x", "if(value IS NULL, NULL, _target) AS y"
-    )
-    listed = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("feature"))
+    pairs = cells.where("value IS NOT NULL AND _target IS NOT NULL").toDF("y", "column_no", "x")
     pearson = _pearson_sql("covar_pop(x, y)", "var_pop(x)", "var_pop(y)")
-    correlations = (
-        pairs.unionByName(listed, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(
-            F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS correlation"),
-            F.count("x").alias("n_pairs"),
-        )
+    found = pairs.groupBy("column_no").agg(
+        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS correlation"),
+        F.expr("count(*) AS n_pairs"),
     )
+    correlations = for_every_column(found, names, ["n_pairs"]).withColumnRenamed("column_name", "feature")
     rank = rank_few(F.round(F.abs("correlation"), RANK_DECIMALS).desc_nulls_last(), "feature")
     return correlations.select("feature", rank.alias("feature_rank"), "correlation", "n_pairs")
 

@@ -1,4 +1,4 @@
-"""How numeric columns are distributed: summaries, histograms, box statistics and drift.
+"""How numeric columns are distributed, exactly: summaries, histograms, box statistics and drift.
 
 Every statistic is taken over a column's finite values. Results are long tables with a ``column_name``.
 """
@@ -7,43 +7,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from tiercast.functions.values import finite_sql, name_sql, present_sql
-from tiercast.operators.columns import melt, select_columns
+from tiercast.functions.values import name_sql
+from tiercast.operators.columns import for_every_column, melt, with_column_names
 from tiercast.operators.joins import Lookup
 from tiercast.operators.ordering import running_totals
-from tiercast.operators.profile import per_column
-from tiercast.operators.quantiles import QUARTILES, quantile_sql, ranked_values
+from tiercast.operators.profile import where_present
+from tiercast.operators.quantiles import QUARTILES, quantile_sql, ranked_values, value_counts
 from tiercast.sources.scratch import checkpoint
-from tiercast.sources.tables import small_table
 
 HISTOGRAM_BINS = 25
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
-# An approximate quartile is off by at most 1 / SKETCH_ACCURACY of the values in rank.
-SKETCH_ACCURACY = 5_000
 
 _LOW_FENCE = f"q1 - {WHISKER_REACH}D * (q3 - q1)"
 _HIGH_FENCE = f"q3 + {WHISKER_REACH}D * (q3 - q1)"
-
-
-def moments_sql(value: str) -> list[str]:
-    """Aggregates for the count, mean, sample deviation and range. A constant's deviation is exactly 0."""
-    return [
-        f"count({value}) AS n_values",
-        f"if(min({value}) = max({value}), min({value}), avg({value})) AS mean",
-        f"if(min({value}) = max({value}) AND count({value}) > 1, 0, stddev_samp({value})) AS std",
-        f"min({value}) AS min_value",
-        f"max({value}) AS max_value",
-    ]
-
-
-def for_every_column(statistics: DataFrame, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Complete a table of at most one row per column: a column without a row gets zero counts and null for the rest."""
-    listed = small_table(statistics.sparkSession, [[name] for name in names], "column_name string")
-    merged = statistics.unionByName(listed, allowMissingColumns=True).groupBy("column_name")
-    return merged.agg(*(F.max(name).alias(name) for name in statistics.columns[1:])).fillna(0, list(counts))
+_IS_OUTLIER = f"value < {_LOW_FENCE} OR value > {_HIGH_FENCE}"
 
 
 def describe(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -51,33 +30,21 @@ def describe(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> D
 
     Without ``by`` every column has a row; with it, only the groups and columns that have a finite value.
     """
-    keys = [*by, "column_name"]
+    keys = [*by, "column_no"]
+    squares = "if(count(*) = 1, 0, sum(n * pow(value - mass_total / n_total, 2)))"
     summary = (
         ranked_values(melt(rows, names, by), keys)
         .groupBy(*map(name_sql, keys))
         .agg(
             F.expr("sum(n) AS n_values"),
             F.expr("if(count(*) = 1, min(value), sum(mass) / sum(n)) AS mean"),
-            F.expr(
-                "sqrt(try_divide(if(count(*) = 1, 0, sum(n * pow(value - mass_total / n_total, 2))), sum(n) - 1))"
-            ).alias("std"),
+            F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS std"),
             F.expr("min(value) AS min_value"),
             *_exact_quartiles(),
             F.expr("max(value) AS max_value"),
         )
     )
-    return summary if by else for_every_column(summary, names, ["n_values"])
-
-
-def approx_describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``describe`` with sketched quartiles: one scan and no shuffle of values, however many are distinct."""
-
-    def aggregates(field: StructField) -> str:
-        value = finite_sql(field.name)
-        return ", ".join([*moments_sql(value), *_sketched_quartiles_sql(value)])
-
-    summary = per_column(select_columns(rows, names), aggregates)
-    return summary.select("column_name", "n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
+    return with_column_names(summary, names) if by else for_every_column(summary, names, ["n_values"])
 
 
 def histogram(rows: DataFrame, names: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -88,11 +55,10 @@ def histogram(rows: DataFrame, names: Sequence[str], bins: int = HISTOGRAM_BINS)
     if bins < 1:
         raise ValueError("A histogram needs at least one bin")
     values = melt(rows, names).where("value IS NOT NULL")
-    extremes = values.groupBy("column_name").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = values.groupBy("column_no").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     padded = extremes.selectExpr(
-        "column_name", "if(low = high, low - 0.5D, low) AS low", "if(low = high, high + 0.5D, high) AS high"
+        "column_no", "if(low = high, low - 0.5D, low) AS low", "if(low = high, high + 0.5D, high) AS high"
     )
-    # One row per column, so it is safe to broadcast.
     ranges = checkpoint(padded.withColumn("width", F.expr(f"(high - low) / {bins}")))
 
     # Division can land one bin off next to an edge, so the guess is corrected against the edges themselves.
@@ -101,47 +67,55 @@ def histogram(rows: DataFrame, names: Sequence[str], bins: int = HISTOGRAM_BINS)
         "CASE WHEN value < guess * width + low THEN guess - 1 "
         f"WHEN guess < {bins - 1} AND value >= (guess + 1) * width + low THEN guess + 1 ELSE guess END"
     )
-    guessed = values.join(F.broadcast(ranges), "column_name").withColumn("guess", guess)
-    counts = guessed.groupBy("column_name", bin_no.alias("bin_no")).count()
+    # What is broadcast has a row per column, or per column and bin, whatever the size of the table.
+    guessed = values.join(F.broadcast(ranges), "column_no").withColumn("guess", guess)
+    counts = guessed.groupBy("column_no", bin_no.alias("bin_no")).count()
     all_bins = ranges.withColumn("bin_no", F.expr(f"explode(sequence(0, {bins - 1}))"))
-    return all_bins.join(F.broadcast(counts), ["column_name", "bin_no"], "left").selectExpr(
-        "column_name",
+    filled = all_bins.join(F.broadcast(counts), ["column_no", "bin_no"], "left").selectExpr(
+        "column_no",
         "bin_no",
         "bin_no * width + low AS lower_edge",
         f"if(bin_no = {bins - 1}, high, (bin_no + 1) * width + low) AS upper_edge",
         "coalesce(count, 0) AS n_values",
     )
+    return with_column_names(filled, names)
 
 
 class Boxes:
     """The box plots of some columns within each class, from exact quartiles. Rows without a class are left out."""
 
     def __init__(self, rows: DataFrame, names: Sequence[str], by: str):
-        self._rows = _with_class(rows, by)
-        self._names = names
-        self._by = by
-        keys = ["column_name", by]
+        self._rows, self._names, self._by = where_present(rows, by), names, by
+        keys = ["column_no", by]
         self._ranked = ranked_values(melt(self._rows, names, [by]), keys)
         self._quartiles = Lookup(checkpoint(self._ranked.groupBy(*map(name_sql, keys)).agg(*_exact_quartiles())), keys)
 
     def statistics(self) -> DataFrame:
         """Per column and class: the number of values, quartiles, whiskers and the number of values beyond them."""
-        return _box_statistics(self._ranked.select("column_name", name_sql(self._by), "value", "n"), self._quartiles)
+        counts = self._ranked.select("column_no", name_sql(self._by), "value", "n")
+        return with_column_names(add_whiskers(self._quartiles, counts), self._names)
 
     def outliers(self, keep: Sequence[str]) -> DataFrame:
         """Every ``value`` strictly beyond a fence, with the ``keep`` columns of its row and the ``side`` it lies on."""
-        values = self._quartiles.attach(melt(self._rows, self._names, [*keep, self._by]))
-        return values.where(f"value < {_LOW_FENCE} OR value > {_HIGH_FENCE}").selectExpr(
+        beyond = self._quartiles.attach(melt(self._rows, self._names, [*keep, self._by])).where(_IS_OUTLIER)
+        return with_column_names(beyond, self._names).selectExpr(
             *map(name_sql, keep), "column_name", name_sql(self._by), "value", "if(value < q1, 'low', 'high') AS side"
         )
 
 
-def approx_box_statistics(rows: DataFrame, names: Sequence[str], by: str) -> DataFrame:
-    """``Boxes.statistics`` from sketched quartiles. Whiskers and outlier counts are exact for those quartiles."""
-    keys = ["column_name", by]
-    values = melt(_with_class(rows, by), names, [by]).where("value IS NOT NULL")
-    quartiles = values.groupBy(*map(name_sql, keys)).agg(*map(F.expr, _sketched_quartiles_sql("value")))
-    return _box_statistics(values.withColumn("n", F.lit(1)), Lookup(checkpoint(quartiles), keys))
+def add_whiskers(quartiles: Lookup, counted_values: DataFrame) -> DataFrame:
+    """Complete each group's quartiles to box statistics, given its rows of ``value`` and count ``n``."""
+    return (
+        quartiles.attach(counted_values)
+        .groupBy(*map(name_sql, quartiles.keys))
+        .agg(
+            F.expr("sum(n) AS n_values"),
+            *(F.max(name).alias(name) for name in QUARTILES),
+            F.expr(f"min(least(q1, if(value >= {_LOW_FENCE}, value, NULL))) AS whisker_low"),
+            F.expr(f"max(greatest(q3, if(value <= {_HIGH_FENCE}, value, NULL))) AS whisker_high"),
+            F.expr(f"sum(if({_IS_OUTLIER}, n, 0)) AS n_outliers"),
+        )
+    )
 
 
 def distribution_shift(training: DataFrame, scoring: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -150,19 +124,14 @@ def distribution_shift(training: DataFrame, scoring: DataFrame, names: Sequence[
     ``n_outside`` counts scoring values beyond the training range, and ``max_gap`` is the largest distance between the
     two cumulative distributions (the Kolmogorov-Smirnov statistic). Both are null if either table has no values.
     """
-    values = (
-        melt(training, names).selectExpr("*", "1 AS train").unionByName(melt(scoring, names).selectExpr("*", "0 AS train"))
-    )
-    counts = (
-        values.where("value IS NOT NULL")
-        .groupBy("column_name", "value")
-        .agg(F.expr("sum(train) AS train"), F.expr("sum(1 - train) AS score"))
-    )
+    train, score = (value_counts(melt(rows, names), ["column_no"]) for rows in (training, scoring))
+    sides = train.selectExpr("*", "n AS train", "0L AS score").union(score.selectExpr("*", "0L", "n"))
+    counts = sides.groupBy("column_no", "value").agg(F.expr("sum(train) AS train"), F.expr("sum(score) AS score"))
     beyond_training = "train = 0 AND train_through IN (0, train_total)"
     gap = "abs(try_divide(train_through, train_total) - try_divide(score_through, score_total))"
     shift = (
-        running_totals(counts, ["column_name"], "value", ["train", "score"])
-        .groupBy("column_name")
+        running_totals(counts, ["column_no"], "value", ["train", "score"])
+        .groupBy("column_no")
         .agg(
             F.expr("sum(train) AS n_train"),
             F.expr("sum(score) AS n_score"),
@@ -175,28 +144,5 @@ def distribution_shift(training: DataFrame, scoring: DataFrame, names: Sequence[
     return for_every_column(shift, names, ["n_train", "n_score"])
 
 
-def _with_class(rows: DataFrame, by: str) -> DataFrame:
-    return rows.where(f"{present_sql(select_columns(rows, [by]).schema[0])} IS NOT NULL")
-
-
 def _exact_quartiles() -> list[Column]:
     return [F.expr(quantile_sql(probability)).alias(name) for name, probability in QUARTILES.items()]
-
-
-def _sketched_quartiles_sql(value: str) -> list[str]:
-    sketch = f"percentile_approx({value}, array({', '.join(map(str, QUARTILES.values()))}), {SKETCH_ACCURACY})"
-    return [f"{sketch}[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-
-
-def _box_statistics(counted_values: DataFrame, quartiles: Lookup) -> DataFrame:
-    return (
-        quartiles.attach(counted_values)
-        .groupBy(*map(name_sql, quartiles.keys))
-        .agg(
-            F.expr("sum(n) AS n_values"),
-            *(F.max(name).alias(name) for name in QUARTILES),
-            F.expr(f"min(least(q1, if(value >= {_LOW_FENCE}, value, NULL))) AS whisker_low"),
-            F.expr(f"max(greatest(q3, if(value <= {_HIGH_FENCE}, value, NULL))) AS whisker_high"),
-            F.expr(f"sum(if(value < {_LOW_FENCE} OR value > {_HIGH_FENCE}, n, 0)) AS n_outliers"),
-        )
-    )

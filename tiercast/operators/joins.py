@@ -34,6 +34,6 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {SALTS}))"))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return join_on(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

@@ -21,7 +21,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a few small files out to all cores before costly per-row work. Large inputs are left as they are."""
     spark = rows.sparkSession
-    cores, files = core_count(spark), rows.inputFiles()
+    # The Java array is counted where it is; DataFrame.inputFiles would first fetch every name of a large table.
+    cores, files = core_count(spark), rows._jdf.inputFiles()
     if 0 < len(files) < cores and sum(file_size(spark, unquote(uri)) for uri in files) < cores * SMALL_BYTES_PER_CORE:
         return rows.repartition(cores)
     return rows

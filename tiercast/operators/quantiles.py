@@ -15,10 +15,15 @@ from tiercast.operators.ordering import running_totals
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group and distinct ``value``, with its count ``n``."""
+    return values.where("value IS NOT NULL").groupBy(*map(name_sql, keys), "value").agg(F.count("*").alias("n"))
+
+
 def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct ``value``, with its count ``n``, its ``mass`` and the running totals of both."""
-    counts = values.where("value IS NOT NULL").groupBy(*map(name_sql, keys), "value").agg(F.count("*").alias("n"))
-    return running_totals(counts.withColumn("mass", F.expr("n * value")), keys, "value", ["n", "mass"])
+    """``value_counts`` with each value's ``mass``, its count times itself, and the running totals of both."""
+    counts = value_counts(values, keys).withColumn("mass", F.expr("n * value"))
+    return running_totals(counts, keys, "value", ["n", "mass"])
 
 
 def quantile_sql(probability: float) -> str:

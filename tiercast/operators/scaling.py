@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import double_sql, finite_sql, name_sql
-from tiercast.operators.columns import melt, require_columns
+from tiercast.operators.columns import melt, require_columns, with_column_names
 from tiercast.sources.tables import small_table
 
 
 def feature_moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: the number of rows, and the count, mean, variance and range of the finite values."""
-    return (
+    moments = (
         melt(rows, features, by)
-        .groupBy(*map(name_sql, by), "column_name")
+        .groupBy(*map(name_sql, by), "column_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.count("value").alias("n"),
@@ -27,6 +27,7 @@ def feature_moments(rows: DataFrame, features: Sequence[str], by: Sequence[str]
             F.max("value").alias("high"),
         )
     )
+    return with_column_names(moments, features)
 
 
 @dataclass(frozen=True)

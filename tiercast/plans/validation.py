@@ -117,12 +117,11 @@ def _check(lines: DataFrame, required: Sequence[str], bad_class: Column, keep: S
     def is_text(text: Column, number: Column) -> Column:
         return number.isNull() & ~csv_text.is_missing(text)
 
-    parsed = lines.withColumn("numbers", F.transform("texts", csv_text.to_number))
-    located = parsed.withColumns(
-        {
-            "first_text": F.array_position(F.zip_with("texts", "numbers", is_text), True),
-            "first_gap": F.array_position(F.transform("numbers", F.isnull), True),
-        }
+    first_text = F.array_position(F.zip_with("texts", "numbers", is_text), True)
+    located = (
+        lines.withColumn("numbers", csv_text.to_numbers(F.col("texts")))
+        .withColumn("first_gap", F.expr("array_position(transform(numbers, number -> number IS NULL), true)"))
+        .withColumn("first_text", F.when(F.expr("first_gap > 0"), first_text))
     )
     fault = (
         F.when(F.col("malformed"), F.expr("struct('malformed' AS reason, 0L AS at)"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.layout import MAIN_SPECIFICATIONS, PHONES
-from tiercast.operators import checks, correlation, distributions, profile
+from tiercast.operators import checks, correlation, distributions, profile, sketches
 from tiercast.operators.columns import numeric_columns
 from tiercast.operators.ordering import preview
 from tiercast.queries.inputs import PHONE_KEY
@@ -43,7 +43,7 @@ def schema_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many values each column of the requests takes, which tells constants, flags and keys apart."""
-    return profile.approx_distinct_counts(read_table(spark, sf_dir, "phone_requests"))
+    return sketches.approx_distinct_counts(read_table(spark, sf_dir, "phone_requests"))
 
 
 def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def describe_by_maker(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summaries of the order lines' amounts with sketched quartiles, since nearly every price is distinct."""
-    return distributions.approx_describe(read_table(spark, sf_dir, "lineitem"), ORDER_LINE_AMOUNTS)
+    return sketches.approx_describe(read_table(spark, sf_dir, "lineitem"), ORDER_LINE_AMOUNTS)
 
 
 def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def box_outliers_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Box statistics of the long-tailed event values per event type, from sketched quartiles."""
     events = read_table(spark, sf_dir, "events")
-    return distributions.approx_box_statistics(events, ["value"], "event_type").drop("column_name")
+    return sketches.approx_box_statistics(events, ["value"], "event_type").drop("column_name")
 
 
 def training_scoring_shift(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ class CsvFiles:
         for kind, names in names_by_type.items():
             if names:
                 texts = F.slice("texts", len(ordered) + 1, len(names))
-                arrays[f"{kind}s"] = F.transform(texts, csv_text.READERS[kind])
+                read = csv_text.READERS[kind]
+                arrays[f"{kind}s"] = csv_text.to_numbers(texts) if kind == "double" else F.transform(texts, read)
                 cells.update({name: f"{kind}s[{index}] AS {name_sql(name)}" for index, name in enumerate(names)})
                 ordered += names
         typed = self.texts(ordered).where("NOT malformed").withColumns(arrays)

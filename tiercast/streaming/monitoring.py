@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiercast.functions.values import column, name_sql, present_sql
 from tiercast.models import Artifact
-from tiercast.operators.columns import melt
-from tiercast.operators.distributions import for_every_column, moments_sql
+from tiercast.operators.columns import for_every_column, melt
 from tiercast.operators.metrics import count_cells_against, weighted_metrics
+from tiercast.operators.partitions import core_count
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.versions import Versions
 from tiercast.streaming.job import StreamJob
@@ -74,12 +74,18 @@ class ColumnProfile(RunningAggregate):
     names: Sequence[str]
 
     def keys(self) -> list[str]:
-        return ["column_name"]
+        return ["column_no"]
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        n_values, *statistics = moments_sql("value")
-        aggregates = [n_values, "count_if(value IS NULL) AS n_other", *statistics]
-        return melt(rows, self.names).groupBy("column_name").agg(*map(F.expr, aggregates))
+        per_column = melt(rows, self.names).groupBy("column_no")
+        return per_column.agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("count_if(value IS NULL) AS n_other"),
+            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
+            F.expr("if(min(value) = max(value) AND count(value) > 1, 0, stddev_samp(value)) AS std"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
 
     def result(self) -> DataFrame:
         return for_every_column(super().result(), self.names, ["n_values", "n_other"])
@@ -90,16 +96,20 @@ class DuplicateCount(RunningAggregate):
     """Rows, and rows that repeat an earlier one in every column, per ``day``.
 
     A copy may come any time later, so every distinct row is remembered: as a 32-byte digest, in a state store on disk.
+    The store's ``state_partitions``, by default one per core, are fixed when the job first starts.
     """
 
     time: str
+    state_partitions: int | None = None
 
     def keys(self) -> list[str]:
         return ["day"]
 
     def settings(self) -> dict[str, str]:
         return {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or core_count(self.spark)),
             "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
 
