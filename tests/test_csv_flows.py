@@ -17,6 +17,7 @@ from tiercast.plans.flow import run_csv_flow
 from tiercast.plans.scoring import score_csv_files
 from tiercast.plans.training import train_from_csv
 from tiercast.queries import files_sql, inputs_sql, scoring_sql, selection
+from tiercast.sources.tables import read_written_table
 
 LAYOUT = Layout(("ram", "battery"), "price_range", (0, 1, 2, 3))
 QUICK = {"candidates": [LogisticRegression(), NearestMean()]}
@@ -50,7 +51,7 @@ PREDICTIONS = [
 
 
 def exported(folder):
-    tables = [list(csv.reader(path.read_text().splitlines())) for path in folder.glob("*.csv")]
+    tables = [list(csv.reader(path.read_text().splitlines())) for path in max(folder.iterdir()).glob("*.csv")]
     assert all(table[0] == ["id", "price_range"] for table in tables)
     return sorted(row for table in tables for row in table[1:])
 
@@ -82,7 +83,7 @@ def test_scoring_reports_refused_files_checks_classes_and_replaces_output(spark,
     assert_rows(scored.predictions, PREDICTIONS)
     assert ("refused.csv", "battery,ram", 1, 0, 1, 0, False) in rows_of(scored.validation.report)
     assert scored.validation.quarantined().count() == 4
-    assert_rows(spark.read.parquet(str(inputs / "out/class_counts")), [(0, 2), (1, 1), (2, 1), (3, 1), (None, 1)])
+    assert_rows(read_written_table(spark, inputs / "out/class_counts"), [(0, 2), (1, 1), (2, 1), (3, 1), (None, 1)])
 
     score_csv_files(spark, str(inputs / "score/without_id.csv"), artifact, str(inputs / "out"))
     assert exported(inputs / "out/predictions") == [["1", "2"], ["2", "0"]]
@@ -93,7 +94,7 @@ def test_the_whole_flow(spark, inputs):
     artifact, predictions = run_csv_flow(spark, *paths, LAYOUT, **QUICK)
     assert_rows(predictions, PREDICTIONS)
     assert len(exported(inputs / "out/predictions")) == len(PREDICTIONS)
-    assert spark.read.parquet(str(inputs / "out/leaderboard")).where("model_rank = 1").first().model_name == artifact.name
+    assert read_written_table(spark, inputs / "out/leaderboard").where("model_rank = 1").first().model_name == artifact.name
 
 
 def test_exploration_writes_every_table_and_leaves_the_files_alone(spark, inputs):

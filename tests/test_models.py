@@ -30,6 +30,7 @@ from tiercast.models.grouped import fit_per_group
 from tiercast.models.training import training_set
 from tiercast.plans.comparison import compare_models
 from tiercast.plans.scoring import prediction_table, score_table
+from tiercast.sources.tables import read_written_table
 
 NAN, INF = float("nan"), float("inf")
 FEATURES = ["size.cm", "the `weight`", "noise", "constant"]
@@ -273,7 +274,7 @@ def test_saving_replaces_an_artifact_and_a_half_written_one_is_never_loaded(spar
 def test_an_artifact_without_a_required_field_is_refused(spark, tmp_path, field):
     manifest = save_artifact(spark, threshold_artifact(), str(tmp_path / "whole")).manifest
     (tmp_path / "partial/v00000001").mkdir(parents=True)
-    (tmp_path / "partial/v00000001/manifest.json").write_text(json.dumps({k: v for k, v in manifest.items() if k != field}))
+    (tmp_path / "partial/v00000001/_manifest.json").write_text(json.dumps({k: v for k, v in manifest.items() if k != field}))
     with pytest.raises(ValueError, match=f"lacks: {field}"):
         load_artifact(spark, str(tmp_path / "partial"))
 
@@ -300,7 +301,7 @@ def test_comparison_falls_back_to_the_defaults_and_reports_on_a_losing_forest(sp
     assert list(comparison.models) == ["logistic_regression", "random_forest", "svm"]
     assert comparison.winner == "logistic_regression"
     sizes = {"leaderboard": 3, "confusion_matrix": 27, "classification_report": 18, "importances/random_forest": 4}
-    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
+    assert {name: read_written_table(spark, tmp_path / name).count() for name in sizes} == sizes
 
 
 def test_validation_rows_never_influence_a_fit(spark):

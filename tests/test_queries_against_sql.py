@@ -1,5 +1,8 @@
 """Every ready-made job whose result SQL can state gives the rows that DuckDB gives."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -25,6 +28,7 @@ from tiercast.session import temporary_settings
 JOBS = {
     training.custom_classifier: training_sql.NEAREST_MEAN_CLASSES,
     scoring.score_table: scoring_sql.SCORE_TABLE,
+    scoring.prediction_table: scoring_sql.PREDICTION_TABLE,
     scoring.score_csv_files: scoring_sql.SCORE_CSV_FILES,
     scoring.csv_write_predictions: scoring_sql.CSV_WRITE_PREDICTIONS,
     scoring.resume_scoring_after_stop: scoring_sql.RESUME_SCORING_AFTER_STOP,
@@ -34,6 +38,7 @@ JOBS = {
     evaluation.weighted_metrics: evaluation_sql.WEIGHTED_METRICS,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
+    evaluation.leaderboard: evaluation_sql.LEADERBOARD,
     evaluation.best_model_per_metric: evaluation_sql.BEST_MODEL_PER_METRIC,
     evaluation.saved_model_leaderboard: evaluation_sql.SAVED_MODEL_LEADERBOARD,
     evaluation.metrics_by_maker: evaluation_sql.METRICS_BY_MAKER,
@@ -85,6 +90,20 @@ def odd_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory, odd_dir):
+    """The saved models, and every other table without rows."""
+    folder = tmp_path_factory.mktemp("empty-tables")
+    for path in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_table(path)[: None if path.stem == "saved_models" else 0], folder / path.name)
+    return str(folder)
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(job(spark, empty_dir), JOBS[job], empty_dir)
+
+
 @every_job
 def test_on_the_sample_tables(spark, data_dir, job):
     folder = f"{data_dir}/sf0.01"

@@ -1,7 +1,7 @@
 """Jobs that are stopped, or that crash between writing output and recording progress, lose and double nothing."""
 
 import dataclasses
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from tests.helpers import assert_rows, rows_of
 from tiercast.layout import Layout
 from tiercast.models import Artifact, LinearModel, LogisticRegression, NearestMean, Signature, load_artifact
 from tiercast.plans.daily_scoring import read_daily_predictions, score_by_day
-from tiercast.plans.flow import ResumableFlow
+from tiercast.plans.resumable_flow import ResumableFlow
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.streaming.folders import watch_parquet, watch_text
 from tiercast.streaming.monitoring import ColumnProfile, DailyMetrics, DuplicateCount, HourlyClassMix
@@ -96,7 +96,7 @@ def test_watched_csv_files(spark, tmp_path):
             (tmp_path / "inbox" / name).write_text(text)
         run_and_lose_the_commit(job, watch_text(spark, job.inbox), tmp_path)
     assert_rows(job.result(), [("a.csv", True, 2, 1, 0, 1), ("b.csv", True, 3, 1, 1, 1), ("c.csv", False, 1, 1, 0, 0)])
-    predictions = spark.read.csv(str(tmp_path / "predictions/*"), header=True, inferSchema=True)
+    predictions = spark.read.csv(job.prediction_folders(), header=True, inferSchema=True)
     assert_rows(predictions, [("a.csv", 1, 7, 1), ("a.csv", 2, 8, None), ("b.csv", 1, 1, 0), ("b.csv", 2, 2, 1)])
 
 
@@ -111,18 +111,20 @@ def test_daily_scoring_keeps_finished_days_and_replaces_half_written_ones(spark,
 
     assert run(requests, max_days=1) == ["2025-06-01", "undated"]
     finished = files()
-    spark.createDataFrame([(1, 0)], "id long, tier long").write.parquet(str(tmp_path / "predictions/day=2025-06-01"))
-    assert {row.day for row in read_daily_predictions(spark, str(tmp_path)).collect()} == {date(2020, 1, 1)}
+    half_written = spark.createDataFrame([(1, NEW, 0)], "id long, at timestamp_ntz, tier long")
+    half_written.write.parquet(str(tmp_path / "v00000002/day=2025-06-01"))
+    assert {row.at for row in read_daily_predictions(spark, str(tmp_path)).collect()} == {OLD}
 
     assert run(requests) == [] and finished.items() < files().items()
+    assert len(list(tmp_path.glob("*/day=2020-01-01"))) == 1
     classes = [0, 1, None, 1, 0, None, 0, 1]
-    expected = [(number, tier, at and at.date()) for (number, at, _), tier in zip(requests, classes, strict=True)]
+    expected = [(number, at, tier) for (number, at, _), tier in zip(requests, classes, strict=True)]
     assert_rows(read_daily_predictions(spark, str(tmp_path)), expected)
     complete = files()
     assert run(requests) == [] and files() == complete
 
     run([*requests, (9, OLD, 1.0)])
-    assert_rows(read_daily_predictions(spark, str(tmp_path)), [*expected, (9, 1, OLD.date())])
+    assert_rows(read_daily_predictions(spark, str(tmp_path)), [*expected, (9, OLD, 1)])
 
 
 def test_the_staged_flow_reruns_only_what_changed_or_was_cut_off(spark, tmp_path):
@@ -131,16 +133,17 @@ def test_the_staged_flow_reruns_only_what_changed_or_was_cut_off(spark, tmp_path
         rows.write.parquet(str(tmp_path / name), mode="overwrite")
         return str(tmp_path / name)
 
+    paths = [write("train", 40), write("score", 30), str(tmp_path / "model"), str(tmp_path / "stages")]
     options = {"candidates": [LogisticRegression()]}
-    flow = ResumableFlow(spark, write("train", 40), write("score", 30), str(tmp_path / "a"), LAYOUT, ["id"], ["id"], options)
+    flow = ResumableFlow(spark, *paths, LAYOUT, key=["id"], keep=["id"], options=options)
     assert flow.run(stop_after="train") == ["validate", "train"]
-    (tmp_path / "a/save/v00000001/output/v00000001").mkdir(parents=True)
+    (tmp_path / "model/v00000001/model").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
-        flow.artifact()
+        load_artifact(spark, flow.model_path)
     assert flow.run(stop_after="save") == ["save"]
     assert flow.run() == ["predict"] and flow.run() == []
 
-    unbroken = dataclasses.replace(flow, folder=str(tmp_path / "b"))
+    unbroken = dataclasses.replace(flow, model_path=str(tmp_path / "other model"), folder=str(tmp_path / "other"))
     assert unbroken.run() == ["validate", "train", "save", "predict"]
     assert rows_of(flow.predictions()) == rows_of(unbroken.predictions())
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import random
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -101,13 +102,13 @@ def test_exported_text_reads_back_unchanged_here_and_elsewhere(spark, tmp_path):
     texts = [None, "", " ", "NA", "null", "\\N", "x" * 200_000, *random_texts('"",\n\r\t\\ #\'é📱\u2028\ufeff\0x', 3000)]
     rows = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, n long, b string")
     for _ in range(2):
-        export_csv(rows, tmp_path / "new/out")
+        folder = export_csv(rows, tmp_path / "new/out")
     expected = [(text or None, number, text or None) for number, text in enumerate(texts)]
-    assert_rows(read_exported_csv(spark, tmp_path / "new/out", rows.schema), expected)
+    assert_rows(read_exported_csv(spark, tmp_path / "new/out"), expected)
 
     csv.field_size_limit(sys.maxsize)
     by_python = {}
-    for path in (tmp_path / "new/out").glob("*.csv"):
+    for path in Path(folder).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             by_python |= {int(row["n"]): row["b"] for row in csv.DictReader(file)}
     assert by_python == {number: text or "" for number, text in enumerate(texts)}
@@ -132,7 +133,7 @@ def test_a_failed_upsert_leaves_the_last_table_readable(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.upsert(spark.range(2).selectExpr("id", "1 AS time"))
-    spark.range(1).selectExpr("id", "7 AS time").write.parquet(str(tmp_path / "v00000002/rows"))
+    spark.range(1).selectExpr("id", "7 AS time").write.parquet(str(tmp_path / "v00000002"))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(2).selectExpr("id", "if(id = 1, raise_error('stopped'), 8) AS time"))
     assert rows_of(table.read()) == [(0, 1), (1, 1)]

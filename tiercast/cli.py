@@ -15,6 +15,7 @@ from tiercast.plans.flow import run_csv_flow
 from tiercast.plans.scoring import score_csv_files
 from tiercast.plans.training import read_training_files, train_from_csv
 from tiercast.session import start_session
+from tiercast.sources.tables import read_written_table
 
 SHOWN_ROWS = 50
 
@@ -22,7 +23,7 @@ PATH_HELP = {
     "training": "a labelled CSV file, or a folder of them",
     "scoring": "a CSV file to score, or a folder of them",
     "model": "the folder of the model artifact",
-    "output": "the folder for results; earlier results in it are replaced",
+    "output": "the folder for results; each is written as a new version that supersedes the last",
 }
 
 
@@ -57,7 +58,7 @@ def flow(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Validate, train, save the winner and score, all in one run."""
     paths = (arguments.training, arguments.scoring, arguments.model, arguments.output)
     run_csv_flow(spark, *paths, _layout(arguments), **_comparison_options(arguments))
-    return spark.read.parquet(f"{arguments.output}/leaderboard")
+    return read_written_table(spark, f"{arguments.output}/leaderboard")
 
 
 def main(words: Sequence[str] | None = None) -> None:

@@ -84,10 +84,7 @@ def load_artifact(spark: SparkSession, path: str, entry: str | None = None, vers
             return _from_catalogue_row(row)
         raise FileNotFoundError(f"No artifact named {entry!r} in {path}")
     versions = Versions(spark, path)
-    saved = versions.latest() if version is None else versions.get(version)
-    if saved is None:
-        raise FileNotFoundError(f"No complete artifact at {path}")
-    return _from_version(spark, saved)
+    return _from_version(spark, versions.current("artifact") if version is None else versions.get(version))
 
 
 def load_catalogue(spark: SparkSession, path: str) -> dict[str, Artifact]:

@@ -1,16 +1,15 @@
 """Scoring a large table into one folder per day, in as many runs as it takes."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tiercast.functions.values import column
+from tiercast.functions.values import column, name_sql
 from tiercast.models import Artifact
 from tiercast.plans.scoring import score_table
-from tiercast.sources.storage import make_folder
-from tiercast.sources.tables import collect_at_most
+from tiercast.sources.tables import collect_at_most, stored_schema
 from tiercast.sources.versions import Versions
 
 MAX_DAYS = 100_000
@@ -22,46 +21,45 @@ def score_by_day(
 ) -> list[str]:
     """Score the days that are not finished yet, at most ``max_days`` of them, and return the days still to do.
 
-    A day is finished once its stored rows were counted against its input rows and the count was recorded. Any other
-    day is written afresh, be it missing, half-written or grown since. Rows without a time form a day of their own.
-    A folder holds the predictions of one model; score with another model into another folder.
+    A run writes ``day=<date>`` folders into a new version, counts their rows against the input, and only then records
+    where each finished day lies. Any other day is written afresh by the next run, be it missing, half-written or grown
+    since. Rows without a time form a day of their own. To score with another model, use another folder.
     """
-    spark, path = rows.sparkSession, f"{folder}/predictions"
-    progress = Versions(spark, f"{folder}/progress")
-    recorded = progress.latest()
-    finished = recorded.manifest["days"] if recorded else {}
-    dated = rows.withColumn("day", column(time).cast("date"))
-    sizes = _rows_per_day(dated)
-    pending = sorted(day for day, size in sizes.items() if finished.get(day) != size)
+    spark, runs = rows.sparkSession, Versions(rows.sparkSession, folder)
+    last_run = runs.latest()
+    finished = last_run.manifest["days"] if last_run else {}
+    sizes = _rows_per_day(rows, time)
+    pending = sorted(day for day, n_rows in sizes.items() if finished.get(day, {}).get("n_rows") != n_rows)
     due = {day: sizes[day] for day in pending[:max_days]}
-    if recorded and not due:
-        return pending
 
-    is_due = _day_name().isin(list(due))
-    scored = score_table(dated.where(is_due), artifact, [*keep, "day"])
-    make_folder(spark, path)
-    # Rebalancing gives a quiet day one file, and splits a busy day between tasks.
-    writer = scored.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="day")
-    stored = _rows_per_day(spark.read.schema(scored.schema).parquet(path).where(is_due))
-    if wrong := [day for day, size in due.items() if stored.get(day) != size]:
-        raise RuntimeError(f"These days do not hold one stored row per input row: {', '.join(wrong)}")
-    progress.publish(lambda _: {"days": finished | due, "schema": scored.schema.jsonValue()})
+    def write(run_folder: str) -> dict[str, Any]:
+        dated = rows.withColumn("day", F.expr(_day_name_sql(time))).where(F.col("day").isin(list(due)))
+        scored = score_table(dated, artifact, [*keep, time, "day"])
+        # Rebalancing gives a quiet day one file, and splits a busy day between tasks.
+        scored.hint("rebalance", "day").write.parquet(run_folder, partitionBy="day")
+        schema = scored.drop("day").schema
+        if _rows_per_day(spark.read.schema(schema).parquet(run_folder, recursiveFileLookup=True), time) != due:
+            raise RuntimeError(f"{run_folder} does not hold one row per input row")
+        run = run_folder.rpartition("/")[2]
+        written = {day: {"n_rows": n_rows, "folder": f"{run}/day={day}"} for day, n_rows in due.items()}
+        return {"days": finished | written, "schema": schema.jsonValue()}
+
+    if due or not last_run:
+        runs.publish(write)
     return pending[len(due) :]
 
 
 def read_daily_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The predictions of all finished days, with their ``day``."""
-    recorded = Versions(spark, f"{folder}/progress").latest()
-    if recorded is None:
-        raise FileNotFoundError(f"No finished day at {folder}")
-    stored = spark.read.schema(StructType.fromJson(recorded.manifest["schema"])).parquet(f"{folder}/predictions")
-    return stored.where(_day_name().isin(list(recorded.manifest["days"])))
+    """The predictions of all finished days."""
+    last_run = Versions(spark, folder).current("run")
+    paths = [f"{folder}/{day['folder']}" for day in last_run.manifest["days"].values()]
+    return spark.read.schema(stored_schema(last_run)).parquet(*paths)
 
 
-def _day_name() -> Column:
-    return F.expr(f"coalesce(string(day), '{UNDATED}')")
+def _day_name_sql(time: str) -> str:
+    return f"coalesce(string(date({name_sql(time)})), '{UNDATED}')"
 
 
-def _rows_per_day(dated: DataFrame) -> dict[str, int]:
-    return dict(collect_at_most(dated.groupBy("day").count().select(_day_name(), "count"), MAX_DAYS, "days"))
+def _rows_per_day(rows: DataFrame, time: str) -> dict[str, int]:
+    sizes = rows.groupBy(column(time).cast("date").alias("day")).count().selectExpr(_day_name_sql("day"), "count")
+    return dict(collect_at_most(sizes, MAX_DAYS, "days"))

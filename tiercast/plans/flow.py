@@ -1,29 +1,17 @@
 """The whole flow: validate, train and compare, save the winner, and predict with it as reloaded from storage."""
 
-import json
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiercast.layout import PHONES, Layout
-from tiercast.models import Artifact, load_artifact, save_artifact
-from tiercast.plans.comparison import compare_models
-from tiercast.plans.scoring import publish_predictions, score_lines, score_table
+from tiercast.models import Artifact, load_artifact
+from tiercast.plans.scoring import publish_predictions, score_lines
 from tiercast.plans.training import compare_on_files, read_training_files
-from tiercast.plans.validation import IS_ACCEPTED, Validation, validate_scoring_files
+from tiercast.plans.validation import Validation, validate_scoring_files
 from tiercast.session import run_together
 from tiercast.sources.csv_files import CsvFiles
-from tiercast.sources.storage import require_path
 from tiercast.sources.tables import write_report
-from tiercast.sources.versions import Version, Versions
-
-STAGES = ("validate", "train", "save", "predict")
-
-logger = logging.getLogger(__name__)
 
 
 def run_csv_flow(
@@ -41,13 +29,14 @@ def run_csv_flow(
     under ``folder`` too. Returns the reloaded artifact and the predictions. ``options`` go to ``compare_models``.
     """
 
-    def read_scoring_files() -> tuple[CsvFiles, Validation]:
+    def check_training_files() -> Validation:
+        return read_training_files(spark, training_path, layout, f"{folder}/validation/train")
+
+    def check_scoring_files() -> tuple[CsvFiles, Validation]:
         files = CsvFiles.read(spark, scoring_path)
         return files, validate_scoring_files(files, layout.features, f"{folder}/validation/score")
 
-    training, (scoring_files, scoring) = run_together(
-        spark, [lambda: read_training_files(spark, training_path, layout, f"{folder}/validation/train"), read_scoring_files]
-    )
+    training, (scoring_files, scoring) = run_together(spark, [check_training_files, check_scoring_files])
     comparison = compare_on_files(training, layout, **options)
     write_report(comparison.leaderboard(), f"{folder}/leaderboard")
     comparison.save_winner(model_path)
@@ -56,88 +45,3 @@ def run_csv_flow(
     scored = score_lines(scoring_files, scoring.lines, artifact, f"{folder}/scored")
     publish_predictions(scored, artifact, folder, layout.classes)
     return artifact, scored.predictions
-
-
-@dataclass(frozen=True)
-class ResumableFlow:
-    """The flow over two Parquet tables, as stages that a later run picks up where an earlier one stopped.
-
-    Each stage stores its output under ``folder`` and then records the inputs and settings that it came from. A stage
-    runs only if it has no complete output for its present inputs. ``key`` identifies training rows, ``keep`` names the
-    scoring columns that go into the predictions, and ``options`` go to ``compare_models``.
-    """
-
-    spark: SparkSession
-    training_path: str
-    scoring_path: str
-    folder: str
-    layout: Layout = PHONES
-    key: Sequence[str] = ()
-    keep: Sequence[str] = ()
-    options: dict[str, Any] = field(default_factory=dict)
-
-    def run(self, stop_after: str = STAGES[-1]) -> list[str]:
-        """Bring the stages up to and including ``stop_after`` up to date, and return those that had to run."""
-        if stop_after not in STAGES:
-            raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
-        stages: dict[str, tuple[Callable[[], Any], Callable[[str, str], None]]] = {
-            "validate": (lambda: [self._files_at(self.training_path), self.layout], self._validate),
-            "train": (lambda: [self.key, self.options], self._train),
-            "save": (list, self._save),
-            "predict": (lambda: [self._files_at(self.scoring_path), self.keep], self._predict),
-        }
-        ran, source = [], self.training_path
-        for name in STAGES[: STAGES.index(stop_after) + 1]:
-            settings, work = stages[name]
-            inputs = json.dumps([source, settings()], default=repr, sort_keys=True)
-            done = self._versions(name).latest()
-            if done is None or done.manifest["inputs"] != inputs:
-                done = self._run_stage(name, work, source, inputs)
-                ran.append(name)
-            source = f"{done.folder}/output"
-        return ran
-
-    def artifact(self) -> Artifact:
-        return load_artifact(self.spark, self._output_of("save"))
-
-    def predictions(self) -> DataFrame:
-        return self.spark.read.parquet(self._output_of("predict"))
-
-    def _validate(self, source: str, output: str) -> None:
-        rows = self.spark.read.parquet(source)
-        status = F.when(self.layout.is_usable(rows), "accepted").otherwise("quarantined")
-        rows.withColumn("status", status).write.parquet(output, partitionBy="status")
-
-    def _train(self, source: str, output: str) -> None:
-        rows, layout = self.spark.read.parquet(source).where(IS_ACCEPTED), self.layout
-        compare_models(rows, layout.target, features=layout.features, key=self.key, **self.options).save_winner(output)
-
-    def _save(self, source: str, output: str) -> None:
-        """Release the winner, which proves that it can be loaded."""
-        save_artifact(self.spark, load_artifact(self.spark, source), output)
-
-    def _predict(self, source: str, output: str) -> None:
-        score_table(self.spark.read.parquet(self.scoring_path), source, self.keep).write.parquet(output)
-
-    def _run_stage(self, name: str, work: Callable[[str, str], None], source: str, inputs: str) -> Version:
-        def write(folder: str) -> dict[str, str]:
-            logger.info("Running the stage %s into %s", name, folder)
-            work(source, f"{folder}/output")
-            return {"inputs": inputs}
-
-        return self._versions(name).publish(write)
-
-    def _versions(self, stage: str) -> Versions:
-        return Versions(self.spark, f"{self.folder}/{stage}")
-
-    def _output_of(self, stage: str) -> str:
-        done = self._versions(stage).latest()
-        if done is None:
-            raise FileNotFoundError(f"The stage {stage} has not finished under {self.folder}")
-        return f"{done.folder}/output"
-
-    def _files_at(self, path: str) -> str:
-        """A digest of the names, sizes and change times of the files at a path. Their content is not read."""
-        require_path(self.spark, path, "table")
-        listing = self.spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        return listing.selectExpr("count(*) || ':' || hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

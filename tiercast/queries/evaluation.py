@@ -31,6 +31,11 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.classification_report(_delivered_cells(spark, sf_dir))
 
 
+def leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outside classifiers ranked by weighted F1, ties by name."""
+    return metrics.rank_models(weighted_metrics(spark, sf_dir), "f1", "model_name")
+
+
 def best_model_per_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outside classifier that each of the four selection metrics would pick."""
     return metrics.best_model_per_metric(weighted_metrics(spark, sf_dir), "model_name")

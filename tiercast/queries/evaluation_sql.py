@@ -40,6 +40,10 @@ CLASSIFICATION_REPORT = f"""
         SELECT model_name, 'weighted avg', {each("sum({} * support) / sum(support)", _SCORES)}, sum(support)
         FROM scores GROUP BY model_name)"""
 
+LEADERBOARD = f"""
+    SELECT *, (row_number() OVER (ORDER BY round(weighted_f1, 9) DESC, model_name))::INT AS model_rank
+    FROM ({WEIGHTED_METRICS})"""
+
 BEST_MODEL_PER_METRIC = f"""
     WITH scores AS (
         SELECT model_name, unnest(['accuracy', 'precision', 'recall', 'f1']) AS metric,

@@ -73,7 +73,7 @@ VALIDATE_INPUT_FILES = f"""
 
 EXPLORE_TRAINING_FILES = f"""
     WITH typed AS MATERIALIZED (SELECT * EXCLUDE file_name FROM ({CSV_READ_TYPED}))
-    SELECT column_name, count(*) AS n_rows,
-        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM typed)) AS n_duplicates,
-        count(*) - count(value) AS n_missing, {SUMMARY}, {PEARSON} AS target_correlation
+    SELECT column_name, count(is_row) AS n_rows,
+        count(is_row) - (SELECT count(*) FROM (SELECT DISTINCT * FROM typed)) AS n_duplicates,
+        count(is_row) - count(value) AS n_missing, {SUMMARY}, {PEARSON} AS target_correlation
     FROM (SELECT *, value AS x FROM {cells("typed", PHONES.columns, "price_range AS y,")}) GROUP BY column_name"""

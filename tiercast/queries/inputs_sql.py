@@ -25,9 +25,11 @@ _FIELD = '"(?:[^"]|"")*"|[^,"][^,]*|'
 
 
 def cells(table: str, names: Iterable[str], keep: str = "") -> str:
-    """One row per cell of the named columns, with a ``value`` that is null unless finite."""
-    select = f"SELECT {keep} '{{0}}' AS column_name, CASE WHEN isfinite({{0}}::DOUBLE) THEN {{0}}::DOUBLE END AS value"
-    return f"({each(f'{select} FROM {table}', names, ' UNION ALL ')})"
+    """One row per cell, with a ``value`` that is null unless finite. An empty table gives one blank for each column."""
+    select = f"""
+        SELECT {keep} is_row, '{{0}}' AS column_name, CASE WHEN isfinite({{0}}::DOUBLE) THEN {{0}}::DOUBLE END AS value
+        FROM (SELECT 1) LEFT JOIN (SELECT *, true AS is_row FROM {table}) ON true"""
+    return f"({each(select, names, ' UNION ALL ')})"
 
 
 def scored(table: str, artifacts: str = "artifact = 'current'") -> str:

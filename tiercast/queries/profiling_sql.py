@@ -120,7 +120,7 @@ TRAINING_SCORING_SHIFT = f"""
 CORRELATION_MATRIX = f"""
     WITH long AS {cells("phones", PHONES.columns, "phone_id,")}
     SELECT column_a, column_b, count(x + y) AS n_pairs, {PEARSON} AS correlation
-    FROM long a(phone_id, column_a, x) JOIN long b(phone_id, column_b, y) USING (phone_id)
+    FROM long a(id, is_row, column_a, x) JOIN long b(id, is_row, column_b, y) ON a.id IS NOT DISTINCT FROM b.id
     GROUP BY column_a, column_b"""
 
 TARGET_CORRELATION_RANK = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiercast.layout import PHONES
 from tiercast.plans import model_insight, scoring
 from tiercast.plans.daily_scoring import read_daily_predictions, score_by_day
-from tiercast.queries.inputs import REQUEST_COLUMNS, restore_csv_files, saved_artifact
+from tiercast.queries.inputs import PHONE_KEY, REQUEST_COLUMNS, restore_csv_files, saved_artifact
 from tiercast.sources.csv_files import export_csv, read_exported_csv
 from tiercast.sources.scratch import new_folder
 from tiercast.sources.tables import read_table, table_path
@@ -20,6 +20,11 @@ def score_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_table(requests, table_path(sf_dir, "saved_models"), REQUEST_COLUMNS, entry="current")
 
 
+def prediction_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``(id, price_range)`` for a table without an id column: the phones, numbered from 1 by their own key."""
+    return scoring.prediction_table(read_table(spark, sf_dir, "phones"), saved_artifact(spark, sf_dir), PHONE_KEY)
+
+
 def score_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the scoring files with the current model, check the results and export them as CSV."""
     folder, artifact = new_folder(spark, "scored-files"), saved_artifact(spark, sf_dir)
@@ -33,18 +38,18 @@ def csv_write_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     requests = read_table(spark, sf_dir, "phone_requests")
     predictions = scoring.score_table(requests, saved_artifact(spark, sf_dir), ["id", "maker", "remarks"])
     export_csv(predictions, path)
-    return read_exported_csv(spark, path, predictions.schema)
+    return read_exported_csv(spark, path)
 
 
 def resume_scoring_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the requests into daily folders in a run that stops early and one that finishes; count what is stored."""
     folder = new_folder(spark, "daily-predictions")
     requests, artifact = read_table(spark, sf_dir, "phone_requests"), saved_artifact(spark, sf_dir)
-    score_by_day(requests, artifact, "sent_at", REQUEST_COLUMNS, folder, max_days=DAYS_IN_FIRST_RUN)
-    score_by_day(requests, artifact, "sent_at", REQUEST_COLUMNS, folder)
+    score_by_day(requests, artifact, "sent_at", ["id"], folder, max_days=DAYS_IN_FIRST_RUN)
+    score_by_day(requests, artifact, "sent_at", ["id"], folder)
     return (
         read_daily_predictions(spark, folder)
-        .groupBy(F.col("day").alias("sent_day"))
+        .groupBy(F.col("sent_at").cast("date").alias("sent_day"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(artifact.target)).alias("n_unscored"),

@@ -7,6 +7,9 @@ HAS_CURRENT_FEATURES = "list_has_all(header, (SELECT features FROM saved_models
 
 SCORE_TABLE = f"SELECT id, sent_at, predicted AS price_range FROM {scored('phone_requests')}"
 
+PREDICTION_TABLE = f"""
+    SELECT row_number() OVER (ORDER BY phone_id) AS id, predicted AS price_range FROM {scored("phones")}"""
+
 SCORE_CSV_FILES = f"""
     WITH {csv_tables("score_lines")},
     typed AS (

@@ -27,7 +27,7 @@ STREAM_HOURLY_CLASS_MIX = f"""
     FROM ({STREAM_SCORE}) WHERE sent_at IS NOT NULL GROUP BY ALL"""
 
 STREAM_COLUMN_PROFILE = f"""
-    SELECT column_name, count(value) AS n_values, count(*) - count(value) AS n_other, avg(value) AS mean,
+    SELECT column_name, count(value) AS n_values, count(is_row) - count(value) AS n_other, avg(value) AS mean,
         stddev_samp(value) AS std, min(value) AS min_value, max(value) AS max_value
     FROM {cells("phone_requests", PHONES.features)} GROUP BY column_name"""
 

@@ -1,10 +1,12 @@
 """Fitting single classifiers on the phones."""
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.layout import PHONES
-from tiercast.models import Classifier, KernelSvm, LogisticRegression, NearestMean, RandomForest, importance_rank
+from tiercast.layout import DEFAULT_SEED, PHONES
+from tiercast.models import Classifier, KernelSvm, LogisticRegression, NearestMean, RandomForest, SparkMLClassifier
+from tiercast.models.forest import importance_rank
 from tiercast.models.grouped import fit_per_group
 from tiercast.models.logistic import fit_together
 from tiercast.models.training import NoTrainingRows, training_set
@@ -13,6 +15,8 @@ from tiercast.queries.inputs import PHONE_KEY, split_phones, usable_phones
 from tiercast.sources.scratch import new_folder
 from tiercast.sources.tables import read_table, write_table
 
+BASELINE_TREE_DEPTH = 8
+
 
 def logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the standardised logistic regression on the training side, and predict both sides."""
@@ -52,6 +56,12 @@ def custom_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("id", F.lit(classifier.name).alias("model_name"), F.col("predicted").alias(PHONES.target))
 
 
+def mllib_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit an MLlib decision tree through the common interface, as a baseline for the forest, and predict both sides."""
+    tree = DecisionTreeClassifier(maxDepth=BASELINE_TREE_DEPTH, seed=DEFAULT_SEED)
+    return _fit_and_predict(split_phones(spark, sf_dir), SparkMLClassifier("decision_tree", tree))
+
+
 def logistic_per_maker(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store a regression for each maker on its own phones, and tell how well each fits."""
     models = fit_per_group(usable_phones(spark, sf_dir), "maker", PHONES.features, PHONES.target)

@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tiercast.functions import csv_text
 from tiercast.functions.values import name_sql
 from tiercast.operators.joins import Lookup
 from tiercast.operators.partitions import spread
 from tiercast.sources.scratch import checkpoint
-from tiercast.sources.storage import require_path
-from tiercast.sources.tables import collect_at_most
+from tiercast.sources.tables import collect_at_most, stored_schema
 from tiercast.sources.text_files import read_lines
+from tiercast.sources.versions import Versions
 
 MAX_COLUMNS = 10_000
 # A file whose fields may hold line breaks cannot be split between tasks, so exported files are kept small.
@@ -173,14 +173,21 @@ def read_csv(
     return files.table(types)
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 CSV files with headers, in place of earlier output. Null and '' are both left empty."""
-    writer = rows.write.options(**_EXPORT_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_EXPORTED_FILE)
-    writer.csv(str(path), mode="overwrite")
+def export_csv(rows: DataFrame, path: str) -> str:
+    """Replace the export at a path by a new version: UTF-8 CSV files with headers, whose folder is returned.
+
+    Null and empty text are both written as an empty value.
+    """
+
+    def write(folder: str) -> dict[str, Any]:
+        rows.write.options(**_EXPORT_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_EXPORTED_FILE).csv(folder)
+        return {"schema": rows.schema.jsonValue()}
+
+    return Versions(rows.sparkSession, path).publish(write).folder
 
 
-def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back what ``export_csv`` wrote. Only an empty value is null, and a header unlike the schema fails."""
-    require_path(spark, path, "exported CSV")
+def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the latest export at a path back, with its types. Only an empty value is null."""
+    export = Versions(spark, path).current("CSV export")
     reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(str(path), schema=schema)
+    return reader.csv(export.folder, schema=stored_schema(export))

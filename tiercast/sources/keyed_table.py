@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tiercast.operators.joins import join_on
 from tiercast.operators.revisions import latest_per_key
+from tiercast.sources.tables import store_rows, stored_schema
 from tiercast.sources.versions import Version, Versions
 
 MAX_CHANGE_SETS = 16
@@ -36,21 +36,18 @@ class KeyedTable:
         current = self.versions.latest()
         if current is None:
             return self.replace(changes, label)
-        stored = {field.name: field.dataType.simpleString() for field in _schema(current)}
+        stored = {field.name: field.dataType.simpleString() for field in stored_schema(current)}
         if dict(changes.dtypes) != stored:
             raise ValueError(f"The table has the columns {stored}, but the batch has {dict(changes.dtypes)}")
         parts = _parts(current)
         if len(parts) > MAX_CHANGE_SETS:
-            snapshot, earlier_changes = self._files(current, parts[:1]), self._files(current, parts[1:])
-            everything = snapshot.unionByName(earlier_changes).unionByName(changes)
+            everything = self._files(current, parts).unionByName(changes)
             return self.replace(latest_per_key(everything, self.keys, self.order), label)
         return self._publish(changes, label, builds_on=parts)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The table as of a version, by default the last complete one."""
-        version = version or self.versions.latest()
-        if version is None:
-            raise FileNotFoundError(f"No complete table at {self.versions.path}")
+        version = version or self.versions.current("table")
         first, *later = _parts(version)
         snapshot = self._files(version, [first])
         if not later:
@@ -62,21 +59,12 @@ class KeyedTable:
         return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
 
     def _files(self, version: Version, numbers: Sequence[int]) -> DataFrame:
-        paths = [f"{self.versions.folder(number)}/rows" for number in numbers]
-        return self.spark.read.schema(_schema(version)).parquet(*paths)
+        return self.spark.read.schema(stored_schema(version)).parquet(*map(self.versions.folder, numbers))
 
     def _publish(self, rows: DataFrame, label: str | None, builds_on: list[int]) -> Version:
-        def write(folder: str) -> dict:
-            rows.write.parquet(f"{folder}/rows")
-            return {"label": label, "builds_on": builds_on, "schema": rows.schema.jsonValue()}
-
-        return self.versions.publish(write)
+        return self.versions.publish(lambda folder: store_rows(rows, folder) | {"label": label, "builds_on": builds_on})
 
 
 def _parts(version: Version) -> list[int]:
     """The versions whose files make up this one: a snapshot, then change sets."""
     return [*version.manifest["builds_on"], version.number]
-
-
-def _schema(version: Version) -> StructType:
-    return StructType.fromJson(version.manifest["schema"])

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercast.sources.tables import write_table
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
@@ -43,7 +41,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table. Meant for large results of which readers need only some columns."""
-    return write_table(rows, new_folder(rows.sparkSession, "stash"))
+    folder = new_folder(rows.sparkSession, "stash")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

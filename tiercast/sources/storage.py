@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern; none if the folder is absent."""
+def matching(spark: SparkSession, folder: str, pattern: str, last_first: bool = False) -> Iterator[str]:
+    """The paths under a folder that match a glob pattern, sorted by name; none if the folder is absent."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
     file_system, location = _open(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location) or []
+    return (status.getPath().toString() for status in (reversed(found) if last_first else found))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,6 +1,7 @@
 """Parquet tables, and the two doors between Spark tables and small Python values."""
 
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiercast.sources.storage import require_path
+from tiercast.sources.versions import Version, Versions
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,9 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as Parquet in place of earlier output, and return them as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table at a path by a new Parquet version, and return the rows as stored."""
+    version = Versions(rows.sparkSession, path).publish(lambda folder: store_rows(rows, folder, partition_by))
+    return read_version(rows.sparkSession, version)
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:
@@ -32,6 +34,25 @@ def write_report(rows: DataFrame, path: str) -> DataFrame:
     return write_table(rows.coalesce(1), path)
 
 
+def read_written_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_table`` last finished writing at a path."""
+    return read_version(spark, Versions(spark, path).current("table"))
+
+
+def store_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> dict[str, Any]:
+    """Write rows into a new version's folder, and return the manifest entries that ``read_version`` needs."""
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return {"schema": rows.schema.jsonValue()}
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    return spark.read.schema(stored_schema(version)).parquet(version.folder)
+
+
+def stored_schema(version: Version) -> StructType:
+    return StructType.fromJson(version.manifest["schema"])
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few records. Going through Arrow keeps it in the plan, with no Python task to read it."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,6 +1,6 @@
-"""Numbered, immutable versions of an output."""
+"""Numbered, immutable versions of an output. Every job replaces earlier output this way, and none removes a file."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from tiercast.sources import storage
 
-MANIFEST = "manifest.json"
+# The underscore hides the manifest from Spark, so a version's folder can be read as a plain table.
+MANIFEST = "_manifest.json"
 _VERSION_PATTERN = "v" + "[0-9]" * 8
 
 
@@ -22,8 +23,8 @@ class Version:
 class Versions:
     """The folders ``v00000001``, ``v00000002``, ... under one path, for one writer at a time.
 
-    A version's manifest is written last, and a folder without one is ignored. So a job that stops half-way leaves
-    readers on the last complete version, and replacing an output never has to remove anything.
+    A version's manifest is written last, and a folder without one is ignored. So readers go from the old output to the
+    new one at a single instant, and a job that stops half-way leaves them on the old one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,22 +39,30 @@ class Versions:
         storage.require_path(self.spark, manifest, "complete version")
         return Version(number, self.folder(number), storage.read_json(self.spark, manifest))
 
+    def latest(self) -> Version | None:
+        return next(self._complete(), None)
+
+    def current(self, what: str) -> Version:
+        """The latest complete version; raises ``FileNotFoundError``, naming ``what`` was sought, if there is none."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"No complete {what} at {self.path}")
+        return version
+
     def history(self) -> list[Version]:
         """All complete versions, oldest first."""
-        return [self.get(number) for number in self._started() if self._is_complete(number)]
-
-    def latest(self) -> Version | None:
-        return next((self.get(number) for number in reversed(self._started()) if self._is_complete(number)), None)
+        return list(self._complete())[::-1]
 
     def publish(self, write: Callable[[str], dict[str, Any]]) -> Version:
         """Add a version: ``write`` fills the folder that it is given and returns the manifest."""
-        number = max(self._started(), default=0) + 1
+        number = next(self._started(), 0) + 1
         version = Version(number, self.folder(number), write(self.folder(number)))
         storage.write_json(self.spark, f"{version.folder}/{MANIFEST}", version.manifest)
         return version
 
-    def _started(self) -> list[int]:
-        return [int(path.rpartition("/v")[2]) for path in storage.matching(self.spark, self.path, _VERSION_PATTERN)]
+    def _started(self) -> Iterator[int]:
+        paths = storage.matching(self.spark, self.path, _VERSION_PATTERN, last_first=True)
+        return (int(path.rpartition("/v")[2]) for path in paths)
 
-    def _is_complete(self, number: int) -> bool:
-        return storage.exists(self.spark, f"{self.folder(number)}/{MANIFEST}")
+    def _complete(self) -> Iterator[Version]:
+        return (self.get(n) for n in self._started() if storage.exists(self.spark, f"{self.folder(n)}/{MANIFEST}"))

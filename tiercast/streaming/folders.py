@@ -41,7 +41,7 @@ class Replay:
         """Deal all rows to the waves in turn, regardless of their times or keys."""
         dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), waves))
         dealt.write.parquet(f"{folder}/waves", partitionBy="wave")
-        if not storage.matching(rows.sparkSession, f"{folder}/waves", "wave=*"):
+        if not any(storage.matching(rows.sparkSession, f"{folder}/waves", "wave=*")):
             rows.write.parquet(f"{folder}/waves/wave=0")
         return cls(folder, watch_parquet(rows.sparkSession, _new_inbox(rows.sparkSession, folder), rows.schema))
 
@@ -59,10 +59,10 @@ class Replay:
     def deliver(self) -> bool:
         """Move the next wave into the watched folder; false if none is left."""
         spark = self.stream.sparkSession
-        waiting = storage.matching(spark, f"{self.folder}/waves", "wave=*")
-        if waiting:
-            storage.move(spark, waiting[0], f"{self.inbox}/wave-{waiting[0].rpartition('=')[2]}")
-        return bool(waiting)
+        wave = next(storage.matching(spark, f"{self.folder}/waves", "wave=*"), None)
+        if wave:
+            storage.move(spark, wave, f"{self.inbox}/wave-{wave.rpartition('=')[2]}")
+        return wave is not None
 
     def through(self, job: StreamJob) -> DataFrame:
         """Deliver wave after wave. The job stops after each and restarts from its saved progress for the next."""

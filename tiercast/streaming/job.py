@@ -1,12 +1,15 @@
 """What all streaming jobs share: a folder for their progress and output, and a way to start them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiercast.session import temporary_settings
+from tiercast.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -34,3 +37,10 @@ class StreamJob(ABC):
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         with temporary_settings(self.spark, self.settings()):
             return writer.start()
+
+
+def publish_once(versions: Versions, batch: int, write: Callable[[str], dict[str, Any]]) -> None:
+    """Add a batch's output as a version, unless the batch is a replay of one that was published before a stop."""
+    last = versions.latest()
+    if last is None or last.manifest["batch"] < batch:
+        versions.publish(lambda folder: write(folder) | {"batch": batch})

@@ -14,8 +14,9 @@ from tiercast.operators.columns import for_every_column, melt
 from tiercast.operators.metrics import count_cells_against, weighted_metrics
 from tiercast.operators.partitions import core_count
 from tiercast.sources.keyed_table import KeyedTable
+from tiercast.sources.tables import read_version, store_rows
 from tiercast.sources.versions import Versions
-from tiercast.streaming.job import StreamJob
+from tiercast.streaming.job import StreamJob, publish_once
 from tiercast.streaming.scoring import score_finite_rows
 
 # State of one row per hour or column is tiny, and tasks aggregate their rows before they shuffle them to it.
@@ -143,25 +144,14 @@ class DailyMetrics(StreamJob):
         return dated.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
-        stored = self._versions().latest()
-        if stored is None:
-            raise FileNotFoundError(f"No batch has finished at {self.folder}")
-        return weighted_metrics(self.spark.read.parquet(f"{stored.folder}/cells"))
+        return weighted_metrics(read_version(self.spark, self._versions().current("batch")))
 
     def _versions(self) -> Versions:
-        return Versions(self.spark, f"{self.folder}/totals")
+        return Versions(self.spark, f"{self.folder}/cells")
 
     def _add_batch(self, predictions: DataFrame, number: int) -> None:
-        stored = self._versions().latest()
-        if stored and stored.manifest["batch"] >= number:
-            return
         cells = count_cells_against(predictions, self.labels, self.on, self.actual, self.predicted, [self.model, "day"])
-        if stored:
-            both = cells.union(self.spark.read.schema(cells.schema).parquet(f"{stored.folder}/cells"))
+        if stored := self._versions().latest():
+            both = cells.union(read_version(self.spark, stored))
             cells = both.groupBy(*map(name_sql, cells.columns[:-1])).agg(F.sum("n_pairs").alias("n_pairs"))
-
-        def write(folder: str) -> dict[str, int]:
-            cells.write.parquet(f"{folder}/cells")
-            return {"batch": number}
-
-        self._versions().publish(write)
+        publish_once(self._versions(), number, lambda folder: store_rows(cells, folder))

@@ -15,9 +15,10 @@ from tiercast.plans.validation import IS_ACCEPTED, IS_QUARANTINED, check_scoring
 from tiercast.sources import storage
 from tiercast.sources.csv_files import CsvFiles, export_csv
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.tables import small_table, write_table
+from tiercast.sources.tables import small_table
 from tiercast.sources.text_files import number_lines
-from tiercast.streaming.job import StreamJob
+from tiercast.sources.versions import Versions
+from tiercast.streaming.job import StreamJob, publish_once
 
 
 def score_finite_rows(rows: DataFrame, artifact: Artifact, keep: Sequence[str]) -> DataFrame:
@@ -83,8 +84,7 @@ class LatestPredictions(StreamJob):
 class ScoreCsvFolder(StreamJob):
     """Score the CSV files that ``watch_text`` finds in ``inbox``, each by its own header, and keep a ledger of them.
 
-    A batch writes to folders named by its number, so running it again replaces what it wrote before. Its ledger
-    entries are written after its predictions.
+    Each batch is one version under ``batches``, which holds its predictions, its quarantine and its ledger entries.
     """
 
     artifact: Artifact
@@ -92,23 +92,33 @@ class ScoreCsvFolder(StreamJob):
     classes: Sequence
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._score_batch)
+        def score(scanned: DataFrame, number: int) -> None:
+            publish_once(self._batches(), number, lambda folder: self._score_batch(scanned, folder))
+
+        return stream.writeStream.foreachBatch(score)
 
     def result(self) -> DataFrame:
         """The ledger: per file, whether it was accepted, and its data lines by outcome."""
         counts = ", ".join(f"{name_sql(f'n_class_{label}')} bigint" for label in self.classes)
         schema = f"file_name string, accepted boolean, n_lines bigint, n_rejected bigint, {counts}"
-        storage.make_folder(self.spark, f"{self.folder}/ledger")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/ledger", recursiveFileLookup=True)
+        ledgers = [f"{batch.folder}/ledger" for batch in self._batches().history()]
+        return self.spark.read.schema(schema).parquet(*ledgers)
+
+    def prediction_folders(self) -> list[str]:
+        """Each finished batch's folder of CSV files with ``(file_name, row_no, id, <target>)``."""
+        return [batch.manifest["predictions"] for batch in self._batches().history()]
 
-    def _score_batch(self, scanned: DataFrame, number: int) -> None:
+    def _batches(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/batches")
+
+    def _score_batch(self, scanned: DataFrame, folder: str) -> dict[str, str]:
         files = CsvFiles(number_lines(scanned, storage.uri_path(self.spark, self.inbox)))
         checked = check_scoring_lines(files, self.artifact.features)
-        predictions, validation = score_lines(files, checked, self.artifact, f"{self.folder}/validation/batch-{number}")
-        export_csv(predictions, f"{self.folder}/predictions/batch-{number}")
-
-        per_class = validation.accepted().groupBy("file_name").agg(*class_count_columns(self.artifact.target, self.classes))
+        predictions, validation = score_lines(files, checked, self.artifact, f"{folder}/validation")
+        class_counts = class_count_columns(self.artifact.target, self.classes)
         outcomes = validation.report.selectExpr(
             "file_name", "missing_columns = '' AS accepted", "n_lines", "n_lines - n_good AS n_rejected"
         )
-        write_table(outcomes.join(per_class, "file_name", "left").fillna(0), f"{self.folder}/ledger/batch-{number}")
+        ledger = outcomes.join(validation.accepted().groupBy("file_name").agg(*class_counts), "file_name", "left")
+        ledger.fillna(0).write.parquet(f"{folder}/ledger")
+        return {"predictions": export_csv(predictions, f"{folder}/predictions")}
