@@ -22,7 +22,8 @@ def revised_phones(folder):
 
 def weighted_f1(actual, predicted):
     actual, predicted = np.asarray(actual), np.asarray(predicted)
-    per_class = {c: 2 * np.sum((actual == c) & (predicted == c)) / np.sum([actual == c, predicted == c]) for c in set(actual)}
+    hits = actual[actual == predicted]
+    per_class = {c: 2 * np.sum(hits == c) / np.sum([actual == c, predicted == c]) for c in set(actual)}
     return np.mean([per_class[c] for c in actual])
 
 
@@ -107,6 +108,7 @@ class ExactSvm(Standardised):
             j = np.where(weights > low, slack, np.inf).argmin()
             if slack[i] - slack[j] < 1e-3:
                 return weights, (slack[i] + slack[j]) / 2
-            step = min((slack[i] - slack[j]) / max(2 - 2 * kernel[i, j], 1e-12), high[i] - weights[i], weights[j] - low[j])
+            free_step = (slack[i] - slack[j]) / max(2 - 2 * kernel[i, j], 1e-12)
+            step = min(free_step, high[i] - weights[i], weights[j] - low[j])
             weights[[i, j]] += step, -step
             slack -= step * (kernel[i] - kernel[j])

@@ -11,7 +11,7 @@ from tiercast.layout import PHONES
 NAN, INF = float("nan"), float("inf")
 FRACTIONAL = ("clock_ghz", "depth_mm", "screen_h", "screen_w")
 MAKERS = ["Hot"] * 4 + ["hot", "Hot ", "", None, "caf\u00e9", "cafe\u0301", "NA"]
-REMARKS = [None, "", " ", "NA", 'a "b", c', "line\nbreak", "return\r\nand\rmore", "back\\", '"', "\t電池📱", "#x", "x" * 30_000]
+REMARKS = [None, "", " ", "NA", 'a "b", c', "a\nb", "a\r\nb\rc", "back\\", '"', "\t電池📱", "#x", "x" * 30_000]
 TYPES = {
     **{name: pa.float64() if name in FRACTIONAL else pa.int64() for name in PHONES.columns},
     **dict.fromkeys(["id", "phone_id", "revision_id", "predicted", "line_no", "vec_id"], pa.int64()),
@@ -81,13 +81,15 @@ def write_odd_tables(folder):
         header = ",".join(f'"{column}"' if quoted else column for column in columns)
         lines = ["", "  ", header]
         for number in range(n_lines):
-            row = specifications(dirty=0) | {"id": pick([number] * 8 + ["4.0", " 5 ", 2**63]), "flag": pick(["TRUE", "false", ""])}
-            row |= {"price_range": pick([row["ram"] // 1000] * 8 + ["3.0", "2.5", "7"]), "note": '"x, ""y"""'}
+            row = specifications(dirty=0) | {"id": pick([number] * 8 + ["4.0", " 5 ", 2**63])}
+            row |= {"price_range": pick([row["ram"] // 1000] * 8 + ["3.0", "2.5", "7"])}
+            row |= {"flag": pick(["TRUE", "false", ""]), "note": '"x, ""y"""'}
             fields = [str(row.get(column, "")) for column in columns]
             if number % 3 == 0:
                 fields[random.integers(len(fields))] = ODD_FIELDS[number // 3 % len(ODD_FIELDS)]
             line = ",".join(fields)
-            lines += pick([[line]] * 12 + [[line, line], [line, ""], [line[:25]], [line + ","], [header], [",,,"], ["\t"]])
+            mishaps = [[line, line], [line, ""], [line[:25]], [line + ","], [header], [",,,"], ["\t"]]
+            lines += pick([[line]] * 12 + mishaps)
         return [{"file_name": name, "line_no": number, "line": line} for number, line in enumerate(lines, start=1)]
 
     def csv_files(columns):
@@ -114,7 +116,8 @@ def write_odd_tables(folder):
 
     small = artifact("small", ["ram", "blue"], [0, 1, 2, 3])
     vectors = [[float(x) for x in random.normal(size=4)] + [0.1] for _ in range(40)]
-    vectors += [None, [], [1.0], [None, 2.0, NAN, INF], [3.0, 1.0, 4.0, 1.0, 0.1, 9.0], [3.0, 7.0, 1.0, 8.0, 0.1, 2.0, 1.0]]
+    vectors += [None, [], [1.0], [None, 2.0, NAN, INF]]
+    vectors += [[3.0, 1.0, 4.0, 1.0, 0.1, 9.0], [3.0, 7.0, 1.0, 8.0, 0.1, 2.0, 1.0]]
     tables = {
         "phones": [{"phone_id": 2 * number, **row} for number, row in enumerate(phones)][::-1],
         "phone_revisions": with_twins(revisions),

@@ -17,12 +17,17 @@ from tiercast.plans.flow import run_csv_flow
 from tiercast.plans.scoring import score_csv_files
 from tiercast.plans.training import train_from_csv
 from tiercast.queries import files_sql, inputs_sql, scoring_sql, selection
-from tiercast.sources.tables import read_written_table
+from tiercast.storage.tables import read_written_table
 
 LAYOUT = Layout(("ram", "battery"), "price_range", (0, 1, 2, 3))
 QUICK = {"candidates": [LogisticRegression(), NearestMean()]}
 GOOD_LINES = [f"{1000 * label + 7 * n},{500 + 300 * label - n},{label}" for label in range(4) for n in range(10)]
-BAD_LINES = ["1,2,3,4", "NA,lots,1", "5,,1", "5,5,2.5"]
+BAD_LINES = {
+    "1,2,3,4": ("malformed", None),
+    "NA,lots,1": ("not_a_number", "battery"),
+    "5,,1": ("missing_value", "battery"),
+    "5,5,2.5": ("bad_class", "price_range"),
+}
 
 
 @pytest.fixture
@@ -59,8 +64,8 @@ def exported(folder):
 def test_training_quarantines_bad_lines_and_saves_the_winner(spark, inputs):
     model_path = str(inputs / "new/parents/model")
     validation, comparison = train_from_csv(spark, str(inputs / "train"), model_path, LAYOUT, **QUICK)
-    faults = [("malformed", None), ("not_a_number", "battery"), ("missing_value", "battery"), ("bad_class", "price_range")]
-    assert_rows(validation.quarantined(), [("a.csv", 43 + n, *fault, BAD_LINES[n]) for n, fault in enumerate(faults)])
+    faults = [("a.csv", line_no, *BAD_LINES[line], line) for line_no, line in enumerate(BAD_LINES, start=43)]
+    assert_rows(validation.quarantined(), faults)
     artifact = load_artifact(spark, model_path)
     assert (artifact.name, artifact.features, artifact.target) == (comparison.winner, LAYOUT.features, LAYOUT.target)
     assert [(entry["n_train"], entry["n_validation"]) for entry in artifact.leaderboard] == [(32, 9)] * 2
@@ -74,7 +79,8 @@ def test_training_fails_clearly_without_files_or_target(spark, inputs):
 
 
 def test_scoring_reports_refused_files_checks_classes_and_replaces_output(spark, inputs):
-    artifact = train_from_csv(spark, str(inputs / "train"), str(inputs / "model"), LAYOUT, **QUICK).comparison.artifact()
+    train_from_csv(spark, str(inputs / "train"), str(inputs / "model"), LAYOUT, **QUICK)
+    artifact = load_artifact(spark, str(inputs / "model"))
     with pytest.raises(ValueError, match=r"not allowed: \[3\]"):
         score_csv_files(spark, str(inputs / "score"), artifact, str(inputs / "out"), classes=[0, 1, 2])
     assert not (inputs / "out/predictions").exists()
@@ -94,7 +100,8 @@ def test_the_whole_flow(spark, inputs):
     artifact, predictions = run_csv_flow(spark, *paths, LAYOUT, **QUICK)
     assert_rows(predictions, PREDICTIONS)
     assert len(exported(inputs / "out/predictions")) == len(PREDICTIONS)
-    assert read_written_table(spark, inputs / "out/leaderboard").where("model_rank = 1").first().model_name == artifact.name
+    leaderboard = read_written_table(spark, inputs / "out/leaderboard")
+    assert leaderboard.where("model_rank = 1").first().model_name == artifact.name
 
 
 def test_exploration_writes_every_table_and_leaves_the_files_alone(spark, inputs):
@@ -111,9 +118,9 @@ def test_exploration_writes_every_table_and_leaves_the_files_alone(spark, inputs
 
 
 def test_the_command_line(spark, inputs, capsys):
-    layout = ["--features", "ram,battery"]
-    cli.main(["validate", str(inputs / "train"), str(inputs / "checked"), *layout])
-    cli.main(["train", str(inputs / "train"), str(inputs / "model"), *layout, "--candidates", "nearest_mean"])
+    cli.main(["validate", str(inputs / "train"), str(inputs / "checked"), "--features", "ram,battery"])
+    cli.main(["train", str(inputs / "train/a.csv"), str(inputs / "model"), "--candidates", "nearest_mean"])
+    assert load_artifact(spark, str(inputs / "model")).features == ("ram", "battery")
     cli.main(["score", str(inputs / "score"), str(inputs / "model"), str(inputs / "out")])
     assert len(exported(inputs / "out/predictions")) == len(PREDICTIONS)
     assert "nearest_mean" in capsys.readouterr().out
@@ -131,14 +138,15 @@ def test_training_on_the_sample_files(spark, sample):
     folder, lines = sample
     board = selection.train_from_csv(spark, folder).toPandas().set_index("model_name").sort_values("model_rank")
     n_validation, n_rejected = math.ceil(len(lines) / 5), len(sql_frame(files_sql.CSV_QUARANTINE, folder))
-    assert (board[["n_train", "n_validation", "n_rejected"]] == [len(lines) - n_validation, n_validation, n_rejected]).all(axis=None)
+    counts = set(zip(board.n_train, board.n_validation, board.n_rejected, strict=True))
+    assert counts == {(len(lines) - n_validation, n_validation, n_rejected)}
     assert list(board.selected) == [True, False, False] and board.accuracy.is_monotonic_decreasing
     assert (board.accuracy[["logistic_regression", "random_forest", "svm"]] >= [0.9, 0.8, 0.8]).all()
 
 
 def test_the_whole_flow_on_the_sample_files(spark, sample):
     folder, lines = sample
-    result = selection.validate_train_score(spark, folder).toPandas().sort_values(["file_name", "row_no"], ignore_index=True)
+    result = selection.validate_train_score(spark, folder).orderBy("file_name", "row_no").toPandas()
     places = sql_frame(f"{scoring_sql.SCORE_CSV_FILES} ORDER BY file_name, row_no", folder)
     pd.testing.assert_frame_equal(result.iloc[:, :3], places.iloc[:, :3], check_dtype=False)
     values = sql_frame(

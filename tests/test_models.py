@@ -30,7 +30,7 @@ from tiercast.models.grouped import fit_per_group
 from tiercast.models.training import training_set
 from tiercast.plans.comparison import compare_models
 from tiercast.plans.scoring import prediction_table, score_table
-from tiercast.sources.tables import read_written_table
+from tiercast.storage.tables import read_written_table
 
 NAN, INF = float("nan"), float("inf")
 FEATURES = ["size.cm", "the `weight`", "noise", "constant"]
@@ -168,6 +168,15 @@ def test_the_svm_follows_curved_borders_like_the_exact_machine(spark):
     assert np.mean(predicted.predicted == ExactSvm(seen[["x", "y"]], seen.label).predict(predicted[["x", "y"]])) > 0.97
 
 
+def test_class_pairs_that_do_not_fit_one_pass_get_the_same_solution(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MIN_ROWS_PER_TASK", 150)
+    rows = spark.createDataFrame(clusters(spread=2.0))
+    together = KernelSvm(landmarks=20).fit(rows, FEATURES, "label")
+    monkeypatch.setattr(newton, "MAX_BYTES_PER_PASS", 8_000)
+    in_turns = KernelSvm(landmarks=20).fit(rows, FEATURES, "label")
+    np.testing.assert_allclose(in_turns.coefficients, together.coefficients, atol=1e-6)
+
+
 def test_a_much_repeated_row_takes_only_one_landmark(spark):
     table = rings(60, seed=0)
     rows = spark.createDataFrame(pd.concat([table, table.iloc[[0] * 3000]]))
@@ -210,15 +219,40 @@ def test_every_split_of_a_tree_is_the_best_among_its_candidates():
             assert (ends_in[own] == position).all()
             assert number >= 2**7 or best >= impurity(own) - 1e-9
         else:
-            sides = members[2 * number], members[2 * number + 1] = own & (bins[:, feature] <= bin_no), own & (bins[:, feature] > bin_no)
+            sides = own & (bins[:, feature] <= bin_no), own & (bins[:, feature] > bin_no)
+            members[2 * number], members[2 * number + 1] = sides
             assert feature in offered and impurity(*sides) == pytest.approx(best)
             decrease[feature] += impurity(own) - best
     np.testing.assert_allclose(trees.impurity_decrease(tree, 5), decrease)
 
 
+def test_each_copy_of_a_row_is_drawn_once_on_average():
+    block = trees.Sample.of(np.zeros((3, 1), np.uint8), np.zeros(3), np.array([1, 1, 50]))
+    samples = [trees.bootstrap(block, trees.Growth(*[1] * 7), tree_no, block_no=0) for tree_no in range(4000)]
+    draws = np.array([np.bincount(sample.offsets, sample.weights, 3) for sample in samples])
+    np.testing.assert_allclose([draws.mean(axis=0), draws.var(axis=0)], [[1, 1, 50]] * 2, rtol=0.1)
+
+
+def test_the_forest_predicts_the_highest_mean_probability_over_all_trees(spark):
+    model = RandomForest(n_trees=120).fit(spark.createDataFrame(clusters(spread=4.0)), FEATURES, "label")
+    matrix = clusters(spread=4.0, seed=1)[FEATURES].to_numpy()
+    chances = np.zeros((len(matrix), 3))
+    for tree in model.trees:
+        nodes = {number: rest for number, *rest in tree.tolist()}
+        for row, values in enumerate(matrix):
+            number = 1
+            while (feature := nodes[number][0]) != trees.LEAF:
+                number = 2 * number + int(values[feature] > model.thresholds[feature][nodes[number][1]])
+            counts = nodes[number][2].astype(float)
+            chances[row] += counts / counts.sum()
+    chosen = chances[np.arange(len(matrix)), model.batch_classifier()(matrix)]
+    np.testing.assert_allclose(chosen, chances.max(axis=1))
+
+
 def test_the_forest_is_as_accurate_as_mllibs(spark):
     seen, held_out = spark.createDataFrame(rings(900, seed=0)), spark.createDataFrame(rings(900, seed=1))
-    peer = SparkMLClassifier("mllib", RandomForestClassifier(numTrees=40, maxDepth=16, featureSubsetStrategy="1", seed=1))
+    estimator = RandomForestClassifier(numTrees=40, maxDepth=16, featureSubsetStrategy="1", seed=1)
+    peer = SparkMLClassifier("mllib", estimator)
     own, other = (accuracy(c.fit(seen, ["x", "y"], "label"), held_out) for c in (RandomForest(n_trees=40), peer))
     assert own > 0.9 and own >= other - 0.02
 
@@ -274,7 +308,8 @@ def test_saving_replaces_an_artifact_and_a_half_written_one_is_never_loaded(spar
 def test_an_artifact_without_a_required_field_is_refused(spark, tmp_path, field):
     manifest = save_artifact(spark, threshold_artifact(), str(tmp_path / "whole")).manifest
     (tmp_path / "partial/v00000001").mkdir(parents=True)
-    (tmp_path / "partial/v00000001/_manifest.json").write_text(json.dumps({k: v for k, v in manifest.items() if k != field}))
+    del manifest[field]
+    (tmp_path / "partial/v00000001/_manifest.json").write_text(json.dumps(manifest))
     with pytest.raises(ValueError, match=f"lacks: {field}"):
         load_artifact(spark, str(tmp_path / "partial"))
 

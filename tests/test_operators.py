@@ -65,13 +65,15 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
     assert_rows(distributions.describe(empty, ["a"]), [("a", 0, *[None] * 7)])
     assert_rows(sketches.approx_describe(empty, ["a"]), [("a", 0, *[None] * 7)])
     assert_rows(distributions.histogram(empty, ["a"]), [])
-    assert_rows(distributions.distribution_shift(empty, doubles(spark, a=[2]), ["a"]), [("a", 0, 1, None, 2, None, None)])
+    shift = distributions.distribution_shift(empty, doubles(spark, a=[2]), ["a"])
+    assert_rows(shift, [("a", 0, 1, None, 2, None, None)])
     assert_rows(correlation.correlation_matrix(empty, ["a", "b"]), [(a, b, 0, None) for a in "ab" for b in "ab"])
     assert_rows(correlation.target_correlations(empty, ["a"], "b"), [("a", 1, None, 0)])
     assert_rows(metrics.weighted_metrics(metrics.count_cells(empty, "a", "b")), [])
     assert_rows(Scaling.fit(empty, ["a"]).apply(doubles(spark, a=[1])), [(None,)])
     report = checks.check_training_table(empty, Layout(("a",), "b", (0, 1)))
-    assert_rows(report, [("feature_count", 0, 0, True), ("missing_classes", 2, 0, False), ("unexpected_classes", 0, 0, True)])
+    findings = [("feature_count", 0, 0, True), ("missing_classes", 2, 0, False), ("unexpected_classes", 0, 0, True)]
+    assert_rows(report, findings)
 
 
 def test_describe_interpolates_and_knows_a_constant(spark):
@@ -88,9 +90,8 @@ def test_describe_is_exact_for_a_hot_group_across_partitions(spark, many_partiti
     random = np.random.default_rng(0)
     values = np.where(random.random(5000) < 0.3, 1.0, random.lognormal(size=5000)) + 1e6
     table = pd.DataFrame({"group": random.choice(["hot", "hot", "hot", None, ""], 5000), "x": values})
-    expected = [
-        (None if pd.isna(group) else group, "x", *own.describe()) for group, own in table.groupby("group", dropna=False).x
-    ]
+    groups = table.groupby("group", dropna=False).x
+    expected = [(None if pd.isna(group) else group, "x", *own.describe()) for group, own in groups]
     assert_rows(distributions.describe(spark.createDataFrame(table), ["x"], ["group"]), expected)
 
 
@@ -158,8 +159,13 @@ def test_metrics_with_a_class_that_is_never_predicted_and_one_that_is_only_predi
     assert_rows(metrics.weighted_metrics(cells), [(6, 0.5, 11 / 18, 0.5, 8 / 15)])
     assert_rows(metrics.confusion_matrix(cells), [(a, p, pairs.count((a, p))) for a in range(4) for p in range(4)])
     report = [
-        *[("0", 1, 2 / 3, 0.8, 3), ("1", 1 / 3, 0.5, 0.4, 2), ("2", 0, 0, 0, 1), ("3", 0, 0, 0, 0)],
-        *[("accuracy", 0.5, 0.5, 0.5, 6), ("macro avg", 1 / 3, 7 / 24, 0.3, 6), ("weighted avg", 11 / 18, 0.5, 8 / 15, 6)],
+        ("0", 1, 2 / 3, 0.8, 3),
+        ("1", 1 / 3, 0.5, 0.4, 2),
+        ("2", 0, 0, 0, 1),
+        ("3", 0, 0, 0, 0),
+        ("accuracy", 0.5, 0.5, 0.5, 6),
+        ("macro avg", 1 / 3, 7 / 24, 0.3, 6),
+        ("weighted avg", 11 / 18, 0.5, 8 / 15, 6),
     ]
     assert_rows(metrics.classification_report(cells), report)
 

@@ -18,7 +18,8 @@ from tiercast.streaming.retraining import Retrain
 from tiercast.streaming.scoring import AppendPredictions, LatestPredictions, ScoreCsvFolder
 
 LAYOUT = Layout(("x",), "tier", (0, 1))
-SIGN = Artifact(LinearModel(Signature(("x",), (0, 1)), *map(np.array, [[0.0], [1.0], [[-1.0], [1.0]], [0.0, 0.0]])), "sign", "tier")
+SIGN_MODEL = LinearModel(Signature(("x",), (0, 1)), np.zeros(1), np.ones(1), np.array([[-1.0], [1.0]]), np.zeros(2))
+SIGN = Artifact(SIGN_MODEL, "class 1 where x is positive", "tier")
 OLD, NEW = datetime(2020, 1, 1, 5, 30), datetime(2025, 6, 1, 9, 59)
 REQUEST_SCHEMA = "id long, at timestamp_ntz, x double"
 WAVES = [
@@ -51,7 +52,8 @@ def test_appended_predictions(spark, tmp_path):
 
 
 def test_latest_predictions(spark, tmp_path):
-    assert_rows(feed(spark, tmp_path, LatestPredictions(spark, str(tmp_path), SIGN, "id", "at")), [(1, NEW, 0), (2, OLD, 1)])
+    job = LatestPredictions(spark, str(tmp_path), SIGN, "id", "at")
+    assert_rows(feed(spark, tmp_path, job), [(1, NEW, 0), (2, OLD, 1)])
 
 
 def test_hourly_counts_take_rows_that_are_years_late(spark, tmp_path):
@@ -73,7 +75,10 @@ def test_duplicates_across_batches(spark, tmp_path):
 
 def test_daily_metrics(spark, tmp_path):
     labels = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "id long, tier long")
-    waves = [[(1, "m", 0, NEW), (3, "m", 0, NEW)], [(2, "m", 0, NEW), (2, "m", 1, OLD), (9, "m", 1, OLD), (1, "m", 1, None)]]
+    waves = [
+        [(1, "m", 0, NEW), (3, "m", 0, NEW)],
+        [(2, "m", 0, NEW), (2, "m", 1, OLD), (9, "m", 1, OLD), (1, "m", 1, None)],
+    ]
     job = DailyMetrics(spark, str(tmp_path), labels, "id", "tier", "guess", "model", "at")
     metrics = feed(spark, tmp_path, job, waves, "id long, model string, guess long, at timestamp_ntz")
     assert_rows(metrics, [("m", NEW.date(), 2, 0.5, 0.25, 0.5, 1 / 3), ("m", OLD.date(), 1, 1, 1, 1, 1)])
@@ -82,9 +87,13 @@ def test_daily_metrics(spark, tmp_path):
 def test_retraining_publishes_after_each_batch_and_forgets_replaced_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"], ["at"])
     job = Retrain(spark, str(tmp_path), table, LAYOUT, NearestMean())
-    waves = [[(4, OLD, None, 0)], [(1, OLD, 50.0, 0), (2, NEW, 9.0, 1)], [(1, NEW, 1.0, 0), (2, OLD, 70.0, 1), (3, OLD, 3.0, 0)]]
+    waves = [
+        [(4, OLD, None, 0)],
+        [(1, OLD, 50.0, 0), (2, NEW, 9.0, 1)],
+        [(1, NEW, 1.0, 0), (2, OLD, 70.0, 1), (3, OLD, 3.0, 0)],
+    ]
     feed(spark, tmp_path, job, waves, f"{REQUEST_SCHEMA}, tier long")
-    published = [load_artifact(spark, job.model_path, version=version).model.class_means.tolist() for version in (1, None)]
+    published = [load_artifact(spark, job.model_path, version=n).model.class_means.tolist() for n in (1, None)]
     assert published == [[[50.0], [9.0]], [[2.0], [9.0]]]
 
 

@@ -13,9 +13,10 @@ from tests.helpers import assert_rows, rows_of
 from tiercast.functions import csv_text
 from tiercast.operators import profile
 from tiercast.session import temporary_settings
-from tiercast.sources import keyed_table, scratch, text_files
+from tiercast.sources import keyed_table, text_files
 from tiercast.sources.csv_files import CsvFiles, export_csv, read_csv, read_exported_csv
 from tiercast.sources.keyed_table import KeyedTable
+from tiercast.storage import scratch
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 
@@ -64,7 +65,8 @@ def test_a_malformed_line_is_an_error_unless_it_may_be_skipped(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n\n3,4,5\n6\n")
     with pytest.raises(ValueError, match="Line 4 of a.csv"):
         read_csv(spark, tmp_path)
-    assert_rows(read_csv(spark, tmp_path, {"b": "double", "a": "string"}, skip_malformed=True), [(2.0, "1"), (None, "6")])
+    rows = read_csv(spark, tmp_path, {"b": "double", "a": "string"}, skip_malformed=True)
+    assert_rows(rows, [(2.0, "1"), (None, "6")])
 
 
 def test_fields_are_split_like_a_character_by_character_reader(spark):
@@ -80,8 +82,10 @@ def test_fields_are_split_like_a_character_by_character_reader(spark):
 
 def test_numbers_are_plain_or_exponent_notation_and_finite(spark):
     valid = {"7": 7, "-0.5": -0.5, "7.": 7, ".5": 0.5, " +1E2 ": 100, "9" * 60: 1e60}
-    invalid = ["", ".", "-", "1-2", "1.2.3", "1,2", "\t7", "7\n", "1d", "0x10", "\u0663", "Infinity", "1e999", "9" * 400]
-    rows = spark.createDataFrame([(text, ["3", text, None]) for text in [*valid, *invalid]], "text string, texts array<string>")
+    invalid = ["", ".", "-", "1-2", "1.2.3", "1,2", "\t7", "7\n", "1d", "0x10", "\u0663"]
+    invalid += ["Infinity", "1e999", "9" * 400]
+    lists = [(text, ["3", text, None]) for text in [*valid, *invalid]]
+    rows = spark.createDataFrame(lists, "text string, texts array<string>")
     parsed = rows.select("text", csv_text.to_numbers(rows.texts))
     assert_rows(parsed, [(text, [3, valid.get(text), None]) for text in [*valid, *invalid]])
 
@@ -89,7 +93,8 @@ def test_numbers_are_plain_or_exponent_notation_and_finite(spark):
 def test_lines_keep_their_numbers_through_pieces_and_split_reads(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "LINES_PER_PIECE", 150)
     sizes = {"hot.csv": 2000, "ü/%41+ *.csv": 3, "": 2}
-    lines = [(name, n, "" if n % 9 == 0 else f' "{n}",é\r\\ ') for name, size in sizes.items() for n in range(1, size + 1)]
+    places = [(name, n) for name, size in sizes.items() for n in range(1, size + 1)]
+    lines = [(name, n, "" if n % 9 == 0 else f'\ufeff "{n}",é\r\\ \r') for name, n in places]
     text_files.write_lines(spark.createDataFrame(lines[::-1], LINE_SCHEMA), str(tmp_path / "files"))
     (tmp_path / "files/deep").mkdir()
     (tmp_path / "files/deep/plain.csv").write_text("".join(f"{n}\n" for n in range(1, 2001)))
@@ -100,7 +105,7 @@ def test_lines_keep_their_numbers_through_pieces_and_split_reads(spark, tmp_path
 
 def test_exported_text_reads_back_unchanged_here_and_elsewhere(spark, tmp_path):
     texts = [None, "", " ", "NA", "null", "\\N", "x" * 200_000, *random_texts('"",\n\r\t\\ #\'é📱\u2028\ufeff\0x', 3000)]
-    rows = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, n long, b string")
+    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n long, b string")
     for _ in range(2):
         folder = export_csv(rows, tmp_path / "new/out")
     expected = [(text or None, number, text or None) for number, text in enumerate(texts)]
@@ -148,4 +153,5 @@ def test_a_cluster_needs_a_shared_folder_and_uses_the_one_it_names(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch.new_folder(session, "job").startswith("hdfs:///shared/tiercast/job-") and chosen == ["hdfs:///shared/"]
+    assert scratch.new_folder(session, "job").startswith("hdfs:///shared/tiercast/job-")
+    assert chosen == ["hdfs:///shared/"]

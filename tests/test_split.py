@@ -90,4 +90,5 @@ def test_a_key_that_does_not_identify_rows_is_refused(spark):
 
 
 def test_single_row_and_null_classes_can_be_dropped(spark):
-    assert rows_of(split.drop_single_row_classes(table(spark, {"a": 2, "A": 1, None: 3}), "label")) == [(0, "a"), (1, "a")]
+    rows = table(spark, {"a": 2, "A": 1, None: 3})
+    assert rows_of(split.drop_single_row_classes(rows, "label")) == [(0, "a"), (1, "a")]

@@ -6,16 +6,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercast.layout import DEFAULT_SEED, DEFAULT_VALIDATION_FRACTION, MAIN_SPECIFICATIONS, PHONES, Layout
+from tiercast.layout import DEFAULT_SEED, DEFAULT_VALIDATION_FRACTION, Layout
 from tiercast.models import NearestMean, load_artifact
 from tiercast.operators.metrics import METRIC_COLUMNS
 from tiercast.plans.comparison import default_candidates
 from tiercast.plans.exploration import explore_csv_files
 from tiercast.plans.flow import run_csv_flow
 from tiercast.plans.scoring import score_csv_files
-from tiercast.plans.training import read_training_files, train_from_csv
+from tiercast.plans.training import open_training_files, train_from_csv
+from tiercast.plans.validation import validate_training_files
 from tiercast.session import start_session
-from tiercast.sources.tables import read_written_table
+from tiercast.storage.tables import read_written_table
 
 SHOWN_ROWS = 50
 
@@ -29,14 +30,13 @@ PATH_HELP = {
 
 def validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Sort the lines of labelled CSV files into a typed table and a quarantine."""
-    return read_training_files(spark, arguments.training, _layout(arguments), arguments.output).report
+    files, layout = open_training_files(spark, arguments.training, _layout(arguments))
+    return validate_training_files(files, layout, arguments.output).report
 
 
 def explore(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Write a report on the quality, distributions and correlations of labelled CSV files."""
-    layout = _layout(arguments)
-    in_detail = MAIN_SPECIFICATIONS if layout.features == PHONES.features else layout.features
-    return explore_csv_files(spark, arguments.training, arguments.output, layout, in_detail)["summary"]
+    return explore_csv_files(spark, arguments.training, arguments.output, _layout(arguments))["summary"]
 
 
 def train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -71,9 +71,9 @@ def main(words: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     layout = argparse.ArgumentParser(add_help=False)
-    layout.add_argument("--features", type=_list_of(str), default=PHONES.features, help="default: the phone predictors")
-    layout.add_argument("--target", default=PHONES.target, help="default: %(default)s")
-    layout.add_argument("--classes", type=_list_of(int), default=PHONES.classes, help="default: 0,1,2,3")
+    layout.add_argument("--features", type=_list_of(str), default=(), help="default: all columns but the target and id")
+    layout.add_argument("--target", default=Layout.target, help="default: %(default)s")
+    layout.add_argument("--classes", type=_list_of(int), default=Layout.classes, help="default: 0,1,2,3")
 
     comparison = argparse.ArgumentParser(add_help=False)
     comparison.add_argument("--candidates", type=_list_of(str), default=(), help=f"some of {','.join(_candidates(0))}")

@@ -1,6 +1,7 @@
 """What a classification table looks like, and the layout of the phone tables."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +10,28 @@ from tiercast.functions.values import all_finite, column
 
 DEFAULT_SEED = 42
 DEFAULT_VALIDATION_FRACTION = 0.2
+ID_COLUMN = "id"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The numeric features in training order, the target column and the classes that the target may take."""
+    """The numeric features in training order, the target column and the classes that the target may take.
 
-    features: tuple[str, ...]
-    target: str
-    classes: tuple[int, ...]
+    Jobs that read CSV files accept a layout without features, and take them from the files' headers.
+    """
+
+    features: tuple[str, ...] = ()
+    target: str = "price_range"
+    classes: tuple[int, ...] = (0, 1, 2, 3)
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (*self.features, self.target)
 
+    def with_features_among(self, names: Iterable[str]) -> "Layout":
+        """This layout with every one of the names as a feature, except the target and the row id."""
+        return replace(self, features=tuple(name for name in names if name not in (self.target, ID_COLUMN)))
+
     def is_usable(self, rows: DataFrame) -> Column:
         """Whether a model can learn from the row: every feature is finite and the label is a known class."""
         return all_finite(rows, self.features) & F.coalesce(column(self.target).isin(*self.classes), F.lit(False))
@@ -31,6 +40,7 @@ class Layout:
         return rows.where(self.is_usable(rows))
 
 
+FROM_HEADERS = Layout()
 PHONES = Layout(
     features=(
         "battery_power",
@@ -53,9 +63,7 @@ PHONES = Layout(
         "nfc",
         "touch",
         "gsm",
-    ),
-    target="price_range",
-    classes=(0, 1, 2, 3),
+    )
 )
 
 # The phone specifications whose distributions are reported in detail.

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tiercast.models.base import Model, Signature, require_fitted
 from tiercast.models.linear import LinearModel
-from tiercast.sources.storage import require_path
-from tiercast.sources.tables import collect_at_most
-from tiercast.sources.versions import Version, Versions
+from tiercast.storage.file_system import require_path
+from tiercast.storage.tables import collect_at_most
+from tiercast.storage.versions import Version, Versions
 
 MAX_CATALOGUE_ENTRIES = 1_000
 CATALOGUE_SCHEMA = (

@@ -51,7 +51,8 @@ class Model(ABC):
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the predicted label, or null where a feature is not finite. Features are found by name."""
         require_columns(rows, self.signature.features, "feature columns")
-        return self.with_class_index(rows, "_index").withColumn(output, self.label(rows, F.col("_index"))).drop("_index")
+        indexed = self.with_class_index(rows, "_index")
+        return indexed.withColumn(output, self.label(rows, F.col("_index"))).drop("_index")
 
     def label(self, rows: DataFrame, index: Column) -> Column:
         """The class at ``index``. Adding null to the index blanks it where a feature is not finite."""

@@ -29,8 +29,8 @@ from tiercast.models.training import TrainingSet, training_set
 from tiercast.operators.columns import named_by_position, select_columns
 from tiercast.operators.joins import Lookup, join_on
 from tiercast.operators.partitions import core_count
-from tiercast.sources.scratch import checkpoint
-from tiercast.sources.tables import small_table
+from tiercast.storage.scratch import checkpoint
+from tiercast.storage.tables import small_table
 
 MAX_ROWS_IN_TASK = 50_000
 LARGE_GROUPS_AT_ONCE = 500

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import double_sql, name_sql
 from tiercast.models.base import ArrayModel
 from tiercast.operators.columns import require_columns
-from tiercast.sources.tables import small_table
+from tiercast.storage.tables import small_table
 
 # Beyond this many weights, planning and compiling the scoring expression costs more than a detour through NumPy.
 MAX_WEIGHTS_IN_SQL = 128

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column
 from tiercast.models.base import Classifier, Signature
 from tiercast.models.linear import LinearModel
-from tiercast.models.newton import Block, Problem, minimise
+from tiercast.models.newton import Block, LossTerms, Problem, minimise
 from tiercast.models.training import TrainingSet
 
 # A Hessian of more parameters than this is too large to send from every task; such models use MLlib's L-BFGS.
@@ -49,14 +49,14 @@ class LogisticRegression(Classifier):
 
 def fit_together(training: TrainingSet, variants: Sequence[LogisticRegression]) -> list[LogisticFit]:
     """Fit several regressions in the same passes over the rows. Each is scaled by its own rows only."""
-    tasks = [_Regression(training, variant) for variant in variants]
-    narrow = [task for task in tasks if task.n_parameters <= MAX_NEWTON_PARAMETERS]
-    searches = minimise(training.rows, training.n_rows, [task.problem() for task in narrow]) if narrow else []
-    fits = {task: task.result(found.theta, found.objective) for task, found in zip(narrow, searches, strict=True)}
-    return [fits[task] if task in fits else task.fit_with_mllib() for task in tasks]
+    regressions = [_Regression(training, variant) for variant in variants]
+    narrow = [regression for regression in regressions if regression.n_parameters <= MAX_NEWTON_PARAMETERS]
+    searches = zip(narrow, minimise(training, [regression.problem() for regression in narrow]), strict=True)
+    fits = {regression: regression.result(search.theta, search.objective) for regression, search in searches}
+    return [fits.get(regression) or regression.fit_with_mllib() for regression in regressions]
 
 
-def softmax_loss(design: np.ndarray, labels: np.ndarray, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def softmax_loss(design: np.ndarray, labels: np.ndarray, theta: np.ndarray) -> LossTerms:
     """The summed log loss with its gradient and Hessian. ``theta`` holds one row of the design's width per class."""
     n, width = design.shape
     columns = np.ascontiguousarray(design.T)

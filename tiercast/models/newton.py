@@ -6,8 +6,11 @@ handful of passes where a first-order solver takes a hundred, and any number of
 
 import math
 import warnings
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tiercast.functions.matrices import to_matrix
-from tiercast.models.partials import PARTIALS_SCHEMA, narrow_down, partial, sum_of
+from tiercast.models.partials import FAN_IN, PARTIALS_SCHEMA, array_row, narrow_down, sum_of
+from tiercast.models.training import TrainingSet
 from tiercast.operators.columns import named_by_position
 
 # Below this many rows a task costs more to start than to run.
 MIN_ROWS_PER_TASK = 4_000
+# The most that a task keeps in sums, and that is fetched after a pass. Further problems wait for passes of their own.
+MAX_BYTES_PER_PASS = 64 * 2**20
 # A step is taken if it gains at least this share of what the quadratic model promised.
 SUFFICIENT_DECREASE = 1e-4
 
@@ -34,6 +40,12 @@ class Block(NamedTuple):
     parts: np.ndarray
 
 
+FeatureMap = Callable[[np.ndarray], np.ndarray]
+LossTerms = tuple[float, np.ndarray, np.ndarray]
+Sums = dict[int, np.ndarray]
+Summary = Callable[[Iterator[Block]], Sums]
+
+
 class Problem(NamedTuple):
     """Minimise ``c * loss(theta) + theta @ penalty @ theta / 2`` to a relative ``tolerance``.
 
@@ -42,7 +54,7 @@ class Problem(NamedTuple):
     """
 
     examples: Callable[[Block], tuple[np.ndarray, np.ndarray]]
-    loss: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+    loss: Callable[[np.ndarray, np.ndarray, np.ndarray], LossTerms]
     penalty: np.ndarray
     c: float
     n_rows: int
@@ -94,38 +106,47 @@ def minimise_in_task(problem: Problem, design: np.ndarray, labels: np.ndarray) -
     return search
 
 
-def minimise(
-    rows: DataFrame, n_rows: int, problems: Sequence[Problem], expand: Callable[[np.ndarray], np.ndarray] | None = None
-) -> list[Search]:
-    """Solve problems over the rows of a ``TrainingSet``. ``expand`` maps features once for all the problems."""
-    rows = named_by_position(rows).coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    n_tasks = rows.rdd.getNumPartitions()
-
-    def total(summarise: Callable[[Iterator[Block]], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = summarise(_to_block(batch, expand) for batch in batches)
-            for _ in batches:
-                pass
-            return (partial(key, TaskContext.get().partitionId(), content) for key, content in sums.items())
+def minimise(training: TrainingSet, problems: Sequence[Problem], expand: FeatureMap | None = None) -> list[Search]:
+    """Solve problems over a training set. ``expand`` maps each block's features once for all the problems."""
+    if not problems:
+        return []
+    rows = named_by_position(training.rows).coalesce(math.ceil(training.n_rows / MIN_ROWS_PER_TASK))
+    sums_at_once = max(MAX_BYTES_PER_PASS // max(problem.penalty.nbytes for problem in problems), 1)
+    fetched_per_problem = min(max(sums_at_once // len(problems), 1), FAN_IN)
+    total = partial(_total, rows, rows.rdd.getNumPartitions(), fetched_per_problem, expand)
+    searches = [search for group in batched(problems, sums_at_once) for search in _search_together(group, total)]
+    if not all(search.converged for search in searches):
+        warnings.warn("A fit reached its iteration limit before it converged", RuntimeWarning, stacklevel=2)
+    return searches
 
-        partials = narrow_down(rows.mapInArrow(run, PARTIALS_SCHEMA), n_tasks).toArrow()
-        return {key: sum_of(partials.filter(pc.field("key") == key)) for key in partials["key"].unique().to_pylist()}
 
+def _search_together(problems: Sequence[Problem], total: Callable[[Summary], Sums]) -> list[Search]:
     searches = [Search(problem, np.zeros(len(problem.penalty))) for problem in problems]
     for key, weighted in total(_local_solutions(problems)).items():
         searches[key].trial = weighted[1:] / weighted[0]
     while trials := {key: search.trial for key, search in enumerate(searches) if not search.done}:
         for key, sums in total(_terms_at(problems, trials)).items():
             searches[key].advance(sums)
-    if not all(search.converged for search in searches):
-        warnings.warn("A fit reached its iteration limit before it converged", RuntimeWarning, stacklevel=2)
     return searches
 
 
-def _local_solutions(problems: Sequence[Problem]) -> Callable[[Iterator[Block]], dict[int, np.ndarray]]:
+def _total(rows: DataFrame, n_tasks: int, fetched_per_key: int, expand: FeatureMap | None, summarise: Summary) -> Sums:
+    """One pass: each task summarises its blocks, and the summaries are added up by problem."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = summarise(_to_block(batch, expand) for batch in batches)
+        # Spark reuses a Python worker only if it has read all of its input.
+        deque(batches, maxlen=0)
+        return (array_row(key, TaskContext.get().partitionId(), content) for key, content in sums.items())
+
+    partials = narrow_down(rows.mapInArrow(run, PARTIALS_SCHEMA), n_tasks, fetched_per_key).toArrow()
+    return {key: sum_of(partials.filter(pc.field("key") == key)) for key in partials["key"].unique().to_pylist()}
+
+
+def _local_solutions(problems: Sequence[Problem]) -> Summary:
     """Each task solves the problems on its first block. The average is a start from which few passes are needed."""
 
-    def summarise(blocks: Iterator[Block]) -> dict[int, np.ndarray]:
+    def summarise(blocks: Iterator[Block]) -> Sums:
         block, solutions = next(blocks, None), {}
         for key, problem in enumerate(problems if block else ()):
             design, labels = problem.examples(block)
@@ -138,10 +159,8 @@ def _local_solutions(problems: Sequence[Problem]) -> Callable[[Iterator[Block]],
     return summarise
 
 
-def _terms_at(
-    problems: Sequence[Problem], trials: dict[int, np.ndarray]
-) -> Callable[[Iterator[Block]], dict[int, np.ndarray]]:
-    def summarise(blocks: Iterator[Block]) -> dict[int, np.ndarray]:
+def _terms_at(problems: Sequence[Problem], trials: dict[int, np.ndarray]) -> Summary:
+    def summarise(blocks: Iterator[Block]) -> Sums:
         sums = {}
         for block in blocks:
             for key, trial in trials.items():
@@ -156,7 +175,7 @@ def _loss_terms(problem: Problem, design: np.ndarray, labels: np.ndarray, theta:
     return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
 
 
-def _to_block(batch: pa.RecordBatch, expand: Callable[[np.ndarray], np.ndarray] | None) -> Block:
+def _to_block(batch: pa.RecordBatch, expand: FeatureMap | None) -> Block:
     *features, classes, parts = batch.columns
     matrix = to_matrix(features)
     return Block(expand(matrix) if expand else matrix, classes.to_numpy(), parts.to_numpy())

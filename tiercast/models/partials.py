@@ -10,7 +10,7 @@ PARTIALS_SCHEMA = "key int, source int, content binary"
 FAN_IN = 16
 
 
-def partial(key: int, source: int, content: np.ndarray) -> pa.RecordBatch:
+def array_row(key: int, source: int, content: np.ndarray) -> pa.RecordBatch:
     """One row of ``PARTIALS_SCHEMA``."""
     columns = [pa.array([key], pa.int32()), pa.array([source], pa.int32()), pa.array([content.tobytes()], pa.binary())]
     return pa.record_batch(columns, ["key", "source", "content"])
@@ -21,13 +21,13 @@ def sum_of(partials: pa.Table) -> np.ndarray:
     return sum(np.frombuffer(content.as_buffer()) for content in partials.sort_by("source")["content"])
 
 
-def narrow_down(partials: DataFrame, n_sources: int) -> DataFrame:
-    """Add up partials from sources numbered below ``n_sources`` until at most ``FAN_IN`` are left of each key."""
+def narrow_down(partials: DataFrame, n_sources: int, at_most: int = FAN_IN) -> DataFrame:
+    """Add up partials from sources numbered below ``n_sources`` until ``at_most`` are left of each key."""
 
     def add(group: pa.Table) -> pa.Table:
-        return pa.table(partial(group["key"][0].as_py(), group["bundle"][0].as_py(), sum_of(group)))
+        return pa.table(array_row(group["key"][0].as_py(), group["bundle"][0].as_py(), sum_of(group)))
 
-    while n_sources > FAN_IN:
+    while n_sources > at_most:
         bundled = partials.selectExpr("*", f"source div {FAN_IN} AS bundle")
         partials = bundled.groupBy("key", "bundle").applyInArrow(add, PARTIALS_SCHEMA)
         n_sources = math.ceil(n_sources / FAN_IN)

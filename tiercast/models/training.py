@@ -14,8 +14,8 @@ from tiercast.functions.values import name_sql
 from tiercast.operators.columns import require_columns
 from tiercast.operators.partitions import spread
 from tiercast.operators.scaling import Scaling, feature_moments
-from tiercast.sources.scratch import cached
-from tiercast.sources.tables import collect_at_most
+from tiercast.storage.scratch import cached
+from tiercast.storage.tables import collect_at_most
 
 MAX_CLASSES = 1_000
 MAX_SUMMARY_ROWS = 1_000_000
@@ -56,7 +56,9 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], target: str, part: str | None = None) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, features: Sequence[str], target: str, part: str | None = None
+) -> Iterator[TrainingSet]:
     """Prepare rows for training. Nothing is imputed or skipped: a missing label or feature value is an error."""
     _check_columns(rows, features, target)
     numbers = rows.selectExpr(
@@ -71,9 +73,10 @@ def training_set(rows: DataFrame, features: Sequence[str], target: str, part: st
         _check_values(moments, target)
         classes = sorted({record["_class"] for record in records})
         moments["_class"] = moments["_class"].map({label: position for position, label in enumerate(classes)})
+        moments = moments.sort_values(["_part", "_class"])
         indexed = kept.withColumn("_class", (F.array_position(F.lit(classes), F.col("_class")) - 1).cast("int"))
         label_type = rows.schema[target].dataType.simpleString()
-        yield TrainingSet(indexed, tuple(features), tuple(classes), label_type, moments.sort_values(["_part", "_class"]))
+        yield TrainingSet(indexed, tuple(features), tuple(classes), label_type, moments)
 
 
 def _check_columns(rows: DataFrame, features: Sequence[str], target: str) -> None:

@@ -14,7 +14,7 @@ from tiercast.operators.joins import Lookup
 from tiercast.operators.ordering import running_totals
 from tiercast.operators.profile import where_present
 from tiercast.operators.quantiles import QUARTILES, quantile_sql, ranked_values, value_counts
-from tiercast.sources.scratch import checkpoint
+from tiercast.storage.scratch import checkpoint
 
 HISTOGRAM_BINS = 25
 # Whiskers reach at most this many interquartile ranges beyond the box.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import name_sql, ratio
 from tiercast.operators.columns import select_columns
 from tiercast.operators.ordering import rank_few
-from tiercast.sources.scratch import checkpoint
+from tiercast.storage.scratch import checkpoint
 
 # The metrics by which a model may be selected, and the columns that hold them.
 METRIC_COLUMNS = {
@@ -50,9 +50,9 @@ def count_cells_against(
     """
     groups = [name_sql(key) for key in keys]
     guesses = select_columns(predictions, [*keys, on, predicted]).toDF(*keys, "_item", "predicted")
-    counted = guesses.where("predicted IS NOT NULL").groupBy(*groups, "_item", "predicted").agg(F.count("*").alias("_n"))
+    counted = guesses.where("predicted IS NOT NULL").groupBy(*groups, "_item", "predicted").count()
     truth = select_columns(labels, [on, actual]).toDF("_item", "actual").where("actual IS NOT NULL")
-    return counted.join(truth, "_item").groupBy(*groups, "actual", "predicted").agg(F.sum("_n").alias("n_pairs"))
+    return counted.join(truth, "_item").groupBy(*groups, "actual", "predicted").agg(F.sum("count").alias("n_pairs"))
 
 
 def weighted_metrics(cells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.values import column, name_sql
 from tiercast.operators.joins import Lookup
-from tiercast.sources.scratch import checkpoint, stash
+from tiercast.storage.scratch import checkpoint, stash
 
 
 def preview(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

@@ -4,7 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercast.sources.storage import file_size
+from tiercast.storage.file_system import file_size
 
 SMALL_BYTES_PER_CORE = 4 * 2**20
 

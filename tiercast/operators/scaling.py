@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.values import double_sql, finite_sql, name_sql
 from tiercast.operators.columns import melt, require_columns, with_column_names
-from tiercast.sources.tables import small_table
+from tiercast.storage.tables import small_table
 
 
 def feature_moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +57,7 @@ class Scaling:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by ``(value - mean) / scale``, or by null if it is not finite."""
         require_columns(rows, self.features, "feature columns")
-        scaled = {
-            name: "double(NULL)" if np.isnan(mean) else f"({finite_sql(name)} - {double_sql(mean)}) / {double_sql(scale)}"
-            for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
-        }
+        scaled = dict(zip(self.features, map(_scaled_sql, self.features, self.means, self.scales), strict=True))
         return rows.selectExpr(*(f"{scaled.get(name, name_sql(name))} AS {name_sql(name)}" for name in rows.columns))
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -68,6 +65,10 @@ class Scaling:
         return small_table(spark, records, "feature string, feature_mean double, feature_scale double")
 
 
+def _scaled_sql(name: str, mean: float, scale: float) -> str:
+    return "double(NULL)" if np.isnan(mean) else f"({finite_sql(name)} - {double_sql(mean)}) / {double_sql(scale)}"
+
+
 def _pool(parts: pd.DataFrame) -> tuple[float, float]:
     n, average, variance, low, high = parts[["n", "average", "variance", "low", "high"]].to_numpy(np.float64).T
     if low.min() == high.max():

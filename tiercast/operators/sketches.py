@@ -15,7 +15,7 @@ from tiercast.operators.distributions import add_whiskers
 from tiercast.operators.joins import Lookup
 from tiercast.operators.profile import where_present
 from tiercast.operators.quantiles import QUARTILES
-from tiercast.sources.scratch import checkpoint
+from tiercast.storage.scratch import checkpoint
 
 BUNDLES = 512
 # A HyperLogLog sketch of 2^15 registers has a standard error of 0.6%, and is exact while it has seen few values.

@@ -16,8 +16,8 @@ from tiercast.functions.values import column, name_sql
 from tiercast.layout import DEFAULT_SEED, DEFAULT_VALIDATION_FRACTION
 from tiercast.operators.columns import require_columns
 from tiercast.operators.partitions import shuffle_width
-from tiercast.sources.scratch import checkpoint
-from tiercast.sources.tables import collect_at_most, small_table
+from tiercast.storage.scratch import checkpoint
+from tiercast.storage.tables import collect_at_most, small_table
 
 IS_TRAINING = "split = 'train'"
 IS_VALIDATION = "split = 'validation'"
@@ -185,4 +185,5 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
     chunks = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_CHUNK}L))"))
     dealt = checkpoint(chunks.repartition(shuffle_width(rows.sparkSession), *values, "_first"))
-    return dealt.selectExpr(*values, f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_CHUNK - 1}))) _copy")
+    last = f"least(_copies, _first + {COPIES_PER_CHUNK - 1})"
+    return dealt.selectExpr(*values, f"explode(sequence(_first, {last})) AS _copy")

@@ -19,9 +19,9 @@ from tiercast.operators import metrics
 from tiercast.operators.columns import feature_names, select_columns
 from tiercast.operators.split import IS_TRAINING, IS_VALIDATION, stratified_split
 from tiercast.session import run_together
-from tiercast.sources.scratch import checkpoint
-from tiercast.sources.tables import small_table, write_report
-from tiercast.sources.versions import Version
+from tiercast.storage.scratch import checkpoint
+from tiercast.storage.tables import small_table, write_report
+from tiercast.storage.versions import Version
 
 LEADERBOARD_COLUMNS = {
     "model_name": "string",

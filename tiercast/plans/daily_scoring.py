@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column, name_sql
 from tiercast.models import Artifact
 from tiercast.plans.scoring import score_table
-from tiercast.sources.tables import collect_at_most, stored_schema
-from tiercast.sources.versions import Versions
+from tiercast.storage.tables import collect_at_most, stored_schema
+from tiercast.storage.versions import Versions
 
 MAX_DAYS = 100_000
 UNDATED = "undated"

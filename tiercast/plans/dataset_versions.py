@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column, name_sql
 from tiercast.layout import Layout
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.tables import collect_at_most, small_table
-from tiercast.sources.versions import Version
+from tiercast.storage.tables import collect_at_most, small_table
+from tiercast.storage.versions import Version
 
 MAX_MONTHS = 1_200
 
 
+def numbered_batches(revisions: DataFrame, number: str, n_batches: int) -> Iterator[DataFrame]:
+    """All revisions, cut into consecutive ranges of their serial number."""
+    first, last = revisions.select(F.min(column(number)), F.max(column(number))).first()
+    if first is not None:
+        width = (last - first) // n_batches + 1
+        for start in range(first, last + 1, width):
+            yield revisions.where(column(number).between(start, min(start + width - 1, last)))
+
+
 def monthly_batches(revisions: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
     """The revisions of each calendar month that has any, oldest first, under names like '2025-03'."""
     month = F.trunc(column(time).cast("date"), "month")

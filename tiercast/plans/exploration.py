@@ -1,32 +1,36 @@
 """A first look at labelled CSV files: the tables behind the usual exploratory charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tiercast.layout import MAIN_SPECIFICATIONS, PHONES, Layout
+from tiercast.layout import FROM_HEADERS, Layout
 from tiercast.operators import correlation, distributions, profile
 from tiercast.operators.checks import check_classes
 from tiercast.operators.ordering import preview
 from tiercast.plans.validation import PLACE
 from tiercast.session import run_together
 from tiercast.sources.csv_files import CsvFiles
-from tiercast.sources.scratch import stash
-from tiercast.sources.tables import write_table
+from tiercast.storage.scratch import stash
+from tiercast.storage.tables import write_table
 
 
 def explore_csv_files(
     spark: SparkSession,
     data_path: str,
     folder: str,
-    layout: Layout = PHONES,
-    in_detail: tuple[str, ...] = MAIN_SPECIFICATIONS,
+    layout: Layout = FROM_HEADERS,
+    in_detail: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Write a report on quality, distributions and correlations, one table per topic, and return the tables by name.
 
     All well-formed lines count, odd labels included, and a value that is no number counts as missing. Histograms and
-    box plots cover the columns ``in_detail``. Failed checks are reported and stop nothing. The files are only read.
+    box plots cover the columns ``in_detail``, by default all features. Failed checks are reported and stop nothing.
     """
     files, target = CsvFiles.read(spark, data_path), layout.target
+    found = layout.with_features_among(files.column_names())
+    layout = layout if layout.features else found
+    in_detail = in_detail or layout.features
     lines = stash(files.table(dict.fromkeys(layout.columns, "double"), PLACE))
     values = lines.drop(*PLACE)
 
@@ -37,10 +41,6 @@ def explore_csv_files(
         boxes = distributions.Boxes(lines, in_detail, target)
         return write(box_statistics=boxes.statistics(), box_outliers=boxes.outliers(PLACE))
 
-    def checks() -> dict[str, DataFrame]:
-        names = files.headers.select(F.explode("header").alias("name")).where(F.col("name") != target)
-        return write(checks=check_classes(values, layout, names.distinct().count()))
-
     parts = run_together(
         spark,
         [
@@ -51,7 +51,7 @@ def explore_csv_files(
             lambda: write(correlations=correlation.correlation_matrix(values, layout.columns)),
             lambda: write(target_correlations=correlation.target_correlations(values, layout.features, target)),
             lambda: write(shape=profile.shape_and_duplicates(values)),
-            checks,
+            lambda: write(checks=check_classes(values, layout, len(found.features))),
             lambda: write(missing_values=profile.null_counts(values)),
             lambda: write(class_counts=profile.class_counts(values, target)),
             lambda: write(preview=preview(lines, PLACE)),

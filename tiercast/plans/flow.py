@@ -1,17 +1,18 @@
 """The whole flow: validate, train and compare, save the winner, and predict with it as reloaded from storage."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercast.layout import PHONES, Layout
+from tiercast.layout import FROM_HEADERS, Layout
 from tiercast.models import Artifact, load_artifact
 from tiercast.plans.scoring import publish_predictions, score_lines
-from tiercast.plans.training import compare_on_files, read_training_files
-from tiercast.plans.validation import Validation, validate_scoring_files
+from tiercast.plans.training import compare_on_files, open_training_files
+from tiercast.plans.validation import validate_scoring_files, validate_training_files
 from tiercast.session import run_together
 from tiercast.sources.csv_files import CsvFiles
-from tiercast.sources.tables import write_report
+from tiercast.storage.tables import write_report
 
 
 def run_csv_flow(
@@ -20,7 +21,7 @@ def run_csv_flow(
     scoring_path: str,
     model_path: str,
     folder: str,
-    layout: Layout = PHONES,
+    layout: Layout = FROM_HEADERS,
     **options: Any,
 ) -> tuple[Artifact, DataFrame]:
     """From two sets of CSV files to an artifact at ``model_path`` and ``<folder>/predictions``.
@@ -28,15 +29,13 @@ def run_csv_flow(
     Both inputs are validated before training starts, and their quarantines, their reports and the leaderboard go
     under ``folder`` too. Returns the reloaded artifact and the predictions. ``options`` go to ``compare_models``.
     """
-
-    def check_training_files() -> Validation:
-        return read_training_files(spark, training_path, layout, f"{folder}/validation/train")
-
-    def check_scoring_files() -> tuple[CsvFiles, Validation]:
-        files = CsvFiles.read(spark, scoring_path)
-        return files, validate_scoring_files(files, layout.features, f"{folder}/validation/score")
-
-    training, (scoring_files, scoring) = run_together(spark, [check_training_files, check_scoring_files])
+    openings = [partial(open_training_files, spark, training_path, layout), partial(CsvFiles.read, spark, scoring_path)]
+    (training_files, layout), scoring_files = run_together(spark, openings)
+    validations = [
+        partial(validate_training_files, training_files, layout, f"{folder}/validation/train"),
+        partial(validate_scoring_files, scoring_files, layout.features, f"{folder}/validation/score"),
+    ]
+    training, scoring = run_together(spark, validations)
     comparison = compare_on_files(training, layout, **options)
     write_report(comparison.leaderboard(), f"{folder}/leaderboard")
     comparison.save_winner(model_path)

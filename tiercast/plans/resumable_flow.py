@@ -14,9 +14,9 @@ from tiercast.models import load_artifact, save_artifact
 from tiercast.plans.comparison import compare_models
 from tiercast.plans.scoring import score_table
 from tiercast.plans.validation import IS_ACCEPTED
-from tiercast.sources.storage import require_path
-from tiercast.sources.tables import read_version, read_written_table, store_rows
-from tiercast.sources.versions import Version, Versions
+from tiercast.storage.file_system import require_path
+from tiercast.storage.tables import read_version, read_written_table, store_rows
+from tiercast.storage.versions import Version, Versions
 
 STAGES = ("validate", "train", "save", "predict")
 

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import column, name_sql
+from tiercast.layout import ID_COLUMN
 from tiercast.models import Artifact, load_artifact
 from tiercast.operators.columns import align_features
 from tiercast.operators.ordering import number_rows
-from tiercast.plans.validation import ID_COLUMN, PLACE, Validation, check_scoring_lines, store_validation
+from tiercast.plans.validation import PLACE, Validation, check_scoring_lines, store_validation
 from tiercast.session import run_together
 from tiercast.sources.csv_files import CsvFiles, export_csv
-from tiercast.sources.tables import small_table, write_report
+from tiercast.storage.tables import small_table, write_report
 
 
 class ScoredFiles(NamedTuple):
@@ -88,8 +89,3 @@ def publish_predictions(scored: ScoredFiles, artifact: Artifact, folder: str, cl
             lambda: write_report(small_table(spark, counts.items(), per_class.schema), f"{folder}/class_counts"),
         ],
     )
-
-
-def class_count_columns(predicted: str, classes: Sequence) -> list[Column]:
-    """The aggregates ``n_class_<label>``."""
-    return [F.count_if(column(predicted) == label).alias(f"n_class_{label}") for label in classes]

@@ -5,11 +5,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.layout import PHONES, Layout
+from tiercast.layout import FROM_HEADERS, Layout
 from tiercast.plans.comparison import Comparison, compare_models
 from tiercast.plans.validation import PLACE, Validation, validate_training_files
 from tiercast.sources.csv_files import CsvFiles
-from tiercast.sources.scratch import new_folder
+from tiercast.storage.scratch import new_folder
 
 
 class Training(NamedTuple):
@@ -21,7 +21,7 @@ def train_from_csv(
     spark: SparkSession,
     data_path: str,
     model_path: str,
-    layout: Layout = PHONES,
+    layout: Layout = FROM_HEADERS,
     report_folder: str | None = None,
     **options: Any,
 ) -> Training:
@@ -29,18 +29,19 @@ def train_from_csv(
 
     Faulty lines are quarantined under ``report_folder``, never repaired. ``options`` go to ``compare_models``.
     """
-    validation = read_training_files(spark, data_path, layout, report_folder or new_folder(spark, "training-report"))
+    files, layout = open_training_files(spark, data_path, layout)
+    validation = validate_training_files(files, layout, report_folder or new_folder(spark, "training-report"))
     comparison = compare_on_files(validation, layout, **options)
     comparison.save_winner(model_path)
     return Training(validation, comparison)
 
 
-def read_training_files(spark: SparkSession, path: str, layout: Layout, folder: str) -> Validation:
-    """Validate the files at a path, failing early if the path is absent or no file has the target column."""
+def open_training_files(spark: SparkSession, path: str, layout: Layout) -> tuple[CsvFiles, Layout]:
+    """The files at a path and their full layout. Fails if the path is absent or no file has the target column."""
     files = CsvFiles.read(spark, path)
     if files.headers.where(F.array_contains("header", layout.target)).isEmpty():
         raise ValueError(f"No file at {path} has the target column {layout.target}")
-    return validate_training_files(files, layout, folder)
+    return files, layout if layout.features else layout.with_features_among(files.column_names())
 
 
 def compare_on_files(validation: Validation, layout: Layout, **options: Any) -> Comparison:

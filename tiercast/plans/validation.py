@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tiercast.functions import csv_text
 from tiercast.functions.values import column, name_sql
-from tiercast.layout import Layout
+from tiercast.layout import ID_COLUMN, Layout
 from tiercast.sources.csv_files import CsvFiles, absent_from_header, position_in_header
-from tiercast.sources.tables import write_table
+from tiercast.storage.tables import write_table
 
-ID_COLUMN = "id"
 PLACE = ("file_name", "line_no")
 IS_ACCEPTED = "status = 'accepted'"
 IS_QUARANTINED = "status = 'quarantined'"

@@ -7,7 +7,7 @@ from tiercast.models import load_catalogue
 from tiercast.operators import checks, metrics
 from tiercast.plans import model_insight
 from tiercast.queries.inputs import PHONE_KEY, saved_artifact, usable_phones
-from tiercast.sources.tables import read_table, table_path
+from tiercast.storage.tables import read_table, table_path
 
 
 def check_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def saved_model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All saved artifacts, ranked by their accuracy on today's usable phones."""
     catalogue = load_catalogue(spark, table_path(sf_dir, "saved_models"))
     ranked = model_insight.rank_artifacts(usable_phones(spark, sf_dir), PHONES.target, catalogue)
-    return ranked.selectExpr("model_name AS artifact", "model_rank", "n_pairs AS n_rows", *metrics.METRIC_COLUMNS.values())
+    scores = metrics.METRIC_COLUMNS.values()
+    return ranked.selectExpr("model_name AS artifact", "model_rank", "n_pairs AS n_rows", *scores)
 
 
 def metrics_by_maker(spark: SparkSession, sf_dir: str) -> DataFrame:

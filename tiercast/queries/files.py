@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.layout import PHONES
+from tiercast.layout import MAIN_SPECIFICATIONS, PHONES
 from tiercast.models import load_catalogue
 from tiercast.operators.ordering import number_rows
 from tiercast.plans import validation
@@ -11,8 +11,8 @@ from tiercast.plans.exploration import explore_csv_files
 from tiercast.queries.inputs import restore_csv_files
 from tiercast.session import run_together
 from tiercast.sources.csv_files import CsvFiles
-from tiercast.sources.scratch import new_folder
-from tiercast.sources.tables import read_table, table_path
+from tiercast.storage.scratch import new_folder
+from tiercast.storage.tables import read_table, table_path
 
 
 def csv_read_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def validate_input_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def explore_training_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the exploration report of the training files, and return its overview of each column."""
     folder = new_folder(spark, "exploration")
-    report = explore_csv_files(spark, restore_csv_files(spark, sf_dir, "train_lines", folder), f"{folder}/report")
+    path = restore_csv_files(spark, sf_dir, "train_lines", folder)
+    report = explore_csv_files(spark, path, f"{folder}/report", PHONES, MAIN_SPECIFICATIONS)
     shape = report["shape"].first()
     with_target = report["correlations"].where(F.col("column_b") == PHONES.target)
     return report["summary"].join(with_target, F.expr("column_name = column_a")).selectExpr(

@@ -1,7 +1,16 @@
 """The results of ``files`` in DuckDB's SQL."""
 
 from tiercast.layout import PHONES
-from tiercast.queries.inputs_sql import absent_names, cells, csv_tables, field, is_missing, number, numbers, whole_number
+from tiercast.queries.inputs_sql import (
+    absent_names,
+    cells,
+    csv_tables,
+    field,
+    is_missing,
+    number,
+    numbers,
+    whole_number,
+)
 from tiercast.queries.profiling_sql import PEARSON, SUMMARY
 
 CSV_READ_TYPED = f"""
@@ -9,7 +18,8 @@ CSV_READ_TYPED = f"""
 
 CSV_INFER_TYPES = f"""
     WITH {csv_tables("score_lines")},
-    names AS (SELECT file_name, generate_subscripts(header, 1) AS column_no, unnest(header) AS column_name FROM headers),
+    names AS (
+        SELECT file_name, generate_subscripts(header, 1) AS column_no, unnest(header) AS column_name FROM headers),
     texts AS (
         SELECT names.*, line_no, CASE WHEN NOT {is_missing("fields[column_no]")} THEN fields[column_no] END AS text
         FROM names LEFT JOIN records ON names.file_name = records.file_name AND NOT malformed)
@@ -44,14 +54,13 @@ NUMBER_ROWS_IN_FILE_ORDER = f"""
     SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS id FROM records"""
 
 MISSING_SCORING_COLUMNS = f"""
-    WITH {csv_tables("score_lines")}
+    WITH {csv_tables("score_lines")}, needs AS (SELECT artifact, features FROM saved_models)
     SELECT file_name, artifact, list_has_all(header, features) AS scorable,
         {absent_names("features")} AS missing_columns,
         coalesce(array_to_string(list_sort(list_distinct(
             list_filter(header, lambda n: n != 'id' AND NOT list_contains(features, n)))), ','), '') AS ignored_columns,
         n_lines
-    FROM (SELECT *, unnest((SELECT list({{'artifact': artifact, 'features': features}}) FROM saved_models), max_depth := 2)
-          FROM headers)"""
+    FROM (SELECT *, unnest((SELECT list(needs) FROM needs), max_depth := 2) FROM headers)"""
 
 
 def _file_report(kind: str, required: tuple[str, ...], class_test: str) -> str:

@@ -7,8 +7,8 @@ from tiercast.models import Artifact, load_artifact
 from tiercast.operators.revisions import as_unrevised
 from tiercast.operators.split import stratified_split
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.tables import read_table, table_path
 from tiercast.sources.text_files import write_lines
+from tiercast.storage.tables import read_table, table_path
 
 PHONE_KEY = ("phone_id",)
 REQUEST_COLUMNS = ("id", "sent_at")

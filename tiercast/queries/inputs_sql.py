@@ -108,4 +108,5 @@ def numbers(names: Iterable[str]) -> str:
 
 def absent_names(names: str) -> str:
     """Those of a list of names that ``header`` lacks, sorted and joined by commas."""
-    return f"coalesce(array_to_string(list_sort(list_filter({names}, lambda n: NOT list_contains(header, n))), ','), '')"
+    absent = f"list_filter({names}, lambda n: NOT list_contains(header, n))"
+    return f"coalesce(array_to_string(list_sort({absent}), ','), '')"

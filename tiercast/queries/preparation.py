@@ -7,11 +7,19 @@ from tiercast.functions.values import name_sql
 from tiercast.layout import PHONES
 from tiercast.operators import columns, split
 from tiercast.operators.scaling import Scaling
-from tiercast.plans.dataset_versions import monthly_batches, summarise_versions
-from tiercast.queries.inputs import PHONE_KEY, REQUEST_COLUMNS, saved_artifact, split_phones, store_phones, usable_phones
-from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.scratch import new_folder
-from tiercast.sources.tables import read_table, write_report, write_table
+from tiercast.plans.dataset_versions import monthly_batches, numbered_batches, summarise_versions
+from tiercast.queries.inputs import (
+    PHONE_KEY,
+    REQUEST_COLUMNS,
+    saved_artifact,
+    split_phones,
+    store_phones,
+    usable_phones,
+)
+from tiercast.storage.scratch import new_folder
+from tiercast.storage.tables import read_table, write_report, write_table
+
+MERGE_BATCHES = 2
 
 
 def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,19 +65,17 @@ def split_and_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_phone_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored training table after all revisions were upserted in batches, with the revision behind each row."""
-    merged = _revised_month_by_month(spark, sf_dir).read()
-    return merged.select(*PHONE_KEY, "revision_id", "maker", *PHONES.columns)
+    revisions = read_table(spark, sf_dir, "phone_revisions")
+    table = store_phones(read_table(spark, sf_dir, "phones"), revisions, new_folder(spark, "merged-table"))
+    for batch in numbered_batches(revisions, "revision_id", MERGE_BATCHES):
+        table.upsert(batch)
+    return table.read().select(*PHONE_KEY, "revision_id", "maker", *PHONES.columns)
 
 
 def restore_dataset_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a version of the training table per month of revisions, read each back, and tell what it changed."""
-    table = _revised_month_by_month(spark, sf_dir)
-    return summarise_versions(table, table.versions.history(), PHONES)
-
-
-def _revised_month_by_month(spark: SparkSession, sf_dir: str) -> KeyedTable:
     revisions = read_table(spark, sf_dir, "phone_revisions")
-    table = store_phones(read_table(spark, sf_dir, "phones"), revisions, new_folder(spark, "training-table"))
+    table = store_phones(read_table(spark, sf_dir, "phones"), revisions, new_folder(spark, "monthly-versions"))
     for month, batch in monthly_batches(revisions, "revised_at"):
         table.upsert(batch, month)
-    return table
+    return summarise_versions(table, table.versions.history(), PHONES)

@@ -8,7 +8,7 @@ from tiercast.operators import checks, correlation, distributions, profile, sket
 from tiercast.operators.columns import numeric_columns
 from tiercast.operators.ordering import preview
 from tiercast.queries.inputs import PHONE_KEY
-from tiercast.sources.tables import read_table
+from tiercast.storage.tables import read_table
 
 ORDER_LINE_AMOUNTS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.layout import PHONES
+from tiercast.operators.profile import class_count_columns
 from tiercast.plans import model_insight, scoring
 from tiercast.plans.daily_scoring import read_daily_predictions, score_by_day
 from tiercast.queries.inputs import PHONE_KEY, REQUEST_COLUMNS, restore_csv_files, saved_artifact
 from tiercast.sources.csv_files import export_csv, read_exported_csv
-from tiercast.sources.scratch import new_folder
-from tiercast.sources.tables import read_table, table_path
+from tiercast.storage.scratch import new_folder
+from tiercast.storage.tables import read_table, table_path
 
 DAYS_IN_FIRST_RUN = 14
 
@@ -53,7 +54,7 @@ def resume_scoring_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(artifact.target)).alias("n_unscored"),
-            *scoring.class_count_columns(artifact.target, PHONES.classes),
+            *class_count_columns(artifact.target, PHONES.classes),
         )
     )
 

@@ -33,7 +33,8 @@ MODEL_DISAGREEMENT = f"""
     WITH grid AS (
         SELECT previous_class, unnest((SELECT classes FROM saved_models WHERE artifact = 'current')) AS current_class
         FROM (SELECT unnest(classes) AS previous_class FROM saved_models WHERE artifact = 'previous')),
-    counts AS (SELECT previous_class, predicted AS current_class, count(*) AS n FROM {scored(_BY_PREVIOUS)} GROUP BY ALL)
+    counts AS (
+        SELECT previous_class, predicted AS current_class, count(*) AS n FROM {scored(_BY_PREVIOUS)} GROUP BY ALL)
     SELECT previous_class, current_class, coalesce(n, 0) AS n_rows
     FROM grid LEFT JOIN counts USING (previous_class, current_class)"""
 

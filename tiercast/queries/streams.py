@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercast.layout import PHONES
 from tiercast.models import LogisticRegression
 from tiercast.queries.inputs import PHONE_KEY, REQUEST_COLUMNS, saved_artifact, store_phones
-from tiercast.sources.scratch import new_folder
-from tiercast.sources.tables import read_table
+from tiercast.storage.scratch import new_folder
+from tiercast.storage.tables import read_table
 from tiercast.streaming.folders import Replay
 from tiercast.streaming.monitoring import ColumnProfile, DailyMetrics, DuplicateCount, HourlyClassMix
 from tiercast.streaming.retraining import Retrain
@@ -22,7 +22,8 @@ def stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_score_csv_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each scoring file once as it lands in a watched folder, and return the ledger."""
     replay = Replay.of_files(read_table(spark, sf_dir, "score_lines"), new_folder(spark, "stream"))
-    return replay.through(ScoreCsvFolder(spark, replay.folder, saved_artifact(spark, sf_dir), replay.inbox, PHONES.classes))
+    artifact = saved_artifact(spark, sf_dir)
+    return replay.through(ScoreCsvFolder(spark, replay.folder, artifact, replay.inbox, PHONES.classes))
 
 
 def stream_latest_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +53,16 @@ def stream_duplicate_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each outside classifier's metrics per day as its predictions arrive."""
     replay, phones = _replay(spark, sf_dir, "past_predictions"), read_table(spark, sf_dir, "phones")
-    job = DailyMetrics(spark, replay.folder, phones, "phone_id", PHONES.target, "predicted", "model_name", "predicted_at")
+    job = DailyMetrics(
+        spark,
+        replay.folder,
+        labels=phones,
+        on="phone_id",
+        actual=PHONES.target,
+        predicted="predicted",
+        model="model_name",
+        time="predicted_at",
+    )
     return replay.through(job).withColumnRenamed("day", "predicted_day")
 
 

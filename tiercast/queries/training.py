@@ -12,8 +12,8 @@ from tiercast.models.logistic import fit_together
 from tiercast.models.training import NoTrainingRows, training_set
 from tiercast.operators.split import IS_TRAINING
 from tiercast.queries.inputs import PHONE_KEY, split_phones, usable_phones
-from tiercast.sources.scratch import new_folder
-from tiercast.sources.tables import read_table, write_table
+from tiercast.storage.scratch import new_folder
+from tiercast.storage.tables import read_table, write_table
 
 BASELINE_TREE_DEPTH = 8
 

@@ -1 +1 @@
-"""Reading and writing tables, CSV files and versioned folders on any file system that Spark can reach."""
+"""Sources and sinks with rules of their own: text files, CSV files and tables that take upserts."""

@@ -11,10 +11,10 @@ from tiercast.functions import csv_text
 from tiercast.functions.values import name_sql
 from tiercast.operators.joins import Lookup
 from tiercast.operators.partitions import spread
-from tiercast.sources.scratch import checkpoint
-from tiercast.sources.tables import collect_at_most, stored_schema
 from tiercast.sources.text_files import read_lines
-from tiercast.sources.versions import Versions
+from tiercast.storage.scratch import checkpoint
+from tiercast.storage.tables import collect_at_most, stored_schema
+from tiercast.storage.versions import Versions
 
 MAX_COLUMNS = 10_000
 # A file whose fields may hold line breaks cannot be split between tasks, so exported files are kept small.
@@ -60,12 +60,18 @@ class CsvFiles:
         )
         return checkpoint(files.withColumn("header", F.coalesce(csv_text.split_fields(F.col("header")), F.array())))
 
-    def data_lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
-        """The data lines, with extra columns that are worked out once per file from ``headers``."""
-        return self._below_headers(self.lines, per_file or {})
+    def column_names(self) -> list[str]:
+        """The names in all headers, in the order in which they first appear."""
+        fields = self.headers.select("file_name", F.posexplode("header").alias("at", "name"))
+        names = fields.groupBy("name").agg(F.min(F.struct("file_name", "at")).alias("first_seen"))
+        found = collect_at_most(names, MAX_COLUMNS, "column names")
+        return [row.name for row in sorted(found, key=lambda row: row.first_seen)]
+
+    def data_lines(self) -> DataFrame:
+        return self._below_headers(self.lines, {})
 
     def records(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
-        """The data lines with their ``fields`` and a ``malformed`` flag."""
+        """The data lines with their ``fields``, a ``malformed`` flag, and any columns worked out from ``headers``."""
         lines = self._below_headers(spread(self.lines), {"n_names": F.size("header"), **(per_file or {})})
         # A generator's output is computed once; a plain column would be copied into every filter that reads it.
         parsed = lines.withColumn("fields", F.explode(F.array(csv_text.split_fields(F.col("line")))))
@@ -129,12 +135,9 @@ class CsvFiles:
 
     def infer_types(self) -> dict[str, str]:
         """One type per column name over all files, in the order in which the names first appear."""
-        columns = self.column_types().groupBy("column_name").agg(
-            _common_type(F.collect_set(F.expr("if(n_present > 0, inferred_type, NULL)"))).alias("type"),
-            F.min(F.struct("file_name", "column_no")).alias("first_seen"),
-        )
-        found = collect_at_most(columns, MAX_COLUMNS, "column names")
-        return {row.column_name: row.type for row in sorted(found, key=lambda row: row.first_seen)}
+        names, kinds = self.column_names(), F.collect_set(F.expr("if(n_present > 0, inferred_type, NULL)"))
+        types = dict(self.column_types().groupBy("column_name").agg(_common_type(kinds)).collect())
+        return {name: types[name] for name in names}
 
     def _below_headers(self, lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
         files = self.headers.select("file_name", "header_line", *(c.alias(name) for name, c in per_file.items()))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.operators.joins import join_on
 from tiercast.operators.revisions import latest_per_key
-from tiercast.sources.tables import store_rows, stored_schema
-from tiercast.sources.versions import Version, Versions
+from tiercast.storage.tables import store_rows, stored_schema
+from tiercast.storage.versions import Version, Versions
 
 MAX_CHANGE_SETS = 16
 

@@ -1,7 +1,7 @@
 """Text files as a *line table*: ``(file_name, line_no, line)``, with lines numbered from 1 in each file.
 
 A file is either an ordinary file or a folder ``file=<name>`` of consecutive pieces ``piece=0``, ``piece=1``, ...
-Pieces let many tasks write one large file; joined in order they are the file, byte for byte.
+Pieces let many tasks write one large file; only the first holds the header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tiercast.operators.ordering import number_stored_runs
-from tiercast.sources import storage
+from tiercast.storage import file_system
 
 LINES_PER_PIECE = 500_000
 
 _PIECE_PATH = r"(?:\A|/)file=([^/]*)/piece=(-?[0-9]+)/[^/]+\z"
+_BYTE_ORDER_MARK = "\ufeff"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -23,13 +24,13 @@ def write_lines(lines: DataFrame, folder: str, subfolder: str | None = None) ->
     places = [subfolder, "file", "piece"] if subfolder else ["file", "piece"]
     placed = lines.withColumns({"file": F.url_encode("file_name"), "piece": F.expr(f"line_no div {LINES_PER_PIECE}")})
     ordered = placed.repartition(*places).sortWithinPartitions(*places, "line_no")
-    ordered.select(*places, "line").write.partitionBy(*places).text(folder)
+    ordered.select(*places, _protected(F.col("line")).alias("line")).write.partitionBy(*places).text(folder)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The line table of one file, or of all files under a folder. Large files are read by many tasks."""
-    storage.require_path(spark, path, "file or folder")
-    return number_lines(scan_text(spark.read, path), storage.uri_path(spark, path))
+    file_system.require_path(spark, path, "file or folder")
+    return number_lines(scan_text(spark.read, path), file_system.uri_path(spark, path))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -52,6 +53,13 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     return numbered.select("file_name", "line_no", without_return.alias("line"))
 
 
+def _protected(line: Column) -> Column:
+    """Double what a reader strips: a byte order mark at the start of a piece, and a return at the end of a line."""
+    starts_piece = F.expr(f"line_no = 1 OR line_no % {LINES_PER_PIECE} = 0")
+    mark = F.when(starts_piece & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return F.concat_ws("", mark, line, F.when(line.endswith("\r"), "\r"))
+
+
 def _file_name(uri: Column, root: str) -> Column:
     path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     prefix = root.rstrip("/") + "/"

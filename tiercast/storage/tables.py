@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tiercast.sources.storage import require_path
-from tiercast.sources.versions import Version, Versions
+from tiercast.storage.file_system import require_path
+from tiercast.storage.versions import Version, Versions
 
 
 def table_path(folder: str, name: str) -> str:

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tiercast.sources import storage
+from tiercast.storage import file_system
 
 # The underscore hides the manifest from Spark, so a version's folder can be read as a plain table.
 MANIFEST = "_manifest.json"
@@ -36,8 +36,8 @@ class Versions:
 
     def get(self, number: int) -> Version:
         manifest = f"{self.folder(number)}/{MANIFEST}"
-        storage.require_path(self.spark, manifest, "complete version")
-        return Version(number, self.folder(number), storage.read_json(self.spark, manifest))
+        file_system.require_path(self.spark, manifest, "complete version")
+        return Version(number, self.folder(number), file_system.read_json(self.spark, manifest))
 
     def latest(self) -> Version | None:
         return next(self._complete(), None)
@@ -57,12 +57,12 @@ class Versions:
         """Add a version: ``write`` fills the folder that it is given and returns the manifest."""
         number = next(self._started(), 0) + 1
         version = Version(number, self.folder(number), write(self.folder(number)))
-        storage.write_json(self.spark, f"{version.folder}/{MANIFEST}", version.manifest)
+        file_system.write_json(self.spark, f"{version.folder}/{MANIFEST}", version.manifest)
         return version
 
     def _started(self) -> Iterator[int]:
-        paths = storage.matching(self.spark, self.path, _VERSION_PATTERN, last_first=True)
+        paths = file_system.matching(self.spark, self.path, _VERSION_PATTERN, last_first=True)
         return (int(path.rpartition("/v")[2]) for path in paths)
 
     def _complete(self) -> Iterator[Version]:
-        return (self.get(n) for n in self._started() if storage.exists(self.spark, f"{self.folder(n)}/{MANIFEST}"))
+        return (self.get(n) for n in self._started() if file_system.exists(self.spark, f"{self.folder(n)}/{MANIFEST}"))

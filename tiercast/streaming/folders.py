@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tiercast.sources import storage
 from tiercast.sources.text_files import scan_text, write_lines
+from tiercast.storage import file_system
 from tiercast.streaming.job import StreamJob
 
 DEFAULT_WAVES = 2
@@ -41,7 +41,7 @@ class Replay:
         """Deal all rows to the waves in turn, regardless of their times or keys."""
         dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), waves))
         dealt.write.parquet(f"{folder}/waves", partitionBy="wave")
-        if not any(storage.matching(rows.sparkSession, f"{folder}/waves", "wave=*")):
+        if not any(file_system.matching(rows.sparkSession, f"{folder}/waves", "wave=*")):
             rows.write.parquet(f"{folder}/waves/wave=0")
         return cls(folder, watch_parquet(rows.sparkSession, _new_inbox(rows.sparkSession, folder), rows.schema))
 
@@ -59,9 +59,9 @@ class Replay:
     def deliver(self) -> bool:
         """Move the next wave into the watched folder; false if none is left."""
         spark = self.stream.sparkSession
-        wave = next(storage.matching(spark, f"{self.folder}/waves", "wave=*"), None)
+        wave = next(file_system.matching(spark, f"{self.folder}/waves", "wave=*"), None)
         if wave:
-            storage.move(spark, wave, f"{self.inbox}/wave-{wave.rpartition('=')[2]}")
+            file_system.move(spark, wave, f"{self.inbox}/wave-{wave.rpartition('=')[2]}")
         return wave is not None
 
     def through(self, job: StreamJob) -> DataFrame:
@@ -72,5 +72,5 @@ class Replay:
 
 
 def _new_inbox(spark: SparkSession, folder: str) -> str:
-    storage.make_folder(spark, f"{folder}/inbox")
+    file_system.make_folder(spark, f"{folder}/inbox")
     return f"{folder}/inbox"

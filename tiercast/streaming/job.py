@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiercast.session import temporary_settings
-from tiercast.sources.versions import Versions
+from tiercast.storage.versions import Versions
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,8 @@ from tiercast.operators.columns import for_every_column, melt
 from tiercast.operators.metrics import count_cells_against, weighted_metrics
 from tiercast.operators.partitions import core_count
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.tables import read_version, store_rows
-from tiercast.sources.versions import Versions
+from tiercast.storage.tables import read_version, store_rows
+from tiercast.storage.versions import Versions
 from tiercast.streaming.job import StreamJob, publish_once
 from tiercast.streaming.scoring import score_finite_rows
 
@@ -116,7 +116,8 @@ class DuplicateCount(RunningAggregate):
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         texts = ", ".join(f"string({present_sql(field)})" for field in rows.schema)
-        digests = rows.selectExpr(f"date({name_sql(self.time)}) AS day", f"unhex(sha2(to_json(array({texts})), 256)) AS digest")
+        digest = f"unhex(sha2(to_json(array({texts})), 256))"
+        digests = rows.selectExpr(f"date({name_sql(self.time)}) AS day", f"{digest} AS digest")
         first_sightings = digests.dropDuplicates(["digest"]).selectExpr("day", "true AS is_first")
         tally = digests.selectExpr("day", "false AS is_first").union(first_sightings)
         return tally.groupBy("day").agg(

@@ -10,14 +10,15 @@ from pyspark.sql.types import StructType
 
 from tiercast.functions.values import all_finite, name_sql
 from tiercast.models import Artifact
-from tiercast.plans.scoring import class_count_columns, score_lines, score_table
+from tiercast.operators.profile import class_count_columns
+from tiercast.plans.scoring import score_lines, score_table
 from tiercast.plans.validation import IS_ACCEPTED, IS_QUARANTINED, check_scoring_lines
-from tiercast.sources import storage
 from tiercast.sources.csv_files import CsvFiles, export_csv
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.tables import small_table
 from tiercast.sources.text_files import number_lines
-from tiercast.sources.versions import Versions
+from tiercast.storage import file_system
+from tiercast.storage.tables import small_table
+from tiercast.storage.versions import Versions
 from tiercast.streaming.job import StreamJob, publish_once
 
 
@@ -112,7 +113,7 @@ class ScoreCsvFolder(StreamJob):
         return Versions(self.spark, f"{self.folder}/batches")
 
     def _score_batch(self, scanned: DataFrame, folder: str) -> dict[str, str]:
-        files = CsvFiles(number_lines(scanned, storage.uri_path(self.spark, self.inbox)))
+        files = CsvFiles(number_lines(scanned, file_system.uri_path(self.spark, self.inbox)))
         checked = check_scoring_lines(files, self.artifact.features)
         predictions, validation = score_lines(files, checked, self.artifact, f"{folder}/validation")
         class_counts = class_count_columns(self.artifact.target, self.classes)
