@@ -38,6 +38,11 @@ def present_sql(field: StructField) -> str:
     return f"if(isnan({name}), NULL, {name} + 0.0D)" if isinstance(field.dataType, (DoubleType, FloatType)) else name
 
 
+def hash_sql(values: Iterable[str], seed: int) -> str:
+    """A seeded 64-bit hash of SQL expressions. Spark's hash skips nulls, so it is also told which values are null."""
+    return f"xxhash64({int(seed)}L, {', '.join(f'{value} IS NULL, {value}' for value in values)})"
+
+
 def all_finite(rows: DataFrame, names: Iterable[str]) -> Column:
     """True where every named column is finite, and never null. The null tests reach the file scan."""
     tests = []

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.values import column, name_sql
+from tiercast.functions.values import column, hash_sql, name_sql
 from tiercast.layout import DEFAULT_SEED, DEFAULT_VALIDATION_FRACTION
 from tiercast.operators.columns import require_columns
 from tiercast.operators.partitions import shuffle_width
@@ -135,9 +135,7 @@ class Strata:
         if not key:
             rows = _number_copies(rows)
             key = rows.columns
-        # The hash skips nulls, so each value is preceded by whether it is one.
-        parts = ", ".join(f"{name_sql(name)} IS NULL, {name_sql(name)}" for name in key)
-        self._rows = rows.withColumn("_draw", F.expr(f"xxhash64({int(seed)}L, {parts})")).drop("_copy")
+        self._rows = rows.withColumn("_draw", F.expr(hash_sql(map(name_sql, key), seed))).drop("_copy")
 
     def split(self, quotas: Mapping[Any, int]) -> DataFrame:
         """Make each class's first ``quotas[class]`` rows the training side."""

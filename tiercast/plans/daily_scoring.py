@@ -1,6 +1,7 @@
 """Scoring a large table into one folder per day, in as many runs as it takes."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tiercast.storage.versions import Versions
 MAX_DAYS = 100_000
 UNDATED = "undated"
 
+_DAY_NAME = f"coalesce(string(day), '{UNDATED}')"
+
 
 def score_by_day(
     rows: DataFrame, artifact: Artifact, time: str, keep: Sequence[str], folder: str, max_days: int | None = None
@@ -33,10 +36,13 @@ def score_by_day(
     due = {day: sizes[day] for day in pending[:max_days]}
 
     def write(run_folder: str) -> dict[str, Any]:
-        dated = rows.withColumn("day", F.expr(_day_name_sql(time))).where(F.col("day").isin(list(due)))
+        dates = [date.fromisoformat(day) for day in due if day != UNDATED]
+        is_due = F.when(F.isnull("day"), UNDATED in due).otherwise(F.col("day").isin(dates))
+        dated = rows.withColumn("day", column(time).cast("date")).where(is_due)
         scored = score_table(dated, artifact, [*keep, time, "day"])
         # Rebalancing gives a quiet day one file, and splits a busy day between tasks.
-        scored.hint("rebalance", "day").write.parquet(run_folder, partitionBy="day")
+        by_day = scored.hint("rebalance", "day")
+        by_day.withColumn("day", F.expr(_DAY_NAME)).write.parquet(run_folder, partitionBy="day")
         schema = scored.drop("day").schema
         if _rows_per_day(spark.read.schema(schema).parquet(run_folder, recursiveFileLookup=True), time) != due:
             raise RuntimeError(f"{run_folder} does not hold one row per input row")
@@ -56,10 +62,6 @@ def read_daily_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(stored_schema(last_run)).parquet(*paths)
 
 
-def _day_name_sql(time: str) -> str:
-    return f"coalesce(string(date({name_sql(time)})), '{UNDATED}')"
-
-
 def _rows_per_day(rows: DataFrame, time: str) -> dict[str, int]:
-    sizes = rows.groupBy(column(time).cast("date").alias("day")).count().selectExpr(_day_name_sql("day"), "count")
+    sizes = rows.groupBy(column(time).cast("date").alias("day")).count().selectExpr(_DAY_NAME, "count")
     return dict(collect_at_most(sizes, MAX_DAYS, "days"))

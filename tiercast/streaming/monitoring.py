@@ -1,14 +1,15 @@
 """Running statistics over arriving rows and predictions."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tiercast.functions.values import column, name_sql, present_sql
+from tiercast.functions.values import column, hash_sql, name_sql, present_sql
 from tiercast.models import Artifact
 from tiercast.operators.columns import for_every_column, melt
 from tiercast.operators.metrics import count_cells_against, weighted_metrics
@@ -96,7 +97,7 @@ class ColumnProfile(RunningAggregate):
 class DuplicateCount(RunningAggregate):
     """Rows, and rows that repeat an earlier one in every column, per ``day``.
 
-    A copy may come any time later, so every distinct row is remembered: as a 32-byte digest, in a state store on disk.
+    A copy may come any time later, so every distinct row is remembered: as a 128-bit hash, in a state store on disk.
     The store's ``state_partitions``, by default one per core, are fixed when the job first starts.
     """
 
@@ -115,10 +116,13 @@ class DuplicateCount(RunningAggregate):
         }
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        texts = ", ".join(f"string({present_sql(field)})" for field in rows.schema)
-        digest = f"unhex(sha2(to_json(array({texts})), 256))"
-        digests = rows.selectExpr(f"date({name_sql(self.time)}) AS day", f"{digest} AS digest")
-        first_sightings = digests.dropDuplicates(["digest"]).selectExpr("day", "true AS is_first")
+        values = [present_sql(field) for field in rows.schema]
+        digests = rows.selectExpr(
+            f"date({name_sql(self.time)}) AS day", f"{hash_sql(values, 1)} AS high", f"{hash_sql(values, 2)} AS low"
+        )
+        # Spark would send every copy of a much-repeated row to one task, so each task drops its own copies first.
+        thinned = digests.mapInArrow(_distinct_within_batches, digests.schema)
+        first_sightings = thinned.dropDuplicates(["high", "low"]).selectExpr("day", "true AS is_first")
         tally = digests.selectExpr("day", "false AS is_first").union(first_sightings)
         return tally.groupBy("day").agg(
             F.expr("count_if(NOT is_first) AS n_rows"), F.expr("sum(if(is_first, -1, 1)) AS n_duplicates")
@@ -156,3 +160,8 @@ class DailyMetrics(StreamJob):
             both = cells.union(read_version(self.spark, stored))
             cells = both.groupBy(*map(name_sql, cells.columns[:-1])).agg(F.sum("n_pairs").alias("n_pairs"))
         publish_once(self._versions(), number, lambda folder: store_rows(cells, folder))
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
