@@ -1,8 +1,8 @@
 """A small set of tables full of awkward values. All content, the damaged CSV text too, is made up for the tests."""
 
 from datetime import datetime, timedelta
+from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -12,127 +12,158 @@ NAN, INF = float("nan"), float("inf")
 FRACTIONAL = ("clock_ghz", "depth_mm", "screen_h", "screen_w")
 MAKERS = ["Hot"] * 4 + ["hot", "Hot ", "", None, "caf\u00e9", "cafe\u0301", "NA"]
 REMARKS = [None, "", " ", "NA", 'a "b", c', "a\nb", "a\r\nb\rc", "back\\", '"', "\t電池📱", "#x", "x" * 30_000]
+ODD_FIELDS = [
+    *["", " ", "NA", " NA", '"NA"', '""', "nan", "Infinity", "1e999", "0x10", "1d", "1_0", "٣", "-", ".", "1.2.3"],
+    *[" 7 ", "\t7", '" 7"', '"7" ', "+7", "-0", "7.", ".5", "1E2", "1e", '7"', '"7', '"a,b"', '"a""b"', "1,2", "true"],
+]
 TYPES = {
     **{name: pa.float64() if name in FRACTIONAL else pa.int64() for name in PHONES.columns},
-    **dict.fromkeys(["id", "phone_id", "revision_id", "predicted", "line_no", "vec_id"], pa.int64()),
     **dict.fromkeys(["sent_at", "revised_at", "predicted_at"], pa.timestamp("us")),
     "embedding": pa.list_(pa.float32()),
     "label": pa.int32(),
 }
-ODD_FIELDS = [
-    *["", " ", "NA", " NA", '"NA"', '""', "nan", "Infinity", "1e999", "0x10", "1d", "1_0", "٣", "-", ".", "1.2.3"],
-    *[" 7 ", "\t7", '" 7"', '"7" ', "+7", "-0", "7.", ".5", "1E2", "1e", '7"', '"7', '"a,b"', '"a""b"', "1,2", "true"],
-]
 
 
-def write_odd_tables(folder):
-    random = np.random.default_rng(7)
+def write_odd_tables(folder, empty=False):
+    """Write the tables; if ``empty``, only the saved models have rows."""
+    draw = Random(7)
+    tables = {
+        "phones": phones(draw),
+        "phone_revisions": revisions(draw),
+        "phone_requests": requests(draw),
+        "past_predictions": predictions(draw),
+        "train_lines": csv_lines(draw, PHONES.columns),
+        "score_lines": csv_lines(draw, ("id", *PHONES.features)),
+        "saved_models": saved_models(draw),
+        "embeddings": embeddings(draw),
+    }
+    for name, rows in tables.items():
+        table = pa.table({column: pa.array([row[column] for row in rows], TYPES.get(column)) for column in rows[0]})
+        pq.write_table(table[:0] if empty and name != "saved_models" else table, f"{folder}/{name}.parquet")
+
+
+def specifications(draw, dirty=0.012):
+    row = {name: draw.randrange(9) for name in PHONES.features}
+    row |= {"ram": draw.randrange(256, 4000), "gsm": 1, "n_cores": 4, "screen_w": draw.choice([0.0, -0.0, 0.1])}
+    for name in PHONES.features:
+        if draw.random() < dirty:
+            row[name] = draw.choice([None, NAN, INF, -INF] if name in FRACTIONAL else [None, None, 10**6])
+    return row
 
-    def pick(values):
-        return values[random.integers(len(values))]
 
-    def specifications(dirty=0.012):
-        row = {name: int(random.integers(0, 9)) for name in PHONES.features}
-        row |= {"ram": int(random.integers(256, 4000)), "gsm": 1, "n_cores": 4, "screen_w": pick([0.0, -0.0, 0.1])}
-        for name in PHONES.features:
-            if random.random() < dirty:
-                row[name] = pick([None, NAN, INF, -INF]) if name in FRACTIONAL else pick([None, None, 10**6])
-        return row
+def labelled(draw):
+    row = specifications(draw)
+    label = min((row["ram"] or 0) // 1000, 3) if draw.random() < 0.9 else draw.choice([None, -1, 10, 4, 0, 3])
+    return {"maker": draw.choice(MAKERS), **row, "price_range": label}
 
-    def phone():
-        row = specifications()
-        label = min((row["ram"] or 0) // 1000, 3) if random.random() < 0.9 else pick([None, -1, 10, 4, 0, 3])
-        return {"maker": pick(MAKERS), **row, "price_range": label}
 
-    def moment():
-        # The range spans the night on which clocks in North America skip an hour.
-        return datetime(2025, 3, 9) + timedelta(days=pick([0, 0, 22, 23, 90]), minutes=30 * int(random.integers(0, 8)))
+def moment(draw):
+    """A time in one of three months, often in the night in which clocks in North America skip an hour."""
+    return datetime(2025, 3, 9) + timedelta(days=draw.choice([0, 0, 22, 23, 90]), minutes=30 * draw.randrange(8))
 
-    def with_twins(rows, **change):
-        return rows + [row | change for row in rows[:12]]
 
-    phones = with_twins([phone() for _ in range(300)], price_range=2)
-    phones += [phones[20] | {"depth_mm": depth, "price_range": None} for depth in (None, NAN)]
-    revisions = [
-        {"revision_id": number, "phone_id": int(random.integers(570, 660)), "revised_at": moment(), **phone()}
+def phones(draw):
+    rows = [labelled(draw) for _ in range(300)]
+    rows += [row | {"price_range": 2} for row in rows[:12]]
+    rows += [rows[20] | {"depth_mm": depth, "price_range": None} for depth in (None, NAN)]
+    return [{"phone_id": 2 * number, **row} for number, row in enumerate(rows)][::-1]
+
+
+def revisions(draw):
+    rows = [
+        {"revision_id": number, "phone_id": draw.randrange(570, 660), "revised_at": moment(draw), **labelled(draw)}
         for number in range(120)
     ]
-    requests = [
-        {"id": int(random.integers(0, 150)), "maker": pick(MAKERS), "sent_at": pick([moment()] * 9 + [None])}
-        | dict(reversed(specifications().items()))
-        | {"remarks": pick(REMARKS)}
+    return rows + rows[:12]
+
+
+def requests(draw):
+    rows = [
+        {"id": draw.randrange(150), "maker": draw.choice(MAKERS), "sent_at": draw.choice([moment(draw)] * 9 + [None])}
+        | dict(reversed(specifications(draw).items()))
+        | {"remarks": draw.choice(REMARKS)}
         for _ in range(400)
     ]
-    requests += [requests[30] | {"depth_mm": depth, "screen_w": zero} for depth, zero in ((None, 0.0), (NAN, -0.0))]
-    requests += [requests[31] | {"maker": maker, "remarks": text} for maker, text in (("", None), (None, ""), ("", ""))]
-    predictions = [
+    rows += [rows[30] | {"depth_mm": depth, "screen_w": zero} for depth, zero in ((None, 0.0), (NAN, -0.0))]
+    rows += [rows[31] | {"maker": maker, "remarks": text} for maker, text in (("", None), (None, ""), ("", ""))]
+    rows += [rows[32] | {"touch": touch, "nfc": nfc} for touch, nfc in ((None, 1), (1, None))]
+    return rows + rows[:12]
+
+
+def predictions(draw):
+    rows = [
         {
-            "phone_id": pick([0, int(random.integers(0, 700))]),
-            "model_name": pick(["a", "A", "a ", ""]),
-            "predicted": pick([0, 1, 1, 2, 3, 12, None]),
-            "predicted_at": pick([moment()] * 9 + [None]),
+            "phone_id": draw.choice([0, draw.randrange(700)]),
+            "model_name": draw.choice(["a", "A", "a ", ""]),
+            "predicted": draw.choice([0, 1, 1, 2, 3, 12, None]),
+            "predicted_at": draw.choice([moment(draw)] * 9 + [None]),
         }
         for _ in range(600)
     ]
-    predictions += [row | {"model_name": "twin of a"} for row in predictions if row["model_name"] == "a"]
-    predictions.append({"phone_id": -1, "model_name": "unknown phones only", "predicted": 1, "predicted_at": None})
-
-    def csv_file(name, columns, n_lines=60, quoted=False):
-        header = ",".join(f'"{column}"' if quoted else column for column in columns)
-        lines = ["", "  ", header]
-        for number in range(n_lines):
-            row = specifications(dirty=0) | {"id": pick([number] * 8 + ["4.0", " 5 ", 2**63])}
-            row |= {"price_range": pick([row["ram"] // 1000] * 8 + ["3.0", "2.5", "7"])}
-            row |= {"flag": pick(["TRUE", "false", ""]), "note": '"x, ""y"""'}
-            fields = [str(row.get(column, "")) for column in columns]
-            if number % 3 == 0:
-                fields[random.integers(len(fields))] = ODD_FIELDS[number // 3 % len(ODD_FIELDS)]
-            line = ",".join(fields)
-            mishaps = [[line, line], [line, ""], [line[:25]], [line + ","], [header], [",,,"], ["\t"]]
-            lines += pick([[line]] * 12 + mishaps)
-        return [{"file_name": name, "line_no": number, "line": line} for number, line in enumerate(lines, start=1)]
-
-    def csv_files(columns):
-        files = [
-            *csv_file("b.csv", columns, 200),
-            *csv_file("B 100%+é/=*.csv", [*reversed(columns), "flag", "note", "ram", "spare", ""], 100),
-            *csv_file("_quoted.csv", columns, quoted=True),
-            *csv_file("", PHONES.features),
-            *csv_file("other case.csv", [column.replace("ram", "RAM") for column in columns if column != "blue"]),
-            *csv_file("header only.csv", columns, 0),
-            {"file_name": "blank.csv", "line_no": 1, "line": " "},
-        ]
-        return [files[at] for at in random.permutation(len(files))]
-
-    def artifact(name, features, classes):
-        weights = random.normal(size=(len(classes), len(features)))
-        weights[-1] = weights[-2]
+    rows += [row | {"model_name": f"twin of {row['model_name']}"} for row in rows]
+    return [*rows, {"phone_id": -1, "model_name": "unknown phones only", "predicted": 1, "predicted_at": None}]
+
+
+def csv_lines(draw, columns):
+    files = {
+        "b.csv": csv_file(draw, columns, 200),
+        "B 100%+é/=*.csv": csv_file(draw, [*reversed(columns), "flag", "note", "ram", "spare", ""], 100),
+        "_quoted.csv": csv_file(draw, columns, 60, quoted=True),
+        "": csv_file(draw, PHONES.features, 60),
+        "other case.csv": csv_file(draw, [name.replace("ram", "RAM") for name in columns if name != "blue"], 60),
+        "truth values.csv": ["flag,padded,mixed", "TRUE, true,1", '"false",false,true', "NA"],
+        "header only.csv": csv_file(draw, columns, 0),
+        "blank.csv": [" "],
+    }
+    rows = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, lines in files.items()
+        for number, line in enumerate(lines, start=1)
+    ]
+    return draw.sample(rows, len(rows))
+
+
+def csv_file(draw, columns, n_lines, quoted=False):
+    header = ",".join(f'"{name}"' if quoted else name for name in columns)
+    lines = ["", "  ", header]
+    for number in range(n_lines):
+        row = specifications(draw, dirty=0)
+        row["id"] = draw.choice([number] * 8 + ["4.0", " 5 ", 2**63])
+        row["price_range"] = draw.choice([row["ram"] // 1000] * 8 + ["3.0", "2.5", "7"])
+        row |= {"flag": draw.choice(["TRUE", "false", ""]), "note": '"x, ""y"""'}
+        fields = [str(row.get(name, "")) for name in columns]
+        if number % 3 == 0:
+            fields[draw.randrange(len(fields))] = ODD_FIELDS[number // 3 % len(ODD_FIELDS)]
+        line = ",".join(fields)
+        mishaps = [[line, line], [line, ""], [line[:25]], [line + ","], [header], [",,,"], ["\t"]]
+        lines += draw.choice([[line]] * 12 + mishaps)
+    return lines
+
+
+def saved_models(draw):
+    def model(name, features, classes):
+        """A linear model whose last two classes always tie."""
+        weights = [[draw.gauss() for _ in features] for _ in classes[1:]]
         return {
-            **{"artifact": name, "model_name": "linear", "target": "price_range", "selection_metric": "accuracy"},
-            **{"features": list(features), "means": [2000.0 if f == "ram" else 4.0 for f in features]},
-            **{"scales": [900.0 if f == "ram" else 2.5 for f in features], "classes": classes},
-            **{"intercepts": [0.0] * len(classes), "weights": weights.tolist()},
+            "artifact": name,
+            "model_name": "linear",
+            "target": "price_range",
+            "selection_metric": "accuracy",
+            "features": list(features),
+            "means": [2000.0 if feature == "ram" else 4.0 for feature in features],
+            "scales": [900.0 if feature == "ram" else 2.5 for feature in features],
+            "classes": classes,
+            "intercepts": [0.0] * len(classes),
+            "weights": [*weights, weights[-1]],
         }
 
-    small = artifact("small", ["ram", "blue"], [0, 1, 2, 3])
-    vectors = [[float(x) for x in random.normal(size=4)] + [0.1] for _ in range(40)]
+    small = model("small", ["ram", "blue"], [0, 1, 2, 3])
+    current = model("current", PHONES.features[:-2], [0, 2, 3])
+    return [current, model("previous", sorted(PHONES.features), [0, 1, 2, 3]), small, small | {"artifact": "Small"}]
+
+
+def embeddings(draw):
+    vectors = [[draw.gauss() for _ in range(4)] + [0.1] for _ in range(40)]
     vectors += [None, [], [1.0], [None, 2.0, NAN, INF]]
     vectors += [[3.0, 1.0, 4.0, 1.0, 0.1, 9.0], [3.0, 7.0, 1.0, 8.0, 0.1, 2.0, 1.0]]
-    tables = {
-        "phones": [{"phone_id": 2 * number, **row} for number, row in enumerate(phones)][::-1],
-        "phone_revisions": with_twins(revisions),
-        "phone_requests": with_twins(requests),
-        "past_predictions": with_twins(predictions),
-        "train_lines": csv_files(PHONES.columns),
-        "score_lines": csv_files(("id", *PHONES.features)),
-        "saved_models": [
-            artifact("current", PHONES.features[:-2], [0, 2, 3]),
-            artifact("previous", sorted(PHONES.features), [0, 1, 2, 3]),
-            small,
-            small | {"artifact": "Small"},
-        ],
-        "embeddings": [{"vec_id": at, "embedding": vector, "label": at % 2} for at, vector in enumerate(vectors)],
-    }
-    for name, rows in tables.items():
-        columns = {column: pa.array([row[column] for row in rows], TYPES.get(column)) for column in rows[0]}
-        pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
+    return [{"vec_id": number, "embedding": vector, "label": number % 2} for number, vector in enumerate(vectors)]

@@ -125,6 +125,29 @@ def test_the_regression_is_exact_over_many_tasks(spark, monkeypatch, arrangement
     assert fit.objective == pytest.approx(exact.objective_at(fit.model.weights, fit.model.intercepts), rel=1e-9)
 
 
+@pytest.mark.parametrize("c", [0.01, 1.0, 100.0])
+@pytest.mark.parametrize("distance", [0.3, 3, 3_000])
+def test_the_search_finds_the_optimum_from_any_start(c, distance):
+    for seed in range(20):
+        table = clusters(spread=0.3 + seed % 3, seed=seed)
+        exact = ExactLogistic(table[FEATURES], table.label, c)
+        design, penalty = logistic.with_intercept(exact.z), logistic.softmax_penalty(3, len(FEATURES))
+        problem = newton.Problem(None, logistic.softmax_loss, penalty, c, len(table), 3, logistic.TOLERANCE, 50)
+        search = newton.Search(problem, np.random.default_rng(seed).normal(0, distance, len(penalty)))
+        while not search.done:
+            search.advance(problem.terms(design, exact.y, search.trial))
+        assert search.objective == pytest.approx(exact.objective, rel=1e-6)
+
+
+def test_tasks_that_disagree_completely_still_reach_the_optimum(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MIN_ROWS_PER_TASK", 1)
+    records = [(centre + n / 100, int(n * sign > 0)) for centre, sign in ((0, 1), (90, -1)) for n in range(-70, 30)]
+    table = pd.DataFrame(records, columns=["noise", "label"]).reindex(columns=[*FEATURES, "label"], fill_value=0.0)
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(table.to_dict("records"), 2))
+    exact = ExactLogistic(table[FEATURES], table.label, c=1e4)
+    assert fit_regression(rows, c=1e4).objective == pytest.approx(exact.objective, rel=1e-6)
+
+
 def test_a_wide_regression_reaches_the_same_optimum_through_mllib(spark, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 0)
     table = clusters(spread=2.0)

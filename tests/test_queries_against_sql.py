@@ -1,8 +1,7 @@
 """Every ready-made job whose result SQL can state gives the rows that DuckDB gives."""
 
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -80,37 +79,29 @@ JOBS = {
     streams.stream_daily_metrics: streams_sql.STREAM_DAILY_METRICS,
 }
 
-every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("odd-tables"))
-    write_odd_tables(folder)
-    return folder
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, odd_dir):
-    """The saved models, and every other table without rows."""
-    folder = tmp_path_factory.mktemp("empty-tables")
-    for path in Path(odd_dir).iterdir():
-        pq.write_table(pq.read_table(path)[: None if path.stem == "saved_models" else 0], folder / path.name)
-    return str(folder)
+# Small tables take the paths of large ones if partitions are not merged, and times must not depend on the zone.
+AWKWARD_SESSION = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), JOBS[job], empty_dir)
+@pytest.fixture(scope="module", params=["sample tables", "odd tables", "empty tables"])
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """Each job's finished comparison on one set of tables. The jobs are short, so they run side by side."""
+    folder = f"{data_dir}/sf0.01"
+    if request.param != "sample tables":
+        folder = str(tmp_path_factory.mktemp("tables"))
+        write_odd_tables(folder, empty=request.param == "empty tables")
 
+    def compare(job):
+        assert_matches_sql(job(spark, folder), JOBS[job], folder)
 
-@every_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    folder = f"{data_dir}/sf0.01"
-    assert_matches_sql(job(spark, folder), JOBS[job], folder)
+    settings = AWKWARD_SESSION if request.param == "odd tables" else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in JOBS}
 
 
-@every_job
-def test_on_odd_tables_in_many_partitions_and_another_time_zone(spark, odd_dir, many_partitions, job):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(job(spark, odd_dir), JOBS[job], odd_dir)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_the_job_gives_the_rows_of_its_sql(comparisons, job):
+    comparisons[job].result()

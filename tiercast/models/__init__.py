@@ -2,7 +2,8 @@
 
 from tiercast.models.artifact import Artifact, load_artifact, load_catalogue, save_artifact
 from tiercast.models.base import ArrayModel, Classifier, Model, Signature
-from tiercast.models.forest import ForestModel, RandomForest, importance_rank
+from tiercast.models.forest import RandomForest
+from tiercast.models.forest_model import ForestModel, importance_rank
 from tiercast.models.linear import LinearModel
 from tiercast.models.logistic import LogisticRegression
 from tiercast.models.nearest_mean import NearestMean

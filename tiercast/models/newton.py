@@ -30,6 +30,8 @@ MIN_ROWS_PER_TASK = 4_000
 MAX_BYTES_PER_PASS = 64 * 2**20
 # A step is taken if it gains at least this share of what the quadratic model promised.
 SUFFICIENT_DECREASE = 1e-4
+# Added to the Hessian's diagonal, relative to its scale, so that floating-point error cannot turn a step uphill.
+DAMPING = 1e-11
 
 
 class Block(NamedTuple):
@@ -62,6 +64,16 @@ class Problem(NamedTuple):
     tolerance: float
     max_iterations: int
 
+    def terms(self, design: np.ndarray, labels: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        """The loss, gradient and Hessian of some rows as one flat array, which adds up over rows."""
+        loss, gradient, hessian = self.loss(design, labels, theta)
+        return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
+
+    def objective_at_zero(self) -> float:
+        """Without weights, every row has the same loss."""
+        zeros = np.zeros(len(self.penalty))
+        return self.c * self.n_rows * self.loss(zeros[None], np.zeros(1, np.intp), zeros)[0]
+
 
 @dataclass
 class Search:
@@ -85,24 +97,29 @@ class Search:
     def advance(self, sums: np.ndarray) -> None:
         """Take in the summed loss terms at ``trial`` and choose the next trial."""
         size, penalty, terms = len(self.trial), self.problem.penalty, self.problem.c * sums
+        if not np.isfinite(terms).all():
+            raise ValueError("The loss is not finite; some feature values are too large to train on")
         objective = float(terms[0] + self.trial @ penalty @ self.trial / 2)
         self.iterations += 1
-        if objective <= self.objective - SUFFICIENT_DECREASE * self.promised:
-            gradient = terms[1 : size + 1] + penalty @ self.trial
-            step = np.linalg.solve(terms[size + 1 :].reshape(size, size) + penalty, gradient)
+        if self.theta is None and self.trial.any() and objective > self.problem.objective_at_zero() and not self.done:
+            # Tasks whose rows are unlike each other can suggest a start that is worse than none.
+            self.trial = np.zeros(size)
+        elif objective <= self.objective - SUFFICIENT_DECREASE * self.promised:
+            gradient, hessian = terms[1 : size + 1] + penalty @ self.trial, terms[size + 1 :].reshape(size, size)
+            step = np.linalg.solve(hessian + penalty + DAMPING * (hessian.max() + objective) * np.eye(size), gradient)
             self.theta, self.objective, self.promised = self.trial, objective, float(gradient @ step / 2)
             self.trial = self.theta - step
-        elif self.theta is None:
-            raise ValueError("The loss is not finite; some feature values are too large to train on")
         else:
-            self.trial, self.promised = (self.theta + self.trial) / 2, self.promised / 2
+            # Go back to the lowest point of the parabola through both points, but to between a tenth and a half.
+            share = np.clip(self.promised / (objective - self.objective + 2 * self.promised), 0.1, 0.5)
+            self.trial, self.promised = self.theta + share * (self.trial - self.theta), share * self.promised
 
 
 def minimise_in_task(problem: Problem, design: np.ndarray, labels: np.ndarray) -> Search:
     """Solve a problem on rows that one task holds."""
     search = Search(problem, np.zeros(len(problem.penalty)))
     while not search.done:
-        search.advance(_loss_terms(problem, design, labels, search.trial))
+        search.advance(problem.terms(design, labels, search.trial))
     return search
 
 
@@ -164,17 +181,12 @@ def _terms_at(problems: Sequence[Problem], trials: dict[int, np.ndarray]) -> Sum
         sums = {}
         for block in blocks:
             for key, trial in trials.items():
-                sums[key] = sums.get(key, 0.0) + _loss_terms(problems[key], *problems[key].examples(block), trial)
+                sums[key] = sums.get(key, 0.0) + problems[key].terms(*problems[key].examples(block), trial)
         return sums
 
     return summarise
 
 
-def _loss_terms(problem: Problem, design: np.ndarray, labels: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    loss, gradient, hessian = problem.loss(design, labels, theta)
-    return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
-
-
 def _to_block(batch: pa.RecordBatch, expand: FeatureMap | None) -> Block:
     *features, classes, parts = batch.columns
     matrix = to_matrix(features)

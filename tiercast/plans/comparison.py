@@ -12,7 +12,7 @@ from tiercast.layout import DEFAULT_SEED, DEFAULT_VALIDATION_FRACTION
 from tiercast.models import Artifact, Classifier, ForestModel, KernelSvm, LogisticRegression, Model, RandomForest
 from tiercast.models.artifact import save_artifact
 from tiercast.models.base import predict_each
-from tiercast.models.forest import importance_rank
+from tiercast.models.forest_model import importance_rank
 from tiercast.models.logistic import fit_together
 from tiercast.models.training import TrainingSet, training_set
 from tiercast.operators import metrics

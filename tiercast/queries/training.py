@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tiercast.layout import DEFAULT_SEED, PHONES
 from tiercast.models import Classifier, KernelSvm, LogisticRegression, NearestMean, RandomForest, SparkMLClassifier
-from tiercast.models.forest import importance_rank
+from tiercast.models.forest_model import importance_rank
 from tiercast.models.grouped import fit_per_group
 from tiercast.models.logistic import fit_together
 from tiercast.models.training import NoTrainingRows, training_set

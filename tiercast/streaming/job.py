@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tiercast.session import temporary_settings
 from tiercast.storage.versions import Versions
 
+# A query copies the session's settings as it starts, so jobs with settings of their own must start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -35,7 +39,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as '1 minute'. Without one, process what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with temporary_settings(self.spark, self.settings()):
+        with _STARTING, temporary_settings(self.spark, self.settings()):
             return writer.start()
 
 
