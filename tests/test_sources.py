@@ -14,7 +14,7 @@ from tiercast.functions import csv_text
 from tiercast.operators import profile
 from tiercast.session import temporary_settings
 from tiercast.sources import keyed_table, text_files
-from tiercast.sources.csv_files import CsvFiles, export_csv, read_csv, read_exported_csv
+from tiercast.sources.csv_files import CsvFiles, export_csv, read_csv, read_exported_csv, read_multiline_csv
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.storage import scratch
 
@@ -69,6 +69,21 @@ def test_a_malformed_line_is_an_error_unless_it_may_be_skipped(spark, tmp_path):
     assert_rows(rows, [(2.0, "1"), (None, "6")])
 
 
+def test_line_breaks_inside_quotes_need_the_multiline_reader(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'note,n.1\n"two\n""lines""",7\nNA,NA\n')
+    (tmp_path / "b.csv").write_bytes(b"note,n.1\r\nplain,8\r\n")
+    with pytest.raises(ValueError, match="malformed"):
+        read_csv(spark, tmp_path)
+    rows = read_multiline_csv(spark, tmp_path)
+    assert rows.dtypes == [("note", "string"), ("n.1", "bigint")]
+    assert_rows(rows, [('two\n"lines"', 7), (None, None), ("plain", 8)])
+
+
+def test_a_folder_without_files_has_no_header(spark, tmp_path):
+    with pytest.raises(ValueError, match="No CSV header"):
+        read_csv(spark, tmp_path)
+
+
 def test_fields_are_split_like_a_character_by_character_reader(spark):
     lines = ["a,b,c", *random_texts('""",,x\\é\t', 3000), '"' + '""x,' * 50_000 + '"']
     table = spark.createDataFrame([("f", number, line) for number, line in enumerate(lines, start=1)], LINE_SCHEMA)

@@ -4,14 +4,15 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions import csv_text
-from tiercast.functions.values import name_sql
+from tiercast.functions.values import column, name_sql
 from tiercast.operators.joins import Lookup
 from tiercast.operators.partitions import spread
 from tiercast.sources.text_files import read_lines
+from tiercast.storage.file_system import require_path
 from tiercast.storage.scratch import checkpoint
 from tiercast.storage.tables import collect_at_most, stored_schema
 from tiercast.storage.versions import Versions
@@ -20,13 +21,12 @@ MAX_COLUMNS = 10_000
 # A file whose fields may hold line breaks cannot be split between tasks, so exported files are kept small.
 ROWS_PER_EXPORTED_FILE = 2_000_000
 
-_EXPORT_DIALECT = {
+_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     # Left at its default, this option makes the reader drop NUL characters inside quotes.
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -108,10 +108,8 @@ class CsvFiles:
 
         Every well-formed line is looked at. A column without any value is a double.
         """
-        text = F.col("text")
-        kind = F.coalesce(*(F.when(read(text).isNotNull(), name) for name, read in csv_text.READERS.items()))
         cells = self.records().where("NOT malformed").select("file_name", F.posexplode("fields").alias("at", "text"))
-        kinds = cells.groupBy("file_name", "at", kind.alias("kind")).count()
+        kinds = cells.groupBy("file_name", "at", _type_of(F.col("text")).alias("kind")).count()
         names = self.headers.select("file_name", F.posexplode("header").alias("at", "column_name"))
         columns = (
             kinds.unionByName(names, allowMissingColumns=True)
@@ -155,6 +153,10 @@ def absent_from_header(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_except(names, "header")), ",")
 
 
+def _type_of(text: Column) -> Column:
+    return F.coalesce(*(F.when(read(text).isNotNull(), kind) for kind, read in csv_text.READERS.items()))
+
+
 def _common_type(kinds: Column) -> Column:
     only_numbers = F.size(F.array_except(kinds, F.lit(["bigint", "double"]))) == 0
     return F.when(F.size(kinds) == 1, F.get(kinds, 0)).when(only_numbers, "double").otherwise("string")
@@ -176,6 +178,18 @@ def read_csv(
     return files.table(types)
 
 
+def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_csv`` for files whose quoted fields hold line breaks.
+
+    The files must share one header and have no faulty line. Such a file cannot be split, so each is read by one task.
+    """
+    require_path(spark, path, "file or folder")
+    texts = _strict_reader(spark).csv(str(path))
+    kinds = texts.select(*(_common_type(F.collect_set(_type_of(column(name)))) for name in texts.columns)).first()
+    typed = {name: csv_text.READERS[kind](column(name)) for name, kind in zip(texts.columns, kinds, strict=True)}
+    return texts.withColumns(typed)
+
+
 def export_csv(rows: DataFrame, path: str) -> str:
     """Replace the export at a path by a new version: UTF-8 CSV files with headers, whose folder is returned.
 
@@ -183,7 +197,8 @@ def export_csv(rows: DataFrame, path: str) -> str:
     """
 
     def write(folder: str) -> dict[str, Any]:
-        rows.write.options(**_EXPORT_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_EXPORTED_FILE).csv(folder)
+        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_EXPORTED_FILE)
+        writer.csv(folder, emptyValue="", lineSep="\n")
         return {"schema": rows.schema.jsonValue()}
 
     return Versions(rows.sparkSession, path).publish(write).folder
@@ -192,5 +207,8 @@ def export_csv(rows: DataFrame, path: str) -> str:
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the latest export at a path back, with its types. Only an empty value is null."""
     export = Versions(spark, path).current("CSV export")
-    reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(export.folder, schema=stored_schema(export))
+    return _strict_reader(spark).csv(export.folder, schema=stored_schema(export), lineSep="\n")
+
+
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
