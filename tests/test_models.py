@@ -1,6 +1,7 @@
 """The classifiers and their artifacts on small tables."""
 
 import json
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -139,6 +140,20 @@ def test_the_search_finds_the_optimum_from_any_start(c, distance):
         assert search.objective == pytest.approx(exact.objective, rel=1e-6)
 
 
+def test_starting_from_the_tasks_own_solutions_saves_passes(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MIN_ROWS_PER_TASK", 1_000)
+    rows = spark.createDataFrame(clusters(4_000, spread=1.0))
+
+    def count_passes():
+        with patch.object(newton, "_terms_at", wraps=newton._terms_at) as passes:
+            fit_regression(rows)
+        return passes.call_count
+
+    from_local_solutions = 1 + count_passes()
+    monkeypatch.setattr(newton, "_local_solutions", lambda problems: lambda blocks: {})
+    assert from_local_solutions < count_passes()
+
+
 def test_tasks_that_disagree_completely_still_reach_the_optimum(spark, monkeypatch):
     monkeypatch.setattr(newton, "MIN_ROWS_PER_TASK", 1)
     records = [(centre + n / 100, int(n * sign > 0)) for centre, sign in ((0, 1), (90, -1)) for n in range(-70, 30)]

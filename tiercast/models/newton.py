@@ -69,10 +69,9 @@ class Problem(NamedTuple):
         loss, gradient, hessian = self.loss(design, labels, theta)
         return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
 
-    def objective_at_zero(self) -> float:
-        """Without weights, every row has the same loss."""
-        zeros = np.zeros(len(self.penalty))
-        return self.c * self.n_rows * self.loss(zeros[None], np.zeros(1, np.intp), zeros)[0]
+    def guessing_objective(self) -> float:
+        """The log loss of guessing evenly, which is what a model without weights does at worst."""
+        return self.c * self.n_rows * math.log(self.n_labels)
 
 
 @dataclass
@@ -101,7 +100,7 @@ class Search:
             raise ValueError("The loss is not finite; some feature values are too large to train on")
         objective = float(terms[0] + self.trial @ penalty @ self.trial / 2)
         self.iterations += 1
-        if self.theta is None and self.trial.any() and objective > self.problem.objective_at_zero() and not self.done:
+        if self.theta is None and self.trial.any() and objective > self.problem.guessing_objective() and not self.done:
             # Tasks whose rows are unlike each other can suggest a start that is worse than none.
             self.trial = np.zeros(size)
         elif objective <= self.objective - SUFFICIENT_DECREASE * self.promised:
