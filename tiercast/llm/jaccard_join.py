@@ -88,7 +88,10 @@ class JaccardJoin:
 
         rows = texts.mapInArrow(summarise, "doc_id long, fingerprint binary, n_shingles long, needed map<long, long>")
         chosen = (F.min_by(name, "fingerprint").alias(name) for name in ("fingerprint", "n_shingles", "needed"))
-        documents = settle(rows.groupBy("doc_id").agg(*chosen, F.count("*").alias("n_rows")))
+        documents = rows.groupBy("doc_id").agg(*chosen, F.count("*").alias("n_rows"))
+        # Empty sets link with nothing, not even each other.
+        fingerprint = F.expr("if(n_shingles > 0, fingerprint, binary(string(doc_id)))")
+        documents = settle(documents.withColumn("fingerprint", fingerprint))
         return settle(with_group_totals(documents, "fingerprint", "doc_id", {"class_id": (F.min, "doc_id")}))
 
     def _sets_with_partners(self, texts: DataFrame, classes: DataFrame, bands: SizeBands) -> DataFrame:
