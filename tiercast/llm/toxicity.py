@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression over hashed words, word pairs and skip-grams, fitted by FTRL-proximal.
 
 The method is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (KDD 2013). Its L1 term leaves
-most weights at exactly zero, so the model is a short list that is cheap to broadcast.
+most weights at exactly zero, so the model is a short list that is cheap to broadcast. No weight is negative: a phrase
+can be evidence of toxicity, but no harmless phrase can cancel it.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column
 from tiercast.llm.arrays import GOLDEN, HashIndex, mix, owners, run_offsets
 from tiercast.llm.frames import PerWorker, free_name, text_of, with_text_measures
-from tiercast.llm.samples import labelled_sample
+from tiercast.llm.samples import LabelledSample, labelled_sample
 from tiercast.llm.texts import TextBytes, by_bytes, is_alphanumeric
 from tiercast.storage.versions import Versions
 
@@ -114,9 +115,9 @@ class FtrlClassifier:
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 1.5
     l2: float = 0.01
-    epochs: int = 8
+    epochs: int = 6
     max_rows: int = 20_000
     max_bytes: int = 32 * 2**20
     seed: int = 42
@@ -125,6 +126,9 @@ class FtrlClassifier:
         """Fit on the rows labelled 0 or 1, copies counting once. Without a toxic one, every text scores about 0."""
         examples = labelled.select(column(label).try_cast("int").alias("label"), text_of(text).alias("text"))
         sample = labelled_sample(examples.where("label IN (0, 1)"), self.max_rows, self.max_bytes, self.seed)
+        return self.fit_sample(sample)
+
+    def fit_sample(self, sample: LabelledSample) -> ToxicityModel:
         labels = np.array(sample.labels, float)
         if not labels.any():
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
@@ -158,7 +162,10 @@ class FtrlClassifier:
         return self._weights(pull, root)
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
-        return (np.clip(pull, -self.l1, self.l1) - pull) / ((self.beta + root) / self.alpha + self.l2)
+        """The proximal step in closed form. The last coordinate is the intercept, which is free of the L1 term."""
+        shrunk = np.maximum(-pull - self.l1, 0)
+        shrunk[-1] = -pull[-1]
+        return shrunk / ((self.beta + root) / self.alpha + self.l2)
 
 
 def _recurring_features(texts: pa.Array, at_least: int = 3) -> np.ndarray:
