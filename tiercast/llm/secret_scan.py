@@ -42,6 +42,7 @@ ALPHABETS = (
 CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")
 # However long a token is, statistics this far from random ones mark it as ordinary.
 MAX_NULL_DISTANCE = 7.0
+RUNS_SERIAL_CORRELATION = 0.75
 
 _SPANS = "array<struct<start:int,kind:int,end:int,token:string>>"
 
@@ -94,6 +95,8 @@ def battery_statistic(token: Column, alphabet: Column) -> Column:
         # A run ends wherever two neighbours lie on opposite sides of the alphabet's middle.
         runs = over_neighbours(lambda left, right: F.signum(left * right))
         serial = over_neighbours(lambda left, right: left * right) / ((k * k - 1) / 12)
+        # Both respond to the same neighbours, so only what the runs leave unexplained counts as further evidence.
+        serial = (serial - RUNS_SERIAL_CORRELATION * runs) / (1 - RUNS_SERIAL_CORRELATION**2) ** 0.5
         classes = sum(_class_term(token, alphabet, F.lit(pattern)) for pattern in CHARACTER_CLASSES)
         return uniformity**2 + classes + runs**2 + serial**2
 
