@@ -1,5 +1,6 @@
 """The lattice of all ways to spell a batch of texts with the pieces of a SentencePiece vocabulary."""
 
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -76,7 +77,7 @@ class PieceVocabulary:
         return found * (self._branches[found] == wanted)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The text of each row of ids. Bytes that form no character become U+FFFD."""
+        """The text of each row of ids. Each byte that is part of no character becomes U+FFFD."""
         pieces = TextBytes.of(self._spellings.take(ids))
         spelled = TextBytes(pieces.data, pieces.offsets[offsets]).to_arrow()
         if self._adds_space:
@@ -84,7 +85,8 @@ class PieceVocabulary:
         try:
             return spelled.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+            escaped = (text.decode(errors="surrogateescape") for text in spelled.to_pylist())
+            return pa.array([re.sub(r"[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", text) for text in escaped])
 
 
 @dataclass(frozen=True)
