@@ -8,7 +8,6 @@ from tiercast.llm.encoders import tokenizer_file
 from tiercast.llm.jaccard_join import JaccardJoin
 from tiercast.llm.language import ByteConvNet
 from tiercast.llm.quality import remove_frequent_lines, with_text_statistics
-from tiercast.llm.samples import label_some
 from tiercast.llm.secret_scan import with_secrets
 from tiercast.llm.segmentation import sample_segmentations
 from tiercast.llm.token_counts import with_token_counts
@@ -31,10 +30,8 @@ def packed_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The toxicity classifier, fitted without the quarter of the documents that is held out."""
-    classifier = FtrlClassifier()
-    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(2, of=4) & F.col("toxic").isin(0, 1))
-    labelled = label_some(_texts(spark, sf_dir), labels, "doc_id", "toxic", classifier.max_rows, classifier.seed)
-    return classifier.fit(labelled)
+    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(2, of=4))
+    return FtrlClassifier().fit(_texts(spark, sf_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Bounded, class-balanced samples of labelled texts, for the classifiers that learn one step after another."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Any
@@ -8,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiercast.functions.values import column
 from tiercast.storage.scratch import stash
 from tiercast.storage.tables import collect_at_most, small_table
 
@@ -24,37 +24,35 @@ class LabelledSample:
     rates: dict[Any, float]
 
 
-def label_some(docs: DataFrame, labels: DataFrame, key: str, label: str, max_rows: int, seed: int) -> DataFrame:
-    """The documents of at most ``max_rows`` rows of a table of labels, even by class. No document is shuffled."""
-    draws = labels.select(column(key).alias("key"), column(label).alias("label")).dropna()
-    drawn = _first_of_each_class(draws.withColumn("draw", F.xxhash64("key", F.lit(seed))), max_rows)
-    chosen = small_table(docs.sparkSession, {(row.key, row.label) for row in drawn}, draws.schema).toDF(key, label)
-    return docs.drop(label).join(F.broadcast(chosen), key)
+def labelled_sample(
+    texts: DataFrame, max_rows: int, max_bytes: int, seed: int, labels: DataFrame | None = None
+) -> LabelledSample:
+    """Draw distinct pairs of ``label`` and ``text`` in the order of a seeded hash. Null labels are left out.
 
-
-def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> LabelledSample:
-    """Draw distinct rows of ``label`` and ``text`` in the order of a seeded hash. Null labels are left out.
-
-    The classes share both bounds evenly, and what a small class leaves goes to the larger ones. Rows are chosen by
-    their hashes and sizes alone, so no text moves before it is known to fit.
+    The labels are a column of ``texts``, or of a table ``labels`` that shares its column ``key``. The classes share
+    both bounds evenly, and what a small class leaves goes to the larger ones. Rows are chosen by their hashes and
+    sizes alone, so no text moves before it is known to fit.
     """
-    examples = examples.where("label IS NOT NULL").withColumn("draw", F.xxhash64("label", "text", F.lit(seed)))
-    draws = stash(examples.select("label", "draw", F.octet_length("text").alias("size")).distinct())
+    texts = texts.withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    draws = texts.withColumn("size", F.octet_length("text")).drop("text")
+    draws = draws if labels is None else draws.join(labels.distinct(), "key")
+    draws = stash(draws.select("label", "draw", "size").where("label IS NOT NULL").distinct())
     offered = sorted(_first_of_each_class(draws, max_rows), key=lambda row: (row.class_size, row.label, row.draw))
     classes = [list(rows) for _, rows in groupby(offered, lambda row: row.label)]
 
-    chosen, rates, bytes_left = [], {}, max_bytes
+    chosen, rates, bytes_left = [], defaultdict(float), max_bytes
     for place, rows in enumerate(classes):
         room = bytes_left // (len(classes) - place)
         for row in rows:
             if row.size <= room:
-                chosen.append((row.draw,))
-                rates[row.label] = rates.get(row.label, 0) + 1 / row.class_size
+                chosen.append((row.label, row.draw))
+                rates[row.label] += 1 / row.class_size
                 room, bytes_left = room - row.size, bytes_left - row.size
 
-    wanted = F.broadcast(small_table(examples.sparkSession, chosen, "draw long"))
-    table = examples.join(wanted, "draw", "semi").distinct().toArrow().sort_by("draw")
-    return LabelledSample(table["text"].combine_chunks(), table["label"].to_pylist(), rates)
+    wanted = F.broadcast(small_table(texts.sparkSession, chosen, draws.drop("size").schema))
+    table = texts.select("draw", "text").join(wanted, "draw").distinct().toArrow()
+    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
+    return LabelledSample(table["text"].combine_chunks(), table["label"].to_pylist(), dict(rates))
 
 
 def _first_of_each_class(draws: DataFrame, max_rows: int) -> list[Row]:
@@ -65,4 +63,4 @@ def _first_of_each_class(draws: DataFrame, max_rows: int) -> list[Row]:
     rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("class_size")
     # The filter is far wider than the limit. It only keeps each task from sending a full ``max_rows`` of its own.
     near_front = draws.join(F.broadcast(sizes), "label").where(rank <= 2 * max_rows + 100)
-    return near_front.orderBy(rank, "draw").limit(max_rows).collect()
+    return near_front.orderBy(rank, "draw", "label").limit(max_rows).collect()

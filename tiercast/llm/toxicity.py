@@ -122,10 +122,16 @@ class FtrlClassifier:
     max_bytes: int = 32 * 2**20
     seed: int = 42
 
-    def fit(self, labelled: DataFrame, label: str = "toxic", text: str = "text") -> ToxicityModel:
-        """Fit on the rows labelled 0 or 1, copies counting once. Without a toxic one, every text scores about 0."""
-        examples = labelled.select(column(label).try_cast("int").alias("label"), text_of(text).alias("text"))
-        sample = labelled_sample(examples.where("label IN (0, 1)"), self.max_rows, self.max_bytes, self.seed)
+    def fit(
+        self, docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text"
+    ) -> ToxicityModel:
+        """Fit on the documents that ``labels`` marks 0 or 1; the two may be one table. Copies of a text count once.
+
+        Null keys and other labels are left out. Without any toxic example, every text scores about 0.
+        """
+        texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
+        marks = labels.select(column(key).alias("key"), column(label).try_cast("int").alias("label"))
+        sample = labelled_sample(texts, self.max_rows, self.max_bytes, self.seed, marks.where("label IN (0, 1)"))
         return self.fit_sample(sample)
 
     def fit_sample(self, sample: LabelledSample) -> ToxicityModel:
