@@ -1,18 +1,56 @@
 """Arrays that tasks compute over their own rows, and that Spark adds up level by level."""
 
+import io
 import math
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PARTIALS_SCHEMA = "key int, source int, content binary"
+PARTIALS_SCHEMA = "key long, source int, content binary"
 FAN_IN = 16
 
 
+class Histogram(NamedTuple):
+    """Whole-numbered weights of the filled cells only, in ascending order of cell."""
+
+    cells: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, weights: np.ndarray) -> "Histogram":
+        """Add up the positive weights of equal cells."""
+        if cells.max(initial=0) <= 2 * len(cells):
+            sums = np.bincount(cells, weights)
+            return cls(filled := np.flatnonzero(sums > 0), sums[filled])
+        # Sorting numbers that carry their positions in the low bits is several times faster than an argsort.
+        bits = len(cells).bit_length()
+        ordered = np.sort(cells << bits | np.arange(len(cells)))
+        lasts = np.flatnonzero(np.diff(ordered >> bits, append=-1) != 0)
+        return cls(ordered[lasts] >> bits, np.diff(weights.take(ordered & (2**bits - 1)).cumsum()[lasts], prepend=0))
+
+    @classmethod
+    def total(cls, parts: Iterable["Histogram"]) -> "Histogram":
+        return cls.of(*map(np.concatenate, zip(*parts, strict=True)))
+
+    @classmethod
+    def sum_of(cls, partials: pa.Table) -> "Histogram":
+        streams = map(io.BytesIO, partials["content"].to_pylist())
+        return cls.total(cls(np.load(one).cumsum(dtype=np.int64), np.load(one).astype(np.float64)) for one in streams)
+
+    def packed(self) -> np.ndarray:
+        """The gaps between the cells, and the weights, each in the narrowest integers that hold them."""
+        stream = io.BytesIO()
+        for numbers in (np.diff(self.cells, prepend=0), self.weights):
+            np.save(stream, numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))))
+        return np.frombuffer(stream.getvalue(), np.uint8)
+
+
 def array_row(key: int, source: int, content: np.ndarray) -> pa.RecordBatch:
     """One row of ``PARTIALS_SCHEMA``."""
-    columns = [pa.array([key], pa.int32()), pa.array([source], pa.int32()), pa.array([content.tobytes()], pa.binary())]
+    columns = [pa.array([key], pa.int64()), pa.array([source], pa.int32()), pa.array([content.tobytes()], pa.binary())]
     return pa.record_batch(columns, ["key", "source", "content"])
 
 
@@ -21,11 +59,13 @@ def sum_of(partials: pa.Table) -> np.ndarray:
     return sum(np.frombuffer(content.as_buffer()) for content in partials.sort_by("source")["content"])
 
 
-def narrow_down(partials: DataFrame, n_sources: int, at_most: int = FAN_IN) -> DataFrame:
+def narrow_down(
+    partials: DataFrame, n_sources: int, at_most: int = FAN_IN, total: Callable[[pa.Table], np.ndarray] = sum_of
+) -> DataFrame:
     """Add up partials from sources numbered below ``n_sources`` until ``at_most`` are left of each key."""
 
     def add(group: pa.Table) -> pa.Table:
-        return pa.table(array_row(group["key"][0].as_py(), group["bundle"][0].as_py(), sum_of(group)))
+        return pa.table(array_row(group["key"][0].as_py(), group["bundle"][0].as_py(), total(group)))
 
     while n_sources > at_most:
         bundled = partials.selectExpr("*", f"source div {FAN_IN} AS bundle")

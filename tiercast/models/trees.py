@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tiercast.models.partials import Histogram
+
 # What a node has in place of a feature while it is not split.
 LEAF = -1
 OPEN = -2
@@ -79,6 +81,12 @@ def bootstrap(block: Sample, growth: Growth, tree_no: int, block_no: int) -> Sam
     return block._replace(weights=draws).take(np.flatnonzero(draws > 0))
 
 
+def bootstrap_all(blocks: dict[int, Sample], growth: Growth, tree_no: int) -> Sample:
+    """The ``bootstrap`` shares, together, of numbered blocks that pick from one matrix of bins."""
+    bins, *picks = zip(*(bootstrap(block, growth, tree_no, number) for number, block in blocks.items()), strict=True)
+    return Sample(bins[0], *map(np.concatenate, picks))
+
+
 def descend(tree: np.ndarray, bins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The position of the unsplit node in which each of the rows at the given offsets ends."""
     is_split = tree["feature"] >= 0
@@ -105,36 +113,48 @@ def candidates(nodes: np.ndarray, growth: Growth, tree_no: int) -> np.ndarray:
     return np.argsort(keys)[:, : growth.features_per_split].T
 
 
-def histogram(sample: Sample, features: np.ndarray, growth: Growth) -> np.ndarray:
-    """The sample's weight by candidate feature, bin, class and node."""
-    per_bin = growth.n_classes * features.shape[1]
-    within_bin = sample.labels * features.shape[1] + sample.nodes
-    cells = (np.multiply(sample.bins_of(feature), per_bin, dtype=np.int32) + within_bin for feature in features)
-    return np.array([np.bincount(own, sample.weights, growth.n_bins * per_bin) for own in cells], np.float64)
+def histogram(sample: Sample, features: np.ndarray, growth: Growth) -> Histogram:
+    """The sample's weight in cells numbered by candidate feature, node, bin and class, in that order."""
+    per_node = growth.n_bins * growth.n_classes
+    cells = np.multiply([sample.bins_of(feature) for feature in features], growth.n_classes, dtype=np.int64)
+    cells += sample.nodes * per_node + sample.labels
+    cells += np.arange(0, features.size * per_node, features.shape[1] * per_node)[:, None]
+    return Histogram.of(cells.ravel(), np.tile(sample.weights, len(features)))
 
 
-def split(nodes: np.ndarray, features: np.ndarray, weights: np.ndarray, growth: Growth) -> list[np.ndarray]:
+def split(nodes: np.ndarray, features: np.ndarray, counted: Histogram, growth: Growth) -> list[np.ndarray]:
     """The open nodes, each split for the lowest Gini impurity or made a leaf, and their children.
 
-    ``weights`` is their ``histogram``, and is overwritten with its running sums over the bins.
+    ``counted`` is their ``histogram``. A *cut* lies after a filled bin, so the work does not grow with the empty ones.
     """
-    left = weights.reshape(len(features), growth.n_bins, growth.n_classes, len(nodes))
-    for bin_no in range(1, growth.n_bins):
-        left[:, bin_no] += left[:, bin_no - 1]
-    totals = left[0, -1]
-    n_left, n_all, all_squares = left.sum(axis=2), totals.sum(axis=0), (totals**2).sum(axis=0)
-    n_right, left_squares = n_all - n_left, np.einsum("fbkn,fbkn->fbn", left, left)
-    right_squares = all_squares + left_squares - np.einsum("fbkn,kn->fbn", left, 2 * totals)
-    purity = (left_squares * n_right + right_squares * n_left) / np.maximum(n_left * n_right, 1)
-    purity = (purity * (np.minimum(n_left, n_right) >= growth.min_leaf_rows)).reshape(-1, len(nodes))
-    gaining = np.flatnonzero(purity.max(axis=0) * n_all > all_squares * (1 + 1e-12))
-    slots, bins = np.divmod(purity.argmax(axis=0)[gaining], growth.n_bins)
-
     decided = nodes.copy()
-    decided["feature"], decided["counts"] = LEAF, totals.T
-    decided["feature"][gaining], decided["bin"][gaining] = features[slots, gaining], bins
-    goes_left = left[slots, bins, :, gaining]
-    counts = np.hstack([goes_left, totals.T[gaining] - goes_left]).reshape(-1, growth.n_classes)
+    decided["feature"], decided["counts"] = LEAF, 0
+    if not len(counted.cells):
+        return [decided, nodes[:0]]
+    cut_of_cell = counted.cells // growth.n_classes
+    is_new_cut = np.diff(cut_of_cell, prepend=-1) > 0
+    cuts = cut_of_cell[is_new_cut]
+    through = np.zeros((growth.n_classes, len(cuts) + 1))
+    through[counted.cells - cut_of_cell * growth.n_classes, is_new_cut.cumsum()] = counted.weights
+    through = through.cumsum(axis=1)
+
+    # An offer is one node's cuts on one candidate feature.
+    bounds = np.searchsorted(cuts, np.arange(features.size + 1) * growth.n_bins)
+    n_cuts, totals = np.diff(bounds), np.diff(through[:, bounds])
+    left = through[:, 1:] - through[:, bounds[:-1]].repeat(n_cuts, axis=1)
+    right = totals.repeat(n_cuts, axis=1) - left
+    n_left, n_right = left.sum(axis=0), right.sum(axis=0)
+    purity = np.einsum("kc,kc->c", left, left) / n_left + np.einsum("kc,kc->c", right, right) / np.maximum(n_right, 1)
+    purity *= np.minimum(n_left, n_right) >= growth.min_leaf_rows
+
+    best, totals = np.maximum.reduceat(purity, bounds[:-1]), totals[:, : len(nodes)]
+    by_slot = best.reshape(features.shape)
+    gaining = np.flatnonzero(by_slot.max(axis=0) * totals.sum(axis=0) > (totals**2).sum(axis=0) * (1 + 1e-14))
+    slots, best_cuts = by_slot.argmax(axis=0)[gaining], np.flatnonzero(purity == best.repeat(n_cuts))
+    chosen = best_cuts[np.searchsorted(best_cuts, bounds[slots * len(nodes) + gaining])]
+    decided["counts"] = totals.T
+    decided["feature"][gaining], decided["bin"][gaining] = features[slots, gaining], cuts[chosen] % growth.n_bins
+    counts = np.vstack([left[:, chosen], right[:, chosen]]).T.reshape(-1, growth.n_classes)
     return [decided, _children(nodes[gaining], counts, growth)]
 
 

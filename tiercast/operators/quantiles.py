@@ -34,8 +34,18 @@ def quantile_sql(probability: float) -> str:
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
-def quantile_grid(ranked: DataFrame, steps: int) -> DataFrame:
-    """The rows of ``ranked_values`` at the quantiles 0, 1/steps, ..., (steps - 1)/steps: at most ``steps`` a group."""
-    marks_through = f"(n_through * {steps} + n_total - 1) div n_total"
-    marks_before = f"((n_through - n) * {steps} + n_total - 1) div n_total"
-    return ranked.where(f"{marks_through} > {marks_before}")
+def value_grid(values: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """At most ``size`` values of each group, as ``keys`` and ``value``; all of them if the group has no more.
+
+    They are picked by rank among the distinct values, so repeats take no room. Three quarters are evenly spaced, and
+    the rest crowd geometrically towards both ends, where a few extreme values would otherwise share one step.
+    """
+    distinct = value_counts(values, keys).withColumn("n", F.lit(1))
+    in_tail = size // 8
+
+    def marks_through(rank: str) -> str:
+        low, high = (f"floor({in_tail} * (log1p({n}) / log1p(n_total)))" for n in (rank, f"n_total - {rank}"))
+        return f"{rank} * {size - 2 * in_tail} div n_total + {low} - {high}"
+
+    is_marked = f"n_total <= {size} OR {marks_through('n_through')} > {marks_through('(n_through - 1)')}"
+    return running_totals(distinct, keys, "value", ["n"]).where(is_marked).select(*map(name_sql, keys), "value")
