@@ -1,39 +1,41 @@
 """One logistic regression per group, for any number of groups of any size.
 
-Groups are counted first. One that is small enough is fitted by the task that it is shuffled to. The rows of larger
-groups stay spread over the cluster, and their fits share distributed Newton passes.
+Groups are counted first. One that is small enough is fitted by the task that it is shuffled to. The rows of a larger
+one are packed into blocks once, and Newton's method runs for all such groups together: a table holds each group's
+search, every pass joins it to the blocks and sums their terms by group, and no key or model is ever collected.
 """
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import reduce
+from types import SimpleNamespace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tiercast.functions.matrices import index_per_row, to_matrix
-from tiercast.functions.values import column, name_sql
-from tiercast.models.logistic import (
-    TOLERANCE,
-    LogisticFit,
-    LogisticRegression,
-    fit_together,
-    softmax_loss,
-    softmax_penalty,
-    with_intercept,
-)
-from tiercast.models.newton import Problem, minimise_in_task
-from tiercast.models.training import TrainingSet, training_set
+from tiercast.functions.matrices import to_matrix
+from tiercast.models.logistic import LogisticRegression, with_intercept
+from tiercast.models.newton import Search, local_start, minimise_in_task
+from tiercast.models.partials import PARTIALS_SCHEMA, array_row, narrow_down, sum_of
 from tiercast.operators.columns import named_by_position, select_columns
-from tiercast.operators.joins import Lookup, join_on
+from tiercast.operators.joins import Lookup
 from tiercast.operators.partitions import core_count
-from tiercast.storage.scratch import checkpoint
-from tiercast.storage.tables import small_table
+from tiercast.storage.scratch import cached, checkpoint
 
 MAX_ROWS_IN_TASK = 50_000
-LARGE_GROUPS_AT_ONCE = 500
+BLOCK_ROWS = 50_000
+ROWS_PER_TASK = 200_000
+
+_FIT_SCHEMA = (
+    "n_rows bigint, objective double, train_accuracy double, means array<double>, scales array<double>, "
+    "weights array<array<double>>, intercepts array<double>"
+)
 
 
 def fit_per_group(
@@ -47,91 +49,165 @@ def fit_per_group(
     """One row per value of ``group``, null included, describing the model fitted on that group's rows alone.
 
     Besides ``n_rows``, the minimised ``objective`` and ``train_accuracy``, a row has the parameters of a linear model:
-    ``features``, ``classes``, ``means``, ``scales``, ``weights`` and ``intercepts``.
+    ``features``, ``classes``, ``means``, ``scales``, ``weights`` and ``intercepts``. Two classes have one weight list
+    and intercept, for the higher class, unless the settings are multinomial.
     """
     settings = settings or LogisticRegression()
-    rows = select_columns(rows, [group, target, *features])
+    rows = named_by_position(select_columns(rows, [group, target, *features]))
+    sizes = checkpoint(rows.groupBy("c0").agg(F.count("*").alias("n_rows")))
+    is_large = F.col("n_rows") > max_rows_in_task
+    large_rows, all_rows, largest = sizes.select(
+        F.sum(F.when(is_large, F.col("n_rows"))), F.sum("n_rows"), F.max("n_rows")
+    ).first()
+    if large_rows:
+        large = Lookup(sizes.where(is_large), ["c0"])
+        models = _fit_large_groups(large.attach(rows), large_rows, math.ceil(largest / BLOCK_ROWS), settings)
+        if all_rows > large_rows:
+            models = models.union(_fit_small_groups(large.attach(rows, "left_anti"), all_rows - large_rows, settings))
+    else:
+        models = _fit_small_groups(rows, all_rows or 0, settings)
+    return models.withColumnRenamed("c0", group).withColumn("features", F.lit(list(features)))
+
+
+def _fit_small_groups(rows: DataFrame, n_rows: int, settings: LogisticRegression) -> DataFrame:
+    def fit(table: pa.Table) -> pa.Table:
+        keys, targets, *columns = table.columns
+        matrix = to_matrix(columns)
+        _require_complete(keys[0], matrix, targets)
+        classes, labels = np.unique(targets.to_numpy(), return_inverse=True)
+        means, scales = _scaling(matrix[0], _moments(matrix, matrix[0]))
+        design = with_intercept((matrix - means) / scales)
+        found = minimise_in_task(settings.problem(len(labels), len(classes), len(columns)), design, labels)
+        fitted = _described(found, _count_hits(design, labels, found.theta), means, scales, settings)
+        named = {"c0": keys[:1], "classes": pa.array([classes.tolist()], pa.list_(targets.type))}
+        return pa.table(named | {name: [value] for name, value in fitted.items()})
+
     types = dict(rows.dtypes)
-    schema = (
-        f"{name_sql(group)} {types[group]}, classes array<{types[target]}>, n_rows bigint, objective double, "
-        "train_accuracy double, means array<double>, scales array<double>, weights array<array<double>>, "
-        "intercepts array<double>"
-    )
-    sizes = checkpoint(rows.groupBy(column(group)).agg(F.count("*").alias("_n")))
-    is_large = F.col("_n") > max_rows_in_task
-    n_large, small_rows = sizes.select(F.count_if(is_large), F.sum(F.when(~is_large, F.col("_n")))).first()
-    large = sizes.where(is_large).drop("_n")
-
-    small = Lookup(large, [group]).attach(rows, "left_anti") if n_large else rows
-    n_tasks = max(core_count(rows.sparkSession), math.ceil((small_rows or 0) / (4 * MAX_ROWS_IN_TASK)))
-    c, max_iterations = settings.c, settings.max_iterations
-    models = (
-        named_by_position(small)
-        .repartition(n_tasks, "c0")
-        .groupBy("c0")
-        .applyInArrow(lambda table: _fit_small_group(table, group, c, max_iterations), schema)
-    )
-    if n_large:
-        for keys in batched((row[0] for row in large.toLocalIterator()), LARGE_GROUPS_AT_ONCE):
-            records = _fit_large_groups(rows, keys, settings)
-            models = models.union(small_table(rows.sparkSession, records, schema))
-    return models.withColumn("features", F.lit(list(features)))
-
-
-def _fit_small_group(table: pa.Table, group: str, c: float, max_iterations: int) -> pa.Table:
-    keys, targets, *columns = table.columns
-    matrix = to_matrix(columns)
-    if targets.null_count or not np.isfinite(matrix).all():
-        raise ValueError(f"The group {keys[0]} has a missing label or a feature that is not finite")
-    classes, labels = np.unique(targets.to_numpy(), return_inverse=True)
-    constant = matrix.min(axis=0) == matrix.max(axis=0)
-    means, scales = np.where(constant, matrix[0], matrix.mean(axis=0)), np.where(constant, 1.0, matrix.std(axis=0))
-    design = with_intercept((matrix - means) / scales)
-    penalty = softmax_penalty(len(classes), len(columns))
-    problem = Problem(None, softmax_loss, penalty, c, len(labels), len(classes), TOLERANCE, max_iterations)
-    found = minimise_in_task(problem, design, labels)
-    theta = found.theta.reshape(len(classes), -1)
-    return pa.table(
-        {
-            group: keys[:1],
-            "classes": pa.array([classes.tolist()], pa.list_(targets.type)),
-            "n_rows": [len(labels)],
-            "objective": [found.objective],
-            "train_accuracy": [np.mean((design @ theta.T).argmax(axis=1) == labels)],
-            "means": [means],
-            "scales": [scales],
-            "weights": [theta[:, :-1].tolist()],
-            "intercepts": [theta[:, -1] - theta[:, -1].mean()],
-        }
-    )
+    schema = f"c0 {types['c0']}, classes array<{types['c1']}>, {_FIT_SCHEMA}"
+    return rows.repartition(_n_tasks(rows, n_rows), "c0").groupBy("c0").applyInArrow(fit, schema)
 
 
-def _fit_large_groups(rows: DataFrame, keys: Sequence, settings: LogisticRegression) -> Iterator[tuple]:
-    group, target, *features = rows.columns
-    numbers = small_table(rows.sparkSession, enumerate(keys), f"_group_no int, {name_sql(group)} {rows.dtypes[0][1]}")
-    with training_set(join_on(rows, F.broadcast(numbers), [group]), features, target, "_group_no") as training:
-        variants = [
-            LogisticRegression(c=settings.c, max_iterations=settings.max_iterations, parts=(number,))
-            for number in range(len(keys))
-        ]
-        fits = fit_together(training, variants)
-        for number, n_rows, accuracy in _accuracy_per_part(training, fits).collect():
-            model, objective = fits[number]
-            arrays = (model.means, model.scales, model.weights, model.intercepts)
-            yield keys[number], model.signature.classes, n_rows, objective, accuracy, *(a.tolist() for a in arrays)
-
-
-def _accuracy_per_part(training: TrainingSet, fits: Sequence[LogisticFit]) -> DataFrame:
-    """Classify each row by its own part's model."""
-    classifiers = [fit.model.batch_classifier() for fit in fits]
-    positions = [np.array([training.classes.index(label) for label in fit.model.signature.classes]) for fit in fits]
-
-    def classify(matrix: np.ndarray) -> np.ndarray:
-        indexes = np.zeros(len(matrix), np.int32)
-        for part in np.unique(matrix[:, -1]).astype(int):
-            own = matrix[:, -1] == part
-            indexes[own] = positions[part][classifiers[part](matrix[own, :-1])]
-        return indexes
-
-    hit = index_per_row(classify, [*training.features, "_part"]) == F.col("_class")
-    return training.rows.select("_part", hit.cast("int").alias("hit")).groupBy("_part").agg(F.count("*"), F.avg("hit"))
+def _fit_large_groups(rows: DataFrame, n_rows: int, most_blocks: int, settings: LogisticRegression) -> DataFrame:
+    values = f"array({', '.join(f'double({name})' for name in rows.columns[2:-1])}) AS values"
+    rows, n_tasks = rows.selectExpr("c0", "c1", "n_rows", values), _n_tasks(rows, n_rows)
+    groups = rows.groupBy("c0", "n_rows").agg(
+        F.sort_array(F.collect_set("c1")).alias("classes"), F.min("values").alias("origin")
+    )
+    numbering = {"key": F.monotonically_increasing_id(), "n_blocks": F.expr(f"int(ceil(n_rows / {BLOCK_ROWS}))")}
+    groups = checkpoint(groups.withColumns(numbering))
+
+    # The partition number in the salt spreads even the copies of one row.
+    placed = Lookup(groups.select("c0", "key", "classes", "n_blocks"), ["c0"]).attach(rows).selectExpr(
+        "key",
+        "int(pmod(xxhash64(values, spark_partition_id()), n_blocks)) AS source",
+        "array_append(values, double(array_position(classes, c1) - 1)) AS example",
+    )
+    blocks = placed.repartition(n_tasks, "key", "source").groupBy("key", "source")
+    blocks = blocks.agg(F.flatten(F.collect_list("example")).alias("examples"))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for examples, facts in zip(batch["examples"], batch.drop_columns("examples").to_pylist(), strict=True):
+                matrix = examples.values.to_numpy(zero_copy_only=False).reshape(-1, len(facts["origin"]) + 1)
+                yield array_row(facts["key"], facts["source"], _GroupFit(facts, settings).summarise(matrix))
+
+    searches, finished = groups.withColumn("state", F.lit(None).cast("binary")), []
+    schema = searches.schema.toNullable().add("fit", StructType.fromDDL(_FIT_SCHEMA))
+
+    def advance(search: pa.Table, partials: pa.Table) -> pa.Table:
+        (facts,) = search.to_pylist()
+        fit = _GroupFit(facts, settings)
+        outcome = {"fit": fit.advance(sum_of(partials)), "state": fit.saved()}
+        return pa.Table.from_pylist([facts | outcome], to_arrow_schema(schema))
+
+    with cached(blocks):
+        while not searches.isEmpty():
+            per_block = searches.withColumn("source", F.expr("explode(sequence(0, n_blocks - 1))"))
+            per_block = per_block.repartition(n_tasks, "key", "source").hint("shuffle_hash")
+            partials = blocks.join(per_block, ["key", "source"]).mapInArrow(summarise, PARTIALS_SCHEMA)
+            sums = narrow_down(partials, most_blocks).repartition(n_tasks, "key").groupBy("key")
+            by_group = searches.repartition(n_tasks, "key").groupBy("key").cogroup(sums)
+            advanced = checkpoint(by_group.applyInArrow(advance, schema))
+            finished.append(advanced.where("fit IS NOT NULL").select("c0", "classes", "fit.*"))
+            searches = advanced.where("fit IS NULL").drop("fit")
+    return reduce(DataFrame.union, finished)
+
+
+class _GroupFit:
+    """A large group's fit between two passes. The first finds its scaling, the second a start, the others steps."""
+
+    def __init__(self, facts: dict[str, Any], settings: LogisticRegression):
+        self.key, self.origin, self.settings = facts["c0"], np.array(facts["origin"], np.float64), settings
+        self.problem = settings.problem(facts["n_rows"], len(facts["classes"]), len(self.origin))
+        self.state = pickle.loads(facts["state"]) if facts["state"] else SimpleNamespace(scaling=None, search=None)
+
+    def saved(self) -> bytes:
+        return pickle.dumps(self.state)
+
+    def summarise(self, examples: np.ndarray) -> np.ndarray:
+        """What a block of rows, each ending in its label's position, adds to the sums that the fit needs next."""
+        _require_complete(self.key, examples)
+        matrix, labels = examples[:, :-1], examples[:, -1].astype(np.intp)
+        if self.state.scaling is None:
+            return _moments(matrix, self.origin)
+        means, scales = self.state.scaling
+        design = with_intercept((matrix - means) / scales)
+        if self.state.search is None:
+            return local_start(self.problem, design, labels)
+        trial = self.state.search["trial"]
+        return np.append(self.problem.terms(design, labels, trial), _count_hits(design, labels, trial))
+
+    def advance(self, sums: np.ndarray) -> dict[str, Any] | None:
+        """Take in the sums over all blocks. Returns the fitted model once the search has ended."""
+        state = self.state
+        if state.scaling is None:
+            state.scaling = _scaling(self.origin, sums)
+        elif state.search is None:
+            state.search = {"trial": sums[1:] / max(sums[0], 1)}
+        else:
+            search = Search(self.problem, **state.search)
+            search.advance(sums[:-1])
+            if search.theta is state.search["trial"]:
+                state.hits = sums[-1]
+            state.search = {name: value for name, value in vars(search).items() if name != "problem"}
+            if search.done:
+                return _described(search, state.hits, *state.scaling, self.settings)
+        return None
+
+
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    return max(core_count(rows.sparkSession), math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def _require_complete(key: Any, matrix: np.ndarray, targets: pa.ChunkedArray | None = None) -> None:
+    if (targets and targets.null_count) or not np.isfinite(matrix).all():
+        raise ValueError(f"The group {key} has a missing label or a feature that is not finite")
+
+
+def _moments(matrix: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """The count, sums and sums of squares about one of the rows, which makes those of a constant exactly 0."""
+    return np.concatenate([[len(matrix)], (matrix - origin).sum(axis=0), ((matrix - origin) ** 2).sum(axis=0)])
+
+
+def _scaling(origin: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shifts, squares = moments[1:].reshape(2, -1) / moments[0]
+    return origin + shifts, np.sqrt(np.where(squares > shifts**2, squares - shifts**2, 1.0))
+
+
+def _count_hits(design: np.ndarray, labels: np.ndarray, theta: np.ndarray) -> int:
+    return np.count_nonzero((design @ theta.reshape(-1, design.shape[1]).T).argmax(axis=1) == labels)
+
+
+def _described(
+    found: Search, hits: float, means: np.ndarray, scales: np.ndarray, settings: LogisticRegression
+) -> dict[str, Any]:
+    weights, intercepts = settings.parameters(found.theta, found.problem.n_labels)
+    return {
+        "n_rows": found.problem.n_rows,
+        "objective": found.objective,
+        "train_accuracy": hits / found.problem.n_rows,
+        "means": means.tolist(),
+        "scales": scales.tolist(),
+        "weights": weights.tolist(),
+        "intercepts": intercepts.tolist(),
+    }

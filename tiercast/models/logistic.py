@@ -1,10 +1,11 @@
-"""Multinomial logistic regression on standardised features.
+"""Logistic regression on standardised features.
 
-The objective is ``c`` times the summed log loss plus half the squared weights. Intercepts are not penalised and sum
-to 0. There is one weight list per class, also for two classes.
+The objective is ``c`` times the summed log loss plus half the squared weights; intercepts are not penalised. Three or
+more classes have a weight list each, and intercepts that sum to 0. Two classes share one list and intercept, which give
+the log odds of the higher class, so in the fitted model the lower class scores 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,13 +32,17 @@ class LogisticFit(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticRegression(Classifier):
-    """A smaller ``c`` penalises weights more. ``features`` and ``parts`` restrict what of a training set is used."""
+    """A smaller ``c`` penalises weights more. ``features`` and ``parts`` restrict what of a training set is used.
+
+    With ``multinomial``, even two classes get a weight list each, which halves the penalty on their difference.
+    """
 
     name: str = "logistic_regression"
     c: float = 1.0
     max_iterations: int = 2_000
     features: tuple[str, ...] | None = None
     parts: tuple[int, ...] | None = None
+    multinomial: bool = False
 
     def __post_init__(self) -> None:
         if self.c <= 0 or self.max_iterations < 1:
@@ -46,6 +51,24 @@ class LogisticRegression(Classifier):
     def learn(self, training: TrainingSet) -> LinearModel:
         return fit_together(training, [self])[0].model
 
+    def shares_weights(self, n_classes: int) -> bool:
+        return n_classes == 2 and not self.multinomial
+
+    def problem(self, n_rows: int, n_classes: int, n_features: int, examples: Callable | None = None) -> Problem:
+        # The optimum has the lists -w/2 and w/2, whose squares add up to half of those of a shared list w.
+        penalty = softmax_penalty(n_classes, n_features) * (2 if self.shares_weights(n_classes) else 1)
+        return Problem(examples, softmax_loss, penalty, self.c, n_rows, n_classes, TOLERANCE, self.max_iterations)
+
+    def parameters(self, theta: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weight lists and intercepts in a solution of ``problem``: one per class, or the shared one."""
+        lists = theta.reshape(n_classes, -1)
+        if self.shares_weights(n_classes):
+            return np.diff(lists[:, :-1], axis=0), np.diff(lists[:, -1])
+        return lists[:, :-1], lists[:, -1] - lists[:, -1].mean()
+
+
+MULTINOMIAL = LogisticRegression(multinomial=True)
+
 
 def fit_together(training: TrainingSet, variants: Sequence[LogisticRegression]) -> list[LogisticFit]:
     """Fit several regressions in the same passes over the rows. Each is scaled by its own rows only."""
@@ -107,16 +130,7 @@ class _Regression:
             design = with_intercept((block.features[own][:, used] - means) / scales)
             return design, np.searchsorted(present, block.classes[own])
 
-        return Problem(
-            examples,
-            softmax_loss,
-            softmax_penalty(len(present), len(used)),
-            c=self.settings.c,
-            n_rows=self.n_rows,
-            n_labels=len(present),
-            tolerance=TOLERANCE,
-            max_iterations=self.settings.max_iterations,
-        )
+        return self.settings.problem(self.n_rows, len(present), len(used), examples)
 
     def fit_with_mllib(self) -> LogisticFit:
         rows, parts = self.training.rows, self.settings.parts
@@ -128,7 +142,7 @@ class _Regression:
         factor = self.settings.c * self.n_rows
         fitted = classification.LogisticRegression(
             family="multinomial",
-            regParam=1 / factor,
+            regParam=(2 if self.settings.shares_weights(len(self.sizes)) else 1) / factor,
             standardization=False,
             maxIter=self.settings.max_iterations,
             tol=TOLERANCE,
@@ -137,13 +151,14 @@ class _Regression:
         return self.result(theta, factor * fitted.summary.objectiveHistory[-1])
 
     def result(self, theta: np.ndarray, objective: float) -> LogisticFit:
-        per_class = theta.reshape(len(self.sizes), -1)
+        weights, intercepts = self.settings.parameters(theta, len(self.sizes))
+        without_list = len(self.sizes) - len(weights)
         classes = tuple(self.training.classes[position] for position in self.sizes)
         model = LinearModel(
             Signature(self.scaling.features, classes, self.training.label_type),
             np.array(self.scaling.means),
             np.array(self.scaling.scales),
-            weights=per_class[:, :-1],
-            intercepts=per_class[:, -1] - per_class[:, -1].mean(),
+            weights=np.pad(weights, [(without_list, 0), (0, 0)]),
+            intercepts=np.pad(intercepts, (without_list, 0)),
         )
         return LogisticFit(model, objective)

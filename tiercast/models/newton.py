@@ -122,6 +122,15 @@ def minimise_in_task(problem: Problem, design: np.ndarray, labels: np.ndarray) -
     return search
 
 
+def local_start(problem: Problem, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The number of some rows, then their own solution times that number; zeros if they lack a label."""
+    if len(np.unique(labels)) < problem.n_labels:
+        return np.zeros(1 + len(problem.penalty))
+    # A block has less evidence to set against the penalty than all rows have; make up for part of that.
+    local = problem._replace(c=problem.c * min(problem.n_rows / len(labels), 100) ** 0.5)
+    return len(labels) * np.append(1.0, minimise_in_task(local, design, labels).theta)
+
+
 def minimise(training: TrainingSet, problems: Sequence[Problem], expand: FeatureMap | None = None) -> list[Search]:
     """Solve problems over a training set. ``expand`` maps each block's features once for all the problems."""
     if not problems:
@@ -163,14 +172,9 @@ def _local_solutions(problems: Sequence[Problem]) -> Summary:
     """Each task solves the problems on its first block. The average is a start from which few passes are needed."""
 
     def summarise(blocks: Iterator[Block]) -> Sums:
-        block, solutions = next(blocks, None), {}
-        for key, problem in enumerate(problems if block else ()):
-            design, labels = problem.examples(block)
-            if len(np.unique(labels)) == problem.n_labels:
-                # A block has less evidence to set against the penalty than all rows have; make up for part of that.
-                local = problem._replace(c=problem.c * min(problem.n_rows / len(labels), 100) ** 0.5)
-                solutions[key] = len(labels) * np.append(1.0, minimise_in_task(local, design, labels).theta)
-        return solutions
+        block = next(blocks, None)
+        starts = [local_start(problem, *problem.examples(block)) for problem in (problems if block else ())]
+        return {key: start for key, start in enumerate(starts) if start[0]}
 
     return summarise
 
