@@ -46,8 +46,8 @@ class Artifact:
         return self.model.signature.classes
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the predicted class under the target's name; it is null where a feature is not finite."""
-        return self.model.predict(rows, self.target)
+        """Add the predicted class as the target, in place of any given one; null where a feature is not finite."""
+        return self.model.predict(rows.drop(self.target), self.target)
 
 
 def save_artifact(spark: SparkSession, artifact: Artifact, path: str) -> Version:

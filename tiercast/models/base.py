@@ -1,5 +1,6 @@
 """The interface of all classifiers: a ``Classifier`` holds settings, and fitting it gives an immutable ``Model``."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.matrices import index_per_row
 from tiercast.functions.values import all_finite
 from tiercast.models.training import TrainingSet, training_set
-from tiercast.operators.columns import require_columns
+from tiercast.operators.columns import require_columns, require_free
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,7 @@ class Model(ABC):
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the predicted label, or null where a feature is not finite. Features are found by name."""
         require_columns(rows, self.signature.features, "feature columns")
+        require_free(rows, [output, "_index"])
         indexed = self.with_class_index(rows, "_index")
         return indexed.withColumn(output, self.label(rows, F.col("_index"))).drop("_index")
 
@@ -58,6 +60,14 @@ class Model(ABC):
         """The class at ``index``. Adding null to the index blanks it where a feature is not finite."""
         return F.get(self.signature.labels(), index + F.when(all_finite(rows, self.signature.features), 0))
 
+    def fingerprint(self) -> str:
+        """A digest of what the model computes, which saving and loading leave unchanged."""
+        digest = hashlib.sha256(f"{self.kind} {self.signature}".encode())
+        for value in (getattr(self, field.name) for field in fields(self)[1:]):
+            for array in value if isinstance(value, list) else [value]:
+                digest.update(np.asarray(array).tobytes())
+        return digest.hexdigest()
+
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """The model's parameters as JSON values. Models with more than small arrays write files into ``folder``."""
         return {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)[1:]}
@@ -87,6 +97,10 @@ class Classifier(ABC):
     def learn(self, training: TrainingSet) -> Model:
         """Fit a model on a prepared training set."""
 
+    def settings(self) -> dict[str, Any]:
+        """All that decides the fit besides the rows. Resumable jobs compare it to see whether to train again."""
+        return {"class": f"{type(self).__module__}.{type(self).__qualname__}", **vars(self)}
+
     def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> Model:
         with training_set(rows, features, target) as training:
             return self.learn(training)
@@ -101,6 +115,7 @@ def predict_all(rows: DataFrame, models: Sequence[Model], output: str) -> DataFr
     """Add a list of every model's prediction. The rows are read once, and array models share one Python task."""
     require_columns(rows, {name for model in models for name in model.signature.features}, "feature columns")
     indexes = {f"_index_{position}": model for position, model in enumerate(models)}
+    require_free(rows, [output, *indexes])
     labels = F.array(*(model.label(rows, F.col(index)) for index, model in indexes.items()))
     for index, model in indexes.items():
         rows = model.with_class_index(rows, index)
@@ -109,6 +124,7 @@ def predict_all(rows: DataFrame, models: Sequence[Model], output: str) -> DataFr
 
 def predict_each(rows: DataFrame, models: Mapping[Any, Model], name: str = "model_name") -> DataFrame:
     """Each row once per model, with the model's key in the column ``name`` and its class as ``predicted``."""
+    require_free(rows, [name, "predicted", "_at"])
     wide = predict_all(rows, list(models.values()), "_all")
     # Ahead of a plain explode Spark would filter out empty lists, and compute the predictions again to do so.
     long = wide.select("*", F.posexplode_outer("_all").alias("_at", "predicted"))

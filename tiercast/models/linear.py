@@ -1,15 +1,16 @@
 """Linear models over standardised features."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.functions.values import double_sql, name_sql
+from tiercast.functions.matrices import index_per_row
+from tiercast.functions.values import all_finite, column, double_sql, name_sql
 from tiercast.models.base import ArrayModel
-from tiercast.operators.columns import require_columns
+from tiercast.operators.columns import require_columns, require_free
 from tiercast.storage.tables import small_table
 
 # Beyond this many weights, planning and compiling the scoring expression costs more than a detour through NumPy.
@@ -38,19 +39,17 @@ class LinearModel(ArrayModel):
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         if self.weights.size > MAX_WEIGHTS_IN_SQL:
             return super().predict(rows, output)
+        require_free(rows, [output])
         return rows.withColumn(output, self.prediction(rows))
 
     def prediction(self, rows: DataFrame) -> Column:
         """The predicted label as a built-in expression."""
         require_columns(rows, self.signature.features, "feature columns")
-        # Naming each score twice makes it a common subexpression, which Spark computes once in a method of its own.
-        # Inlined, the scores would make the generated method too long for the JVM to compile, and ten times slower.
-        scores = self._scores_sql()
-        return self.label(rows, F.expr(f"int(array_position(array({scores}), greatest({scores}, NULL))) - 1"))
+        return self.label(rows, _first_highest(_scores_sql([self])))
 
     def scores(self) -> Column:
         """The list of all classes' scores. It is meaningless where a feature is not finite."""
-        return F.expr(f"array({self._scores_sql()})")
+        return F.expr(f"array({_scores_sql([self])})")
 
     def batch_classifier(self) -> Callable[[np.ndarray], np.ndarray]:
         means, slopes, intercepts = self.means, self.weights / self.scales, self.intercepts
@@ -66,11 +65,51 @@ class LinearModel(ArrayModel):
         columns = "feature string, feature_mean double, feature_scale double, weight double, intercept double"
         return small_table(spark, records, f"{name_sql(target)} {self.signature.label_type}, {columns}")
 
-    def _scores_sql(self) -> str:
-        pairs = zip(self.signature.features, self.means, strict=True)
-        centred = [f"(coalesce(double({name_sql(name)}), 0D) - {double_sql(mean)})" for name, mean in pairs]
-        sums = []
-        for slopes, intercept in zip(self.weights / self.scales, self.intercepts, strict=True):
-            terms = [f"{double_sql(slope)} * {value}" for slope, value in zip(slopes, centred, strict=True)]
-            sums.append(" + ".join([*terms, double_sql(intercept)]))
-        return ", ".join(sums)
+
+def predict_by_part(rows: DataFrame, models: Sequence[LinearModel], part: str, output: str = "predicted") -> DataFrame:
+    """Score each row once, by the model whose position is in its column ``part``. All have the same features."""
+    features = models[0].signature.features
+    require_columns(rows, features, "feature columns")
+    require_free(rows, [output])
+    if len({model.weights.shape for model in models}) == 1 and models[0].weights.size <= MAX_WEIGHTS_IN_SQL:
+        index = _first_highest(_scores_sql(models, part))
+    else:
+        index = index_per_row(_by_last_column([model.batch_classifier() for model in models]), [*features, part])
+    labels = F.get(F.array(*(model.signature.labels() for model in models)), column(part))
+    return rows.withColumn(output, F.get(labels, index + F.when(all_finite(rows, features), 0)))
+
+
+def _first_highest(scores: str) -> Column:
+    # Naming each score twice makes it a common subexpression, which Spark computes once in a method of its own.
+    # Inlined, the scores would make the generated method too long for the JVM to compile, and ten times slower.
+    return F.expr(f"int(array_position(array({scores}), greatest({scores}, NULL))) - 1")
+
+
+def _scores_sql(models: Sequence[LinearModel], part: str | None = None) -> str:
+    """The scores of all classes. With a ``part``, every parameter is first picked among those of the models."""
+
+    def picked(values: np.ndarray) -> str:
+        return f"get(array({', '.join(map(double_sql, values))}), {name_sql(part)})" if part else double_sql(values[0])
+
+    means, slopes, intercepts = (
+        np.stack(arrays, axis=-1)
+        for arrays in zip(*((m.means, m.weights / m.scales, m.intercepts) for m in models), strict=True)
+    )
+    pairs = zip(models[0].signature.features, means, strict=True)
+    centred = [f"(coalesce(double({name_sql(name)}), 0D) - {picked(mean)})" for name, mean in pairs]
+    sums = []
+    for class_slopes, intercept in zip(slopes, intercepts, strict=True):
+        terms = [f"{picked(slope)} * {value}" for slope, value in zip(class_slopes, centred, strict=True)]
+        sums.append(" + ".join([*terms, picked(intercept)]))
+    return ", ".join(sums)
+
+
+def _by_last_column(classifiers: Sequence[Callable[[np.ndarray], np.ndarray]]) -> Callable[[np.ndarray], np.ndarray]:
+    def classify(matrix: np.ndarray) -> np.ndarray:
+        indexes = np.zeros(len(matrix), np.int32)
+        for part, classifier in enumerate(classifiers):
+            own = matrix[:, -1] == part
+            indexes[own] = classifier(matrix[own, :-1])
+        return indexes
+
+    return classify

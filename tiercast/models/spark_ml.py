@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Params
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ class SparkMLModel(Model):
         inputs = rows.select(F.struct("*").alias("_row"), _feature_vector(self.signature.features))
         return self.fitted.transform(inputs).select("_row.*", F.col("prediction").cast("int").alias(output))
 
+    def fingerprint(self) -> str:
+        """MLlib gives every fitted pipeline an id of its own and saves it with the model."""
+        return self.fitted.uid
+
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         self.fitted.save(folder)
         return {}
@@ -41,11 +46,27 @@ class SparkMLClassifier(Classifier):
     name: str
     estimator: Estimator
 
+    def settings(self) -> dict[str, Any]:
+        return super().settings() | {"estimator": _described(self.estimator)}
+
     def learn(self, training: TrainingSet) -> SparkMLModel:
         examples = training.rows.select(_feature_vector(training.features), F.expr("double(_class) AS label"))
         return SparkMLModel(Signature.of(training), Pipeline(stages=[self.estimator]).fit(examples))
 
 
+def _described(value: Any) -> Any:
+    """An MLlib object as its class and parameters, nested ones included, without its random id."""
+    if isinstance(value, Params):
+        parameters = value.extractParamMap()
+        # These defaults are made from the object's id or from a hash that differs between Python processes.
+        arbitrary = [value.getParam(name) for name in ("seed", "outputCol") if value.hasParam(name)]
+        fixed = {param: given for param, given in parameters.items() if param not in arbitrary or value.isSet(param)}
+        return {"class": type(value).__qualname__, **_described(fixed)}
+    if isinstance(value, dict):
+        return {getattr(key, "name", key): _described(item) for key, item in value.items()}
+    return list(map(_described, value)) if isinstance(value, list) else value
+
+
 def _feature_vector(features: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce({finite_sql(name)}, 0)" for name in features)
     return array_to_vector(F.expr(f"array({values})")).alias("features")

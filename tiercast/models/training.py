@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from tiercast.functions.values import name_sql
-from tiercast.operators.columns import require_columns
+from tiercast.operators.columns import require_columns, require_free, select_columns
 from tiercast.operators.partitions import spread
 from tiercast.operators.scaling import Scaling, feature_moments
 from tiercast.storage.scratch import cached
@@ -84,6 +84,7 @@ def _check_columns(rows: DataFrame, features: Sequence[str], target: str) -> Non
     require_columns(rows, features, "feature columns")
     if not features or target in features:
         raise ValueError("A model needs at least one feature, and the target cannot be one")
+    require_free(select_columns(rows, features), ["_class", "_part", "_copies", "_block", "_draw"])
     schema = rows.schema
     if others := [name for name in features if not isinstance(schema[name].dataType, (NumericType, BooleanType))]:
         raise ValueError(f"These features are not numeric: {', '.join(others)}")

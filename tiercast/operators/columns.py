@@ -15,6 +15,13 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str = "columns"
         raise ValueError(f"The table lacks the {role}: {', '.join(absent)}")
 
 
+def require_free(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise a ``ValueError`` if adding columns of these names would replace any of the table's own."""
+    reserved = {name.lower() for name in names}
+    if taken := sorted(name for name in rows.columns if name.lower() in reserved):
+        raise ValueError(f"This step needs these column names for its own results; rename: {', '.join(taken)}")
+
+
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns in the given order, even if another column differs from one only in case."""
     require_columns(rows, names)

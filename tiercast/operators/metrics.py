@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import name_sql, ratio
-from tiercast.operators.columns import select_columns
+from tiercast.operators.columns import require_free, select_columns
 from tiercast.operators.ordering import rank_few
 from tiercast.storage.scratch import checkpoint
 
@@ -24,6 +24,7 @@ METRIC_COLUMNS = {
 # Scores that agree to this many decimals are tied, so that summation order cannot pick a winner.
 TIE_DECIMALS = 9
 
+_CELL_COLUMNS = ("actual", "predicted", "n_pairs")
 _CLASS_SCORES = ("precision", "recall", "f1")
 
 
@@ -35,6 +36,9 @@ def metric_column(metric: str) -> str:
 
 def count_cells(rows: DataFrame, actual: str, predicted: str, keys: Sequence[str] = ()) -> DataFrame:
     """Count the rows that have both classes."""
+    if actual == predicted:
+        raise ValueError(f"The actual and the predicted class cannot both be the column {actual}")
+    require_free(select_columns(rows, keys), _CELL_COLUMNS)
     pairs = select_columns(rows, [*keys, actual, predicted]).toDF(*keys, "actual", "predicted")
     # Filtering after the count keeps a computed prediction from being evaluated a second time in a filter.
     complete = F.expr("count_if(actual IS NOT NULL AND predicted IS NOT NULL) AS n_pairs")
@@ -48,6 +52,7 @@ def count_cells_against(
 
     Predictions are counted before the join, so an item that was predicted very often is no burden to it.
     """
+    require_free(select_columns(predictions, keys), _CELL_COLUMNS)
     groups = [name_sql(key) for key in keys]
     guesses = select_columns(predictions, [*keys, on, predicted]).toDF(*keys, "_item", "predicted")
     counted = guesses.where("predicted IS NOT NULL").groupBy(*groups, "_item", "predicted").count()
@@ -113,7 +118,7 @@ def best_model_per_metric(metrics: DataFrame, model: str) -> DataFrame:
 
 
 def _keys(cells: DataFrame) -> list[str]:
-    return [name_sql(name) for name in cells.columns if name not in ("actual", "predicted", "n_pairs")]
+    return [name_sql(name) for name in cells.columns if name not in _CELL_COLUMNS]
 
 
 def _class_scores(cells: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.values import column, hash_sql, name_sql
 from tiercast.layout import DEFAULT_SEED, DEFAULT_VALIDATION_FRACTION
-from tiercast.operators.columns import require_columns
+from tiercast.operators.columns import require_columns, require_free
 from tiercast.operators.partitions import shuffle_width
 from tiercast.storage.scratch import checkpoint
 from tiercast.storage.tables import collect_at_most, small_table
@@ -28,6 +28,8 @@ COPIES_PER_CHUNK = 50_000
 # inequality the chance that it does not is below 1e-21.
 SEARCH_MARGIN = 5
 
+_WORKING_COLUMNS = ("cut_ranks", "_draw", "_label", "_cuts", "_rank", "_low", "_high", "_copy", "_copies", "_first")
+
 
 def stratified_split(
     rows: DataFrame,
@@ -72,6 +74,7 @@ def nested_training_samples(
     A percent picks that share of each class's training rows, rounded up. Rows that none picks get a higher number.
     """
     check_fraction(validation_fraction)
+    require_free(rows, ["split"])
     if list(percents) != sorted(set(percents)) or not all(0 < percent <= 100 for percent in percents):
         raise ValueError("Percents must ascend and lie above 0 and at most at 100")
     strata = Strata(rows, target, key, seed)
@@ -129,6 +132,7 @@ class Strata:
     def __init__(self, rows: DataFrame, target: str, key: Sequence[str] = (), seed: int = DEFAULT_SEED):
         require_columns(rows, [target], "target column")
         require_columns(rows, key, "key columns")
+        require_free(rows, _WORKING_COLUMNS)
         self.sizes = class_sizes(rows, target)
         self._label = column(target)
         self._label_type = rows.schema[target].dataType.simpleString()
@@ -139,12 +143,14 @@ class Strata:
 
     def split(self, quotas: Mapping[Any, int]) -> DataFrame:
         """Make each class's first ``quotas[class]`` rows the training side."""
+        require_free(self._rows, ["split", "class_train_rows"])
         parts = self.cut({label: [quota] for label, quota in quotas.items()}, "_part")
         sides = {"split": F.expr("if(_part = 0, 'train', 'validation')"), "class_train_rows": F.expr("cut_ranks[0]")}
         return parts.withColumns(sides).drop("_part", "cut_ranks")
 
     def cut(self, ranks: Mapping[Any, Sequence[int]], output: str) -> DataFrame:
         """Add the class's ``cut_ranks`` and ``output``: how many of them the row's own rank, from 1, exceeds."""
+        require_free(self._rows, [output])
         draws = self._draws_at({(label, rank) for label in ranks for rank in ranks[label] if rank > 0})
         cuts = self._per_class(
             [(label, own, [draws.get((label, rank)) for rank in own]) for label, own in ranks.items()],

@@ -16,7 +16,7 @@ from tiercast.models.forest_model import importance_rank
 from tiercast.models.logistic import fit_together
 from tiercast.models.training import TrainingSet, training_set
 from tiercast.operators import metrics
-from tiercast.operators.columns import feature_names, select_columns
+from tiercast.operators.columns import feature_names, require_free, select_columns
 from tiercast.operators.split import IS_TRAINING, IS_VALIDATION, stratified_split
 from tiercast.session import run_together
 from tiercast.storage.scratch import checkpoint
@@ -57,6 +57,7 @@ class Comparison:
 
     def predictions(self) -> DataFrame:
         """Every row once per model, with ``predicted`` and the model's leaderboard columns."""
+        require_free(self.rows, LEADERBOARD_COLUMNS)
         return predict_each(self.rows, self.models).join(F.broadcast(self.leaderboard()), "model_name")
 
     def artifact(self, name: str | None = None) -> Artifact:
@@ -122,6 +123,7 @@ def compare_on_split(
     part: str | None = None,
 ) -> Comparison:
     """``compare_models`` for rows that have a ``split``. Already fitted ``incumbents`` take part too, and win ties."""
+    require_free(split, ["predicted", "model_name"])
     with training_set(split.where(IS_TRAINING), features, target, part) as training:
         models = {**(incumbents or {}), **fit_candidates(training, candidates)}
     cells = checkpoint(evaluate(split.where(IS_VALIDATION), target, models))

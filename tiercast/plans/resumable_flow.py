@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.layout import PHONES, Layout
-from tiercast.models import load_artifact, save_artifact
+from tiercast.models import Classifier, load_artifact, save_artifact
+from tiercast.operators.columns import require_free
 from tiercast.plans.comparison import compare_models
 from tiercast.plans.scoring import score_table
 from tiercast.plans.validation import IS_ACCEPTED
@@ -50,7 +51,7 @@ class ResumableFlow:
             raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
         ran, previous = [], None
         for name, (work, settings) in zip(STAGES[: STAGES.index(stop_after) + 1], self._stages(), strict=False):
-            inputs = json.dumps([previous and previous.number, settings], default=repr, sort_keys=True)
+            inputs = json.dumps([previous and previous.number, settings], default=_described, sort_keys=True)
             done = Versions(self.spark, f"{self.folder}/{name}").latest()
             if done is None or done.manifest["inputs"] != inputs:
                 done = self._run_stage(name, work, previous, inputs)
@@ -75,6 +76,7 @@ class ResumableFlow:
 
     def _validate(self, _: None, folder: str) -> dict[str, Any]:
         rows = self.spark.read.parquet(self.training_path)
+        require_free(rows, ["status"])
         status = F.when(self.layout.is_usable(rows), "accepted").otherwise("quarantined")
         return store_rows(rows.withColumn("status", status), folder, partition_by=["status"])
 
@@ -97,3 +99,7 @@ class ResumableFlow:
         require_path(self.spark, path, "table")
         listing = self.spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
         return tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+
+def _described(setting: Any) -> Any:
+    return setting.settings() if isinstance(setting, Classifier) else repr(setting)
