@@ -1,13 +1,14 @@
 """Scoring a large table into one folder per day, in as many runs as it takes."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.functions.values import column
+from tiercast.functions.values import column, name_sql
 from tiercast.models import Artifact
 from tiercast.plans.scoring import score_table
 from tiercast.storage.tables import collect_at_most, stored_schema
@@ -26,19 +27,20 @@ def score_by_day(
 
     A run writes ``day=<date>`` folders into a new version, counts their rows against the input, and only then records
     where each finished day lies. Any other day is written afresh by the next run, be it missing, half-written or grown
-    since. Rows without a time form a day of their own. To score with another model, use another folder.
+    since. Rows without a time form a day of their own. A run with another model than the last one starts over, so
+    the finished days never mix two models.
     """
     spark, runs = rows.sparkSession, Versions(rows.sparkSession, folder)
     last_run = runs.latest()
-    finished = last_run.manifest["days"] if last_run else {}
+    made_by = [artifact.model.fingerprint(), artifact.target, time, *keep]
+    continues = last_run is not None and last_run.manifest.get("made_by") == made_by
+    finished = last_run.manifest["days"] if continues else {}
     sizes = _rows_per_day(rows, time)
     pending = sorted(day for day, n_rows in sizes.items() if finished.get(day, {}).get("n_rows") != n_rows)
     due = {day: sizes[day] for day in pending[:max_days]}
 
     def write(run_folder: str) -> dict[str, Any]:
-        dates = [date.fromisoformat(day) for day in due if day != UNDATED]
-        is_due = F.when(F.isnull("day"), UNDATED in due).otherwise(F.col("day").isin(dates))
-        dated = rows.withColumn("day", column(time).cast("date")).where(is_due)
+        dated = rows.where(_on_days_sql(rows, time, sizes, due)).withColumn("day", column(time).cast("date"))
         scored = score_table(dated, artifact, [*keep, time, "day"])
         # Rebalancing gives a quiet day one file, and splits a busy day between tasks.
         by_day = scored.hint("rebalance", "day")
@@ -48,9 +50,9 @@ def score_by_day(
             raise RuntimeError(f"{run_folder} does not hold one row per input row")
         run = run_folder.rpartition("/")[2]
         written = {day: {"n_rows": n_rows, "folder": f"{run}/day={day}"} for day, n_rows in due.items()}
-        return {"days": finished | written, "schema": schema.jsonValue()}
+        return {"days": finished | written, "schema": schema.jsonValue(), "made_by": made_by}
 
-    if due or not last_run:
+    if due or not continues:
         runs.publish(write)
     return pending[len(due) :]
 
@@ -62,6 +64,19 @@ def read_daily_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(stored_schema(last_run)).parquet(*paths)
 
 
+def _on_days_sql(rows: DataFrame, time: str, days: Collection[str], due: Collection[str]) -> str:
+    """Picks the due days by plain ranges on the time column, which reach the file scan, one per stretch of days."""
+    kind = dict(rows.dtypes)[time]
+    moment, kind = (name_sql(time), kind) if kind.startswith("timestamp") else (f"date({name_sql(time)})", "date")
+    tests = [f"{moment} IS NULL" if UNDATED in due else "false"]
+    for is_due, stretch in groupby(sorted(set(days) - {UNDATED}), due.__contains__):
+        if is_due:
+            dates = list(map(date.fromisoformat, stretch))
+            start, end = (f"CAST('{day}' AS {kind})" for day in (dates[0], dates[-1] + timedelta(days=1)))
+            tests.append(f"({moment} >= {start} AND {moment} < {end})")
+    return " OR ".join(tests)
+
+
 def _rows_per_day(rows: DataFrame, time: str) -> dict[str, int]:
     sizes = rows.groupBy(column(time).cast("date").alias("day")).count().selectExpr(_DAY_NAME, "count")
     return dict(collect_at_most(sizes, MAX_DAYS, "days"))
