@@ -3,13 +3,13 @@
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import column, name_sql
 from tiercast.layout import Layout
-from tiercast.sources.keyed_table import KeyedTable
-from tiercast.storage.tables import collect_at_most, small_table
+from tiercast.sources.keyed_table import KeyedTable, parts_of
+from tiercast.storage.tables import collect_at_most, read_version, small_table
 from tiercast.storage.versions import Version
 
 MAX_MONTHS = 1_200
@@ -36,23 +36,29 @@ def monthly_batches(revisions: DataFrame, time: str) -> Iterator[tuple[str, Data
 def summarise_versions(table: KeyedTable, versions: Sequence[Version], layout: Layout) -> DataFrame:
     """Read versions back and count their rows and usable rows, and what was added or relabelled since the one before.
 
-    The versions are compared in one shuffle of keys and labels, in which a key has at most one row per version.
+    Each stored part is scanned once, however many versions build on it, and only keys, order and labels are shuffled.
+    A key has at most one row per part.
     """
     keys = [name_sql(key) for key in table.keys]
 
-    def outline(position: int, version: Version) -> DataFrame:
-        rows = table.read(version)
-        label, usable = column(layout.target).alias("label"), layout.is_usable(rows).alias("usable")
-        return rows.select(*keys, F.lit(position).alias("position"), label, usable)
-
-    outlines = reduce(DataFrame.union, (outline(position, version) for position, version in enumerate(versions)))
-    before = F.lag(F.struct("position", "label")).over(Window.partitionBy(*keys).orderBy("position"))
-    compared = outlines.withColumn("before", before).withColumn("kept", F.expr("before.position <=> position - 1"))
-    counts = compared.groupBy("position").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(usable) AS n_usable"),
-        F.expr("count_if(position > 0 AND NOT kept) AS n_added"),
-        F.expr("count_if(kept AND label IS DISTINCT FROM before.label) AS n_relabelled"),
+    def outline(part: int) -> DataFrame:
+        rows = read_version(table.spark, table.versions.get(part))
+        order, label = F.struct(*map(column, table.order)), column(layout.target).alias("label")
+        state = F.struct(order, F.lit(part).alias("part"), label, layout.is_usable(rows).alias("usable"))
+        return rows.select(*keys, state.alias("_state"))
+
+    def state_in(version: Version) -> Column:
+        return F.array_max(F.filter("_states", lambda state: state.part.isin(parts_of(version))))
+
+    outlines = reduce(DataFrame.union, map(outline, sorted({part for one in versions for part in parts_of(one)})))
+    by_key = outlines.groupBy(*keys).agg(F.collect_list("_state").alias("_states"))
+    histories = by_key.select(F.array(*map(state_in, versions)).alias("history"))
+    compared = histories.selectExpr("history", "posexplode_outer(history) AS (position, now)")
+    counts = compared.withColumn("before", F.expr("get(history, position - 1)")).groupBy("position").agg(
+        F.expr("count(now) AS n_rows"),
+        F.expr("count_if(now.usable) AS n_usable"),
+        F.expr("count_if(position > 0 AND now IS NOT NULL AND before IS NULL) AS n_added"),
+        F.expr("count_if(now.part != before.part AND now.label IS DISTINCT FROM before.label) AS n_relabelled"),
     )
     labels = enumerate(version.manifest["label"] for version in versions)
     names = small_table(table.spark, labels, "position int, version_name string")

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercast.operators.joins import join_on
 from tiercast.operators.revisions import latest_per_key
 from tiercast.storage.tables import store_rows, stored_schema
 from tiercast.storage.versions import Version, Versions
@@ -39,24 +38,18 @@ class KeyedTable:
         stored = {field.name: field.dataType.simpleString() for field in stored_schema(current)}
         if dict(changes.dtypes) != stored:
             raise ValueError(f"The table has the columns {stored}, but the batch has {dict(changes.dtypes)}")
-        parts = _parts(current)
+        parts = parts_of(current)
         if len(parts) > MAX_CHANGE_SETS:
             everything = self._files(current, parts).unionByName(changes)
             return self.replace(latest_per_key(everything, self.keys, self.order), label)
         return self._publish(changes, label, builds_on=parts)
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The table as of a version, by default the last complete one."""
+        """The table as of a version, by default the last complete one. Every stored file is scanned once."""
         version = version or self.versions.current("table")
-        first, *later = _parts(version)
-        snapshot = self._files(version, [first])
-        if not later:
-            return snapshot
-        changes = self._files(version, later)
-        changed_keys = changes.select(*self.keys)
-        contested = join_on(snapshot, changed_keys, self.keys, "left_semi").unionByName(changes)
-        untouched = join_on(snapshot, changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
+        parts = parts_of(version)
+        rows = self._files(version, parts)
+        return latest_per_key(rows, self.keys, self.order) if len(parts) > 1 else rows
 
     def _files(self, version: Version, numbers: Sequence[int]) -> DataFrame:
         return self.spark.read.schema(stored_schema(version)).parquet(*map(self.versions.folder, numbers))
@@ -65,6 +58,6 @@ class KeyedTable:
         return self.versions.publish(lambda folder: store_rows(rows, folder) | {"label": label, "builds_on": builds_on})
 
 
-def _parts(version: Version) -> list[int]:
+def parts_of(version: Version) -> list[int]:
     """The versions whose files make up this one: a snapshot, then change sets."""
     return [*version.manifest["builds_on"], version.number]
