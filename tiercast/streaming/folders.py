@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tiercast.operators.partitions import core_count
 from tiercast.sources.text_files import scan_text, write_lines
 from tiercast.storage import file_system
 from tiercast.streaming.job import StreamJob
 
 DEFAULT_WAVES = 2
+# A backlog is worked off in batches of this many bytes per core, so a failure repeats only one of them.
+BATCH_BYTES_PER_CORE = 2**30
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that arrive under a folder."""
-    return _watcher(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
+    watcher = _watcher(spark).option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * core_count(spark))
+    return watcher.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def watch_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files that arrive under a folder. Files must appear whole, as by a rename."""
-    return scan_text(_watcher(spark), folder)
+def watch_text(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The lines of the text files that arrive under a folder. Files must appear whole, as by a rename.
+
+    ``batch_bytes`` bounds a batch. Leave it unset for files in pieces, all of which must be read in one batch.
+    """
+    return scan_text(_watcher(spark).options(**{"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}), folder)
 
 
 def _watcher(spark: SparkSession) -> DataStreamReader:

@@ -1,20 +1,16 @@
 """What all streaming jobs share: a folder for their progress and output, and a way to start them."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiercast.session import temporary_settings
 from tiercast.storage.versions import Versions
 
-# A query copies the session's settings as it starts, so jobs with settings of their own must start one at a time.
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -38,9 +34,23 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '1 minute'. Without one, process what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _STARTING, temporary_settings(self.spark, self.settings()):
-            return writer.start()
+        writer = self.writer(_with_settings(stream, self.settings()))
+        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
+
+def _with_settings(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The stream in a session of its own with further settings, so that no other job is planned with them."""
+    if not settings:
+        return stream
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for name, value in (shared.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
 
 
 def publish_once(versions: Versions, batch: int, write: Callable[[str], dict[str, Any]]) -> None:
