@@ -4,7 +4,7 @@ Rows are cut into consecutive runs. Only one summary row per run meets the other
 before it; that offset is then added to positions within the run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tiercast.functions.values import column, name_sql
 from tiercast.operators.joins import Lookup
 from tiercast.storage.scratch import checkpoint, stash
 
+SERIALS_PER_RUN = 100_000
+
 
 def preview(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order, with a leading ``row_no`` from 1."""
@@ -28,26 +30,38 @@ def rank_few(*order: Column | str) -> Column:
 def number_rows(rows: DataFrame, order: Sequence[str], output: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 without gaps in the given order, restarting for each value of ``keys``."""
     ordering = [column(name) for name in (*keys, *order)]
-    runs = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering).withColumn("_run", F.spark_partition_id())
-    numbered = number_stored_runs(runs, [*keys, "_run"], {key: column(key) for key in keys}, [F.col("_run")], output)
-    return numbered.drop("_run")
+    ordered = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    # The rows are written down with their positions, so that a retried task cannot move one after it was counted.
+    placed = stash(ordered.withColumns({"_run": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+    runs = placed.groupBy(*map(name_sql, keys), "_run").agg(*run_extent())
+    shifts = checkpoint(with_run_shifts(runs, keys, [F.col("_run")]))
+    shifted = Lookup(shifts, [*keys, "_run"]).attach(placed)
+    return shifted.withColumn(output, F.expr("_position + _shift")).drop("_run", "_position", "_shift")
 
 
-def number_stored_runs(
-    rows: DataFrame, run: Sequence[str], keys: Mapping[str, Column], order: Sequence[Column], output: str
-) -> DataFrame:
-    """Number rows that already lie in order within runs, each run unbroken in one partition. Shuffles no row.
+def run_extent() -> list[Column]:
+    """The aggregates that ``with_run_shifts`` needs of a run whose rows have a consecutive ``_position``."""
+    return [F.count("*").alias("_n"), F.max("_position").alias("_last")]
 
-    The columns in ``run`` identify a run. ``keys`` and ``order`` are expressions over them that group the runs and
-    put them in sequence. The rows are written down with their positions first, so that a retried task or a
-    differently split scan cannot move a row after its run was counted.
-    """
-    placed = stash(rows.withColumn("_position", F.monotonically_increasing_id()))
-    runs = placed.groupBy(*map(name_sql, run)).agg(F.count("*").alias("_n"), F.max("_position").alias("_last"))
+
+def with_run_shifts(runs: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add each run's ``_shift``, which turns a row's ``_position`` into its number from 1 within its group."""
     so_far = Window.partitionBy(*map(name_sql, keys)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    shifts = runs.withColumns(dict(keys)).withColumn("_shift", F.sum("_n").over(so_far) - F.col("_last"))
-    shifted = Lookup(checkpoint(shifts.drop("_n", "_last")), run).attach(placed)
-    return shifted.withColumn(output, F.expr("_position + _shift")).drop("_position", "_shift")
+    return runs.withColumn("_shift", F.sum("_n").over(so_far) - F.col("_last")).drop("_n", "_last")
+
+
+def close_gaps(rows: DataFrame, keys: Sequence[str], serial: str, output: str) -> DataFrame:
+    """Number stored rows from 1 for each non-null key, in the order of a serial number that is unique there.
+
+    Ranges of the serial number are runs of bounded size already, so nothing is sampled or written down.
+    """
+    groups = [name_sql(key) for key in keys]
+    placed = rows.withColumn("_run", F.expr(f"{name_sql(serial)} div {SERIALS_PER_RUN}"))
+    earlier_runs = Window.partitionBy(*groups).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("count").over(earlier_runs), F.lit(0)).alias("_before")
+    offsets = placed.groupBy(*groups, "_run").count().select(*groups, "_run", before)
+    in_run = F.row_number().over(Window.partitionBy(*groups, "_run").orderBy(column(serial)))
+    return placed.join(offsets, [*keys, "_run"]).withColumn(output, F.col("_before") + in_run).drop("_run", "_before")
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:

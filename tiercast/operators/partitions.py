@@ -18,8 +18,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The rows with their partitions fixed as planned now. Nothing is stored, but every later pass splits them alike.
+
+    Spark plans a scan's splits anew for each query, from the settings and the number of cores of that moment.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a few small files out to all cores before costly per-row work. Large inputs are left as they are."""
+    """Deal a few small files out to all cores before costly per-row work. Other inputs are left as they are."""
+    if rows.isStreaming:
+        return rows
     spark = rows.sparkSession
     # The Java array is counted where it is; DataFrame.inputFiles would first fetch every name of a large table.
     cores, files = core_count(spark), rows._jdf.inputFiles()

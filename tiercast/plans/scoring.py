@@ -10,7 +10,7 @@ from tiercast.functions.values import column, name_sql
 from tiercast.layout import ID_COLUMN
 from tiercast.models import Artifact, load_artifact
 from tiercast.operators.columns import align_features
-from tiercast.operators.ordering import number_rows
+from tiercast.operators.ordering import close_gaps, number_rows
 from tiercast.plans.validation import PLACE, Validation, check_scoring_lines, store_validation
 from tiercast.session import run_together
 from tiercast.sources.csv_files import CsvFiles, export_csv
@@ -40,11 +40,11 @@ def score_table(
 
 def prediction_table(rows: DataFrame, artifact: Artifact, order: Sequence[str] = ()) -> DataFrame:
     """``(id, <target>)`` with the table's own ids, or with ids from 1 in the given order if it has none."""
-    if ID_COLUMN not in rows.columns:
-        if not order:
-            raise ValueError(f"A table without an {ID_COLUMN} column needs an order in which to number its rows")
-        rows = number_rows(align_features(rows, artifact.features, order), order, ID_COLUMN)
-    return score_table(rows, artifact, [ID_COLUMN])
+    if ID_COLUMN in rows.columns:
+        return score_table(rows, artifact, [ID_COLUMN])
+    if not order:
+        raise ValueError(f"A table without an {ID_COLUMN} column needs an order in which to number its rows")
+    return number_rows(score_table(rows, artifact, order), order, ID_COLUMN).select(ID_COLUMN, column(artifact.target))
 
 
 def score_csv_files(
@@ -67,7 +67,7 @@ def score_lines(files: CsvFiles, checked: DataFrame, artifact: Artifact, folder:
     validation = store_validation(files, classified, artifact.features, folder)
     target = name_sql(artifact.target)
     results = validation.lines.where("has_columns AND reason IS DISTINCT FROM 'malformed'")
-    numbered = number_rows(results.select(*PLACE, "has_id", ID_COLUMN, target), ["line_no"], "row_no", ["file_name"])
+    numbered = close_gaps(results.select(*PLACE, "has_id", ID_COLUMN, target), ["file_name"], "line_no", "row_no")
     identified = numbered.selectExpr("file_name", "row_no", f"if(has_id, {ID_COLUMN}, row_no) AS {ID_COLUMN}", target)
     return ScoredFiles(identified, validation)
 

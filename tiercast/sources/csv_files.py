@@ -1,23 +1,26 @@
 """Reading CSV files that differ in their columns and may be damaged, and writing CSV that loses nothing."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiercast.functions import csv_text
 from tiercast.functions.values import column, name_sql
 from tiercast.operators.joins import Lookup
 from tiercast.operators.partitions import spread
-from tiercast.sources.text_files import read_lines
-from tiercast.storage.file_system import require_path
+from tiercast.sources.text_files import outline_of, read_files
+from tiercast.storage import file_system
 from tiercast.storage.scratch import checkpoint
-from tiercast.storage.tables import collect_at_most, stored_schema
-from tiercast.storage.versions import Versions
+from tiercast.storage.tables import collect_at_most
+from tiercast.storage.versions import MANIFEST
 
 MAX_COLUMNS = 10_000
+SHOWN_HEADERS = 10
 # A file whose fields may hold line breaks cannot be split between tasks, so exported files are kept small.
 ROWS_PER_EXPORTED_FILE = 2_000_000
 
@@ -40,23 +43,23 @@ class CsvFiles:
     Names match exactly, and of equal names the first counts. No field spans lines.
     """
 
-    def __init__(self, lines: DataFrame):
-        """Wrap a line table ``(file_name, line_no, line)``."""
+    def __init__(self, lines: DataFrame, outline: DataFrame | None = None):
+        """Wrap a line table ``(file_name, line_no, line)``. Giving its ``outline`` saves a pass over the lines."""
         self.lines = lines
+        self._outline = outline_of(lines) if outline is None else outline
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "CsvFiles":
         """Open one file or a folder of files; raises ``FileNotFoundError`` if the path is absent."""
-        return cls(read_lines(spark, path))
+        return cls(*read_files(spark, path))
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file: ``file_name``, ``header_line``, the ``header`` names and ``n_lines`` data lines."""
-        filled = F.when(~csv_text.is_blank(F.col("line")), F.col("line_no"))
-        files = self.lines.groupBy("file_name").agg(
-            F.min(filled).alias("header_line"),
-            F.min_by("line", filled).alias("header"),
-            F.greatest(F.count(filled) - 1, F.lit(0)).alias("n_lines"),
+        files = self._outline.groupBy("file_name").agg(
+            F.min("first_no").alias("header_line"),
+            F.min_by("first_line", "first_no").alias("header"),
+            F.greatest(F.sum("n_filled") - 1, F.lit(0)).alias("n_lines"),
         )
         return checkpoint(files.withColumn("header", F.coalesce(csv_text.split_fields(F.col("header")), F.array())))
 
@@ -67,6 +70,16 @@ class CsvFiles:
         found = collect_at_most(names, MAX_COLUMNS, "column names")
         return [row.name for row in sorted(found, key=lambda row: row.first_seen)]
 
+    def require_same_columns(self, ignoring: Sequence[str] = ()) -> None:
+        """Raise a ``ValueError`` that names files and columns unless all headers hold the same names."""
+        names = F.sort_array(F.array_except("header", F.lit(list(ignoring)).cast("array<string>")))
+        kinds = self.headers.where(F.size("header") > 0).groupBy(names).agg(F.min("file_name").alias("example"))
+        examples = {example: set(own) for own, example in kinds.orderBy("example").limit(SHOWN_HEADERS).collect()}
+        if len(examples) > 1:
+            shared = set.intersection(*examples.values())
+            extras = (f"{name} has {', '.join(sorted(own - shared)) or 'none'}" for name, own in examples.items())
+            raise ValueError(f"Name the features, as the files differ. Beyond the shared columns, {'; '.join(extras)}")
+
     def data_lines(self) -> DataFrame:
         return self._below_headers(self.lines, {})
 
@@ -131,11 +144,24 @@ class CsvFiles:
             "max(n_fields) OVER (PARTITION BY file_name) - n_present AS n_missing",
         )
 
-    def infer_types(self) -> dict[str, str]:
-        """One type per column name over all files, in the order in which the names first appear."""
-        names, kinds = self.column_names(), F.collect_set(F.expr("if(n_present > 0, inferred_type, NULL)"))
-        types = dict(self.column_types().groupBy("column_name").agg(_common_type(kinds)).collect())
-        return {name: types[name] for name in names}
+    def infer_types(self, skip_malformed: bool = True) -> dict[str, str]:
+        """One type per column name over all files, in the order in which the names first appear.
+
+        Unless malformed lines may be skipped, the same pass looks out for them and raises ``ValueError`` at any.
+        """
+        names = self.column_names()
+        if not names:
+            return {}
+        cells = self.texts(names).select("malformed", F.posexplode_outer("texts").alias("at", "text"))
+        kinds = cells.select("malformed", "at", _type_of(F.col("text")).alias("kind")).distinct()
+        found = kinds.groupBy("malformed", "at").agg(_common_type(F.collect_set("kind"))).collect()
+        if not skip_malformed and any(row.malformed for row in found):
+            self.require_well_formed()
+        return dict.fromkeys(names, "double") | {names[at]: kind for malformed, at, kind in found if not malformed}
+
+    def require_well_formed(self) -> None:
+        if fault := self.records().where("malformed").select("file_name", "line_no").first():
+            raise ValueError(f"Line {fault.line_no} of {fault.file_name} is malformed")
 
     def _below_headers(self, lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
         files = self.headers.select("file_name", "header_line", *(c.alias(name) for name, c in per_file.items()))
@@ -163,19 +189,24 @@ def _common_type(kinds: Column) -> Column:
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, skip_malformed: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    skip_malformed: bool = False,
+    place: Sequence[str] = (),
 ) -> DataFrame:
     """Load a CSV file, or a folder of them, as one typed table. Types are inferred unless they are given.
 
-    A malformed line raises ``ValueError``, or is left out if ``skip_malformed`` is set.
+    A malformed line raises ``ValueError``, or is left out if ``skip_malformed`` is set. ``place`` may name
+    ``file_name`` and ``line_no`` to add them as leading columns.
     """
     files = CsvFiles.read(spark, path)
-    if not skip_malformed and (fault := files.records().where("malformed").select("file_name", "line_no").first()):
-        raise ValueError(f"Line {fault.line_no} of {fault.file_name} is malformed")
-    types = types or files.infer_types()
+    if types and not skip_malformed:
+        files.require_well_formed()
+    types = types or files.infer_types(skip_malformed)
     if not types:
         raise ValueError(f"No CSV header at {path}")
-    return files.table(types)
+    return files.table(types, place)
 
 
 def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -183,7 +214,7 @@ def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The files must share one header and have no faulty line. Such a file cannot be split, so each is read by one task.
     """
-    require_path(spark, path, "file or folder")
+    file_system.require_path(spark, path, "file or folder")
     texts = _strict_reader(spark).csv(str(path))
     kinds = texts.select(*(_common_type(F.collect_set(_type_of(column(name)))) for name in texts.columns)).first()
     typed = {name: csv_text.READERS[kind](column(name)) for name, kind in zip(texts.columns, kinds, strict=True)}
@@ -191,23 +222,39 @@ def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at a path by a new version: UTF-8 CSV files with headers, whose folder is returned.
+    """Make the folder ``path`` hold exactly these rows, as UTF-8 CSV files with headers, and return it.
 
-    Null and empty text are both written as an empty value.
+    The files are written aside and take the place of an earlier export only once all are complete. That export is not
+    deleted but kept in the hidden folder ``_<name>.history`` beside it, for rolling back. A folder with other content
+    than a finished export is refused. Null and empty text are both written as an empty value.
     """
+    spark = rows.sparkSession
+    parent, _, name = file_system.qualified(spark, path).rpartition("/")
+    target, history = f"{parent}/{name}", f"{parent}/_{name}.history"
+    is_taken = file_system.exists(spark, target)
+    if is_taken and not _is_replaceable(spark, target):
+        raise FileExistsError(f"{path} exists and is not an export")
+
+    run = f"{history}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_EXPORTED_FILE)
+    writer.csv(f"{run}.draft", emptyValue="", lineSep="\n")
+    file_system.write_json(spark, f"{run}.draft/{MANIFEST}", {"schema": rows.schema.jsonValue()})
+    if is_taken:
+        file_system.move(spark, target, f"{run}.replaced")
+    file_system.move(spark, f"{run}.draft", target)
+    return str(path)
 
-    def write(folder: str) -> dict[str, Any]:
-        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_EXPORTED_FILE)
-        writer.csv(folder, emptyValue="", lineSep="\n")
-        return {"schema": rows.schema.jsonValue()}
 
-    return Versions(rows.sparkSession, path).publish(write).folder
+def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the export at a path back, with its types. Only an empty value is null."""
+    file_system.require_path(spark, f"{path}/{MANIFEST}", "CSV export")
+    schema = StructType.fromJson(file_system.read_json(spark, f"{path}/{MANIFEST}")["schema"])
+    return _strict_reader(spark).csv(str(path), schema=schema, lineSep="\n")
 
 
-def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest export at a path back, with its types. Only an empty value is null."""
-    export = Versions(spark, path).current("CSV export")
-    return _strict_reader(spark).csv(export.folder, schema=stored_schema(export), lineSep="\n")
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    is_finished = any(file_system.matching(spark, path, f"{{{MANIFEST},_SUCCESS}}"))
+    return is_finished or (file_system.is_folder(spark, path) and not any(file_system.matching(spark, path, "*")))
 
 
 def _strict_reader(spark: SparkSession) -> DataFrameReader:

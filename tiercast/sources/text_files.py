@@ -4,19 +4,40 @@ A file is either an ordinary file or a folder ``file=<name>`` of consecutive pie
 Pieces let many tasks write one large file; only the first holds the header.
 """
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tiercast.operators.ordering import number_stored_runs
+from tiercast.functions.csv_text import is_blank
+from tiercast.operators.joins import Lookup
+from tiercast.operators.ordering import run_extent, with_run_shifts
+from tiercast.operators.partitions import pinned
 from tiercast.storage import file_system
+from tiercast.storage.scratch import checkpoint
+from tiercast.storage.tables import small_table
 
 LINES_PER_PIECE = 500_000
 
 _PIECE_PATH = r"(?:\A|/)file=([^/]*)/piece=(-?[0-9]+)/[^/]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_WRITERS_MARKER = re.compile(r"/(_SUCCESS|_manifest\.json|\.[^/]*\.crc)$")
+
+
+class TextFiles(NamedTuple):
+    """A line table, and the ``outline`` of its files as ``outline_of`` gives it, in any number of rows per file."""
+
+    lines: DataFrame
+    outline: DataFrame
+
+
+def outline_of(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``: the first line that is not blank as ``first_no`` and ``first_line``, and ``n_filled`` such."""
+    return lines.groupBy("file_name").agg(*_outline("line_no"))
 
 
 def write_lines(lines: DataFrame, folder: str, subfolder: str | None = None) -> None:
@@ -29,8 +50,19 @@ def write_lines(lines: DataFrame, folder: str, subfolder: str | None = None) ->
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The line table of one file, or of all files under a folder. Large files are read by many tasks."""
+    return read_files(spark, path).lines
+
+
+def read_files(spark: SparkSession, path: str) -> TextFiles:
+    """``read_lines`` with an outline that also names, without lines, the files that are empty or hidden from Spark."""
     file_system.require_path(spark, path, "file or folder")
-    return number_lines(scan_text(spark.read, path), file_system.uri_path(spark, path))
+    scanned, root = scan_text(spark.read, path), file_system.uri_path(spark, path)
+    lines, outline = number_lines(scanned, root)
+    listed = small_table(spark, zip(scanned.inputFiles()), "uri string").select(_file_name(F.col("uri"), root))
+    prefix = file_system.qualified(spark, path).rstrip("/") + "/"
+    hidden = (found for found in file_system.hidden_paths(spark, path) if not _WRITERS_MARKER.search(found))
+    names = small_table(spark, ([found.removeprefix(prefix)] for found in hidden), "file_name string").union(listed)
+    return TextFiles(lines, outline.unionByName(names, allowMissingColumns=True))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -39,18 +71,30 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
-def number_lines(scanned: DataFrame, root: str) -> DataFrame:
-    """Turn the rows of ``scan_text`` into a line table. Ordinary files are named by their path below ``root``."""
+def number_lines(scanned: DataFrame, root: str) -> TextFiles:
+    """Turn the rows of ``scan_text`` into a line table. Ordinary files are named by their path below ``root``.
+
+    One scan counts the lines of each block of a file. No line is copied or shuffled: later passes read the files again,
+    which must not change meanwhile, and add a block's offset to the positions within it.
+    """
+    block = ["file_path", "file_block_start"]
+    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+    placed = pinned(scanned.select(*block, F.monotonically_increasing_id().alias("_position"), without_return))
+    blocks = placed.groupBy(*block).agg(*run_extent(), *_outline("_position"))
+    blocks = blocks.withColumn("file_name", _file_name(F.col("file_path"), root))
     piece = F.regexp_extract("file_path", _PIECE_PATH, 2).try_cast("bigint")
-    numbered = number_stored_runs(
-        scanned,
-        run=["file_path", "file_block_start"],
-        keys={"file_name": _file_name(F.col("file_path"), root)},
-        order=[piece, F.col("file_path"), F.col("file_block_start")],
-        output="line_no",
+    blocks = checkpoint(with_run_shifts(blocks, ["file_name"], [piece, *map(F.col, block)]))
+    lines = Lookup(blocks.select(*block, "file_name", "_shift"), block).attach(placed)
+    return TextFiles(
+        lines.selectExpr("file_name", "_position + _shift AS line_no", "line"),
+        blocks.selectExpr("file_name", "first_no + _shift AS first_no", "first_line", "n_filled"),
     )
-    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return numbered.select("file_name", "line_no", without_return.alias("line"))
+
+
+def _outline(number: str) -> list[Column]:
+    filled = F.when(~is_blank(F.col("line")), F.col(number))
+    first_line = F.min_by("line", filled).alias("first_line")
+    return [F.min(filled).alias("first_no"), first_line, F.count(filled).alias("n_filled")]
 
 
 def _protected(line: Column) -> Column:

@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"No {what} at {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with scheme and host."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, without scheme and host."""
     file_system, location = _open(spark, path)
@@ -43,6 +55,14 @@ def matching(spark: SparkSession, folder: str, pattern: str, last_first: bool =
     return (status.getPath().toString() for status in (reversed(found) if last_first else found))
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files and folders at any depth under a folder that Spark's readers pass over for their names."""
+    for depth in count():
+        if not any(matching(spark, folder, "[^_.]*/" * depth + "*")):
+            return
+        yield from matching(spark, folder, "[^_.]*/" * depth + "[_.]*")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _open(spark, path)
     file_system.mkdirs(location)

@@ -1,4 +1,4 @@
-"""Numbered, immutable versions of an output. Every job replaces earlier output this way, and none removes a file."""
+"""Numbered, immutable versions of an output. Models and tables are replaced this way, without removing a file."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass

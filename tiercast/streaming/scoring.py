@@ -113,7 +113,7 @@ class ScoreCsvFolder(StreamJob):
         return Versions(self.spark, f"{self.folder}/batches")
 
     def _score_batch(self, scanned: DataFrame, folder: str) -> dict[str, str]:
-        files = CsvFiles(number_lines(scanned, file_system.uri_path(self.spark, self.inbox)))
+        files = CsvFiles(*number_lines(scanned, file_system.uri_path(self.spark, self.inbox)))
         checked = check_scoring_lines(files, self.artifact.features)
         predictions, validation = score_lines(files, checked, self.artifact, f"{folder}/validation")
         class_counts = class_count_columns(self.artifact.target, self.classes)
