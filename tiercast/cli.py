@@ -24,7 +24,7 @@ PATH_HELP = {
     "training": "a labelled CSV file, or a folder of them",
     "scoring": "a CSV file to score, or a folder of them",
     "model": "the folder of the model artifact",
-    "output": "the folder for results; each is written as a new version that supersedes the last",
+    "output": "the folder for results; each replaces the one written there before",
 }
 
 
@@ -65,7 +65,7 @@ def main(words: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(words)
     try:
         arguments.command(start_session(), arguments).show(SHOWN_ROWS, truncate=False)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tiercast: {error}") from error
 
 
@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--features", type=_list_of(str), default=(), help="default: all columns but the target and id")
     layout.add_argument("--target", default=Layout.target, help="default: %(default)s")
-    layout.add_argument("--classes", type=_list_of(int), default=Layout.classes, help="default: 0,1,2,3")
+    layout.add_argument("--classes", type=_classes, default=(), help="default: every label that occurs twice or more")
 
     comparison = argparse.ArgumentParser(add_help=False)
     comparison.add_argument("--candidates", type=_list_of(str), default=(), help=f"some of {','.join(_candidates(0))}")
@@ -105,6 +105,13 @@ def _list_of(convert: Callable[[str], Any]) -> Callable[[str], tuple]:
     return lambda text: tuple(convert(item) for item in text.split(","))
 
 
+def _classes(text: str) -> tuple:
+    try:
+        return _list_of(int)(text)
+    except ValueError:
+        return _list_of(str)(text)
+
+
 def _layout(arguments: argparse.Namespace) -> Layout:
     return Layout(arguments.features, arguments.target, arguments.classes)
 

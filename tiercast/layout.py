@@ -17,24 +17,33 @@ ID_COLUMN = "id"
 class Layout:
     """The numeric features in training order, the target column and the classes that the target may take.
 
-    Jobs that read CSV files accept a layout without features, and take them from the files' headers.
+    Classes are whole numbers or texts. Jobs that read CSV files accept a layout without features or without classes,
+    and take them from the files.
     """
 
     features: tuple[str, ...] = ()
     target: str = "price_range"
-    classes: tuple[int, ...] = (0, 1, 2, 3)
+    classes: tuple[int, ...] | tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (*self.features, self.target)
 
+    @property
+    def has_number_classes(self) -> bool:
+        return bool(self.classes) and not isinstance(self.classes[0], str)
+
+    def allows(self, label: Column) -> Column:
+        """Whether the label is one of the classes, or any value if none are named; false for null."""
+        return F.coalesce(label.isin(*self.classes), F.lit(False)) if self.classes else label.isNotNull()
+
     def with_features_among(self, names: Iterable[str]) -> "Layout":
         """This layout with every one of the names as a feature, except the target and the row id."""
         return replace(self, features=tuple(name for name in names if name not in (self.target, ID_COLUMN)))
 
     def is_usable(self, rows: DataFrame) -> Column:
         """Whether a model can learn from the row: every feature is finite and the label is a known class."""
-        return all_finite(rows, self.features) & F.coalesce(column(self.target).isin(*self.classes), F.lit(False))
+        return all_finite(rows, self.features) & self.allows(column(self.target))
 
     def usable(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.is_usable(rows))
@@ -63,8 +72,11 @@ PHONES = Layout(
         "nfc",
         "touch",
         "gsm",
-    )
+    ),
+    classes=(0, 1, 2, 3),
 )
+# Exports of shops, which name market segments in words of their own.
+CATALOGUES = Layout(PHONES.features, "segment")
 
 # The phone specifications whose distributions are reported in detail.
 MAIN_SPECIFICATIONS = ("ram", "battery_power", "int_memory", "px_height", "px_width", "mobile_wt", "n_cores")

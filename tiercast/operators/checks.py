@@ -26,8 +26,8 @@ def check_training_table(rows: DataFrame, layout: Layout, exclude: Sequence[str]
 def check_classes(rows: DataFrame, layout: Layout, n_features: int) -> DataFrame:
     """``check_training_table`` for a source whose number of predictors was established elsewhere."""
     labels = rows.groupBy(column(layout.target).alias("label")).count()
-    totals = labels.withColumn("expected", is_among(F.col("label"), layout.classes)).selectExpr(
-        f"{len(layout.classes)} - count_if(expected) AS n_absent",
+    totals = labels.withColumn("expected", layout.allows(F.col("label"))).selectExpr(
+        f"greatest({len(layout.classes)} - count_if(expected), 0) AS n_absent",
         "count_if(NOT expected) AS n_unexpected",
         "coalesce(sum(if(expected, 0, count)), 0) AS n_affected",
     )

@@ -1,14 +1,16 @@
 """From CSV files to a saved model."""
 
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.layout import FROM_HEADERS, Layout
+from tiercast.layout import FROM_HEADERS, ID_COLUMN, Layout
 from tiercast.plans.comparison import Comparison, compare_models
-from tiercast.plans.validation import PLACE, Validation, validate_training_files
-from tiercast.sources.csv_files import CsvFiles
+from tiercast.plans.scoring import score_table
+from tiercast.plans.validation import PLACE, Validation, find_classes, validate_training_files
+from tiercast.sources.csv_files import CsvFiles, export_csv
 from tiercast.storage.scratch import new_folder
 
 
@@ -23,25 +25,39 @@ def train_from_csv(
     model_path: str,
     layout: Layout = FROM_HEADERS,
     report_folder: str | None = None,
+    text_labels: bool = False,
+    export_path: str | None = None,
     **options: Any,
 ) -> Training:
     """Validate labelled CSV files, compare classifiers on the accepted lines and save the winner at ``model_path``.
 
-    Faulty lines are quarantined under ``report_folder``, never repaired. ``options`` go to ``compare_models``.
+    Faulty lines are quarantined under ``report_folder``, never repaired. With an ``export_path``, the saved winner is
+    loaded again and its class for every accepted line is exported there as CSV. ``options`` go to ``compare_models``.
     """
-    files, layout = open_training_files(spark, data_path, layout)
+    files, layout = open_training_files(spark, data_path, layout, text_labels)
     validation = validate_training_files(files, layout, report_folder or new_folder(spark, "training-report"))
     comparison = compare_on_files(validation, layout, **options)
     comparison.save_winner(model_path)
+    if export_path:
+        export_csv(score_table(validation.accepted(), model_path, PLACE), export_path)
     return Training(validation, comparison)
 
 
-def open_training_files(spark: SparkSession, path: str, layout: Layout) -> tuple[CsvFiles, Layout]:
-    """The files at a path and their full layout. Fails if the path is absent or no file has the target column."""
+def open_training_files(
+    spark: SparkSession, path: str, layout: Layout, text_labels: bool = False
+) -> tuple[CsvFiles, Layout]:
+    """The files at a path, and the layout with the features and classes that it leaves open taken from them.
+
+    Fails if the path is absent, if no file has the target column, or if the features are left open and the files do
+    not agree on their columns: guessing then would reject every line of some of them.
+    """
     files = CsvFiles.read(spark, path)
     if files.headers.where(F.array_contains("header", layout.target)).isEmpty():
         raise ValueError(f"No file at {path} has the target column {layout.target}")
-    return files, layout if layout.features else layout.with_features_among(files.column_names())
+    if not layout.features:
+        files.require_same_columns(ignoring=[ID_COLUMN])
+        layout = layout.with_features_among(files.column_names())
+    return files, layout if layout.classes else replace(layout, classes=find_classes(files, layout, text_labels))
 
 
 def compare_on_files(validation: Validation, layout: Layout, **options: Any) -> Comparison:

@@ -1,7 +1,8 @@
 """Checking CSV files line by line before any model sees them."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from tiercast.functions import csv_text
 from tiercast.functions.values import column, name_sql
 from tiercast.layout import ID_COLUMN, Layout
 from tiercast.sources.csv_files import CsvFiles, absent_from_header, position_in_header
-from tiercast.storage.tables import write_table
+from tiercast.storage.tables import collect_at_most, write_table
 
 PLACE = ("file_name", "line_no")
 IS_ACCEPTED = "status = 'accepted'"
 IS_QUARANTINED = "status = 'quarantined'"
+MAX_LABELS = 100_000
 
 _FINDINGS = ("status", "reason", "column_name", "line")
 _SCORING_FACTS = ("has_columns", "has_id", ID_COLUMN)
@@ -40,9 +42,34 @@ def check_training_lines(files: CsvFiles, layout: Layout) -> DataFrame:
     A quarantined line keeps its text and has the first ``reason`` that applies: 'malformed', 'not_a_number',
     'missing_value' or 'bad_class'. Its ``column_name`` is the first of the layout's columns with that fault.
     """
-    bad_class = ~F.element_at("numbers", -1).isin(*layout.classes)
-    checked = _check(files.texts(layout.columns), layout.columns, bad_class)
-    return checked.withColumn(layout.target, F.when(F.expr(IS_ACCEPTED), column(layout.target).cast("bigint")))
+    lines = files.texts(layout.columns)
+    if layout.has_number_classes:
+        checked = _check(_with_numbers(lines), layout.columns, ~layout.allows(F.element_at("numbers", -1)))
+        return checked.withColumn(layout.target, F.when(F.expr(IS_ACCEPTED), column(layout.target).cast("bigint")))
+    # Any text will do as a label, so a 0 stands in for it among the numbers.
+    label = csv_text.to_text(F.element_at("texts", -1))
+    features = csv_text.to_numbers(F.slice("texts", 1, len(layout.features)))
+    lines = lines.withColumns({"numbers": F.array_append(features, F.when(label.isNotNull(), 0.0)), "_label": label})
+    checked = _check(lines, layout.columns, ~layout.allows(F.col("_label")), ["_label"])
+    return checked.withColumn(layout.target, F.when(F.expr(IS_ACCEPTED), F.col("_label"))).drop("_label")
+
+
+def find_classes(files: CsvFiles, layout: Layout, text_labels: bool = False) -> tuple[int, ...] | tuple[str, ...]:
+    """The labels of at least two otherwise faultless lines, which is what a split needs, in ascending order.
+
+    If all of them are whole numbers they are read as such, and ``3.0`` is ``3``. Otherwise, or with ``text_labels``,
+    they are texts and compare exactly.
+    """
+    accepted = check_training_lines(files, replace(layout, classes=())).groupBy(column(layout.target).alias("text"))
+    counts = accepted.count().withColumn("number", csv_text.to_number(F.col("text")))
+    as_text, as_number = Counter(), Counter()
+    for text, n_lines, number in collect_at_most(counts, MAX_LABELS, f"labels in {layout.target}"):
+        if text is not None:
+            as_text[text] += n_lines
+            is_whole = number is not None and number.is_integer() and abs(number) < 2**53
+            as_number[int(number) if is_whole else text] += n_lines
+    numbers, texts = ([label for label, n_lines in found.items() if n_lines > 1] for found in (as_number, as_text))
+    return tuple(sorted(texts if text_labels or any(isinstance(label, str) for label in numbers) else numbers))
 
 
 def check_scoring_lines(files: CsvFiles, features: Sequence[str]) -> DataFrame:
@@ -54,7 +81,7 @@ def check_scoring_lines(files: CsvFiles, features: Sequence[str]) -> DataFrame:
     identified = files.texts(features, per_file).withColumns(
         {"has_id": F.expr("id_at >= 0"), ID_COLUMN: csv_text.to_whole_number(F.get("fields", "id_at"))}
     )
-    return _check(identified, features, F.lit(False), _SCORING_FACTS)
+    return _check(_with_numbers(identified), features, F.lit(False), _SCORING_FACTS)
 
 
 def validate_training_files(files: CsvFiles, layout: Layout, folder: str) -> Validation:
@@ -109,6 +136,10 @@ def match_headers(files: CsvFiles, needs: Mapping[str, Sequence[str]]) -> DataFr
     )
 
 
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("numbers", csv_text.to_numbers(F.col("texts")))
+
+
 def _check(lines: DataFrame, required: Sequence[str], bad_class: Column, keep: Sequence[str] = ()) -> DataFrame:
     if taken := sorted({*PLACE, *_FINDINGS, *keep} & {name.lower() for name in required}):
         raise ValueError(f"These column names are reserved for validation: {', '.join(taken)}")
@@ -117,11 +148,9 @@ def _check(lines: DataFrame, required: Sequence[str], bad_class: Column, keep: S
         return number.isNull() & ~csv_text.is_missing(text)
 
     first_text = F.array_position(F.zip_with("texts", "numbers", is_text), True)
-    located = (
-        lines.withColumn("numbers", csv_text.to_numbers(F.col("texts")))
-        .withColumn("first_gap", F.expr("array_position(transform(numbers, number -> number IS NULL), true)"))
-        .withColumn("first_text", F.when(F.expr("first_gap > 0"), first_text))
-    )
+    first_gap = F.expr("array_position(transform(numbers, number -> number IS NULL), true)")
+    located = lines.withColumn("first_gap", first_gap)
+    located = located.withColumn("first_text", F.when(F.expr("first_gap > 0"), first_text))
     fault = (
         F.when(F.col("malformed"), F.expr("struct('malformed' AS reason, 0L AS at)"))
         .when(F.expr("first_text > 0"), F.expr("struct('not_a_number' AS reason, first_text AS at)"))
