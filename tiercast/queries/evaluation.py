@@ -65,3 +65,9 @@ def misclassified_phones(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _delivered_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     predictions, phones = read_table(spark, sf_dir, "past_predictions"), read_table(spark, sf_dir, "phones")
     return metrics.count_cells_against(predictions, phones, "phone_id", PHONES.target, "predicted", ["model_name"])
+
+
+def saved_model_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Explain the released model without retraining: the accuracy that it loses when each feature is shuffled."""
+    model = saved_artifact(spark, sf_dir).model
+    return model_insight.permutation_importance(usable_phones(spark, sf_dir), PHONES.target, model, PHONE_KEY)

@@ -10,7 +10,7 @@ from tiercast.plans import validation
 from tiercast.plans.exploration import explore_csv_files
 from tiercast.queries.inputs import restore_csv_files
 from tiercast.session import run_together
-from tiercast.sources.csv_files import CsvFiles
+from tiercast.sources.csv_files import CsvFiles, read_csv
 from tiercast.storage.scratch import new_folder
 from tiercast.storage.tables import read_table, table_path
 
@@ -21,6 +21,12 @@ def csv_read_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return CsvFiles.read(spark, path).table(dict.fromkeys(PHONES.columns, "double"), ["file_name"])
 
 
+def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The well-formed lines of the shops' exports as one table, with the names and types that the files give."""
+    path = restore_csv_files(spark, sf_dir, "catalog_lines", new_folder(spark, "scan"))
+    return read_csv(spark, path, skip_malformed=True, place=["file_name"])
+
+
 def csv_infer_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type of every column of every scoring file, judged on all of its values."""
     return CsvFiles(read_table(spark, sf_dir, "score_lines")).column_types()

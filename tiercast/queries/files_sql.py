@@ -16,6 +16,24 @@ from tiercast.queries.profiling_sql import PEARSON, SUMMARY
 CSV_READ_TYPED = f"""
     WITH {csv_tables("train_lines")} SELECT file_name, {numbers(PHONES.columns)} FROM records WHERE NOT malformed"""
 
+_CATALOGUE_TYPES = {
+    **dict.fromkeys(PHONES.features, "BIGINT"),
+    **dict.fromkeys(["clock_ghz", "front_cam", "depth_mm", "ram", "screen_h", "screen_w"], "DOUBLE"),
+    "segment": "VARCHAR",
+    "listing_id": "BIGINT",
+    "maker": "VARCHAR",
+    "refurbished": "BOOLEAN",
+    "launch_day": "VARCHAR",
+    "shop_code": "VARCHAR",
+    "spare": "DOUBLE",
+}
+_CATALOGUE_COLUMNS = ", ".join(
+    f"(CASE WHEN NOT {is_missing(field(repr(name)))} THEN {field(repr(name))} END)::{kind} AS {name}"
+    for name, kind in _CATALOGUE_TYPES.items()
+)
+TYPED_CATALOGUE_LINES = f"""
+    WITH {csv_tables("catalog_lines")} SELECT file_name, {_CATALOGUE_COLUMNS} FROM records WHERE NOT malformed"""
+
 CSV_INFER_TYPES = f"""
     WITH {csv_tables("score_lines")},
     names AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.layout import PHONES
-from tiercast.models import LogisticRegression
+from tiercast.models.logistic import MULTINOMIAL
 from tiercast.queries.inputs import PHONE_KEY, REQUEST_COLUMNS, saved_artifact, store_phones
 from tiercast.storage.scratch import new_folder
 from tiercast.storage.tables import read_table
@@ -70,7 +70,7 @@ def stream_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish a fresh regression after each batch of revisions, and predict the usable phones with the last one."""
     replay = _replay(spark, sf_dir, "phone_revisions")
     table = store_phones(read_table(spark, sf_dir, "phones"), replay.stream, replay.folder)
-    scored = replay.through(Retrain(spark, replay.folder, table, PHONES, LogisticRegression()))
+    scored = replay.through(Retrain(spark, replay.folder, table, PHONES, MULTINOMIAL))
     return scored.selectExpr(*PHONE_KEY, f"{PHONES.target} AS actual", "predicted")
 
 

@@ -1,26 +1,34 @@
 """Fitting single classifiers on the phones."""
 
+from contextlib import suppress
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiercast.layout import DEFAULT_SEED, PHONES
 from tiercast.models import Classifier, KernelSvm, LogisticRegression, NearestMean, RandomForest, SparkMLClassifier
 from tiercast.models.forest_model import importance_rank
 from tiercast.models.grouped import fit_per_group
-from tiercast.models.logistic import fit_together
+from tiercast.models.logistic import MULTINOMIAL, fit_together
 from tiercast.models.training import NoTrainingRows, training_set
 from tiercast.operators.split import IS_TRAINING
 from tiercast.queries.inputs import PHONE_KEY, split_phones, usable_phones
 from tiercast.storage.scratch import new_folder
-from tiercast.storage.tables import read_table, write_table
+from tiercast.storage.tables import read_table, small_table, write_table
 
 BASELINE_TREE_DEPTH = 8
 
+_TWO_CLASS_SCHEMA = (
+    "feature string, feature_mean double, feature_scale double, weight double, intercept double, objective double, "
+    "n_rows bigint, n_positive bigint"
+)
+
 
 def logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the standardised logistic regression on the training side, and predict both sides."""
-    return _fit_and_predict(split_phones(spark, sf_dir), LogisticRegression())
+    return _fit_and_predict(split_phones(spark, sf_dir), MULTINOMIAL)
 
 
 def random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,10 +44,23 @@ def rbf_svm(spark: SparkSession, sf_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scaling, weights and intercepts of the regression on all usable phones, and the objective they reach."""
     with training_set(usable_phones(spark, sf_dir), PHONES.features, PHONES.target) as training:
-        (fit,) = fit_together(training, [LogisticRegression()])
+        (fit,) = fit_together(training, [MULTINOMIAL])
     return fit.model.coefficients(spark, PHONES.target).withColumn("objective", F.lit(fit.objective))
 
 
+def two_class_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The one weight list that tells the dearest phones from all others; no rows unless there are both kinds."""
+    phones = usable_phones(spark, sf_dir).withColumn("is_dearest", F.col(PHONES.target) == max(PHONES.classes))
+    with suppress(NoTrainingRows), training_set(phones, PHONES.features, "is_dearest") as training:
+        if len(training.classes) == 2:
+            (fit,) = fit_together(training, [LogisticRegression()])
+            weights = fit.model.coefficients(spark, "is_dearest").where("is_dearest").drop("is_dearest")
+            facts = {"objective": fit.objective, "n_rows": training.n_rows, "n_positive": training.class_sizes()[1]}
+            described = weights.withColumns({name: F.lit(value) for name, value in facts.items()})
+            return described.to(StructType.fromDDL(_TWO_CLASS_SCHEMA))
+    return small_table(spark, [], _TWO_CLASS_SCHEMA)
+
+
 def forest_importance_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predictors, ranked by how much the forest's splits on them reduce impurity."""
     training = split_phones(spark, sf_dir).where(IS_TRAINING)
