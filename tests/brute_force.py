@@ -79,6 +79,34 @@ class ExactLogistic(Standardised):
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+class ExactTwoClassLogistic(ExactLogistic):
+    """The same objective with one weight list and intercept, which give the log odds of the higher class."""
+
+    def __init__(self, x, y, c=1.0):
+        Standardised.__init__(self, x, y)
+        self.c = c
+        design = np.column_stack([self.z, np.ones(len(self.z))])
+        penalised, theta = np.append(np.ones(self.z.shape[1]), 0), np.zeros((1, design.shape[1]))
+        for _ in range(60):
+            p = np.exp(-np.logaddexp(0, -design @ theta[0]))
+            hessian = c * (design.T * p * (1 - p)) @ design + np.diag(penalised + 1e-12)
+            step = np.linalg.solve(hessian, c * (p - self.y) @ design + theta[0] * penalised)
+            while self._value(theta - step) > self._value(theta) + 1e-9:
+                step /= 2
+            theta -= step
+        self.weights, self.intercepts, self.objective = theta[:, :-1], theta[:, -1], self._value(theta)
+
+    def predict(self, x):
+        return self.classes[(self.scaled(x) @ self.weights[0] + self.intercepts[0] > 0).astype(int)]
+
+    def _chances(self, weights, intercepts):
+        return super()._chances(np.pad(weights, [(1, 0), (0, 0)]), np.pad(intercepts, (1, 0)))
+
+
+def exact_logistic(x, y):
+    return (ExactTwoClassLogistic if len(set(y)) == 2 else ExactLogistic)(x, y)
+
+
 class ExactSvm(Standardised):
     """One kernel machine per pair of classes, solved in the dual by sequential minimal optimisation."""
 

@@ -2,10 +2,13 @@
 
 import math
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 
+from tiercast.storage.scratch import shared_folder
+
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
 
 
@@ -34,6 +37,12 @@ def sql_frame(sql, folder):
         return pa.table(database.sql(sql)).to_pandas()
 
 
+def last_output(spark, purpose):
+    """The folder that the latest ready-made job of this purpose wrote to."""
+    folders = Path(urlparse(shared_folder(spark)).path).glob(f"tiercast/{purpose}-{'?' * 16}")
+    return str(max(folders, key=lambda folder: folder.stat().st_mtime_ns))
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -2,13 +2,16 @@
 
 import csv
 import math
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.brute_force import FEATURES, ExactLogistic
-from tests.helpers import assert_rows, rows_of, sql_frame
+from tests.helpers import assert_rows, last_output, rows_of, sql_frame
 from tiercast import cli
 from tiercast.layout import Layout
 from tiercast.models import LogisticRegression, NearestMean, load_artifact
@@ -17,6 +20,7 @@ from tiercast.plans.flow import run_csv_flow
 from tiercast.plans.scoring import score_csv_files
 from tiercast.plans.training import train_from_csv
 from tiercast.queries import files_sql, inputs_sql, scoring_sql, selection
+from tiercast.sources.csv_files import read_csv
 from tiercast.storage.tables import read_written_table
 
 LAYOUT = Layout(("ram", "battery"), "price_range", (0, 1, 2, 3))
@@ -56,7 +60,7 @@ PREDICTIONS = [
 
 
 def exported(folder):
-    tables = [list(csv.reader(path.read_text().splitlines())) for path in max(folder.iterdir()).glob("*.csv")]
+    tables = [list(csv.reader(path.read_text().splitlines())) for path in folder.rglob("*.csv")]
     assert all(table[0] == ["id", "price_range"] for table in tables)
     return sorted(row for table in tables for row in table[1:])
 
@@ -78,6 +82,50 @@ def test_training_fails_clearly_without_files_or_target(spark, inputs):
         train_from_csv(spark, str(inputs / "score"), str(inputs / "model"), LAYOUT)
 
 
+def test_files_that_disagree_on_their_columns_need_named_features(spark, inputs):
+    with pytest.raises(ValueError, match="a.csv has none; b.csv has note"):
+        train_from_csv(spark, str(inputs / "train"), str(inputs / "model"), **QUICK)
+    assert not (inputs / "model").exists()
+
+
+@pytest.mark.parametrize(
+    ("labels", "text_labels", "classes"),
+    [
+        (["7", "-1", "7.0", " 12"], False, (-1, 7, 12)),
+        (["7", "-1", "7.0", " 12"], True, (" 12", "-1", "7", "7.0")),
+        (["low", "Low", '"a, b"', "3"], False, ("3", "Low", "a, b", "low")),
+    ],
+)
+def test_classes_come_from_the_files(spark, tmp_path, labels, text_labels, classes):
+    lines = [f"{100 * at + n},{label}" for at, label in enumerate(labels) for n in range(10)]
+    (tmp_path / "a.csv").write_text("\n".join(["ram,price_range", *lines, "5,once", "5,NA", "x,3"]))
+    paths = str(tmp_path / "a.csv"), str(tmp_path / "model")
+    validation, _ = train_from_csv(spark, *paths, text_labels=text_labels, candidates=[NearestMean()])
+    assert load_artifact(spark, paths[1]).classes == classes
+    stray_label = "bad_class" if isinstance(classes[0], str) else "not_a_number"
+    faults = [("5,once", stray_label), ("5,NA", "missing_value"), ("x,3", "not_a_number")]
+    assert_rows(validation.quarantined().select("line", "reason"), faults)
+
+
+def test_empty_and_hidden_files_appear_in_the_report(spark, inputs):
+    unread = {"empty +.csv": "", "_late.csv": "ram", "deep/.hidden.csv": "ram"}
+    (inputs / "train/deep").mkdir()
+    for name, text in {**unread, "_SUCCESS": ""}.items():
+        (inputs / "train" / name).write_text(text)
+    validation, _ = train_from_csv(spark, str(inputs / "train"), str(inputs / "model"), LAYOUT, **QUICK)
+    expected = [("a.csv", 44, False), ("b.csv", 1, True), *((name, 0, False) for name in unread)]
+    assert_rows(validation.report.select("file_name", "n_lines", "passed"), expected)
+
+
+def test_reading_stores_nothing_and_scoring_only_its_results(spark, inputs):
+    artifact = train_from_csv(spark, str(inputs / "train"), str(inputs / "model"), LAYOUT, **QUICK)[1].artifact()
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        assert read_csv(spark, str(inputs / "train"), skip_malformed=True).count() == 44 and not writes.called
+        score_csv_files(spark, str(inputs / "score"), artifact, str(inputs / "out"))
+    tables = sorted(str(Path(call.args[1]).parent.relative_to(inputs / "out")) for call in writes.call_args_list)
+    assert tables == ["class_counts", "validation/lines", "validation/report"]
+
+
 def test_scoring_reports_refused_files_checks_classes_and_replaces_output(spark, inputs):
     train_from_csv(spark, str(inputs / "train"), str(inputs / "model"), LAYOUT, **QUICK)
     artifact = load_artifact(spark, str(inputs / "model"))
@@ -144,6 +192,29 @@ def test_training_on_the_sample_files(spark, sample):
     assert (board.accuracy[["logistic_regression", "random_forest", "svm"]] >= [0.9, 0.8, 0.8]).all()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_training_on_the_shops_text_labels(spark, data_dir, scale):
+    folder, place = f"{data_dir}/{scale}", ["file_name", "line_no"]
+    label = inputs_sql.field("'segment'")
+    lines = sql_frame(
+        f"""WITH {inputs_sql.csv_tables("catalog_lines")}
+            SELECT file_name, line_no, {inputs_sql.numbers(FEATURES)}, {label} AS segment
+            FROM records WHERE NOT malformed AND NOT {inputs_sql.is_missing(label)}""",
+        folder,
+    ).dropna()
+    lines = lines[lines.duplicated("segment", keep=False)]
+    result = selection.train_csv_any_classes(spark, folder).toPandas().merge(lines, "outer", place)
+    assert len(result) == 3 * len(lines) and result.actual.equals(result.segment)
+    for name, floor in {"logistic_regression": 0.9, "random_forest": 0.83, "svm": 0.8}.items():
+        rows = result[result.model_name == name]
+        is_right, held_out = rows.actual == rows.predicted, rows.split == "validation"
+        assert held_out.sum() == math.ceil(len(lines) / 5) and is_right[held_out].mean() >= floor
+        np.testing.assert_allclose(rows.accuracy, is_right[held_out].mean())
+        assert len(lines) < 15_000 or is_right[rows.actual == "rugged"].mean() > 0.7
+    export = spark.read.csv(f"{last_output(spark, 'segment-training')}/predictions", header=True, inferSchema=True)
+    assert_rows(export, result[result.model_rank == 1][[*place, "predicted"]].to_numpy().tolist())
+
+
 def test_the_whole_flow_on_the_sample_files(spark, sample):
     folder, lines = sample
     result = selection.validate_train_score(spark, folder).orderBy("file_name", "row_no").toPandas()

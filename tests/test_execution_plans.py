@@ -51,3 +51,9 @@ def test_all_columns_and_models_share_one_scan(spark, folder, job):
 def test_metrics_read_only_the_columns_that_they_need(spark, folder):
     read = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(evaluation.classification_report(spark, folder)))
     assert sorted(read) == ["phone_id:bigint,model_name:string,predicted:bigint", "phone_id:bigint,price_range:bigint"]
+
+
+def test_a_keyed_table_scans_each_stored_part_once(spark, folder):
+    assert physical_plan(preparation.merge_phone_revisions(spark, folder)).count("FileScan") == 1
+    summary = preparation.restore_dataset_versions(spark, folder)
+    assert physical_plan(summary).count("FileScan") == summary.count()

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from tests.brute_force import ExactLogistic, ExactSvm
-from tests.helpers import assert_rows, rows_of
+from tests.brute_force import ExactLogistic, ExactSvm, ExactTwoClassLogistic, exact_logistic
+from tests.helpers import assert_rows, physical_plan, rows_of
 from tiercast.models import (
     Artifact,
     KernelSvm,
@@ -20,6 +20,7 @@ from tiercast.models import (
     Signature,
     SparkMLClassifier,
     forest,
+    grouped,
     importance_rank,
     load_artifact,
     logistic,
@@ -28,10 +29,16 @@ from tiercast.models import (
     trees,
 )
 from tiercast.models.grouped import fit_per_group
+from tiercast.models.linear import predict_by_part
 from tiercast.models.training import training_set
 from tiercast.plans.comparison import compare_models
+from tiercast.plans.experiments import cross_validate_logistic
+from tiercast.plans.model_insight import metrics_per_group, permutation_importance
 from tiercast.plans.scoring import prediction_table, score_table
 from tiercast.storage.tables import read_written_table
+from tiercast.streaming.folders import watch_parquet
+from tiercast.streaming.monitoring import HourlyClassMix
+from tiercast.streaming.scoring import AppendPredictions, LatestPredictions
 
 NAN, INF = float("nan"), float("inf")
 FEATURES = ["size.cm", "the `weight`", "noise", "constant"]
@@ -77,12 +84,27 @@ def test_fit_save_reload_and_predict_original_labels(spark, tmp_path, classifier
     save_artifact(spark, Artifact(model, classifier.name, "label"), str(tmp_path / "new folder/model"))
     reloaded = load_artifact(spark, str(tmp_path / "new folder/model")).model
     assert rows_of(reloaded.predict(held_out)) == rows_of(model.predict(held_out))
+    assert reloaded.fingerprint() == model.fingerprint()
 
     odd = [(0.0, 0.0, 0.0, 0.1), (None, 0.0, 0.0, 0.1), (0.0, NAN, 0.0, 0.1), (0.0, 0.0, 0.0, -INF)]
     predicted = reloaded.predict(spark.createDataFrame(odd, FEATURES))
     assert [row.predicted for row in predicted.collect()] == [labels[0], None, None, None]
 
 
+def test_every_kind_of_model_scores_a_stream(spark, tmp_path, classifier):
+    rows = spark.createDataFrame(clusters().reset_index()).selectExpr("*", "timestamp_ntz'2025-01-01 10:00' AS at")
+    artifact = Artifact(classifier.fit(rows, FEATURES, "label"), classifier.name, "tier")
+    rows.coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    scored = artifact.predict(rows).select("index", "at", "tier")
+    for job, expected in [
+        (AppendPredictions(spark, str(tmp_path / "all"), artifact, rows.schema, ["index", "at"]), scored),
+        (LatestPredictions(spark, str(tmp_path / "latest"), artifact, "index", "at"), scored),
+        (HourlyClassMix(spark, str(tmp_path / "mix"), artifact, "at"), scored.groupBy("at", "tier").count()),
+    ]:
+        job.start(watch_parquet(spark, str(tmp_path / "inbox"), rows.schema)).awaitTermination()
+        assert_rows(job.result(), rows_of(expected))
+
+
 def test_repeated_rows_and_a_single_class(spark, classifier):
     repeated = spark.createDataFrame([(500 * n, 100 * n, n // 2) for n in range(8)] * 3, "a long, b long, label long")
     assert accuracy(classifier.fit(repeated, ["a", "b"], "label"), repeated) >= 0.75
@@ -171,13 +193,35 @@ def test_a_wide_regression_reaches_the_same_optimum_through_mllib(spark, monkeyp
     np.testing.assert_allclose(fit.model.weights, exact.weights, atol=1e-3)
 
 
+@pytest.mark.parametrize("max_newton_parameters", [0, 1_000])
+def test_two_classes_share_one_weight_list_unless_multinomial(spark, monkeypatch, max_newton_parameters):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", max_newton_parameters)
+    table = clusters(80, labels=("no", "yes"), spread=2.0)
+    shared, separate = (fit_regression(spark.createDataFrame(table), multinomial=form) for form in (False, True))
+    exact = ExactTwoClassLogistic(table[FEATURES], table.label)
+    assert shared.objective == pytest.approx(exact.objective, rel=1e-5) and not shared.model.weights[0].any()
+    np.testing.assert_allclose(shared.model.weights[1:], exact.weights, atol=1e-3)
+    assert separate.objective == pytest.approx(ExactLogistic(table[FEATURES], table.label).objective, rel=1e-5)
+
+
+@pytest.mark.parametrize("last_labels", [(2, 10, 30), (10, 30)])
+def test_each_row_is_scored_by_its_own_parts_model(spark, last_labels):
+    tables = [clusters(spread=3.0), clusters(labels=last_labels, spread=3.0, seed=1)]
+    models = [LogisticRegression().fit(spark.createDataFrame(table), FEATURES, "label") for table in tables]
+    rows = spark.createDataFrame(clusters(spread=3.0, seed=2).assign(part=[0, 1] * 150))
+    expected = [row for at, model in enumerate(models) for row in model.predict(rows.where(rows.part == at)).collect()]
+    assert_rows(predict_by_part(rows, models, "part"), expected)
+    assert ("Arrow" in physical_plan(predict_by_part(rows, models, "part"))) == (len(last_labels) == 2)
+
+
 def test_an_unfinished_regression_warns(spark):
     with pytest.warns(RuntimeWarning, match="iteration limit"):
         fit_regression(spark.createDataFrame(clusters()), max_iterations=1)
 
 
 @pytest.mark.parametrize("max_rows_in_task", [0, 50, 1000])
-def test_groups_get_the_same_fit_in_one_task_or_across_tasks(spark, max_rows_in_task):
+def test_groups_get_the_same_fit_in_one_task_or_across_tasks(spark, monkeypatch, max_rows_in_task):
+    monkeypatch.setattr(grouped, "BLOCK_ROWS", 20 if max_rows_in_task else 150)
     groups = {
         None: clusters(200, spread=2.0),
         "hot": clusters(400, spread=2.0, seed=1),
@@ -190,7 +234,7 @@ def test_groups_get_the_same_fit_in_one_task_or_across_tasks(spark, max_rows_in_
     assert len(fits) == len(groups)
     for fit in fits:
         table = groups[fit.maker]
-        exact = ExactLogistic(table[FEATURES], table.label)
+        exact = exact_logistic(table[FEATURES], table.label)
         assert (fit.n_rows, fit.classes) == (len(table), list(exact.classes))
         assert fit.objective == pytest.approx(exact.objective, rel=1e-6)
         assert fit.objective == pytest.approx(exact.objective_at(fit.weights, fit.intercepts))
@@ -198,6 +242,14 @@ def test_groups_get_the_same_fit_in_one_task_or_across_tasks(spark, max_rows_in_
         np.testing.assert_allclose([fit.means, fit.scales], [exact.mean, exact.scale])
 
 
+@pytest.mark.parametrize("max_rows_in_task", [0, 1000])
+@pytest.mark.parametrize("faulty", [(1, None, 0), (1, 1.0, None)])
+def test_a_group_with_a_gap_is_refused(spark, max_rows_in_task, faulty):
+    rows = spark.createDataFrame([(1, 0.0, 0), (1, 2.0, 1), faulty], "maker int, x double, label int")
+    with pytest.raises(Exception, match="missing label or a feature that is not finite"):
+        fit_per_group(rows, "maker", ["x"], "label", max_rows_in_task=max_rows_in_task).collect()
+
+
 def test_the_svm_follows_curved_borders_like_the_exact_machine(spark):
     seen, held_out = rings(900, seed=0), rings(500, seed=1)
     model = KernelSvm().fit(spark.createDataFrame(seen), ["x", "y"], "label")
@@ -232,9 +284,36 @@ def test_the_forest_depends_on_the_seed_but_not_on_how_its_work_is_divided(spark
     in_tasks = nodes(rows)
     assert nodes(rows.orderBy("noise").repartition(3), max_rows_in_task=0) == in_tasks
     assert nodes(rows, max_rows_in_task=60) == in_tasks
+    monkeypatch.setattr(forest, "ROWS_PER_COUNTING_TASK", 1)
+    assert nodes(rows, max_rows_in_task=200) == in_tasks
     assert nodes(rows, seed=1) != in_tasks and len(set(in_tasks)) == 5
 
 
+def test_the_forest_finds_a_flagged_class_of_100_among_two_million_rows(spark):
+    rows = spark.range(2_000_000).selectExpr("id % 997 AS noise", "int(id < 100) AS flag", "int(id < 100) AS label")
+    rows = rows.selectExpr("*", "noise % 7 AS weekday", "0 AS constant")
+    model = RandomForest(n_trees=40).fit(rows, ["noise", "flag", "weekday", "constant"], "label")
+    assert accuracy(model, rows.distinct()) == 1 and sum(model.importances().values()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_the_forest_finds_a_class_in_the_outer_percent_of_a_feature(spark, sign):
+    def table(seed):
+        values = pd.DataFrame(np.random.default_rng(seed).uniform(size=(20_000, 4)), columns=FEATURES)
+        return spark.createDataFrame((sign * values).assign(label=(values.noise > 0.99).astype(int)))
+
+    model = RandomForest(n_trees=30).fit(table(0), FEATURES, "label")
+    assert accuracy(model, table(1).where("label = 1")) > 0.9 and accuracy(model, table(1)) > 0.998
+
+
+def test_a_forest_is_refused_for_its_real_size_and_not_for_its_number_of_classes(spark, monkeypatch):
+    rows = spark.range(6_000).selectExpr("id % 60 AS x", "id % 60 div 8 AS y", "id % 60 AS label")
+    assert accuracy(RandomForest(max_depth=30).fit(rows, ["x", "y"], "label"), rows) > 0.9
+    monkeypatch.setattr(forest, "MAX_FOREST_BYTES", 1_000)
+    with pytest.raises(ValueError, match="too large"):
+        RandomForest(n_trees=3).fit(rows, ["x", "y"], "label")
+
+
 def test_every_split_of_a_tree_is_the_best_among_its_candidates():
     random = np.random.default_rng(0)
     bins, weights = random.integers(6, size=(300, 5), dtype=np.uint8), random.integers(1, 4, size=300)
@@ -377,6 +456,31 @@ def test_comparison_falls_back_to_the_defaults_and_reports_on_a_losing_forest(sp
     assert {name: read_written_table(spark, tmp_path / name).count() for name in sizes} == sizes
 
 
+@pytest.mark.parametrize(("column", "name"), [("label", "predicted"), ("noise", "Split"), ("noise", "model_name")])
+def test_comparison_refuses_to_overwrite_a_column(spark, column, name):
+    rows = spark.createDataFrame(clusters().rename(columns={column: name}))
+    with pytest.raises(ValueError, match=f"rename: {name}"):
+        compare_models(rows, name if column == "label" else "label", candidates=[NearestMean()])
+
+
+def test_folds_and_metrics_refuse_to_overwrite_a_column(spark):
+    rows = spark.createDataFrame([(0, 9, 1, 5)] * 9, "blue int, ram int, fold int, predicted int")
+    with pytest.raises(ValueError, match="rename: fold"):
+        cross_validate_logistic(rows, "blue", ["ram", "fold"])
+    with pytest.raises(ValueError, match="rename: predicted"):
+        metrics_per_group(rows, "predicted", threshold_artifact(), "fold")
+
+
+def test_shuffling_the_only_feature_that_counts_leaves_guessing(spark):
+    rows = spark.range(4_000).selectExpr("id", "id % 7 AS blue", "1 + id % 20 AS ram", "if(id % 20 < 10, 5, 9) AS tier")
+
+    def importance(table):
+        return rows_of(permutation_importance(table, "tier", threshold_artifact().model, ["id"]))
+
+    assert importance(rows) == [("blue", 2, 0, 1, 4_000), ("ram", 1, pytest.approx(0.5, abs=0.02), 1, 4_000)]
+    assert importance(rows.orderBy("ram").repartition(3)) == importance(rows) and importance(rows.limit(0)) == []
+
+
 def test_validation_rows_never_influence_a_fit(spark):
     rows = spark.createDataFrame(clusters().reset_index())
     settings = {"key": ["index"], "candidates": [LogisticRegression()]}

@@ -2,13 +2,17 @@
 
 import dataclasses
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, physical_plan, rows_of
 from tiercast.layout import Layout
 from tiercast.models import Artifact, LinearModel, LogisticRegression, NearestMean, Signature, load_artifact
+from tiercast.models.spark_ml import SparkMLClassifier
+from tiercast.plans import daily_scoring
 from tiercast.plans.daily_scoring import read_daily_predictions, score_by_day
 from tiercast.plans.resumable_flow import ResumableFlow
 from tiercast.sources.keyed_table import KeyedTable
@@ -58,9 +62,11 @@ def test_latest_predictions(spark, tmp_path):
 
 def test_hourly_counts_take_rows_that_are_years_late(spark, tmp_path):
     old, new = OLD.replace(minute=0), NEW.replace(minute=0)
-    counts = feed(spark, tmp_path, HourlyClassMix(spark, str(tmp_path), SIGN, "at"))
+    with patch.object(spark.conf, "set", side_effect=AssertionError("The shared session must stay as it is")):
+        counts = feed(spark, tmp_path, HourlyClassMix(spark, str(tmp_path), SIGN, "at"))
     assert_rows(counts, [(new, 0, 2), (old, 0, 1), (old, 1, 2)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 4
 
 
 def test_column_profile(spark, tmp_path):
@@ -136,6 +142,33 @@ def test_daily_scoring_keeps_finished_days_and_replaces_half_written_ones(spark,
     assert_rows(read_daily_predictions(spark, str(tmp_path)), [*expected, (9, OLD, 1)])
 
 
+def test_daily_scoring_never_mixes_two_models_and_reads_only_the_days_due(spark, tmp_path):
+    requests = [(1, OLD, 1.0), (2, NEW, 1.0), (3, None, 1.0)]
+    spark.createDataFrame(requests, REQUEST_SCHEMA).write.parquet(f"{tmp_path}/in")
+    rows, folder = spark.read.parquet(f"{tmp_path}/in"), f"{tmp_path}/out"
+    opposite = dataclasses.replace(SIGN, model=dataclasses.replace(SIGN_MODEL, weights=-SIGN_MODEL.weights))
+    assert score_by_day(rows, SIGN, "at", ["id"], folder, max_days=2) == ["undated"]
+    assert score_by_day(rows, opposite, "at", ["id"], folder, max_days=1) == ["2025-06-01", "undated"]
+    assert_rows(read_daily_predictions(spark, folder), [(1, OLD, 0)])
+    with patch.object(daily_scoring, "score_table", wraps=daily_scoring.score_table) as scoring:
+        score_by_day(rows, opposite, "at", ["id"], folder)
+    assert "PushedFilters: [Or(IsNull(at),And(GreaterThanOrEqual(at,2025-06" in physical_plan(scoring.call_args.args[0])
+    assert_rows(read_daily_predictions(spark, folder), [(1, OLD, 0), (2, NEW, 0), (3, None, 0)])
+
+
+def test_the_staged_flow_compares_mllib_estimators_by_their_settings(spark, tmp_path):
+    spark.range(40).selectExpr("id", "double(id) AS x", "bigint(id >= 20) AS tier").write.parquet(f"{tmp_path}/rows")
+
+    def run(tree):
+        paths = (f"{tmp_path}/{name}" for name in ("rows", "rows", "model", "stages"))
+        options = {"candidates": [SparkMLClassifier("tree", tree)]}
+        return ResumableFlow(spark, *paths, LAYOUT, key=["id"], options=options).run(stop_after="train")
+
+    tree = DecisionTreeClassifier(maxDepth=2)
+    assert run(tree) == ["validate", "train"] and run(DecisionTreeClassifier(maxDepth=2)) == []
+    assert run(tree.setMaxDepth(9)) == ["train"]
+
+
 def test_the_staged_flow_reruns_only_what_changed_or_was_cut_off(spark, tmp_path):
     def write(name, n):
         rows = spark.range(n).selectExpr("id", "double(id) AS x", "if(id = 3, 9, bigint(id >= 20)) AS tier")

@@ -9,9 +9,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 from tiercast.functions import csv_text
 from tiercast.operators import profile
+from tiercast.queries import files, files_sql
 from tiercast.session import temporary_settings
 from tiercast.sources import keyed_table, text_files
 from tiercast.sources.csv_files import CsvFiles, export_csv, read_csv, read_exported_csv, read_multiline_csv
@@ -61,6 +62,16 @@ def test_types_are_inferred_by_name_across_files(spark, tmp_path):
     assert_rows(rows, [*expected, (3, 2.5, False, None, None, 'a,"b"')])
 
 
+def test_the_shops_exports_load_with_the_types_that_their_values_have(spark, data_dir):
+    rows = files.csv_scan(spark, f"{data_dir}/sf0.01")
+    assert_matches_sql(rows, files_sql.TYPED_CATALOGUE_LINES, f"{data_dir}/sf0.01")
+
+
+def test_of_two_columns_with_one_name_only_the_first_decides_the_type(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,n\n1,text\nmore,than,two\n")
+    assert_rows(read_csv(spark, tmp_path, skip_malformed=True), [(1,)])
+
+
 def test_a_malformed_line_is_an_error_unless_it_may_be_skipped(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n\n3,4,5\n6\n")
     with pytest.raises(ValueError, match="Line 4 of a.csv"):
@@ -134,6 +145,26 @@ def test_exported_text_reads_back_unchanged_here_and_elsewhere(spark, tmp_path):
     assert by_python == {number: text or "" for number, text in enumerate(texts)}
 
 
+def test_an_export_takes_the_place_of_the_last_one_unless_it_fails(spark, tmp_path):
+    path = str(tmp_path / "out")
+    for n_rows in (10, 3):
+        export_csv(spark.range(n_rows), path)
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"), path)
+    for recursive in (False, True):
+        assert_rows(spark.read.csv(path, header=True, recursiveFileLookup=recursive), [("0",), ("1",), ("2",)])
+    (earlier,) = (tmp_path / "_out.history").glob("*.replaced")
+    assert read_exported_csv(spark, earlier).count() == 10
+
+
+def test_an_export_leaves_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            export_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 @pytest.mark.parametrize("max_change_sets", [1, 16])
 def test_upserts_ignore_arrival_order_and_keep_earlier_versions(spark, tmp_path, monkeypatch, max_change_sets):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", max_change_sets)
