@@ -22,7 +22,7 @@ class Histogram(NamedTuple):
     @classmethod
     def of(cls, cells: np.ndarray, weights: np.ndarray) -> "Histogram":
         """Add up the positive weights of equal cells."""
-        if cells.max(initial=0) <= 2 * len(cells):
+        if cells.max(initial=0) <= 8 * len(cells):
             sums = np.bincount(cells, weights)
             return cls(filled := np.flatnonzero(sums > 0), sums[filled])
         # Sorting numbers that carry their positions in the low bits is several times faster than an argsort.
