@@ -112,7 +112,7 @@ def require_fitted(model: Model | Classifier, purpose: str) -> None:
 
 
 def predict_all(rows: DataFrame, models: Sequence[Model], output: str) -> DataFrame:
-    """Add a list of every model's prediction. The rows are read once, and array models share one Python task."""
+    """Add a list of every model's prediction. The rows are read once; models that need Python share one task."""
     require_columns(rows, {name for model in models for name in model.signature.features}, "feature columns")
     indexes = {f"_index_{position}": model for position, model in enumerate(models)}
     require_free(rows, [output, *indexes])

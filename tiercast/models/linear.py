@@ -36,11 +36,10 @@ class LinearModel(ArrayModel):
         if not all(np.isfinite(array).all() for array in arrays) or (self.scales <= 0).any():
             raise ValueError("A linear model needs finite parameters and positive scales")
 
-    def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
+    def with_class_index(self, rows: DataFrame, output: str) -> DataFrame:
         if self.weights.size > MAX_WEIGHTS_IN_SQL:
-            return super().predict(rows, output)
-        require_free(rows, [output])
-        return rows.withColumn(output, self.prediction(rows))
+            return super().with_class_index(rows, output)
+        return rows.withColumn(output, _first_highest(_scores_sql([self])))
 
     def prediction(self, rows: DataFrame) -> Column:
         """The predicted label as a built-in expression."""
