@@ -11,8 +11,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_other_columns_kept, pro
 from tiercast.llm import frames, queries
 from tiercast.llm.arrays import mix, offsets_of
 from tiercast.llm.components import connected_components
-from tiercast.llm.jaccard_join import JaccardJoin
-from tiercast.llm.pigeonhole import ShingleSets, SizeBands
+from tiercast.llm.jaccard_join import JaccardJoin, _choose_probes
+from tiercast.llm.pigeonhole import ShingleSets, SizeBands, empty_signatures
 
 
 def families(seed):
@@ -66,6 +66,17 @@ def test_allocation_passes_over_costly_segments():
     assert worth.sum() == 9 and not worth[:6].any() and worth.max() == 2
 
 
+def test_an_empty_subset_is_probed_last_even_if_few_sets_have_it():
+    bands = SizeBands(0.8)
+    band = np.searchsorted(bands.tops, 40)
+    segments = np.arange(bands.n_segments[band])
+    band_of, is_empty = np.full_like(segments, band), segments < 3
+    signatures = empty_signatures(band_of, segments).view(np.int64) + ~is_empty
+    counts = np.where(is_empty, 2, 5000), np.zeros_like(segments)
+    probed, _ = _choose_probes(40, bands, signatures, band_of, segments, np.zeros_like(is_empty), *counts)
+    assert probed.any() and not probed[is_empty].any()
+
+
 @pytest.mark.parametrize(("n", "similarity", "tile"), [(3, 0.9, 2**18), (5, 0.8, 1500), (1, 0.6, 2**18)])
 def test_groups_equal_those_of_all_pairs(table, n, similarity, tile):
     rows = families(n)

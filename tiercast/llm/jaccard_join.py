@@ -21,7 +21,7 @@ from tiercast.functions.values import column
 from tiercast.llm.arrays import from_lists, mix, offsets_of, row_sums, run_offsets, to_lists
 from tiercast.llm.components import connected_components
 from tiercast.llm.frames import filter_by_ids, settle, text_of, with_group_totals
-from tiercast.llm.pigeonhole import ShingleSets, Signatures, SizeBands
+from tiercast.llm.pigeonhole import ShingleSets, Signatures, SizeBands, empty_signatures
 from tiercast.llm.set_tiles import verify_in_tiles
 from tiercast.llm.texts import by_bytes, by_values
 from tiercast.operators.partitions import spread
@@ -30,6 +30,8 @@ INDEX_BATCH_BYTES = 2 * 2**20
 INDEX_BATCH_SHINGLES = 2**18
 # The ids under a signature that this many sets of one batch share stay out of the task that counts the signature.
 HOT_SIGNATURE = 4
+# A set's near copies recur under all its signatures and are verified once, but every empty subset brings in strangers.
+EMPTY_SUBSET_WEIGHT = 1e12
 
 _POSTINGS = "route long, band int, segment int, deletion boolean, n int, hot_signature long, doc_ids array<long>"
 
@@ -198,12 +200,12 @@ def _plan_probes(sets: DataFrame, bands: SizeBands) -> DataFrame:
     def allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_values(batches, "entries", INDEX_BATCH_SHINGLES):
             entries, offsets = batch["entries"].flatten(), offsets_of(batch["entries"].value_lengths().to_numpy())
-            signatures, *facts = (field.to_numpy(zero_copy_only=False) for field in entries.flatten())
+            facts = [field.to_numpy(zero_copy_only=False) for field in entries.flatten()]
             probed, centrality = np.zeros(len(entries), bool), np.zeros(len(batch))
             for row, size in enumerate(batch["n_shingles"].to_pylist()):
                 own = slice(offsets[row], offsets[row + 1])
                 probed[own], centrality[row] = _choose_probes(size, bands, *(fact[own] for fact in facts))
-            marked = to_lists(pa.StructArray.from_arrays([signatures, probed], ["signature", "probed"]), offsets)
+            marked = to_lists(pa.StructArray.from_arrays([facts[0], probed], ["signature", "probed"]), offsets)
             yield pa.record_batch([batch["doc_id"], centrality, marked], ["doc_id", "centrality", "entries"])
 
     shared = _shared_entries(sets.mapInArrow(index, _POSTINGS))
@@ -215,6 +217,7 @@ def _plan_probes(sets: DataFrame, bands: SizeBands) -> DataFrame:
 def _choose_probes(
     size: int,
     bands: SizeBands,
+    signatures: np.ndarray,
     band_of: np.ndarray,
     segments: np.ndarray,
     deletion: np.ndarray,
@@ -223,10 +226,13 @@ def _choose_probes(
 ) -> tuple[np.ndarray, float]:
     """Which of a set's shared entries it probes, and how many other sets share one of its subsets on average."""
     exact_costs, deletion_costs = np.where(deletion, 0, n_subsets - 1), np.where(deletion, n_subsets, n_deletions)
+    is_empty = signatures.view(np.uint64) == empty_signatures(band_of, segments)
+    weighted = np.where(is_empty, EMPTY_SUBSET_WEIGHT, 1) * [exact_costs, deletion_costs]
     worth, n_slots = np.zeros(len(segments), int), 0
     for band in np.unique(band_of):
         own, n_segments = band_of == band, bands.n_segments[band]
-        costs = (np.bincount(segments[own], cost[own], n_segments) for cost in (exact_costs, deletion_costs))
+        costs = (np.bincount(segments[own], cost[own], n_segments) for cost in weighted)
         worth[own] = bands.allocate(size, band, *costs)[segments[own]]
         n_slots += n_segments
-    return ((worth >= 1) & (exact_costs > 0)) | ((worth == 2) & (deletion_costs > 0)), exact_costs.sum() / n_slots
+    probed = ((worth >= 1) & (exact_costs > 0)) | ((worth == 2) & (deletion_costs > 0))
+    return probed, exact_costs[~is_empty].sum() / n_slots

@@ -66,6 +66,11 @@ class Signatures:
     segments: np.ndarray
 
 
+def empty_signatures(bands: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """The signatures of empty subsets. That of any other subset adds the hashes of its shingles to this."""
+    return mix(bands.astype(np.int64) << 40 | segments)
+
+
 class SizeBands:
     """Sizes are cut into bands, each with its own segments. A pair meets in the band of its smaller set.
 
@@ -112,7 +117,7 @@ class SizeBands:
         slots = ((shingles >> 33).view(np.int64) * n_segments.repeat(sizes) >> 31) + slot_offsets[:-1].repeat(sizes)
         sums = row_sums(shingles, offsets_of(np.bincount(slots, minlength=slot_offsets[-1])))
         rows, bands, segments = rows.repeat(n_segments), bands.repeat(n_segments), ranges(0, n_segments)
-        sums += mix(bands << 40 | segments)
+        sums += empty_signatures(bands, segments)
         if deletions:
             return Signatures(sums[slots] - shingles, rows[slots], bands[slots], segments[slots])
         return Signatures(sums, rows, bands, segments)
