@@ -176,11 +176,13 @@ class FtrlClassifier:
 
 def _recurring_features(texts: pa.Array, at_least: int = 3) -> np.ndarray:
     """The hashes of the features that occur often enough to be worth a weight."""
-    hashes = np.concatenate([Features.of(some).hashes for some in by_bytes([texts])])
-    hashes.sort()
-    later = hashes[at_least - 1 :]
-    recurring = later[later == hashes[: len(later)]]
-    return recurring[run_offsets(recurring)[:-1]]
+    batches, found = [Features.of(some).hashes for some in by_bytes([texts])], []
+    # A sixteenth of the hashes is sorted at a time, so that they are never all held twice.
+    for leading_bits in range(16):
+        hashes = np.sort(np.concatenate([batch[batch >> 60 == leading_bits] for batch in batches]))
+        runs = run_offsets(hashes)
+        found.append(hashes[runs[:-1][np.diff(runs) >= at_least]])
+    return np.concatenate(found)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
