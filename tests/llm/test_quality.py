@@ -1,10 +1,11 @@
 """Text statistics and the removal of frequent lines, against plain Python."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 from tests.llm.brute_force import frequent_line_verdicts, text_statistics
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, awkward_texts, prose
 from tiercast.llm import queries
@@ -57,10 +58,17 @@ def test_removing_lines_from_odd_rows(odd_docs):
     assert remove_frequent_lines(docs.limit(0)).count() == 0
 
 
+def test_asking_for_verdicts_alone_shuffles_no_text(spark, folder):
+    plan = physical_plan(remove_frequent_lines(spark.read.parquet(f"{folder}/documents.parquet")).select("depleted"))
+    _, first_shuffled, *_ = plan[plan.index("Exchange") :].splitlines()
+    assert "Project" in first_shuffled and not re.search(r"[\[ ]text#", first_shuffled)
+
+
 def test_the_ready_made_job(spark, folder, documents):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in documents]
+    verdicts = frequent_line_verdicts(rows, LineLimits())
     expected = [
         (key, *text_statistics(text), not text_statistics(text)[-1] and not depleted, n_removed)
-        for (key, text, _), (*_, n_removed, depleted) in zip(rows, frequent_line_verdicts(rows, LineLimits()))
+        for (key, text, _), (*_, n_removed, depleted) in zip(rows, verdicts, strict=True)
     ]
     assert_rows(queries.quality_verdicts(spark, folder), expected)

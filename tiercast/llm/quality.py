@@ -93,19 +93,20 @@ def remove_frequent_lines(
     )
     frequent = counted.where(is_frequent).groupBy("document").agg(F.collect_list("line").alias("frequent"))
 
-    verdict = free_name(docs, "_verdict")
+    document, verdict = free_name(docs, "_document"), free_name(docs, "_verdict")
     goes = F.transform("lines", lambda line: _is_in(line.hash.bitwiseXOR(F.col("host")), F.col("frequent")))
     verdicts = hosts.join(frequent, "document", "left").select(
-        let(goes, lambda flags: _verdict(F.col("document"), F.col("lines"), flags, limits)).alias(verdict)
+        F.col("document").alias(document), let(goes, lambda flags: _verdict(flags, limits)).alias(verdict)
     )
-    judged = docs.join(verdicts, identity == F.col(verdict).document)
+    # With the identity worked out beforehand, the texts are shuffled only for a caller who goes on to read them.
+    judged = docs.withColumn(document, identity).join(verdicts, document)
     staying = F.filter(F.split(text_of(text), "\n"), lambda _, number: ~F.col(verdict).goes[number])
     results = {
         "clean_text": F.when(column(text).isNotNull(), F.array_join(staying, "\n")),
         "n_removed_lines": F.col(verdict).n_removed_lines,
         "depleted": F.col(verdict).depleted,
     }
-    return judged.withColumns(results).drop(verdict)
+    return judged.withColumns(results).drop(document, verdict)
 
 
 def _hashed_lines(text: Column) -> Column:
@@ -119,11 +120,11 @@ def _is_in(value: Column, values: Column) -> Column:
     return F.coalesce(F.array_contains(values, value), F.lit(False))
 
 
-def _verdict(document: Column, lines: Column, is_frequent: Column, limits: LineLimits) -> Column:
+def _verdict(is_frequent: Column, limits: LineLimits) -> Column:
+    lines = F.col("lines")
     removed = F.zip_with(lines, is_frequent, lambda line, frequent: F.when(frequent, line["size"]).otherwise(0))
     n_chars = array_sum(lines["size"])
     return F.struct(
-        document.alias("document"),
         F.transform(removed, lambda size: size > 0).alias("goes"),
         F.size(F.array_remove(removed, 0)).cast("long").alias("n_removed_lines"),
         ((n_chars == 0) | (array_sum(removed) > limits.max_removed_share * n_chars)).alias("depleted"),
