@@ -282,11 +282,11 @@ def test_the_forest_depends_on_the_seed_but_not_on_how_its_work_is_divided(spark
         return [tree.tobytes() for tree in model.trees]
 
     in_tasks = nodes(rows)
-    assert nodes(rows.orderBy("noise").repartition(3), max_rows_in_task=0) == in_tasks
-    assert nodes(rows, max_rows_in_task=60) == in_tasks
-    monkeypatch.setattr(forest, "ROWS_PER_COUNTING_TASK", 1)
-    assert nodes(rows, max_rows_in_task=200) == in_tasks
     assert nodes(rows, seed=1) != in_tasks and len(set(in_tasks)) == 5
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
+    assert nodes(rows.orderBy("noise").repartition(3)) == in_tasks
+    monkeypatch.setattr(forest, "core_count", lambda spark: 20)
+    assert nodes(rows) == in_tasks
 
 
 def test_the_forest_finds_a_flagged_class_of_100_among_two_million_rows(spark):
