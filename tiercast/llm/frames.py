@@ -17,6 +17,9 @@ from tiercast.session import temporary_settings
 from tiercast.storage.scratch import stash
 
 MAX_BROADCAST_IDS = 2_000_000
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under a multiple of the operators' own batch sizes, so that slicing leaves no tiny rest.
+ARROW_BATCH_BYTES = 15 * 2**19
 RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -34,6 +37,15 @@ class PerWorker:
         return slot["value"]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches sent to Python, unless the session sets one. It changes no result.
+
+    Spark's default suits short rows. With texts, each task would hold several copies of up to 64 MB outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def text_of(name: str) -> Column:
     """A column as valid UTF-8 text, empty where it is null."""
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
@@ -66,6 +78,7 @@ def with_text_measures(
     into: str | None = None,
 ) -> DataFrame:
     """Add the columns that ``measure`` computes from byte-balanced batches. Only the texts travel to Python."""
+    limit_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)

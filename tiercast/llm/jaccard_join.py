@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column
 from tiercast.llm.arrays import from_lists, mix, offsets_of, row_sums, run_offsets, to_lists
 from tiercast.llm.components import connected_components
-from tiercast.llm.frames import filter_by_ids, settle, text_of, with_group_totals
+from tiercast.llm.frames import filter_by_ids, limit_arrow_batches, settle, text_of, with_group_totals
 from tiercast.llm.pigeonhole import ShingleSets, Signatures, SizeBands, empty_signatures
 from tiercast.llm.set_tiles import verify_in_tiles
 from tiercast.llm.texts import by_bytes, by_values
@@ -65,6 +65,7 @@ class JaccardJoin:
         return single.union(filter_by_ids(docs, key, repeated, "semi").dropDuplicates([key]))
 
     def _grouped(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+        limit_arrow_batches(docs.sparkSession)
         bands = SizeBands(self.similarity)
         texts = docs.select(column(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
         texts = spread(texts.where("doc_id IS NOT NULL"))
@@ -137,6 +138,7 @@ class JaccardJoin:
         group = F.struct(F.col("group").alias("centre"), F.col("root").isNotNull().alias("linked"))
         hosts = settle(followers.join(spokes, ["group", "doc_id"], "left").withColumn("group", group).drop("root"))
         probed = settle(hosts.select("group", F.explode("probes").alias("signature")).distinct())
+        # Both sides are stored tables, so adaptive execution can split the partition of a hot signature.
         guests = probed.join(entries, "signature").select("group", "doc_id").distinct()
         guests = guests.join(hosts.where("group.linked"), ["group", "doc_id"], "anti")
         others = verify_in_tiles(hosts, guests, sets, bands, self.tile_shingles)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column
 from tiercast.llm.arrays import balanced_slices, offsets_of, to_lists
 from tiercast.llm.encoders import ENCODING_BATCH_BYTES, Encoder, load_encoder
-from tiercast.llm.frames import PerWorker, settle, text_of, with_group_totals
+from tiercast.llm.frames import PerWorker, limit_arrow_batches, settle, text_of, with_group_totals
 
 UNKNOWN_ROLE = "unknown"
 
@@ -68,6 +68,7 @@ def format_preferences(
     end_id = encoder.token_id(template.end_token)
     if end_id is None:
         raise ValueError(f"The tokenizer has no token {template.end_token!r}")
+    limit_arrow_batches(chosen.sparkSession)
     shared = PerWorker(chosen.sparkSession, encoder)
 
     @F.arrow_udf("struct<ids: array<int>, mask: array<tinyint>>")

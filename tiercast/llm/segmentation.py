@@ -21,12 +21,13 @@ from pyspark.sql.types import StructType
 
 from tiercast.functions.values import column
 from tiercast.llm.arrays import from_lists, mix, offsets_of, owners, ranges, to_lists, uniform
-from tiercast.llm.frames import PerWorker, text_of
+from tiercast.llm.frames import PerWorker, limit_arrow_batches, text_of
 from tiercast.llm.piece_lattice import Lattice, PieceVocabulary
 from tiercast.llm.texts import TextBytes, by_bytes
 from tiercast.operators.partitions import spread
 
-SEARCH_BATCH_BYTES = 2 * 2**20
+# The search needs about a hundred bytes of memory for each byte of text.
+SEARCH_BATCH_BYTES = 3 * 2**18
 # Costs (negative log-probabilities) are summed as integers, so that no sum depends on the other texts of a batch.
 UNITS_PER_NAT = 2**32
 # A branch this many nats less likely than its prefix cannot win: noise from 52 random bits spans about 40.
@@ -167,6 +168,7 @@ def sample_segmentations(
     """
     if k < 1 or alpha < 0:
         raise ValueError("k must be positive and alpha must not be negative")
+    limit_arrow_batches(docs.sparkSession)
     vocabulary = PerWorker(docs.sparkSession, PieceVocabulary(Path(model_path).read_bytes()))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +199,7 @@ def sample_segmentations(
 
 def with_decoded_text(rows: DataFrame, model_path: str, ids: str = "ids", output: str = "text") -> DataFrame:
     """Add the text that an array of piece ids spells. A null array gives an empty text, and null ids are skipped."""
+    limit_arrow_batches(rows.sparkSession)
     vocabulary = PerWorker(rows.sparkSession, PieceVocabulary(Path(model_path).read_bytes()))
 
     @F.arrow_udf("string")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column
 from tiercast.llm.arrays import balanced_slices, offsets_of, to_lists
 from tiercast.llm.encoders import ENCODING_BATCH_BYTES, load_encoder
-from tiercast.llm.frames import PerWorker, text_of
+from tiercast.llm.frames import PerWorker, limit_arrow_batches, text_of
 from tiercast.llm.texts import TextBytes, by_bytes, eight_bytes_at
 from tiercast.storage.versions import Versions
 
@@ -72,6 +72,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TokenStore":
+        limit_arrow_batches(spark)
         version = Versions(spark, path).current("token store")
         blocks = spark.read.schema(BLOCK_SCHEMA).parquet(version.folder)
         return cls(blocks, version.manifest["width"], version.manifest["shard_starts"])
@@ -141,6 +142,7 @@ def write_token_store(
     empty table gives an empty store; other columns are ignored. The store replaces an earlier one once it is complete.
     """
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     encoder = load_encoder(tokenizer_path)
     if end_id < 0:
         raise ValueError("end_id must not be negative")
