@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from tiercast.llm.arrays import balanced_slices, from_lists, offsets_of, row_sums, to_lists
 from tiercast.llm.texts import TextBytes, in_range, is_alphanumeric, is_space
 
-ENCODING_BATCH_BYTES = 4 * 2**20
-MAX_REMEMBERED_PIECES = 800_000
+ENCODING_BATCH_BYTES = 2 * 2**20
+MAX_REMEMBERED_PIECES = 400_000
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Byte-level vocabularies spell a printable Latin-1 byte as itself and the other bytes as U+0100, U+0101, ...
