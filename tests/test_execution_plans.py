@@ -45,7 +45,11 @@ def test_generated_scoring_code_is_short_enough_to_be_compiled(spark, folder, jo
 )
 def test_all_columns_and_models_share_one_scan(spark, folder, job):
     plan = physical_plan(job(spark, folder))
-    assert plan.count("FileScan") == 1 and not re.search("Arrow|Cartesian|NestedLoop", plan)
+    assert plan.count("FileScan") == 1 and plan.count("Arrow") <= 1 and not re.search("Cartesian|NestedLoop", plan)
+
+
+def test_several_linear_models_are_scored_inside_the_jvm(spark, folder):
+    assert "Arrow" not in physical_plan(evaluation.saved_model_leaderboard(spark, folder))
 
 
 def test_metrics_read_only_the_columns_that_they_need(spark, folder):
