@@ -15,6 +15,7 @@ from tiercast.llm.samples import labelled_sample
 from tiercast.llm.toxicity import FtrlClassifier, ToxicityModel
 
 ALPHABETS = {"low": "abcdefghij", "high": "ghijklmnop", "accented": "abcghiéöñ"}
+REMARKS = "doc_id long, text string, toxic int"
 
 
 def remark(key):
@@ -26,7 +27,7 @@ def remark(key):
 @pytest.fixture(scope="module")
 def remarks(table):
     rows = [*map(remark, range(400)), (None, None, 0), (400, "x", None), (401, "y", 7), remark(0)]
-    return with_clashing_columns(table(rows, "doc_id long, text string, toxic int"))
+    return with_clashing_columns(table(rows, REMARKS))
 
 
 @pytest.fixture(scope="module")
@@ -55,12 +56,27 @@ def test_samples_are_bounded_balanced_and_independent_of_storage(spark):
 
 
 def test_a_skip_gram_is_learned_with_few_weights(toxicity, table):
-    unseen = table(map(remark, range(1000, 1200)), "doc_id long, text string, toxic int")
+    unseen = table(map(remark, range(1000, 1200)), REMARKS)
     assert toxicity.score(unseen).where("predicted != toxic").count() == 0
     assert_rows(toxicity.drop_toxic(unseen), rows_of(unseen.where("toxic = 0")))
     assert 0 < len(toxicity.weights) < 50
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_its_stem(table):
+    def inflected(key):
+        insult = f"blockhead{prose(1, key)}" if key % 4 == 0 else ""
+        return key, f"{prose(15, -key)} {insult} {prose(15, key + 0.5)}", int(bool(insult))
+
+    seen, unseen = (table(map(inflected, keys), REMARKS) for keys in (range(1, 100), range(100, 300)))
+    assert FtrlClassifier().fit(seen, seen).score(unseen).where("predicted != toxic").count() == 0
+
+
+@pytest.mark.parametrize("rows", [[(1, "you fool", 1)], [(1, None, 1), (2, "fine", 0)], [(1, "fool fool", 1)]])
+def test_a_fit_on_next_to_nothing_still_gives_probabilities(table, rows):
+    few = table(rows, REMARKS)
+    assert all(0 < row.score < 1 for row in FtrlClassifier().fit(few, few).score(few).collect())
+
+
 def test_the_fit_ignores_storage_and_survives_saving(spark, toxicity, remarks, tmp_path):
     FtrlClassifier().fit(remarks.repartition(7), remarks).save(spark, str(tmp_path))
     again = ToxicityModel.load(spark, str(tmp_path))
@@ -84,7 +100,7 @@ def test_held_out_toxicity(spark, data_dir):
     assert len(result) == 10_000 and (result.predicted == (result.score >= 0.3)).all()
     assert list(result.held_out) == [zlib.crc32(str(key).encode()) % 4 == 2 for key in result.doc_id]
     flagged = result[result.held_out].merge(pd.read_parquet(f"{folder}/labels.parquet")).groupby("toxic").predicted
-    assert flagged.mean()[1] >= 0.85 and flagged.mean()[0] <= 0.005
+    assert flagged.mean()[1] >= 0.9 and flagged.mean()[0] <= 0.005
 
 
 def test_the_network_gradients_match_finite_differences():

@@ -3,6 +3,10 @@
 The method is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (KDD 2013). Its L1 term leaves
 most weights at exactly zero, so the model is a short list that is cheap to broadcast. No weight is negative: a phrase
 can be evidence of toxicity, but no harmless phrase can cancel it.
+
+Toxic examples are usually few. So a word also counts under its stems, which lets its inflected forms share their
+evidence, and features are scaled by how far they lean to the toxic class, which makes chance words costly to use (Wang
+and Manning, "Baselines and Bigrams", ACL 2012).
 """
 
 from dataclasses import dataclass
@@ -17,7 +21,7 @@ from tiercast.functions.values import column
 from tiercast.llm.arrays import GOLDEN, HashIndex, mix, owners, run_offsets
 from tiercast.llm.frames import PerWorker, free_name, text_of, with_text_measures
 from tiercast.llm.samples import LabelledSample, labelled_sample
-from tiercast.llm.texts import TextBytes, by_bytes, is_alphanumeric
+from tiercast.llm.texts import TextBytes, by_bytes, eight_bytes_at, first_bytes, is_alphanumeric
 from tiercast.storage.versions import Versions
 
 THRESHOLD = 0.3
@@ -25,6 +29,10 @@ THRESHOLD = 0.3
 PAIR_DISTANCES = (1, 2)
 # Pairs far outnumber words and are rarer, so they need more evidence to get past the L1 term.
 PAIR_VALUE = 0.25
+# A word's stems are its first so many bytes, eight at most. That needs no rules for any one language.
+STEM_BYTES = (4, 5, 6, 7, 8)
+# Each feature is taken to occur in this many further texts, spread over the classes like all words.
+PRIOR_TEXTS = 4
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,11 @@ class Features:
         words = lowered.words(is_alphanumeric(lowered.data))
         word_hashes, row_of = lowered.hash_words(words), owners(words.offsets)
         hashes, rows = [word_hashes & ~np.uint64(1)], [row_of]
+        beginnings, lengths = eight_bytes_at(lowered.data)[words.starts], words.ends - words.starts
+        for size in STEM_BYTES:
+            long_enough = np.flatnonzero(lengths >= size)
+            hashes.append(mix(first_bytes(beginnings[long_enough], size)) << 1)
+            rows.append(row_of[long_enough])
         for distance in PAIR_DISTANCES:
             in_one_text = row_of[:-distance] == row_of[distance:]
             pairs = mix(word_hashes[:-distance] * GOLDEN + word_hashes[distance:] + np.uint64(distance))
@@ -139,18 +152,18 @@ class FtrlClassifier:
         if not labels.any():
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
 
-        hashes = _recurring_features(sample.texts)
+        hashes, leanings = _toxic_features(sample.texts.filter(labels == 1), sample.texts.filter(labels == 0))
         known, vectors = HashIndex(hashes), []
         for texts in by_bytes([sample.texts]):
             rows, features, values = Features.of(texts).values(known)
-            cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-            vectors += zip(np.split(features, cuts), np.split(values.astype(np.float32), cuts), strict=True)
+            cuts, scaled = np.searchsorted(rows, np.arange(1, len(texts))), values * leanings[features]
+            vectors += zip(np.split(features, cuts), np.split(scaled.astype(np.float32), cuts), strict=True)
 
         weights = self._descend(vectors, labels, len(hashes))
         # The classes were sampled at different rates; this restores the odds that they have in the whole table.
         intercept = weights[-1] + np.log(sample.rates.get(0, 1.0) / sample.rates[1])
         kept = np.flatnonzero(weights[:-1])
-        return ToxicityModel(hashes[kept], weights[kept], float(intercept))
+        return ToxicityModel(hashes[kept], weights[kept] * leanings[kept], float(intercept))
 
     def _descend(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
         """The weights after all epochs, followed by the intercept."""
@@ -174,7 +187,20 @@ class FtrlClassifier:
         return shrunk / ((self.beta + root) / self.alpha + self.l2)
 
 
-def _recurring_features(texts: pa.Array, at_least: int = 3) -> np.ndarray:
+def _toxic_features(toxic: pa.Array, clean: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic texts hold more often than clean ones, and the logarithm of by how much."""
+    hashes = _recurring_features(toxic)
+    known, holders, n_words = HashIndex(hashes), np.zeros((2, len(hashes))), np.ones((2, 1))
+    for label, texts in enumerate([clean, toxic]):
+        for features in map(Features.of, by_bytes([texts])):
+            holders[label] += np.bincount(features.values(known)[1], minlength=len(hashes))
+            n_words[label] += features.n_words.sum()
+    in_clean, in_toxic = np.log(holders * n_words.sum() / n_words + PRIOR_TEXTS)
+    leaning = in_toxic > in_clean
+    return hashes[leaning], (in_toxic - in_clean)[leaning]
+
+
+def _recurring_features(texts: pa.Array, at_least: int = 2) -> np.ndarray:
     """The hashes of the features that occur often enough to be worth a weight."""
     batches, found = [Features.of(some).hashes for some in by_bytes([texts])], []
     # A sixteenth of the hashes is sorted at a time, so that they are never all held twice.
