@@ -185,3 +185,9 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, many_partition
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (either_join == "broadcast")
     assert_rows(joined.groupBy("key", "fact").count(), [("hot", 1, 3600), (None, 2, 400)])
     assert max(joined.rdd.glom().map(len).collect()) < 2000
+
+
+def test_a_lookup_keeps_columns_named_like_its_working_ones(spark, either_join):
+    rows = spark.range(2).selectExpr("id", "'mine' AS _salt", "'mine too' AS _right_key_0")
+    joined = joins.Lookup(spark.range(1).selectExpr("id", "7 AS fact"), ["id"]).attach(rows, "left")
+    assert_rows(joined, [(0, "mine", "mine too", 7), (1, "mine", "mine too", None)])

@@ -22,6 +22,14 @@ def require_free(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"This step needs these column names for its own results; rename: {', '.join(taken)}")
 
 
+def free_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns in the given order, even if another column differs from one only in case."""
     require_columns(rows, names)

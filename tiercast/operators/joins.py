@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.values import name_sql
+from tiercast.operators.columns import free_name
 
 BROADCAST_BYTES = 128 * 2**20
 SALTS = 32
@@ -13,7 +14,7 @@ SALTS = 32
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equal keys, nulls included, that keeps the left side's key columns."""
-    aliases = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
+    aliases = {key: free_name(left, f"_right_key_{index}") for index, key in enumerate(keys)}
     condition = " AND ".join(f"{name_sql(key)} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
@@ -34,6 +35,7 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return join_on(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        salt = free_name(rows, "_salt")
+        salted = rows.withColumn(salt, F.spark_partition_id() % SALTS)
+        copies = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return join_on(salted, copies.hint("merge"), [*self.keys, salt], how).drop(salt)
