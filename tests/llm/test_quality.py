@@ -2,12 +2,14 @@
 
 import random
 import re
+from itertools import batched
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, physical_plan
 from tests.llm.brute_force import frequent_line_verdicts, text_statistics
-from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, awkward_texts, prose
+from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, awkward_texts, prose, words
 from tiercast.llm import queries
 from tiercast.llm.quality import LineLimits, remove_frequent_lines, with_text_statistics
 
@@ -50,6 +52,15 @@ def test_random_pages_with_a_hot_host(table, many_partitions):
     assert_rows(remove_frequent_lines(table(rows, PAGES)).select(*VERDICT), expected)
 
 
+@pytest.mark.parametrize("n_shared", [512, 100_000])
+def test_documents_with_very_many_frequent_lines(table, n_shared):
+    shared = [" ".join(line) for line in batched(words(3 * n_shared, "shared"), 3)]
+    own = {key: "\n".join(prose(4, f"{key} {line}") for line in range(300)) for key in range(3)}
+    rows = [(key, "\n".join([*shared[:100], text, *shared[100:]]), "host") for key, text in own.items()]
+    result = remove_frequent_lines(table(rows, PAGES), LineLimits(max_documents=2)).select(*VERDICT)
+    assert_rows(result, [(key, text, n_shared, True) for key, text in own.items()])
+
+
 def test_removing_lines_from_odd_rows(odd_docs):
     docs, limits = odd_docs.withColumn("source", F.lit(None).cast("string")), LineLimits(max_documents=1)
     result = remove_frequent_lines(docs, limits)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SUM_BLOCK = 256
+_LONGEST_SCANNED_ARRAY = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -17,6 +18,19 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
+def sorted_contains(values: Column, value: Column) -> Column:
+    """Whether an ascending array holds a value; false for a null array. Long arrays are searched by bisection."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.pow(2, bit).cast("int")
+        return F.when(F.get(values, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(values)).cast("int"), F.lit(0))
+    bisected = F.get(values, F.aggregate(bits, F.lit(0), advance)) == value
+    found = F.when(F.size(values) > _LONGEST_SCANNED_ARRAY, bisected).otherwise(F.array_contains(values, value))
+    return F.coalesce(found, F.lit(False))
+
+
 def running_sums(counts: Column) -> Column:
     """The running sums of a non-empty array of integers. Appending copies an array, so they grow in short blocks."""
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.values import column
 from tiercast.llm.arrays import HashIndex, distinct_per_row, mix, owners, row_sums, run_offsets
-from tiercast.llm.expressions import array_sum, let
-from tiercast.llm.frames import free_name, settle, text_of, with_group_totals, with_text_measures
+from tiercast.llm.expressions import array_sum, let, sorted_contains
+from tiercast.llm.frames import settle, text_of, with_group_totals, with_text_measures
 from tiercast.llm.texts import TextBytes, Words, is_space
+from tiercast.operators.columns import free_name
 from tiercast.operators.partitions import spread
 
 SYMBOLS = b"#*$%&|<>"
@@ -91,10 +92,11 @@ def remove_frequent_lines(
     is_frequent = (n > limits.max_documents) | (
         (n >= limits.min_documents) & (n > limits.max_share * F.col("host_documents"))
     )
-    frequent = counted.where(is_frequent).groupBy("document").agg(F.collect_list("line").alias("frequent"))
+    in_order = F.sort_array(F.collect_list("line"))
+    frequent = counted.where(is_frequent).groupBy("document").agg(in_order.alias("frequent"))
 
     document, verdict = free_name(docs, "_document"), free_name(docs, "_verdict")
-    goes = F.transform("lines", lambda line: _is_in(line.hash.bitwiseXOR(F.col("host")), F.col("frequent")))
+    goes = F.transform("lines", lambda line: sorted_contains(F.col("frequent"), line.hash.bitwiseXOR(F.col("host"))))
     verdicts = hosts.join(frequent, "document", "left").select(
         F.col("document").alias(document), let(goes, lambda flags: _verdict(flags, limits)).alias(verdict)
     )
@@ -116,10 +118,6 @@ def _hashed_lines(text: Column) -> Column:
     return F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size")))
 
 
-def _is_in(value: Column, values: Column) -> Column:
-    return F.coalesce(F.array_contains(values, value), F.lit(False))
-
-
 def _verdict(is_frequent: Column, limits: LineLimits) -> Column:
     lines = F.col("lines")
     removed = F.zip_with(lines, is_frequent, lambda line, frequent: F.when(frequent, line["size"]).otherwise(0))
