@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import assert_rows, physical_plan
+from tests.helpers import assert_rows, physical_plan, rows_of
 from tests.llm.brute_force import substring_distance
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_other_columns_kept, prose
 from tiercast.llm import queries
@@ -80,6 +80,14 @@ def test_odd_rows_and_odd_items(odd_docs, table, index_bytes):
     assert "Exchange hash" not in physical_plan(clean)
 
 
+def test_a_benchmark_in_parts_gives_the_same_leaks_without_copying_the_corpus(spark, folder):
+    docs, benchmark = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    whole, in_parts = (Decontaminator(index_bytes=size).with_leaks(docs, benchmark) for size in (2**20, 4000))
+    assert_rows(in_parts.select("doc_id", "leaks"), rows_of(whole.select("doc_id", "leaks")))
+    stored = set(in_parts.inputFiles()) - set(docs.inputFiles())
+    assert stored and "text" not in spark.read.parquet(*stored).columns
+
+
 def test_empty_tables(odd_docs, table):
     assert Decontaminator().drop_leaks(odd_docs, table([], ITEMS)).count() == len(ODD_ROWS)
     assert Decontaminator().drop_leaks(odd_docs.limit(0), table([(1, prose(20, 1))], ITEMS)).count() == 0

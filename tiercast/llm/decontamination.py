@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.edit_index import EditIndex
-from tiercast.llm.frames import PerWorker, free_name, settle, text_of, with_text_measures
+from tiercast.llm.frames import PerWorker, settle, text_of, with_text_measures
 from tiercast.llm.texts import TextBytes, is_alphanumeric
+from tiercast.operators.columns import free_name
+from tiercast.operators.joins import Lookup
 
 MIN_ITEM_BYTES = 32
 MAX_PASSAGE_BYTES = 512
@@ -42,7 +45,7 @@ class Decontaminator:
     are null or under 32 bytes would match by chance and are not sought.
 
     Documents are scanned where they lie, with the index broadcast. A benchmark of over ``index_bytes`` is dealt into
-    parts of about that size, and the documents are scanned once for each.
+    parts of about that size, and the documents are scanned once for each; only the leaks are stored in between.
     """
 
     edit_rate: float = 0.05
@@ -60,14 +63,21 @@ class Decontaminator:
         Whole texts are searched. Null and empty texts leak nothing, nor does any text if the benchmark is empty. Of
         several copies, or of items with one id, the closest counts. Repeated rows stay; ``into`` replaces its namesake.
         """
-        found = free_name(docs, f"_{into}")
-        rows = docs.withColumn(into, F.array().cast(_LEAKS))
-        for number, (item_ids, passages) in enumerate(self._parts(benchmark)):
-            index = EditIndex(passages, self.edit_rate, self.target_recall, self.seed)
-            # Storing the rows between scans keeps one index at a time in a task's memory.
-            rows = _scan(settle(rows) if number else rows, text, PerWorker(docs.sparkSession, (index, item_ids)), found)
-            rows = rows.withColumn(into, F.sort_array(F.concat(rows[into], rows[found].leaks))).drop(found)
-        return rows
+        indexes = (
+            PerWorker(docs.sparkSession, (EditIndex(passages, self.edit_rate, self.target_recall, self.seed), item_ids))
+            for item_ids, passages in self._parts(benchmark)
+        )
+        if (first := next(indexes, None)) is None:
+            return docs.withColumn(into, F.array().cast(_LEAKS))
+        found, digest, more = (free_name(docs, f"_{into}_{name}") for name in ("found", "digest", "more"))
+        rows, leaks = _scan(docs, text, first, found), F.col(found).leaks
+        # Each further part has a job of its own, which keeps one index at a time in a task's memory.
+        if further := [settle(_leaking_texts(docs, text, index)) for index in indexes]:
+            by_text = reduce(DataFrame.union, further).groupBy("digest").agg(F.flatten(F.collect_list("leaks")))
+            known = Lookup(settle(by_text.toDF(digest, more)), [digest])
+            rows = known.attach(rows.withColumn(digest, _digest(text)), "left")
+            leaks = F.concat(leaks, F.coalesce(more, F.array().cast(_LEAKS)))
+        return rows.withColumn(into, F.sort_array(leaks)).drop(found, digest, more)
 
     def drop_leaks(self, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
         """The rows that leak no item, with their columns unchanged."""
@@ -95,6 +105,16 @@ def _passages(item: bytes) -> list[bytes]:
     return [item[len(item) * part // count : len(item) * (part + 1) // count] for part in range(count)]
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text_of(text), 256))
+
+
+def _leaking_texts(docs: DataFrame, text: str, shared: PerWorker) -> DataFrame:
+    """The ``digest`` and the ``leaks`` of each distinct text that has any."""
+    scanned = _scan(docs.select(text_of(text).alias("text")), "text", shared, "found").where("size(found.leaks) > 0")
+    return scanned.select(_digest("text").alias("digest"), F.sort_array("found.leaks").alias("leaks")).distinct()
+
+
 def _scan(rows: DataFrame, text: str, shared: PerWorker, into: str) -> DataFrame:
     def measure(texts: pa.Array) -> list[pa.Array]:
         index, item_ids = shared.value
