@@ -6,8 +6,9 @@ from itertools import takewhile
 import pytest
 from tokenizers import Tokenizer
 
+from tests.helpers import physical_plan
 from tests.llm.corpus import prose, with_clashing_columns
-from tiercast.llm.preferences import ChatTemplate, format_preferences
+from tiercast.llm.preferences import ChatTemplate, format_gathered_pairs, format_preferences, gather_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
 END, END_ID = "<|endoftext|>", 50256
@@ -68,6 +69,17 @@ def test_odd_turns(formatted):
     assert forged.prompt_ids.count(END_ID) == 1
 
 
+def test_sides_derived_from_gathered_turns_need_no_second_shuffle(table, byte_bpe):
+    talk = [("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")]
+    gathered = gather_turns(with_clashing_columns(table(numbered([talk, talk]), TURNS)).repartition(2))
+    sides = ["turns AS chosen", "if(conv_id = 0, slice(turns, 1, 1), NULL) AS rejected"]
+    result = format_gathered_pairs(gathered.selectExpr("conv_id", "part", *sides), byte_bpe)
+    assert physical_plan(result).count("Exchange hash") == 1
+    shortened, alone = result.orderBy("conv_id").collect()
+    assert (shortened.prompt, shortened.chosen, shortened.rejected) == (rendered(talk[:1]), rendered(talk[1:]), "")
+    assert (alone.prompt, alone.chosen, alone.rejected_ids) == ("", rendered(talk), [])
+
+
 def test_empty_tables_and_an_unknown_end_token(formatted):
     assert formatted([], []) == []
     with pytest.raises(ValueError, match="no token"):

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tiercast.functions.values import column
 from tiercast.llm.arrays import balanced_slices, offsets_of, to_lists
 from tiercast.llm.encoders import ENCODING_BATCH_BYTES, Encoder, load_encoder
-from tiercast.llm.frames import PerWorker, limit_arrow_batches, settle, text_of, with_group_totals
+from tiercast.llm.frames import PerWorker, limit_arrow_batches, settle, text_of
+from tiercast.operators.joins import Lookup
 
 UNKNOWN_ROLE = "unknown"
+TURNS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def format_preferences(
     rejected: DataFrame,
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = 1024,
+    turns_per_row: int = TURNS_PER_ROW,
     key: str = "conv_id",
 ) -> DataFrame:
     """Pair two tables of turns (``key``, ``turn``, ``role``, ``text``) and split each pair where it first differs.
@@ -64,38 +66,55 @@ def format_preferences(
     key like any other, a null turn number comes first, a null role is ``unknown`` and a null text is empty. Repeated
     rows count once, and different turns with one number are ordered by role and text. Other columns are ignored.
     """
+    turns = _turns(chosen, key, turns_per_row, "chosen").unionByName(
+        _turns(rejected, key, turns_per_row, "rejected"), allowMissingColumns=True
+    )
+    pairs = turns.groupBy(column(key), "part").agg(_in_order("chosen"), _in_order("rejected"))
+    return format_gathered_pairs(pairs, tokenizer_path, template, key)
+
+
+def gather_turns(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW, key: str = "conv_id") -> DataFrame:
+    """Conversations as rows of ``key``, ``part`` and ``turns``, an ordered array of ``(number, role, text)``.
+
+    Parts, nulls, repeated rows and ties are as in ``format_preferences``.
+    """
+    return _turns(turns, key, turns_per_row, "turns").groupBy(column(key), "part").agg(_in_order("turns"))
+
+
+def format_gathered_pairs(
+    pairs: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate(), key: str = "conv_id"
+) -> DataFrame:
+    """``format_preferences`` for rows of ``key``, ``part``, ``chosen`` and ``rejected``, as ``gather_turns`` has them.
+
+    A null side has no turns, and repeated rows stay. Each row is split where it lies; only pairs of several parts
+    exchange anything, namely three turn numbers.
+    """
     encoder = load_encoder(tokenizer_path, special_strings=False)
     end_id = encoder.token_id(template.end_token)
     if end_id is None:
         raise ValueError(f"The tokenizer has no token {template.end_token!r}")
-    limit_arrow_batches(chosen.sparkSession)
-    shared = PerWorker(chosen.sparkSession, encoder)
+    limit_arrow_batches(pairs.sparkSession)
+    shared = PerWorker(pairs.sparkSession, encoder)
 
     @F.arrow_udf("struct<ids: array<int>, mask: array<tinyint>>")
     def encode(segments: pa.Array) -> pa.Array:
         return _encode_segments(segments, shared.value, end_id)
 
-    turns = _turns(chosen, key, turns_per_row, True).unionByName(_turns(rejected, key, turns_per_row, False))
-    turn = F.struct("number", "role", "text")
-    sides = turns.groupBy("pair", "part").agg(
-        F.sort_array(F.collect_set(F.when(F.col("is_chosen"), turn))).alias("chosen"),
-        F.sort_array(F.collect_set(F.when(~F.col("is_chosen"), turn))).alias("rejected"),
-    )
-
-    def is_shared(one: Column) -> Column:
-        return F.col("fork").isNull() | (one.number < F.col("fork"))
+    def is_shared(turn: Column) -> Column:
+        return F.col("fork").isNull() | (turn.number < F.col("fork"))
 
-    parts = sides.join(_forks(turns, template), ["pair", "part"]).withColumns(
+    names = ("prompt", "chosen", "rejected")
+    sides = (F.coalesce(name, F.array()).alias(name) for name in names[1:])
+    parts = _with_forks(pairs.select(column(key).alias("pair"), "part", *sides), template).withColumns(
         {
             "prompt": F.filter("chosen", is_shared),
-            "chosen": F.filter("chosen", lambda one: ~is_shared(one)),
-            "rejected": F.filter("rejected", lambda one: ~is_shared(one)),
+            "chosen": F.filter("chosen", lambda turn: ~is_shared(turn)),
+            "rejected": F.filter("rejected", lambda turn: ~is_shared(turn)),
         }
     )
-    names = ("prompt", "chosen", "rejected")
     encoded = parts.withColumns({f"{name}_tokens": encode(template.segments(F.col(name))) for name in names})
     return encoded.select(
-        F.col("pair.key").alias(key),
+        F.col("pair").alias(key),
         "part",
         F.size("prompt").alias("n_prompt_turns"),
         "trainable",
@@ -105,33 +124,42 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, key: str, turns_per_row: int, is_chosen: bool) -> DataFrame:
+def _turns(rows: DataFrame, key: str, turns_per_row: int, name: str) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63)))
+    role = F.when(F.col("role").isNull(), UNKNOWN_ROLE).otherwise(text_of("role"))
     return rows.select(
-        # Structs compare equal where their fields are both null.
-        F.struct(column(key).alias("key")).alias("pair"),
+        column(key),
         F.floor(F.greatest(number, F.lit(0)) / turns_per_row).alias("part"),
-        number.alias("number"),
-        F.when(F.col("role").isNull(), UNKNOWN_ROLE).otherwise(text_of("role")).alias("role"),
-        text_of("text").alias("text"),
-        F.lit(is_chosen).alias("is_chosen"),
+        F.struct(number.alias("number"), role.alias("role"), text_of("text").alias("text")).alias(name),
     )
 
 
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part of a pair: the number of the pair's first turn that only one side has, and ``trainable``."""
-    digests = turns.groupBy("pair", "part", "number", "role", F.unhex(F.sha2("text", 256))).agg(
-        F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
-    )
-    trained = F.col("role").isin(*template.trained_roles)
-    parts = digests.groupBy("pair", "part").agg(
-        F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), F.col("number"))).alias("first_unshared"),
-        F.max(F.when(trained & F.col("in_chosen"), F.col("number"))).alias("last_chosen"),
-        F.max(F.when(trained & F.col("in_rejected"), F.col("number"))).alias("last_rejected"),
+def _in_order(name: str) -> Column:
+    return F.sort_array(F.collect_set(name)).alias(name)
+
+
+def _with_forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add ``fork``, the number of the whole pair's first turn that only one side has, and ``trainable``."""
+
+    def number_if_different(left: Column, right: Column) -> Column:
+        return F.when(~left.eqNullSafe(right), F.least(left.number, right.number))
+
+    def last_trained(side: str) -> Column:
+        return F.array_max(F.filter(side, lambda turn: turn.role.isin(*template.trained_roles)).number)
+
+    marked = parts.withColumns(
+        {
+            "fork": F.array_min(F.zip_with("chosen", "rejected", number_if_different)),
+            "good": last_trained("chosen"),
+            "bad": last_trained("rejected"),
+        }
     )
-    totals = {"fork": (F.min, "first_unshared"), "good": (F.max, "last_chosen"), "bad": (F.max, "last_rejected")}
-    pairs = with_group_totals(settle(parts), "pair", "part", totals)
-    return pairs.selectExpr("pair", "part", "fork", "coalesce(good >= fork AND bad >= fork, false) AS trainable")
+    continued = Lookup(settle(parts.where("part > 0").select("pair").distinct()), ["pair"])
+    extremes = F.struct(F.min("fork").alias("fork"), F.max("good").alias("good"), F.max("bad").alias("bad"))
+    overall = continued.attach(marked, "semi").groupBy("pair").agg(extremes.alias("whole"))
+    forked = Lookup(settle(overall), ["pair"]).attach(marked, "left").withColumn("fork", F.least("fork", "whole.fork"))
+    both_answer = F.expr("greatest(good, whole.good) >= fork AND greatest(bad, whole.bad) >= fork")
+    return forked.withColumn("trainable", F.coalesce(both_answer, F.lit(False)))
 
 
 def _encode_segments(rows: pa.ListArray, encoder: Encoder, end_id: int) -> pa.StructArray:
