@@ -86,8 +86,8 @@ def format_gathered_pairs(
 ) -> DataFrame:
     """``format_preferences`` for rows of ``key``, ``part``, ``chosen`` and ``rejected``, as ``gather_turns`` has them.
 
-    A null side has no turns, and repeated rows stay. Each row is split where it lies; only pairs of several parts
-    exchange anything, namely three turn numbers.
+    A null side has no turns, and repeated rows stay. Each row is split where it lies. If some pair has several
+    parts, an earlier pass finds where those pairs fork.
     """
     encoder = load_encoder(tokenizer_path, special_strings=False)
     end_id = encoder.token_id(template.end_token)
@@ -147,19 +147,18 @@ def _with_forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def last_trained(side: str) -> Column:
         return F.array_max(F.filter(side, lambda turn: turn.role.isin(*template.trained_roles)).number)
 
-    marked = parts.withColumns(
-        {
-            "fork": F.array_min(F.zip_with("chosen", "rejected", number_if_different)),
-            "good": last_trained("chosen"),
-            "bad": last_trained("rejected"),
-        }
-    )
-    continued = Lookup(settle(parts.where("part > 0").select("pair").distinct()), ["pair"])
-    extremes = F.struct(F.min("fork").alias("fork"), F.max("good").alias("good"), F.max("bad").alias("bad"))
-    overall = continued.attach(marked, "semi").groupBy("pair").agg(extremes.alias("whole"))
-    forked = Lookup(settle(overall), ["pair"]).attach(marked, "left").withColumn("fork", F.least("fork", "whole.fork"))
-    both_answer = F.expr("greatest(good, whole.good) >= fork AND greatest(bad, whole.bad) >= fork")
-    return forked.withColumn("trainable", F.coalesce(both_answer, F.lit(False)))
+    marks = {
+        "fork": F.array_min(F.zip_with("chosen", "rejected", number_if_different)),
+        "good": last_trained("chosen"),
+        "bad": last_trained("rejected"),
+    }
+    marked, continued = parts.withColumns(marks), settle(parts.where("part > 0").select("pair").distinct())
+    if not continued.isEmpty():
+        long_parts = Lookup(continued, ["pair"]).attach(parts, "semi").withColumns(marks)
+        extremes = F.struct(F.min("fork").alias("fork"), F.max("good").alias("good"), F.max("bad").alias("bad"))
+        overall = Lookup(settle(long_parts.groupBy("pair").agg(extremes.alias("whole"))), ["pair"])
+        marked = overall.attach(marked, "left").withColumns({name: F.coalesce(f"whole.{name}", name) for name in marks})
+    return marked.withColumn("trainable", F.expr("coalesce(good >= fork AND bad >= fork, false)"))
 
 
 def _encode_segments(rows: pa.ListArray, encoder: Encoder, end_id: int) -> pa.StructArray:
