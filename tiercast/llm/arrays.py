@@ -111,16 +111,25 @@ class HashScreen:
 
 
 class HashIndex:
-    """Finds 64-bit hashes in a fixed list, quickly when most of those sought are absent."""
+    """Finds 64-bit hashes in a fixed list. Their leading bits name a bucket, which holds one of them on average."""
 
     def __init__(self, hashes: np.ndarray):
         self._order = np.argsort(hashes, kind="stable").astype(np.int32)
         self._sorted = hashes[self._order]
         self._screen = HashScreen(hashes)
+        n_bits = max(1, len(hashes).bit_length())
+        self._shift = np.uint64(64 - n_bits)
+        self._bucket_offsets = offsets_of(np.bincount(self._buckets(hashes), minlength=2**n_bits)).astype(np.int32)
 
     def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every match, as its position among ``hashes`` (ascending) and its position in the list."""
         passing = self._screen.passing(hashes)
-        first = np.searchsorted(self._sorted, hashes[passing])
-        counts = np.searchsorted(self._sorted, hashes[passing], "right") - first
-        return np.repeat(passing, counts), self._order[ranges(first, counts)]
+        buckets = self._buckets(hashes.take(passing))
+        first = self._bucket_offsets.take(buckets)
+        counts = self._bucket_offsets.take(buckets + 1) - first
+        sought, listed = np.repeat(passing, counts), ranges(first, counts)
+        equal = np.flatnonzero(hashes.take(sought) == self._sorted.take(listed))
+        return sought.take(equal), self._order.take(listed.take(equal))
+
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)
