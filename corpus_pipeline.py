@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item with up to 5% of edits. Each row is judged on its own."""
+    """Drop the documents that hold a benchmark item with up to 15% of edits. Each row is judged on its own."""
     return Decontaminator().drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from tests.helpers import assert_rows, physical_plan, rows_of
 from tests.llm.brute_force import substring_distance
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_other_columns_kept, prose
-from tiercast.llm import queries
+from tiercast.llm import piece_screen, queries
 from tiercast.llm.decontamination import Decontaminator, normalise
 from tiercast.llm.edit_index import EditIndex, edit_distance_within, embed
+from tiercast.llm.piece_screen import PieceScreen
 from tiercast.llm.texts import TextBytes
 
 ITEMS = "item_id long, text string"
@@ -58,6 +59,38 @@ def test_recall_at_the_most_edits_allowed():
         assert found[row][planted[row]] == substring_distance(items[planted[row]], texts[row])
 
 
+def test_copies_with_replaced_words_or_clipped_ends_leak_by_default(table):
+    def reworded(item, n_words):
+        words = item.split()
+        for place in draw.sample(range(len(words)), n_words):
+            words[place] = prose(1, draw.random())
+        return " ".join(words)
+
+    draw, items, rows, expected = random.Random(0), [prose(22 + n, n) for n in range(12)], [], []
+    for item_id, item in enumerate(items):
+        tenth = len(item) // 10
+        for copy in (reworded(item, 1), reworded(item, 2), item[tenth:].strip(), item[:-tenth].strip()):
+            for text in (copy, f"{prose(9, draw.random())} {copy} {prose(9, draw.random())}"):
+                expected.append((len(rows), [(item_id, substring_distance(item, text))]))
+                rows.append((len(rows), text))
+    found = Decontaminator().with_leaks(table(rows), table(enumerate(items), ITEMS))
+    assert_rows(found.select("doc_id", "leaks"), expected)
+
+
+@pytest.mark.parametrize("edit_rate", [0, 0.05, 0.15, 0.2])
+def test_the_screen_loses_no_copy_and_the_walks_hardly_any(monkeypatch, edit_rate):
+    monkeypatch.setattr(piece_screen, "HITS_AT_ONCE", 1)
+    draw, items = random.Random(1), [prose(8 + n, n).encode() for n in range(40)]
+    index, planted = EditIndex(items, edit_rate, target_recall=0.99, seed=42), [n % 40 for n in range(400)]
+    copies = [damaged(items[item].decode(), index.max_edits[item], draw) for item in planted]
+    texts = [(prose(n % 3, -n) + copy + prose(n % 2, n + 0.5)).encode() for n, copy in enumerate(copies)]
+    expected = {(row, item, edit_distance_within(items[item], texts[row])) for row, item in enumerate(planted)}
+    batch, screen = TextBytes.of(pa.array(texts)), PieceScreen(items, index.max_edits)
+    assert expected <= {(row, at, edit_distance_within(items[at], text)) for row, at, text in screen.stretches(batch)}
+    found = {(row, *leak) for row, leaks in index.search(batch).items() for leak in leaks.items()}
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
 def test_a_copy_with_too_many_edits_and_half_an_item_are_no_leaks():
     item = prose(40, "item")[:200]
     index = EditIndex([item.encode()], edit_rate=0.05, target_recall=0.99, seed=42)

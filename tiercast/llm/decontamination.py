@@ -40,15 +40,17 @@ class Decontaminator:
     """A document leaks an item if a stretch of it is within ``floor(edit_rate * length)`` byte edits of the item.
 
     Both are compared after ``normalise``. Every reported leak is verified exactly. The index takes as many walks as
-    find ``target_recall`` of copies with the most edits allowed; copies with fewer are found more surely. An item of
-    over 512 bytes is cut into equal passages, any of which is a leak: a copy of the whole always holds one. Items that
-    are null or under 32 bytes would match by chance and are not sought.
+    find ``target_recall`` of copies with the most edits allowed, be they single bytes, replaced words or clipped ends;
+    copies with fewer are found more surely, and verbatim ones always. An item of over 512 bytes is cut into equal
+    passages, any of which is a leak: a copy of the whole always holds one.
+
+    Items that are null or under 32 bytes would match by chance and are not sought.
 
     Documents are scanned where they lie, with the index broadcast. A benchmark of over ``index_bytes`` is dealt into
     parts of about that size, and the documents are scanned once for each; only the leaks are stored in between.
     """
 
-    edit_rate: float = 0.05
+    edit_rate: float = 0.15
     target_recall: float = 0.99
     index_bytes: int = 4 * 2**20
     seed: int = 42

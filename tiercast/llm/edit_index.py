@@ -6,37 +6,52 @@ meet again, so a small edit distance becomes a small Hamming distance, and a few
 walks with several samples each give the recall (Zhang and Zhang, "EmbedJoin", KDD 2017).
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
 
-from tiercast.llm.arrays import GOLDEN, HashIndex, HashScreen, mix, ranges
-from tiercast.llm.texts import TextBytes, eight_bytes_at, first_bytes
+from tiercast.llm.arrays import HashIndex, mix, ranges
+from tiercast.llm.piece_screen import PieceScreen
+from tiercast.llm.texts import TextBytes
 
-# Passages whose lengths are within this factor share a window size.
-SIZE_RATIO = 1.25
+# Walks start afresh at each segment of a passage: after a replaced word or a missing start they would seldom meet.
+SEGMENT_BYTES = 16
+# A walk needs about two steps per byte.
+STEPS_PER_WALK = 2 * SEGMENT_BYTES
 SAMPLES_PER_WALK = 16
 STEPS_PER_SAMPLE = 8
+# The trials give the mean recall over all passages, which hides that the shortest ones need more walks.
+MIN_WALKS = 8
 MAX_WALKS = 64
 N_TRIALS = 1024
-WINDOWS_AT_ONCE = 1024
-# Colliding windows that start within this many bytes of each other are verified together.
-REGION = 64
+STRETCHES_AT_ONCE = 128
 
 
 def edit_distance_within(passage: bytes, text: bytes) -> int:
-    """The least Levenshtein distance between the passage and any substring of the text."""
+    """The least Levenshtein distance between the passage and any substring of the text.
+
+    A column of the distance table is kept as two bit vectors, of where it rises and where it falls (Myers, 1999).
+    """
     if passage in text:
         return 0
-    symbols, places = np.frombuffer(text, np.uint8), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, np.int64)
-    for symbol in passage:
-        following = costs + 1
-        np.minimum(following[1:], costs[:-1] + (symbols != symbol), out=following[1:])
-        costs = np.minimum.accumulate(following - places) + places
-    return int(costs.min())
+    places = [0] * 256
+    for place, symbol in enumerate(passage):
+        places[symbol] |= 1 << place
+    ones, last = (1 << len(passage)) - 1, 1 << (len(passage) - 1)
+    rises, falls, cost, least = ones, 0, len(passage), len(passage)
+    for symbol in text:
+        equal = places[symbol] | falls
+        free = (((equal & rises) + rises) ^ rises) | equal
+        grows, shrinks = falls | ((free | rises) ^ ones), rises & free
+        if grows & last:
+            cost += 1
+        elif shrinks & last:
+            cost -= 1
+            least = min(least, cost)
+        grows <<= 1
+        rises, falls = (shrinks << 1 | ((free | grows) ^ ones)) & ones, grows & free & ones
+    return least
 
 
 def embed(data: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray:
@@ -50,28 +65,12 @@ def embed(data: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray
     return embedded
 
 
-@dataclass(frozen=True)
-class WindowSize:
-    """Passages of about one length. A copy of any of them has ``min_grams`` known q-grams within ``span`` bytes."""
-
-    passages: np.ndarray
-    sampled_steps: np.ndarray
-    salts: np.ndarray
-    span: int
-    min_grams: int
-
-    def keys(self, embedded: np.ndarray, strings: np.ndarray) -> np.ndarray:
-        """The hash keys of some embedded strings, as sample x walk x string."""
-        sampled = embedded[self.sampled_steps].take(strings, axis=3)
-        keys = np.ascontiguousarray(np.moveaxis(sampled, 1, 3)).view(np.uint64)[..., 0]
-        return mix(keys + self.salts[:, : embedded.shape[1], None])
-
-
 class EditIndex:
     """Finds the passages of which a text holds a copy with at most ``floor(edit_rate * length)`` edits.
 
-    Embedding every window would cost hundreds of steps per byte of text. An edit spoils at most q of a passage's
-    q-grams, so windows with too few q-grams known from any passage are skipped first; that loses no copy.
+    Embedding every window would cost hundreds of steps per byte of text, so only the stretches that a ``PieceScreen``
+    leaves are embedded. One is verified if it holds the passage verbatim, or if any of its windows shares a key with
+    any segment of the passage.
     """
 
     def __init__(self, passages: list[bytes], edit_rate: float, target_recall: float, seed: int):
@@ -79,109 +78,63 @@ class EditIndex:
         lengths = np.array([len(passage) for passage in passages])
         self.passages = passages
         self.max_edits = (edit_rate * lengths).astype(int)
-        self._stride = int(np.clip(lengths.min() // 16, 1, 4))
-        self._q = int(min(16, lengths.min(), round(0.6 / max(edit_rate, 0.01))))
-        self._padding = 2 * int(lengths.max())
-
-        whole = _laid_out(passages, 0)
-        self._grams = HashScreen(self._gram_hashes(whole.data)[ranges(whole.offsets[:-1], lengths - self._q + 1)])
-        size_of = (np.log(lengths / lengths.min()) / np.log(SIZE_RATIO)).astype(int)
-        self._sizes = [self._window_size(np.flatnonzero(size_of == n), lengths, random) for n in np.unique(size_of)]
-        n_steps = 1 + max(size.sampled_steps.max() for size in self._sizes)
-        self._coins = random.integers(0, 2, (n_steps, MAX_WALKS, 256), np.uint8)
+        self._screen = PieceScreen(passages, self.max_edits)
+        self._coins = random.integers(0, 2, (STEPS_PER_WALK, MAX_WALKS, 256), np.uint8)
+        steps = np.tile(np.arange(STEPS_PER_WALK), (MAX_WALKS, SAMPLES_PER_WALK, 1))
+        self._sampled_steps = random.permuted(steps, axis=2)[..., :STEPS_PER_SAMPLE]
+        self._salts = random.integers(0, 2**64, (SAMPLES_PER_WALK, 1), np.uint64)
         self.n_walks, self.recall = self._calibrate(target_recall, random)
-        self._coins = self._coins[:, : self.n_walks].copy()
-        self._keys = HashIndex(self._keys_of(passages, np.arange(len(passages))).ravel())
 
     def search(self, texts: TextBytes) -> dict[int, dict[int, int]]:
         """For each text that holds a copy: its passages, each with the edit distance of its closest copy found."""
-        rows = self._suspects(texts)
-        contents = [texts.rows(row, row + 1).data.tobytes() for row in rows]
-        suspects = _laid_out(contents, self._padding)
         found: dict[int, dict[int, int]] = {}
-        for suspect, passage, region in sorted(set(self._collisions(suspects))):
-            closest = found.get(rows[suspect], {}).get(passage, self.max_edits[passage] + 1)
-            if closest > 0:
-                margin, length = REGION + self.max_edits[passage], len(self.passages[passage])
-                around = contents[suspect][max(0, REGION * region - margin) : REGION * (region + 1) + length + margin]
-                distance = edit_distance_within(self.passages[passage], around)
-                if distance < closest:
-                    found.setdefault(rows[suspect], {})[passage] = distance
+
+        def closest(row: int, passage: int) -> int:
+            return found.get(row, {}).get(passage, self.max_edits[passage] + 1)
+
+        unsettled = (candidate for candidate in self._screen.stretches(texts) if closest(*candidate[:2]) > 0)
+        for some in batched(unsettled, STRETCHES_AT_ONCE):
+            needed = self._walks_needed([candidate[1:] for candidate in some], self.n_walks)
+            for row, passage, stretch in compress(some, needed <= self.n_walks):
+                distance = edit_distance_within(self.passages[passage], stretch)
+                if distance < closest(row, passage):
+                    found.setdefault(row, {})[passage] = distance
         return found
 
-    def _suspects(self, texts: TextBytes) -> list[int]:
-        """The texts in which known q-grams lie densely enough for a window of some size."""
-        known = self._grams.passing(self._gram_hashes(texts.data))
-        is_dense = np.zeros(len(known), bool)
-        for size in self._sizes:
-            later = known[size.min_grams - 1 :]
-            is_dense[: len(later)] |= later - known[: len(later)] <= size.span
-        return np.unique(np.searchsorted(texts.offsets, known[is_dense], "right") - 1).tolist()
-
-    def _collisions(self, texts: TextBytes) -> Iterator[tuple[int, int, int]]:
-        """The (text, passage, region) of every window that shares a key with a passage."""
-        known = self._grams.passing(self._gram_hashes(texts.data))
-        known_before = np.append(0, np.bincount(known, minlength=len(texts.data)).cumsum())
-        n_windows = -(-(np.diff(texts.offsets) - self._padding) // self._stride)
-        rows, places = np.repeat(np.arange(len(texts)), n_windows), self._stride * ranges(0, n_windows)
-        starts = texts.offsets[rows] + places
-        passes = np.array([known_before[starts + n.span] - known_before[starts] >= n.min_grams for n in self._sizes])
-        open_windows = np.flatnonzero(passes.any(axis=0))
-        for first in range(0, len(open_windows), WINDOWS_AT_ONCE):
-            windows = open_windows[first : first + WINDOWS_AT_ONCE]
-            embedded = embed(texts.data, starts[windows], self._coins)
-            for size, passing in zip(self._sizes, passes[:, windows], strict=True):
-                if passing.any():
-                    hits, entries = self._keys.matches(size.keys(embedded, np.flatnonzero(passing)).ravel())
-                    hit, passages = windows[passing][hits % passing.sum()], entries % len(self.passages)
-                    yield from zip(rows[hit].tolist(), passages.tolist(), (places[hit] // REGION).tolist(), strict=True)
-
-    def _gram_hashes(self, data: np.ndarray) -> np.ndarray:
-        loads = eight_bytes_at(data)[:-1]
-        if self._q <= 8:
-            return mix(first_bytes(loads, self._q))
-        hashes = loads[: 8 - self._q] * GOLDEN
-        hashes ^= loads[self._q - 8 :]
-        hashes *= GOLDEN
-        return hashes
-
-    def _window_size(self, passages: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> WindowSize:
-        lengths, max_edits = lengths[passages], self.max_edits[passages]
-        # A walk needs about two steps per byte; stopping a little earlier keeps it inside the shortest passage.
-        steps = np.tile(np.arange(int(1.8 * lengths.min())), (SAMPLES_PER_WALK, 1))
-        return WindowSize(
-            passages=passages,
-            sampled_steps=random.permuted(steps, axis=1)[:, :STEPS_PER_SAMPLE],
-            salts=random.integers(0, 2**64, (SAMPLES_PER_WALK, MAX_WALKS), np.uint64),
-            span=int((lengths + max_edits).max()) + self._stride - self._q,
-            min_grams=int((lengths - self._q + 1 - self._q * max_edits).min()),
-        )
-
-    def _keys_of(self, strings: list[bytes], passages: np.ndarray) -> np.ndarray:
-        """The keys of strings, each under the window size of the passage that it stands for."""
-        keys = np.zeros((SAMPLES_PER_WALK, self._coins.shape[1], len(strings)), np.uint64)
-        texts = _laid_out(strings, self._padding)
-        for size in self._sizes:
-            members = np.flatnonzero(np.isin(passages, size.passages))
-            for some in np.split(members, range(WINDOWS_AT_ONCE, len(members), WINDOWS_AT_ONCE)):
-                embedded = embed(texts.data, texts.offsets[some], self._coins[: size.sampled_steps.max() + 1])
-                keys[:, :, some] = size.keys(embedded, np.arange(len(some)))
-        return keys
+    def _walks_needed(self, pairs: list[tuple[int, bytes]], n_walks: int) -> np.ndarray:
+        """After how many walks each ``(passage, stretch)`` shares a key: 0 if verbatim, ``n_walks + 1`` if never."""
+        originals = _laid_out([self.passages[passage] for passage, _ in pairs], STEPS_PER_WALK)
+        stretches = _laid_out([stretch for _, stretch in pairs], STEPS_PER_WALK)
+        needed = np.array([0 if self.passages[passage] in stretch else n_walks + 1 for passage, stretch in pairs])
+        for walk in range(n_walks):
+            if not len(left := np.flatnonzero(needed > n_walks)):
+                break
+            segment_keys, _ = self._keys(originals, left, SEGMENT_BYTES, walk)
+            window_keys, owners = self._keys(stretches, left, 1, walk)
+            hits, _ = HashIndex(segment_keys.ravel()).matches(window_keys.ravel())
+            needed[owners[hits % len(owners)]] = walk + 1
+        return needed
+
+    def _keys(self, padded: TextBytes, rows: np.ndarray, stride: int, walk: int) -> tuple[np.ndarray, np.ndarray]:
+        """One walk's keys as sample x window, and each window's row. The keys are salted with the row's number."""
+        n_windows = -(-(np.diff(padded.offsets)[rows] - STEPS_PER_WALK) // stride)
+        owners = np.repeat(rows, n_windows)
+        embedded = embed(padded.data, padded.offsets[owners] + stride * ranges(0, n_windows), self._coins[:, [walk]])
+        sampled = np.moveaxis(embedded[self._sampled_steps[walk], 0], 1, 2)
+        return mix(np.ascontiguousarray(sampled).view(np.uint64)[..., 0] + self._salts + mix(owners)), owners
 
     def _calibrate(self, target_recall: float, random: np.random.Generator) -> tuple[int, float]:
-        """The fewest walks that find the target share of randomly edited copies, and the share that they find."""
-        picked = random.integers(0, len(self.passages), N_TRIALS)
-        originals = [self.passages[passage] for passage in picked]
-        copies = [
-            random.bytes(random.integers(self._stride)) + _edited(original, n_edits, random)
-            for original, n_edits in zip(originals, self.max_edits[picked], strict=True)
-        ]
-        by_walk = (self._keys_of(originals, picked) == self._keys_of(copies, picked)).any(axis=0)
-        recalls = np.logical_or.accumulate(by_walk).mean(axis=1)
+        """The fewest walks that find the target share of each kind of edited copy, and the lowest share they find."""
+        recalls = np.ones(MAX_WALKS + 1)
+        for edited in (_with_scattered_edits, _with_spaced_edits, _with_replaced_words, _clipped):
+            picked = random.integers(0, len(self.passages), N_TRIALS).tolist()
+            trials = [(at, edited(self.passages[at], int(self.max_edits[at]), random)) for at in picked]
+            needed = [self._walks_needed(list(some), MAX_WALKS) for some in batched(trials, STRETCHES_AT_ONCE)]
+            recalls = np.minimum(recalls, (np.concatenate(needed) <= np.arange(MAX_WALKS + 1)[:, None]).mean(axis=1))
         if recalls[-1] < target_recall:
             raise ValueError(f"{MAX_WALKS} walks reach a recall of {recalls[-1]:.3f}; lower the target or edit rate")
-        enough = int(np.argmax(recalls >= target_recall))
-        return enough + 1, float(recalls[enough])
+        enough = max(MIN_WALKS, int(np.argmax(recalls >= target_recall)))
+        return enough, float(recalls[enough])
 
 
 def _laid_out(strings: list[bytes], padding: int) -> TextBytes:
@@ -189,9 +142,33 @@ def _laid_out(strings: list[bytes], padding: int) -> TextBytes:
     return TextBytes.of(pa.array([string + bytes(padding) for string in strings], pa.large_binary()))
 
 
-def _edited(original: bytes, n_edits: int, random: np.random.Generator) -> bytes:
-    copy = bytearray(original)
-    for place, kind, source in random.integers(0, [len(original) - n_edits, 3, len(original)], (n_edits, 3)).tolist():
+def _with_scattered_edits(original: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    return _edited_at(original, random.permutation(len(original))[:n_edits], random)
+
+
+def _with_spaced_edits(original: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    """Edits at equal distances spare no segment, which makes them the hardest to find."""
+    return _edited_at(original, (2 * np.arange(n_edits) + 1) * len(original) // max(2 * n_edits, 1), random)
+
+
+def _edited_at(original: bytes, places: np.ndarray, random: np.random.Generator) -> bytes:
+    copy, draws = bytearray(original), random.integers(0, [3, len(original)], (len(places), 2)).tolist()
+    for place, (kind, source) in zip(sorted(places.tolist(), reverse=True), draws, strict=True):
         is_insertion, is_deletion = kind == 0, kind == 1
         copy[place : place + (not is_insertion)] = b"" if is_deletion else original[source : source + 1]
     return bytes(copy)
+
+
+def _with_replaced_words(original: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    words = original.split(b" ")
+    others = [words[at] for at in random.permutation(len(words)).tolist()]
+    for place, other in zip(random.permutation(len(words)).tolist(), others, strict=True):
+        if (cost := max(len(words[place]), len(other))) <= n_edits:
+            words[place], n_edits = other, n_edits - cost
+    return b" ".join(words)
+
+
+def _clipped(original: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    """Without its end, its start, or some of both."""
+    start = n_edits * int(random.integers(3)) // 2
+    return original[start : start + len(original) - n_edits]
