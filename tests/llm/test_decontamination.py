@@ -113,6 +113,20 @@ def test_odd_rows_and_odd_items(odd_docs, table, index_bytes):
     assert "Exchange hash" not in physical_plan(clean)
 
 
+def test_short_items_are_sought_verbatim_as_whole_words_and_the_rest_is_reported(table):
+    items = [(1, "What is the capital of France?"), (2, "red cat"), (3, "Paris"), (4, None), (5, prose(20, 1))]
+    texts = ["So, WHAT is the capital of France? Paris", "What is the capitol of France?", "“Red cat”", "red cat"]
+    texts += ["bored cat, red caté, red ", "cat", f"{prose(20, 1)} red cat"]
+    docs, benchmark = table(enumerate(texts)), table(items, ITEMS)
+    for finder, n_unsought, first_two in [
+        (Decontaminator(), 2, [[(1, 0)], []]),
+        (Decontaminator(min_item_bytes=20, min_item_words=1), 1, [[(1, 0), (3, 0)], [(1, 1)]]),
+    ]:
+        with pytest.warns(UserWarning, match=f"not sought.*: {n_unsought}$"):
+            found = finder.with_leaks(docs, benchmark).select("doc_id", "leaks")
+        assert_rows(found, list(enumerate([*first_two, [(2, 0)], [(2, 0)], [], [], [(2, 0), (5, 0)]])))
+
+
 def test_a_benchmark_in_parts_gives_the_same_leaks_without_copying_the_corpus(spark, folder):
     docs, benchmark = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
     whole, in_parts = (Decontaminator(index_bytes=size).with_leaks(docs, benchmark) for size in (2**20, 4000))

@@ -1,5 +1,6 @@
 """Finding and removing documents that hold benchmark items, verbatim or with a few edits."""
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tiercast.llm.edit_index import EditIndex
 from tiercast.llm.frames import PerWorker, settle, text_of, with_text_measures
+from tiercast.llm.phrase_index import PhraseIndex
 from tiercast.llm.texts import TextBytes, is_alphanumeric
 from tiercast.operators.columns import free_name
 from tiercast.operators.joins import Lookup
 
-MIN_ITEM_BYTES = 32
 MAX_PASSAGE_BYTES = 512
 MAX_EDIT_RATE = 0.2
 
@@ -44,7 +45,9 @@ class Decontaminator:
     copies with fewer are found more surely, and verbatim ones always. An item of over 512 bytes is cut into equal
     passages, any of which is a leak: a copy of the whole always holds one.
 
-    Items that are null or under 32 bytes would match by chance and are not sought.
+    Items under ``min_item_bytes`` would match by chance if edits were allowed, so they are sought verbatim, as whole
+    words. Those that also have fewer than ``min_item_words``, null and empty ones included, are not sought, and a
+    warning says how many they are.
 
     Documents are scanned where they lie, with the index broadcast. A benchmark of over ``index_bytes`` is dealt into
     parts of about that size, and the documents are scanned once for each; only the leaks are stored in between.
@@ -54,10 +57,14 @@ class Decontaminator:
     target_recall: float = 0.99
     index_bytes: int = 4 * 2**20
     seed: int = 42
+    min_item_bytes: int = 32
+    min_item_words: int = 2
 
     def __post_init__(self):
         if not 0 <= self.edit_rate <= MAX_EDIT_RATE:
             raise ValueError(f"edit_rate must lie between 0 and {MAX_EDIT_RATE}")
+        if min(self.min_item_bytes, self.min_item_words) < 1:
+            raise ValueError("min_item_bytes and min_item_words must be at least 1")
 
     def with_leaks(self, docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
         """Add an array of ``(item_id, edit_distance)``, ordered by item, for a benchmark of ``item_id`` and ``text``.
@@ -65,10 +72,7 @@ class Decontaminator:
         Whole texts are searched. Null and empty texts leak nothing, nor does any text if the benchmark is empty. Of
         several copies, or of items with one id, the closest counts. Repeated rows stay; ``into`` replaces its namesake.
         """
-        indexes = (
-            PerWorker(docs.sparkSession, (EditIndex(passages, self.edit_rate, self.target_recall, self.seed), item_ids))
-            for item_ids, passages in self._parts(benchmark)
-        )
+        indexes = (PerWorker(docs.sparkSession, part) for part in self._parts(benchmark))
         if (first := next(indexes, None)) is None:
             return docs.withColumn(into, F.array().cast(_LEAKS))
         found, digest, more = (free_name(docs, f"_{into}_{name}") for name in ("found", "digest", "more"))
@@ -86,24 +90,38 @@ class Decontaminator:
         leaks = free_name(docs, "_leaks")
         return self.with_leaks(docs, benchmark, text, leaks).where(F.size(leaks) == 0).drop(leaks)
 
-    def _parts(self, benchmark: DataFrame) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    def _parts(self, benchmark: DataFrame) -> Iterator[list[tuple[EditIndex | PhraseIndex, list[int | None]]]]:
+        """The indexes of each part of the benchmark, each with the item ids of its entries."""
         items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
         n_parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // self.index_bytes)
+        n_unsought = 0
         for part in range(n_parts):
             table = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == part).toArrow()
             table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
             contents = normalise(table["text"].combine_chunks()).to_arrow().to_pylist()
-            passages = [
-                (item_id, passage)
-                for item_id, content in zip(table["item_id"].to_pylist(), contents, strict=True)
-                for passage in _passages(content.rstrip())
-            ]
+            passages, passage_ids, phrases, phrase_ids, indexes = [], [], [], [], []
+            for item_id, content in zip(table["item_id"].to_pylist(), map(bytes.rstrip, contents), strict=True):
+                if len(content) >= self.min_item_bytes:
+                    passages += (own := _passages(content))
+                    passage_ids += [item_id] * len(own)
+                elif len(content.split()) >= self.min_item_words:
+                    phrases.append(content)
+                    phrase_ids.append(item_id)
+                else:
+                    n_unsought += 1
             if passages:
-                yield [item_id for item_id, _ in passages], [passage for _, passage in passages]
+                indexes.append((EditIndex(passages, self.edit_rate, self.target_recall, self.seed), passage_ids))
+            if phrases:
+                indexes.append((PhraseIndex(phrases), phrase_ids))
+            if indexes:
+                yield indexes
+        if n_unsought:
+            floor = f"under {self.min_item_bytes} bytes and {self.min_item_words} words"
+            warnings.warn(f"Benchmark items not sought, being {floor}: {n_unsought}", stacklevel=4)
 
 
 def _passages(item: bytes) -> list[bytes]:
-    count = -(-len(item) // MAX_PASSAGE_BYTES) if len(item) >= MIN_ITEM_BYTES else 0
+    count = -(-len(item) // MAX_PASSAGE_BYTES)
     return [item[len(item) * part // count : len(item) * (part + 1) // count] for part in range(count)]
 
 
@@ -119,11 +137,12 @@ def _leaking_texts(docs: DataFrame, text: str, shared: PerWorker) -> DataFrame:
 
 def _scan(rows: DataFrame, text: str, shared: PerWorker, into: str) -> DataFrame:
     def measure(texts: pa.Array) -> list[pa.Array]:
-        index, item_ids = shared.value
-        leaks = [[] for _ in range(len(texts))]
-        for row, distances in index.search(normalise(texts)).items():
-            closest_last = sorted(distances.items(), key=lambda found: -found[1])
-            leaks[row] = list({item_ids[passage]: distance for passage, distance in closest_last}.items())
+        normal, copies = normalise(texts), [[] for _ in range(len(texts))]
+        for index, item_ids in shared.value:
+            for row, distances in index.search(normal).items():
+                copies[row] += [(item_ids[entry], distance) for entry, distance in distances.items()]
+        closest_last = (sorted(own, key=lambda found: -found[1]) for own in copies)
+        leaks = [list(dict(own).items()) for own in closest_last]
         return [pa.array(leaks, _ARROW_LEAKS)]
 
     return with_text_measures(rows, text, measure, f"leaks {_LEAKS}", into=into)
