@@ -82,6 +82,23 @@ def test_random_tokens_are_found_more_surely_the_longer_they_are(table):
     assert shares[0] == 0 and 0.7 < shares[20] < 0.97 < shares[32] <= shares[64] == 1
 
 
+def test_keys_behind_a_prefix_or_a_path_are_found_once_and_redacted(table):
+    shapes = [("key_", 1, 40), ("sk_", 3, 32), ("otp_", 2, 32), ("com/my-app/", 5, 40), ("a_", 6, 40), ("a/", 7, 40)]
+    rows = [
+        (prefix, key, f"é {ORDINARY_TOKENS[5]} {prefix}{key}.")
+        for prefix, alphabet, size in shapes
+        for key in random_tokens(ALPHABETS[alphabet], size, 40)
+    ]
+    hidden = Counter()
+    for row in redact_secrets(with_secrets(table(rows, "prefix string, key string, text string"))).collect():
+        assert row.text.startswith(f"é {ORDINARY_TOKENS[5]} ")
+        assert sum(span.kind == "random" for span in row.secrets) <= 1
+        # The end of a path may be hidden too, as it could be the start of a key in base64.
+        before, _, after = row.text.split()[-1].partition("[SECRET]")
+        hidden[row.prefix] += row.prefix.startswith(before) and after == "."
+    assert min(hidden.values()) >= 36, hidden
+
+
 def test_weak_evidence_does_not_count_among_many_ordinary_tokens(table):
     tokens = table([(token,) for token in random_tokens(ALPHABETS[5], 20, 50)], "token string")
     weak = tokens.where(RandomnessBattery().p_value(F.col("token")).between(0.01, 0.04)).first().token

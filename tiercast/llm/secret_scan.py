@@ -2,7 +2,8 @@
 
 Three patterns find secrets of known shapes. Any other long token is a secret if it looks random. Its encoding is taken
 to be the smallest alphabet that holds it, and it is measured by four tests against uniform draws from that alphabet:
-chi-squared over symbols, chi-squared over character classes, runs, and serial correlation.
+chi-squared over symbols, chi-squared over character classes, runs, and serial correlation. A prefix or a path would hide
+a key's alphabet, so the long parts of a token between ``_``, ``-``, ``/`` and ``+`` are tested as tokens too.
 
 Passing such tests proves little about a short token, so the null hypothesis is the opposite one: the token is ordinary
 text, whose statistics lie at least ``effect * sqrt(length)`` from those of random ones. That gives p-values which
@@ -40,6 +41,8 @@ ALPHABETS = (
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "_-",
 )
 CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")
+# What a token's parts are made of. Keys in the two forms of base64 hold some of the separators themselves.
+PART_SYMBOLS = ("[A-Za-z0-9]", "[A-Za-z0-9+]", "[A-Za-z0-9+/]", "[A-Za-z0-9_-]")
 # However long a token is, statistics this far from random ones mark it as ordinary.
 MAX_NULL_DISTANCE = 7.0
 RUNS_SERIAL_CORRELATION = 0.75
@@ -70,7 +73,20 @@ class RandomnessBattery:
             p_values = F.transform(tokens, lambda found: let(F.rtrim(found.token, F.lit("=")), self.p_value))
             return let(p_values, lambda p: let(self._cutoff(p), lambda top: F.filter(tokens, lambda _, i: p[i] <= top)))
 
-        return let(_matches(text, f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}", "random"), discoveries)
+        runs = self._runs(text, "[A-Za-z0-9+/_-]")
+        return let(let(F.flatten(F.transform(runs, self._with_parts)), discoveries), _merged)
+
+    def _runs(self, text: Column, symbols: str) -> Column:
+        return _matches(text, f"{symbols}{{{self.min_length},}}={{0,2}}", "random")
+
+    def _with_parts(self, run: Column) -> Column:
+        """A run and its long-enough parts, each once."""
+
+        def placed(part: Column) -> Column:
+            return part.withField("start", run.start + part.start).withField("end", run.start + part.end)
+
+        parts = F.transform(F.concat(*(self._runs(run.token, symbols) for symbols in PART_SYMBOLS)), placed)
+        return F.when(run.token.rlike("[+/_-]"), _distinct(F.array_append(parts, run))).otherwise(F.array(run))
 
     def _cutoff(self, p_values: Column) -> Column:
         step = self.false_discovery_rate / F.size(p_values)
@@ -162,6 +178,26 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
+def _distinct(spans: Column) -> Column:
+    """Each span once. On structs, ``array_distinct`` would compare all pairs."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda span, index: ~span.eqNullSafe(F.get(ordered, index - 1)))
+
+    return let(F.sort_array(spans), firsts)
+
+
+def _merged(spans: Column) -> Column:
+    """The first of each group of overlapping spans, stretched to the group's end. ``spans`` is ordered by start."""
+
+    def joined(ends: Column) -> Column:
+        firsts = F.filter(spans, lambda span, index: (index == 0) | (span.start >= F.get(ends, index - 1)))
+        lasts = F.filter(ends, lambda end, index: F.coalesce(F.get(spans, index + 1).start, end) >= end)
+        return F.zip_with(firsts, lasts, lambda span, end: span.withField("end", end))
+
+    return let(F.sort_array(spans.end), joined)
+
+
 def _around(text: Column, spans: Column) -> Column:
     """The stretches of text before, between and after spans that may overlap."""
     # With starts and ends sorted separately, text is left exactly where a start lies beyond the end before it.
