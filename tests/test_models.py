@@ -283,12 +283,20 @@ def test_the_forest_depends_on_the_seed_but_not_on_how_its_work_is_divided(spark
 
     in_tasks = nodes(rows)
     assert nodes(rows, seed=1) != in_tasks and len(set(in_tasks)) == 5
-    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
     assert nodes(rows.orderBy("noise").repartition(3)) == in_tasks
     monkeypatch.setattr(forest, "core_count", lambda spark: 20)
     assert nodes(rows) == in_tasks
 
 
+def test_a_forest_fetches_only_nodes_even_from_a_small_table(spark, monkeypatch):
+    rows, fetched = spark.createDataFrame(clusters(spread=2.0)), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda table: fetched.append(to_arrow(table)) or fetched[-1])
+    model = RandomForest(n_trees=2, max_depth=1).fit(rows, FEATURES, "label")
+    contents = [row["content"] for table in fetched for row in table.to_pylist() if "content" in row]
+    assert sorted(contents) == sorted(tree.tobytes() for tree in model.trees)
+
+
 def test_the_forest_finds_a_flagged_class_of_100_among_two_million_rows(spark):
     rows = spark.range(2_000_000).selectExpr("id % 997 AS noise", "int(id < 100) AS flag", "int(id < 100) AS label")
     rows = rows.selectExpr("*", "noise % 7 AS weekday", "0 AS constant")
@@ -320,7 +328,11 @@ def test_every_split_of_a_tree_is_the_best_among_its_candidates():
     labels = (bins[:, 0] + bins[:, 1] + random.integers(3, size=300)) // 5
     growth = trees.Growth(1, n_features=5, n_classes=3, n_bins=6, features_per_split=2, min_leaf_rows=4, max_depth=7)
     root, sample = np.array([(1, trees.OPEN, 0, 0)], trees.node_type(3)), trees.Sample.of(bins, labels, weights)
-    tree = trees.graft(root, trees.grow_subtree(root, sample, growth, tree_no=0))
+    tree = root
+    while (is_open := tree["feature"] == trees.OPEN).any():
+        offered = trees.candidates(tree[is_open], growth, tree_no=0)
+        counted = trees.histogram(sample.moved_to(trees.descend(tree, bins, sample.offsets), is_open), offered, growth)
+        tree = trees.graft(tree, np.concatenate(trees.split(tree[is_open], offered, counted, growth)))
 
     def impurity(*sides):
         counts = [np.bincount(labels[side], weights[side], 3) for side in sides]

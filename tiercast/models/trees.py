@@ -166,21 +166,6 @@ def _children(parents: np.ndarray, counts: np.ndarray, growth: Growth) -> np.nda
     return children
 
 
-def grow_subtree(node: np.ndarray, sample: Sample, growth: Growth, tree_no: int) -> np.ndarray:
-    """Grow one open node to its leaves, given all of its rows."""
-    finished, frontier = [], node
-    while len(frontier):
-        offered = candidates(frontier, growth, tree_no)
-        decided, children = split(frontier, offered, histogram(sample, offered, growth), growth)
-        is_open, is_split = children["feature"] == OPEN, decided["feature"] >= 0
-        finished += [decided, children[~is_open]]
-        frontier = children[is_open]
-        # The rows of a new leaf are sent to the place after the last child, which is not open.
-        features, exits = _routes(decided, np.where(is_split, 2 * np.cumsum(is_split) - 2, len(children)))
-        sample = sample.moved_to((exits.take(sample.nodes) + sample.bins_of(features)) >> 8, np.append(is_open, False))
-    return np.frombuffer(b"".join(nodes.tobytes() for nodes in finished), node.dtype)
-
-
 def graft(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Add nodes to a tree, in place of those that have the same id."""
     merged = np.concatenate([nodes, tree])
